@@ -7,3 +7,37 @@ Without ``out_dir`` it writes to a new folder under ``spark.checkpoint.dir``.
 Where plain SQL can state a job's result, the ``_sql`` module beside it does so for DuckDB, and the tests compare
 the two.
 """
+
+from claimwright.plans import (
+    annual,
+    costs,
+    estimates,
+    evaluation,
+    expectations,
+    features,
+    inputs,
+    quality,
+    scoring,
+    splines,
+    streams,
+    targeting,
+    training,
+)
+from claimwright.plans.catalog import JOBS
+
+__all__ = [
+    "JOBS",
+    "annual",
+    "costs",
+    "estimates",
+    "evaluation",
+    "expectations",
+    "features",
+    "inputs",
+    "quality",
+    "scoring",
+    "splines",
+    "streams",
+    "targeting",
+    "training",
+]

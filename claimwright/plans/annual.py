@@ -7,6 +7,7 @@ from claimwright.models.comparison import compare_models, report_figures
 from claimwright.operators import measures
 from claimwright.operators.features import complete_members, labeled_features
 from claimwright.operators.splits import with_split
+from claimwright.plans.catalog import job
 from claimwright.plans.inputs import export_tables
 from claimwright.plans.quality import BY_PLAN, OVERALL_REPORT, PLAN_REPORT, publish_rates
 from claimwright.sources.schemas import CORE_TABLES
@@ -28,11 +29,13 @@ def publish_model_results(members: DataFrame, claims: DataFrame, sdoh: DataFrame
     return read_json(members.sparkSession, path, comparison.report.schema)
 
 
+@job
 def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the logistic, boosted-tree and spline models on one split, and report their held-out accuracy."""
     return publish_model_results(*read_tables(spark, data_dir, *CORE_TABLES), output_folder(spark, out_dir))
 
 
+@job
 def annual_report(spark: SparkSession, csv_dir: str, out_dir: str | None = None, multiline: bool = True) -> DataFrame:
     """Run the yearly job on ``members.csv``, ``claims.csv`` and ``sdoh.csv``: models and quality reports.
 
@@ -54,6 +57,7 @@ def annual_report(spark: SparkSession, csv_dir: str, out_dir: str | None = None,
     return figures.select("report", "segment", "item", "eligible_population", "numerator", "rate_pct", "model_value")
 
 
+@job
 def annual_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the yearly job on Parquet tables, keeping the CSV files it read in ``inputs`` beside the reports."""
     report_dir = output_folder(spark, out_dir)

@@ -5,27 +5,32 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwright.models.knots import N_LEVELS, grid_levels
 from claimwright.operators import sketches
 from claimwright.operators.features import FEATURES, is_complete, unlabeled_features
+from claimwright.plans.catalog import job
 from claimwright.plans.evaluation import labeled_scores
 from claimwright.sources.schemas import CORE_TABLES
 from claimwright.sources.tables import read_table, read_tables
 
 
+@job
 def approx_cost_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each year's high-cost threshold, overall and per plan, to within 0.001 in rank."""
     return sketches.estimated_thresholds(*read_tables(spark, data_dir, "members", "claims"))
 
 
+@job
 def approx_knot_grid(spark: SparkSession, data_dir: str, n_levels: int = N_LEVELS) -> DataFrame:
     """Estimate the candidate knots of all features in one pass, to within 0.002 in rank."""
     members = unlabeled_features(*read_tables(spark, data_dir, *CORE_TABLES)).where(is_complete())
     return sketches.estimated_knots(members, FEATURES, grid_levels(n_levels))
 
 
+@job
 def approx_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each model's ROC-AUC to within 0.002, and its top-5% cut-off, without ranking every member."""
     return sketches.estimated_score_metrics(labeled_scores(spark, data_dir))
 
 
+@job
 def approx_distinct_claimants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, to about 1%, how many different people used each kind of care, by week and by year."""
     return sketches.estimated_claimants(read_table(spark, data_dir, "claims"))

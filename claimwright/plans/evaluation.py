@@ -10,6 +10,7 @@ from claimwright.functions.members import has_thin_history
 from claimwright.operators import evaluation, uncertainty
 from claimwright.operators.ordering import rank_members
 from claimwright.operators.outcomes import OUTCOME_CENTS, TARGET, label_members
+from claimwright.plans.catalog import job
 from claimwright.sources.tables import read_tables
 
 
@@ -25,36 +26,43 @@ def ranked_scores(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     return rank_members(labeled_scores(spark, data_dir, *also), evaluation.BY_MODEL)
 
 
+@job
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how often each model scores a high-cost member above another member."""
     return evaluation.ranking_quality(ranked_scores(spark, data_dir)).drop("n_members")
 
 
+@job
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each model's exact average precision for the rare high-cost class."""
     return evaluation.mean_precision(evaluation.score_steps(labeled_scores(spark, data_dir)))
 
 
+@job
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each model's ROC curve as a table, without redundant points."""
     return evaluation.roc_points(evaluation.score_steps(labeled_scores(spark, data_dir)))
 
 
+@job
 def lift_and_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each model's lift and share of high-cost members found at budgets of 5, 10 and 20 percent."""
     return evaluation.budget_yield(ranked_scores(spark, data_dir), evaluation.REPORT_BUDGETS)
 
 
+@job
 def gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each model's gain curve: high-cost members found at 25 budgets, against random targeting."""
     return evaluation.gain_points(ranked_scores(spark, data_dir))
 
 
+@job
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide each model's members into ten risk tiers and compare mean score with what followed."""
     return evaluation.decile_outcomes(ranked_scores(spark, data_dir, OUTCOME_CENTS))
 
 
+@job
 def segment_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each model ranks equally well in every plan, and for new enrollees."""
     by = ["model", "plan_type", "thin_history"]
@@ -63,6 +71,7 @@ def segment_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ranking_quality(ranked, by, budgets=[20]).drop("negatives")
 
 
+@job
 def auc_difference_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each two models' ROC-AUC on the members both score, with the standard error of the difference."""
     return uncertainty.paired_auc_errors(labeled_scores(spark, data_dir))

@@ -3,30 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.operators import expectations
+from claimwright.plans.catalog import job
 from claimwright.sources.tables import read_table, read_tables
 
 
+@job
 def expected_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every member an expected annual cost from age, chronic conditions and area deprivation."""
     priced = expectations.with_expected_cost(*read_tables(spark, data_dir, "members", "sdoh"))
     return priced.select("member_id", "base_cost", "condition_factor", "area_factor", "expected_cost")
 
 
+@job
 def expected_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn expected cost into enrollment-adjusted spend and claim volume for each member and year."""
     return expectations.expected_usage(*read_tables(spark, data_dir, "members", "sdoh"))
 
 
+@job
 def expected_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each member's age-adjusted probability of each chronic condition, beside the recorded flag."""
     return expectations.condition_probabilities(read_table(spark, data_dir, "members")).drop("zip3")
 
 
+@job
 def actual_vs_expected_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare actual year-2 spend with risk-adjusted expected cost for each plan and area."""
     return expectations.cost_against_expectation(*read_tables(spark, data_dir, "members", "claims", "sdoh"))
 
 
+@job
 def prevalence_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find areas where a condition is recorded more or less often than the members' ages predict."""
     return expectations.prevalence_against_expectation(*read_tables(spark, data_dir, "members", "sdoh"))

@@ -7,11 +7,13 @@ from claimwright.models import knots, moments
 from claimwright.operators.features import FEATURES, complete_members, feature_array, is_complete, labeled_features
 from claimwright.operators.outcomes import HIGH_COST_QUANTILE, TARGET, label_members
 from claimwright.operators.splits import TEST_SHARE, with_split
+from claimwright.plans.catalog import job
 from claimwright.sources.schemas import CORE_TABLES
 from claimwright.sources.tables import read_tables
 from claimwright.vocabulary import SEED
 
 
+@job
 def member_features(spark: SparkSession, data_dir: str, quantile: float = HIGH_COST_QUANTILE) -> DataFrame:
     """Build one row per member: 30 features known at the end of year 1, year-2 cost and the high-cost label."""
     return labeled_features(*read_tables(spark, data_dir, *CORE_TABLES), quantile)
@@ -22,11 +24,13 @@ def modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_members(member_features(spark, data_dir))
 
 
+@job
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble one ordered numeric vector and label per member, setting aside those with missing features."""
     return modeling_table(spark, data_dir).select("member_id", feature_array().alias("features"), "label")
 
 
+@job
 def stratified_split(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Split all members reproducibly into training and test sets with the same high-cost share."""
     members, claims = read_tables(spark, data_dir, "members", "claims")
@@ -34,16 +38,19 @@ def stratified_split(spark: SparkSession, data_dir: str, test_share: float = TES
     return with_split(labeled, test_share, seed)
 
 
+@job
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all features with each other and with the label."""
     return moments.pairwise_correlations(member_features(spark, data_dir).where(is_complete()), [*FEATURES, TARGET])
 
 
+@job
 def knot_grid(spark: SparkSession, data_dir: str, n_levels: int = knots.N_LEVELS) -> DataFrame:
     """List the candidate risk thresholds of every feature: its distinct exact quantiles from 0.1 to 0.9."""
     return knots.knot_table(spark, knots.candidate_knots(modeling_table(spark, data_dir), FEATURES, n_levels))
 
 
+@job
 def risk_by_knot(spark: SparkSession, data_dir: str, n_levels: int = knots.N_LEVELS) -> DataFrame:
     """Show the observed high-cost rate on each side of every candidate risk threshold."""
     members = modeling_table(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from claimwright.functions.members import is_chronic
 from claimwright.operators import audit, extracts, ingest, roster, utilization
+from claimwright.plans.catalog import job
 from claimwright.sources.schemas import CLAIMS, CORE_TABLES, MEMBER_UPDATES, MEMBERS
 from claimwright.sources.tables import read_checked_table, read_table, read_tables, table_path, write_table
 from claimwright.sources.text_files import csv_table_path, read_csv_table, write_csv
@@ -21,6 +22,7 @@ def export_tables(spark: SparkSession, data_dir: str, csv_dir: str) -> dict[str,
     return {table: read_csv_table(spark, csv_dir, table) for table in CORE_TABLES}
 
 
+@job
 def input_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the three inputs as the CSV files that the yearly job reads, and return the claims as read back.
 
@@ -56,16 +58,19 @@ def _line_statuses(accepted: DataFrame, quarantined: DataFrame) -> DataFrame:
     )
 
 
+@job
 def claim_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load raw claim lines into a typed table, quarantine the bad ones, and return every line's status."""
     return _line_statuses(*load_claim_lines(spark, data_dir, output_folder(spark, out_dir)))
 
 
+@job
 def member_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load raw roster lines into one row per member, quarantine the rest, and return every line's status."""
     return _line_statuses(*load_member_lines(spark, data_dir, output_folder(spark, out_dir)))
 
 
+@job
 def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count out-of-range values, unknown codes, broken links and repeated lines in the three inputs.
 
@@ -74,12 +79,14 @@ def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_inputs(*(read_checked_table(spark, data_dir, table) for table in CORE_TABLES))
 
 
+@job
 def claims_union(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store claims and late claims as one history table, partitioned by plan year."""
     history = ingest.claim_history(*read_tables(spark, data_dir, "claims", "late_claims"))
     return write_table(history, table_path(output_folder(spark, out_dir), "claim_history"), ["plan_year"])
 
 
+@job
 def cohort_claims(
     spark: SparkSession,
     data_dir: str,
@@ -96,12 +103,14 @@ def cohort_claims(
     return utilization.cohort_lines(members, lines, is_chronic() if cohort is None else cohort)
 
 
+@job
 def plan_claim_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each plan's claim lines to a folder that can be handed over on its own, and return them all."""
     lines = extracts.lines_by_plan(*read_tables(spark, data_dir, "members", "claims"))
     return write_table(lines, table_path(output_folder(spark, out_dir), "plan_extracts"), ["extract"]).drop("extract")
 
 
+@job
 def roster_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed of enrollments, changes and departures into the stored roster.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.operators import ingest, measures, roster, timelines, utilization
+from claimwright.plans.catalog import job
 from claimwright.plans.inputs import load_claim_lines, load_member_lines
 from claimwright.sources.tables import read_tables
 from claimwright.sources.text_files import csv_table_path, write_csv
@@ -23,6 +24,7 @@ def publish_rates(rates: DataFrame, folder: str, report: str, by: Sequence[str]
     return ordered
 
 
+@job
 def quality_measures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, plan_year: int = OUTCOME_YEAR
 ) -> DataFrame:
@@ -31,6 +33,7 @@ def quality_measures(
     return publish_rates(rates, output_folder(spark, out_dir), OVERALL_REPORT)
 
 
+@job
 def quality_measures_by_plan(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, plan_year: int = OUTCOME_YEAR
 ) -> DataFrame:
@@ -39,6 +42,7 @@ def quality_measures_by_plan(
     return publish_rates(rates, output_folder(spark, out_dir), PLAN_REPORT, BY_PLAN)
 
 
+@job
 def raw_extract_measures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, plan_year: int = OUTCOME_YEAR
 ) -> DataFrame:
@@ -49,32 +53,38 @@ def raw_extract_measures(
     return publish_rates(measures.measure_rates(members, claims, BY_PLAN, plan_year), folder, PLAN_REPORT, BY_PLAN)
 
 
+@job
 def visit_matrix(spark: SparkSession, data_dir: str, plan_year: int = OUTCOME_YEAR) -> DataFrame:
     """Count each member's claim lines per service category: the base of every quality measure."""
     members, claims = read_tables(spark, data_dir, "members", "claims")
     return utilization.visit_matrix(members.select("member_id"), claims, plan_year)
 
 
+@job
 def member_care_gaps(spark: SparkSession, data_dir: str, plan_year: int = OUTCOME_YEAR) -> DataFrame:
     """List every member's open quality gaps and how many claim lines would close each."""
     return measures.care_gaps(*read_tables(spark, data_dir, "members", "claims"), plan_year)
 
 
+@job
 def measure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each plan's rates between the two years, counting the members whose gaps closed or opened."""
     return measures.year_over_year(*read_tables(spark, data_dir, "members", "claims"), BY_PLAN)
 
 
+@job
 def measure_rollup(spark: SparkSession, data_dir: str, plan_year: int = OUTCOME_YEAR) -> DataFrame:
     """Break the rates down by plan and area, with every subtotal. ``level`` tells a subtotal from a null."""
     return measures.rates_with_subtotals(*read_tables(spark, data_dir, "members", "claims"), plan_year)
 
 
+@job
 def measures_by_deprivation(spark: SparkSession, data_dir: str, plan_year: int = OUTCOME_YEAR) -> DataFrame:
     """Show the rates from the least deprived fifth of members (quintile 1) to the most deprived."""
     return measures.rates_by_deprivation(*read_tables(spark, data_dir, "members", "claims", "sdoh"), plan_year)
 
 
+@job
 def measure_restatement(spark: SparkSession, data_dir: str, plan_year: int = OUTCOME_YEAR) -> DataFrame:
     """Restate the per-plan report after late claims and roster changes, beside the figures first reported."""
     members, claims, late, updates = read_tables(spark, data_dir, "members", "claims", "late_claims", "member_updates")
@@ -86,6 +96,7 @@ def measure_restatement(spark: SparkSession, data_dir: str, plan_year: int = OUT
     return measures.side_by_side(reports, BY_PLAN)
 
 
+@job
 def inpatient_followup_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each member's inpatient day, find the next office visit and count those within 30 days."""
     members, claims = read_tables(spark, data_dir, "members", "claims")

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.models import scorecards
 from claimwright.operators.features import unlabeled_features
+from claimwright.plans.catalog import job
 from claimwright.sources.schemas import CORE_TABLES
 from claimwright.sources.tables import read_tables
 
 
+@job
 def hinge_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand every member's features into the hinge values of each stored model."""
     *inputs, terms = read_tables(spark, data_dir, *CORE_TABLES, "hinge_terms")
     return scorecards.hinge_values(unlabeled_features(*inputs), terms)
 
 
+@job
 def stored_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole roster with each stored model, giving probability and class."""
     *inputs, terms = read_tables(spark, data_dir, *CORE_TABLES, "hinge_terms")

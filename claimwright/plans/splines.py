@@ -8,6 +8,7 @@ from claimwright.models.knots import N_LEVELS
 from claimwright.models.passes import TrainingData
 from claimwright.operators.features import FEATURES, next_year_features
 from claimwright.operators.splits import with_folds
+from claimwright.plans.catalog import job
 from claimwright.plans.features import modeling_table
 from claimwright.plans.training import split_scores
 from claimwright.sources.schemas import CORE_TABLES
@@ -20,17 +21,20 @@ def _hinge_space(spark: SparkSession, data_dir: str) -> HingeSpace:
     return mars.hinge_space(TrainingData(modeling_table(spark, data_dir), FEATURES))
 
 
+@job
 def mars_forward(spark: SparkSession, data_dir: str, max_terms: int = MAX_TERMS) -> DataFrame:
     """Grow the spline model one mirrored hinge pair at a time, and report the squared error after each."""
     return mars.forward_table(spark, grow(_hinge_space(spark, data_dir), max_terms))
 
 
+@job
 def mars_prune(spark: SparkSession, data_dir: str, max_terms: int = MAX_TERMS, penalty: float = PENALTY) -> DataFrame:
     """Prune the grown model hinge by hinge, and mark the size that generalized cross-validation chooses."""
     space = _hinge_space(spark, data_dir)
     return mars.prune_table(spark, prune(space, grow(space, max_terms), penalty))
 
 
+@job
 def mars_risk_thresholds(
     spark: SparkSession, data_dir: str, max_terms: int = MAX_TERMS, penalty: float = PENALTY
 ) -> DataFrame:
@@ -39,6 +43,7 @@ def mars_risk_thresholds(
     return mars.threshold_table(spark, lowest_gcv(prune(space, grow(space, max_terms), penalty)).hinges, FEATURES)
 
 
+@job
 def mars_classifier(
     spark: SparkSession, data_dir: str, max_terms: int = MAX_TERMS, n_levels: int = N_LEVELS, penalty: float = PENALTY
 ) -> DataFrame:
@@ -47,6 +52,7 @@ def mars_classifier(
     return split_scores(modeling_table(spark, data_dir), estimator)
 
 
+@job
 def mars_tuning(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_folds: int = tuning.N_FOLDS, seed: int = SEED
 ) -> DataFrame:
@@ -60,6 +66,7 @@ def mars_tuning(
     return tuning.rate_settings(saved, n_folds, tuning.SETTINGS)
 
 
+@job
 def next_year_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the spline model on all members, save it, and score year-3 risk from year-2 claims with the saved model."""
     folder = output_folder(spark, out_dir)

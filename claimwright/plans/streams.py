@@ -6,6 +6,7 @@ current result. To follow a feed continuously, call ``start`` on the classes in
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimwright.plans.catalog import job
 from claimwright.sources.tables import read_table, read_tables, stream_table
 from claimwright.sources.workspace import output_folder
 from claimwright.streaming.intake import ClaimIntake
@@ -14,30 +15,35 @@ from claimwright.streaming.reports import LiveMeasures, WeeklySpend
 from claimwright.streaming.worklists import HighCostAlerts, OpenFollowups
 
 
+@job
 def stream_claim_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each line of the late-claims feed exactly once, quarantining those without a known member."""
     intake = ClaimIntake(read_table(spark, data_dir, "members"), f"{output_folder(spark, out_dir)}/claim_intake")
     return intake.catch_up(stream_table(spark, data_dir, "late_claims"))
 
 
+@job
 def stream_member_utilization(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each claimant's yearly spend and acute-event counts current."""
     usage = LiveUtilization(spark, f"{output_folder(spark, out_dir)}/member_utilization")
     return usage.catch_up(stream_table(spark, data_dir, "claims"))
 
 
+@job
 def stream_quality_measures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each plan's year-2 quality rates current."""
     rates = LiveMeasures(read_table(spark, data_dir, "members"), f"{output_folder(spark, out_dir)}/quality_measures")
     return rates.catch_up(stream_table(spark, data_dir, "claims"))
 
 
+@job
 def stream_weekly_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep spend per plan, category and week of service current, restating weeks when late lines arrive."""
     weeks = WeeklySpend(read_table(spark, data_dir, "members"), f"{output_folder(spark, out_dir)}/weekly_spend")
     return weeks.catch_up(stream_table(spark, data_dir, "claims"))
 
 
+@job
 def stream_high_cost_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flag members as their year-2 spend reaches last year's top-decile threshold, with the day it did."""
     members, history = read_tables(spark, data_dir, "members", "claims")
@@ -45,12 +51,14 @@ def stream_high_cost_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
     return alerts.catch_up(stream_table(spark, data_dir, "claims"))
 
 
+@job
 def stream_open_followups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a worklist of inpatient days that no office visit follows within 30 days."""
     worklist = OpenFollowups(read_table(spark, data_dir, "members"), f"{output_folder(spark, out_dir)}/open_followups")
     return worklist.catch_up(stream_table(spark, data_dir, "claims"))
 
 
+@job
 def stream_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rescore members with the stored hinge models as their year-1 lines arrive."""
     members, sdoh, terms = read_tables(spark, data_dir, "members", "sdoh", "hinge_terms")

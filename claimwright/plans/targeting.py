@@ -8,6 +8,7 @@ from claimwright.operators import targeting
 from claimwright.operators.evaluation import BY_MODEL, scored_members
 from claimwright.operators.ordering import rank_members
 from claimwright.operators.targeting import BUDGET_SHARE
+from claimwright.plans.catalog import job
 from claimwright.plans.evaluation import ranked_scores
 from claimwright.sources.tables import read_table, read_tables, table_path, write_table
 from claimwright.sources.workspace import output_folder
@@ -19,6 +20,7 @@ def _ranked_roster(spark: SparkSession, data_dir: str, *roster_columns: str) ->
     return rank_members(scored_members(scores, members.select("member_id", *roster_columns)), BY_MODEL)
 
 
+@job
 def targeting_list(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, budget_share: float = BUDGET_SHARE
 ) -> DataFrame:
@@ -28,6 +30,7 @@ def targeting_list(
     return write_table(listed.select("model", "member_id", "rank", "score", "plan_type"), path)
 
 
+@job
 def adherence_gap_outreach(spark: SparkSession, data_dir: str, budget_share: float = BUDGET_SHARE) -> DataFrame:
     """List the chronic members on each model's list who rarely fill prescriptions, for pharmacy outreach."""
     listed = _ranked_roster(spark, data_dir, *CONDITION_FLAGS).where(targeting.is_targeted(budget_share))
@@ -41,11 +44,13 @@ def adherence_gap_outreach(spark: SparkSession, data_dir: str, budget_share: flo
     )
 
 
+@job
 def targeted_cost_trajectory(spark: SparkSession, data_dir: str, budget_share: float = BUDGET_SHARE) -> DataFrame:
     """Track quarterly cost per member of each model's list against everyone else it scored."""
     return targeting.quarterly_costs(_ranked_roster(spark, data_dir), read_table(spark, data_dir, "claims"), budget_share)
 
 
+@job
 def targeting_overlap(spark: SparkSession, data_dir: str, budget_share: float = BUDGET_SHARE) -> DataFrame:
     """Show how a change of model would change the outreach list and the high-cost members it finds."""
     return targeting.list_overlap(ranked_scores(spark, data_dir), budget_share)

@@ -12,6 +12,7 @@ from claimwright.operators.features import FEATURES, FEATURES_AT_ENROLLMENT, FEA
 from claimwright.operators.ordering import rank_members
 from claimwright.operators.outcomes import TARGET
 from claimwright.operators.splits import held_out_rows, training_rows, with_split
+from claimwright.plans.catalog import job
 from claimwright.plans.features import member_features, modeling_table
 from claimwright.sources.text_files import csv_table_path, write_csv
 from claimwright.sources.workspace import materialize, output_folder
@@ -23,26 +24,31 @@ def split_scores(members: DataFrame, estimator: Estimator) -> DataFrame:
     return estimator.fit(training_rows(split)).transform(split).select("member_id", "label", "split", "score", "predicted")
 
 
+@job
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the standardized logistic baseline and score training and test members."""
     return split_scores(modeling_table(spark, data_dir), LogisticBaseline())
 
 
+@job
 def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 300 boosted trees and score training and test members."""
     return split_scores(modeling_table(spark, data_dir), BoostedTrees())
 
 
+@job
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 15 features that matter most to the boosted trees."""
     return BoostedTrees().fit(training_rows(with_split(modeling_table(spark, data_dir)))).importance_table(spark)
 
 
+@job
 def logistic_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the baseline on all members and report each feature's weight per standard deviation."""
     return LogisticBaseline().fit(modeling_table(spark, data_dir)).weight_table(spark)
 
 
+@job
 def sdoh_ablation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test what the area indices add: score members by the baseline with and without them.
 
@@ -69,6 +75,7 @@ def sdoh_ablation(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return scores
 
 
+@job
 def cold_start_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score new enrollees with a baseline that needs no claims, fitted on members with a full history."""
     members = member_features(spark, data_dir).withColumn("label", F.col(TARGET))
