@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -59,6 +59,11 @@ def budget_size(population: Column, numerator: Column | int, denominator: int =
     return F.greatest(floor_share(population, numerator, denominator), F.lit(1))
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def double_array(columns: Sequence[str]) -> Column:
+    """The named numeric columns as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array constant passed to Spark in one call, where ``lit`` makes one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

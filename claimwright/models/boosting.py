@@ -1,63 +1,90 @@
 """The boosted-tree risk model, fitted by Spark MLlib."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasMaxIter, HasSeed, HasStepSize
+from pyspark.ml.param.shared import HasInputCols, HasMaxIter, HasSeed, HasStepSize
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.functions.numeric import predicted_class
+from claimwright.functions.numeric import double_array, predicted_class
 from claimwright.models.base import RiskEstimator
-from claimwright.operators.features import feature_array
+from claimwright.operators.features import is_complete
 from claimwright.sources.tables import small_table
 from claimwright.sources.workspace import materialize
 from claimwright.vocabulary import SEED
 
 N_REPORTED_FEATURES = 15
 
+# Every tree level is a Spark job. A small training set gets few tasks, because starting them is most of its cost.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 1_000_000
 
-class BoostedTreesModel(Model):
-    """Fitted trees together with the features they read, which must be complete in the rows to score."""
+# MLlib stores its running predictions in the shared folder after this many trees.
+TREES_PER_CHECKPOINT = 10
 
-    def __init__(self, features: Sequence[str], trees: GBTClassificationModel):
+
+class BoostedTreesModel(Model, HasInputCols, MLReadable, MLWritable):
+    """Fitted trees together with the features they read."""
+
+    def __init__(self, features: Sequence[str] = (), trees: GBTClassificationModel | None = None):
         super().__init__()
-        self.features = tuple(features)
+        self._set(inputCols=list(features))
         self.trees = trees
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.trees.transform(dataset.withColumn("_features", array_to_vector(feature_array(self.features))))
-        score = vector_to_array("_probability")[1]
-        return scored.select(*dataset.columns, score.alias("score")).withColumn("predicted", predicted_class(F.col("score")))
+        features = self.getInputCols()
+        scored = self.trees.transform(dataset.withColumn("_features", array_to_vector(double_array(features))))
+        score = F.when(is_complete(features), vector_to_array("_probability")[1])
+        with_score = scored.select(*dataset.columns, score.alias("score"))
+        return with_score.withColumn("predicted", predicted_class(F.col("score")))
 
     def top_features(self, count: int = N_REPORTED_FEATURES) -> list[tuple[str, float]]:
         """The features with the largest shares of the error reduction of all splits; ties keep feature order."""
-        shares = zip(self.features, self.trees.featureImportances.toArray().tolist())
+        shares = zip(self.getInputCols(), self.trees.featureImportances.toArray().tolist())
         return sorted(shares, key=lambda entry: -entry[1])[:count]
 
     def importance_table(self, spark: SparkSession, count: int = N_REPORTED_FEATURES) -> DataFrame:
         rows = ((rank, *entry) for rank, entry in enumerate(self.top_features(count), start=1))
         return small_table(spark, rows, "rank int, feature string, importance double")
 
+    def write(self) -> DefaultParamsWriter:
+        return _TreesWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _TreesReader(cls)
+
+
+class _TreesWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.trees.save(f"{path}/trees")
+
+
+class _TreesReader(DefaultParamsReader):
+    def load(self, path: str) -> BoostedTreesModel:
+        model = super().load(path)
+        model.trees = GBTClassificationModel.load(f"{path}/trees")
+        return model
+
 
 class BoostedTrees(RiskEstimator, HasMaxIter, HasStepSize, HasSeed):
     """Gradient-boosted trees for log loss on unscaled features."""
 
+    idCol = Param(Params._dummy(), "idCol", "the column that identifies a row", TypeConverters.toString)
     maxDepth = Param(Params._dummy(), "maxDepth", "the most splits from root to leaf", TypeConverters.toInt)
     rowShare = Param(Params._dummy(), "rowShare", "the share of rows drawn for each tree", TypeConverters.toFloat)
 
     def __init__(self, **params):
         super().__init__(**params)
-        self._setDefault(maxIter=300, maxDepth=3, stepSize=0.05, rowShare=0.8, seed=SEED)
+        self._setDefault(idCol="member_id", maxIter=300, maxDepth=3, stepSize=0.05, rowShare=0.8, seed=SEED)
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
-        features = self.getInputCols()
-        rows = self._usable_rows(dataset).select(
-            self.getLabelCol(), array_to_vector(feature_array(features)).alias("_features")
-        )
         learner = GBTClassifier(
             featuresCol="_features",
             labelCol=self.getLabelCol(),
@@ -66,6 +93,19 @@ class BoostedTrees(RiskEstimator, HasMaxIter, HasStepSize, HasSeed):
             stepSize=self.getStepSize(),
             subsamplingRate=self.getOrDefault(self.rowShare),
             seed=self.getSeed(),
+            checkpointInterval=TREES_PER_CHECKPOINT,
         )
-        trees = learner.fit(materialize(rows))
-        return BoostedTreesModel(features, trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol(""))
+        trees = learner.fit(self._arranged(self._usable_rows(dataset)))
+        trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
+        return BoostedTreesModel(self.getInputCols(), trees)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The training vectors in an order fixed by their ids, since MLlib draws a tree's rows by position."""
+        n_rows, n_cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        if not n_rows:
+            raise ValueError("boosted trees need at least one training row with a label and finite features")
+        n_tasks = max(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), n_cores), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+        row_id = self.getOrDefault(self.idCol)
+        vector = array_to_vector(double_array(self.getInputCols())).alias("_features")
+        ordered = rows.repartition(n_tasks, row_id).sortWithinPartitions(row_id)
+        return materialize(ordered.select(self.getLabelCol(), vector))

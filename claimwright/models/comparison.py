@@ -1,7 +1,7 @@
 """Fitting the three risk models on one split and comparing them on the members they did not see."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from claimwright.operators.evaluation import (
 )
 from claimwright.operators.ordering import Ordered, rank_members
 from claimwright.operators.splits import held_out_rows, training_rows
+from claimwright.session import run_together
 from claimwright.sources.workspace import materialize
 
 BASELINE, BOOSTING, MARS = "baseline_logreg", "gradient_boosting", "mars"
@@ -47,10 +48,12 @@ class Comparison:
     feature_importance: DataFrame
 
 
-def compare_models(split: DataFrame, boosting: BoostedTrees | None = None, mars: MarsClassifier | None = None) -> Comparison:
+def compare_models(split: DataFrame) -> Comparison:
     """Fit on the training members of a split feature table and evaluate on its test members."""
-    estimators = {BASELINE: LogisticBaseline(), BOOSTING: boosting or BoostedTrees(), MARS: mars or MarsClassifier()}
-    models = {name: estimator.fit(training_rows(split)) for name, estimator in estimators.items()}
+    estimators = {BASELINE: LogisticBaseline(), BOOSTING: BoostedTrees(), MARS: MarsClassifier()}
+    training = training_rows(split)
+    fits = (partial(estimator.fit, training) for estimator in estimators.values())
+    models = dict(zip(estimators, run_together(split.sparkSession, *fits)))
 
     scored = held_out_rows(split)
     for name, model in models.items():
@@ -90,7 +93,8 @@ def _rounded(value: float | None, kind: str) -> Column:
 
 def _metrics(ranked: DataFrame, steps: Ordered) -> dict[tuple[str, str], float | None]:
     """Every metric by model and name: eight numbers per model."""
-    at_budgets = budget_yield(ranked, REPORT_BUDGETS).unpivot(["model", "budget_pct"], ["lift", "capture"], "kind", "value")
+    yields = budget_yield(ranked, REPORT_BUDGETS)
+    at_budgets = yields.unpivot(["model", "budget_pct"], ["lift", "capture"], "kind", "value")
     tables = [
         ranking_quality(ranked).select("model", F.lit("roc_auc"), "roc_auc"),
         mean_precision(steps).select("model", F.lit("avg_precision"), "avg_precision"),

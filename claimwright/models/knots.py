@@ -6,9 +6,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.functions.numeric import constant_array
-from claimwright.operators.features import feature_array
-from claimwright.operators.quantiles import exact_quantiles
+from claimwright.functions.numeric import constant_array, double_array
+from claimwright.operators.quantiles import Quantiles, exact_quantiles, exact_quantiles_within
 from claimwright.sources.tables import small_table
 
 N_LEVELS = 7
@@ -26,27 +25,23 @@ def grid_levels(n_levels: int = N_LEVELS) -> list[Fraction]:
     return [LOWEST_LEVEL + place * spacing for place in range(n_levels)]
 
 
-def _distinct_knots(quantiles: list[float]) -> list[float]:
+def _distinct_knots(quantiles: Quantiles) -> Knots:
     """A feature whose quantiles are all equal, such as a rare flag, offers no knot."""
-    knots = sorted(set(quantiles))
-    return knots if len(knots) > 1 else []
+    return {name: sorted(set(values)) if len(set(values)) > 1 else [] for name, values in quantiles.items()}
 
 
 def candidate_knots(members: DataFrame, features: Sequence[str], n_levels: int = N_LEVELS) -> Knots:
     """The distinct exact quantiles of each feature on the grid."""
-    quantiles = exact_quantiles(members, features, grid_levels(n_levels))
-    return {name: _distinct_knots(quantiles[name]) for name in features}
+    return _distinct_knots(exact_quantiles(members, features, grid_levels(n_levels)))
 
 
 def knots_without_each_fold(
     members: DataFrame, features: Sequence[str], folds: Sequence[int], n_levels: int = N_LEVELS
 ) -> dict[int, Knots]:
-    """``candidate_knots`` of the members outside each ``fold``, all found in the same two passes."""
-    masked = members.selectExpr(
-        *(f"if(fold = {fold}, NULL, `{name}`) AS `{fold}:{name}`" for fold in folds for name in features)
-    )
-    knots = candidate_knots(masked, masked.columns, n_levels)
-    return {fold: {name: knots[f"{fold}:{name}"] for name in features} for fold in folds}
+    """``candidate_knots`` of the members outside each ``fold``, all found in the same passes."""
+    outside = [F.col("fold") != fold for fold in folds]
+    quantiles = exact_quantiles_within(members, features, grid_levels(n_levels), outside)
+    return dict(zip(folds, map(_distinct_knots, quantiles)))
 
 
 def knot_table(spark: SparkSession, knots: Knots) -> DataFrame:
@@ -68,7 +63,7 @@ def rates_around_knots(members: DataFrame, knots: Knots) -> DataFrame:
     most_knots = max(1, *map(len, knots.values()))
     knots_below = F.expr(" + ".join(f"if(value > get(knots, {place}), 1, 0)" for place in range(most_knots)))
     bins = (
-        members.select("label", F.posexplode(feature_array(list(knots))).alias("feature_index", "value"))
+        members.select("label", F.posexplode(double_array(list(knots))).alias("feature_index", "value"))
         .withColumn("knots", own_knots)
         .groupBy("feature_index", knots_below.alias("knots_below"))
         .agg(F.count("*").alias("members"), F.sum("label").alias("positives"))

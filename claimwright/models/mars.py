@@ -90,10 +90,10 @@ def forward_table(spark: SparkSession, steps: list[ForwardStep]) -> DataFrame:
 
 
 def prune_table(spark: SparkSession, path: list[PruneStep]) -> DataFrame:
-    chosen = lowest_gcv(path)
+    chosen, no_hinge = lowest_gcv(path), (None, None, None)
     return small_table(
         spark,
-        ((len(step.hinges), *(step.dropped or (None, None, None)), step.sse, step.gcv, step is chosen) for step in path),
+        ((len(step.hinges), *(step.dropped or no_hinge), step.sse, step.gcv, step is chosen) for step in path),
         "n_hinges int, dropped_feature string, dropped_knot double, dropped_direction int, "
         "sse double, gcv double, chosen boolean",
     )

@@ -6,14 +6,12 @@ from functools import partial
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimwright.functions.numeric import double_array
 from claimwright.models import kernels
 from claimwright.models.passes import sum_statistic
-from claimwright.operators.features import feature_array
 from claimwright.sources.tables import small_table
 
 
@@ -32,15 +30,21 @@ class Moments:
 
 def column_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of finite columns, from one aggregation."""
-    if frame.isEmpty():
-        return Moments(0, dict.fromkeys(columns, 0.0), dict.fromkeys(columns, 0.0))
-    metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
-    summary = frame.select(metrics.summary(array_to_vector(feature_array(columns)))).first()[0]
-    n_rows = summary["count"]
-    is_constant = summary["min"].toArray() == summary["max"].toArray()
-    mean = np.where(is_constant, summary["min"].toArray(), summary["mean"].toArray())
-    deviation = np.where(is_constant, 0.0, np.sqrt(summary["variance"].toArray() * (n_rows - 1) / n_rows))
-    return Moments(n_rows, dict(zip(columns, mean.tolist())), dict(zip(columns, deviation.tolist())))
+    is_constant = F.min("value") == F.max("value")
+    rows = (
+        frame.select(F.posexplode(double_array(columns)).alias("column_no", "value"))
+        .groupBy("column_no")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.when(is_constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
+            F.when(is_constant, 0.0).otherwise(F.stddev_pop("value")).alias("deviation"),
+        )
+        .collect()
+    )
+    mean, deviation = dict.fromkeys(columns, 0.0), dict.fromkeys(columns, 0.0)
+    for row in rows:
+        mean[columns[row.column_no]], deviation[columns[row.column_no]] = row.mean, row.deviation
+    return Moments(rows[0].n_rows if rows else 0, mean, deviation)
 
 
 def standardized(frame: DataFrame, moments: Moments) -> DataFrame:
@@ -54,7 +58,7 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
     Values are centered before they are multiplied, so a large mean costs no precision.
     """
     moments = column_moments(frame, columns)
-    rows = frame.select(feature_array(columns))
+    rows = frame.select(double_array(columns))
     statistic = partial(kernels.centered_products, np.array(list(moments.mean.values())))
     products = sum_statistic(rows, rows.rdd.getNumPartitions(), statistic, len(columns) ** 2).reshape(len(columns), -1)
 

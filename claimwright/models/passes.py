@@ -14,8 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimwright.functions.numeric import double_array
 from claimwright.models import kernels
-from claimwright.operators.features import feature_array
 
 cloudpickle.register_pickle_by_value(kernels)
 
@@ -49,7 +49,7 @@ class TrainingData:
         self.label = label
         self.fold = fold
         with_fold = frame if fold else frame.withColumn("_fold", F.lit(0))
-        self._rows = with_fold.select(feature_array([*features, label, fold or "_fold"]).alias("values"))
+        self._rows = with_fold.select(double_array([*features, label, fold or "_fold"]).alias("values"))
         self._n_partitions = self._rows.rdd.getNumPartitions()
 
     def __enter__(self) -> Self:

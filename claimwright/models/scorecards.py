@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from claimwright.functions.numeric import constant_array, hinge, predicted_class, probability
-from claimwright.operators.features import FEATURES, feature_array
+from claimwright.functions.numeric import constant_array, double_array, hinge, predicted_class, probability
+from claimwright.operators.features import FEATURES
 from claimwright.operators.joins import lookup_join
 
 INTERCEPT = "intercept"
@@ -64,8 +64,8 @@ def _row_per_model(features: DataFrame, keep: Sequence[str], values: dict[str, C
 
 def _joined_values(features: DataFrame, keep: Sequence[str], terms: DataFrame) -> DataFrame:
     """One row per member and term with its ``value``. Terms that name no feature meet the empty slot 0."""
-    slots = F.array_prepend(feature_array(), F.lit(None).cast("double"))
+    slots = F.array_prepend(double_array(FEATURES), F.lit(None).cast("double"))
     inputs = features.select(*keep, F.posexplode(slots).alias("slot", "x"))
-    slotted = terms.withColumn("slot", F.array_position(constant_array(FEATURES, "string"), F.col("feature")).cast("int"))
+    slot = F.array_position(constant_array(FEATURES, "string"), F.col("feature")).cast("int")
     value = F.when(F.col("feature") == INTERCEPT, 1.0).otherwise(hinge(F.col("x"), F.col("knot"), F.col("direction")))
-    return lookup_join(inputs, slotted, ["slot"]).withColumn("value", value)
+    return lookup_join(inputs, terms.withColumn("slot", slot), ["slot"]).withColumn("value", value)

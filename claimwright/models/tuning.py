@@ -53,7 +53,8 @@ def held_out_scores(folded: DataFrame, models: dict[tuple[int, Setting], MarsMod
     """Each member's score under each setting, from the model that did not see their fold."""
     scores = []
     for setting in dict.fromkeys(setting for _, setting in models):
-        by_fold = (F.when(F.col("fold") == fold, model.score()) for (fold, own), model in models.items() if own == setting)
+        own_models = {fold: model for (fold, own), model in models.items() if own == setting}
+        by_fold = (F.when(F.col("fold") == fold, model.score()) for fold, model in own_models.items())
         scores.append(
             F.struct(
                 F.lit(setting.max_terms).alias("max_terms"),

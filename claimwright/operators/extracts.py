@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimwright.operators.joins import lookup_join
 
 READABLE_NAME_LENGTH = 40
+DIGEST_LENGTH = 20
 
 
 def extract_name(plan_type: Column) -> Column:
@@ -15,10 +16,11 @@ def extract_name(plan_type: Column) -> Column:
     systems fold case, refuse accents or limit the length.
     """
     readable = F.left(F.lower(F.regexp_replace(plan_type, "[^A-Za-z0-9]+", "-")), F.lit(READABLE_NAME_LENGTH))
-    return F.coalesce(F.concat(readable, F.lit("-"), F.sha2(plan_type, 224)), F.lit("no-plan"))
+    digest = F.left(F.sha2(plan_type, 256), F.lit(DIGEST_LENGTH))
+    return F.coalesce(F.concat(readable, F.lit("-"), digest), F.lit("no-plan"))
 
 
 def lines_by_plan(members: DataFrame, claims: DataFrame) -> DataFrame:
     """The lines of known members, each with its member's ``plan_type`` and the ``extract`` it belongs in."""
-    lines = lookup_join(claims, members.select("member_id", "plan_type"), ["member_id"])
-    return lines.select(extract_name(F.col("plan_type")).alias("extract"), "plan_type", *claims.columns)
+    roster = members.select("member_id", "plan_type", extract_name(F.col("plan_type")).alias("extract"))
+    return lookup_join(claims, roster, ["member_id"]).select("extract", "plan_type", *claims.columns)

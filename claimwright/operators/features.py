@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.claims import paid_cents, reporting_category
 from claimwright.functions.members import condition_count, indicator, one_hot
+from claimwright.functions.numeric import is_finite
 from claimwright.operators.areas import with_area_indices
 from claimwright.operators.outcomes import HIGH_COST_QUANTILE, OUTCOME, TARGET, with_high_cost_label, year_cents
 from claimwright.operators.utilization import claim_slice, onto_roster, usage_aggregates
@@ -98,12 +99,8 @@ def next_year_features(members: DataFrame, claims: DataFrame, sdoh: DataFrame) -
 
 
 def is_complete(features: Sequence[str] = FEATURES) -> Column:
-    """True where all these features are finite; false or null otherwise."""
-    return F.expr(" AND ".join(f"abs(double(`{name}`)) < double('inf')" for name in features))
-
-
-def feature_array(features: Sequence[str] = FEATURES) -> Column:
-    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in features)})")
+    """True where all these features are finite. A null, NaN or infinity spoils their sum, so one test does."""
+    return F.coalesce(is_finite(F.expr(" + ".join(["0D", *(f"`{name}`" for name in features)]))), F.lit(False))
 
 
 def complete_members(labeled: DataFrame) -> DataFrame:

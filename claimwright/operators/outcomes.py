@@ -39,7 +39,8 @@ def with_high_cost_label(costs: DataFrame, quantile: float = HIGH_COST_QUANTILE)
     """
     totals = materialize(costs).withColumn(OUTCOME, dollars(OUTCOME_CENTS))
     threshold = exact_quantile(totals, OUTCOME, quantile)
-    return totals.withColumns({"threshold": F.lit(threshold).cast("double"), TARGET: reaches(F.col(OUTCOME), threshold)})
+    label = reaches(F.col(OUTCOME), threshold)
+    return totals.withColumns({"threshold": F.lit(threshold).cast("double"), TARGET: label})
 
 
 def label_members(members: DataFrame, claims: DataFrame, quantile: float = HIGH_COST_QUANTILE) -> DataFrame:

@@ -1,96 +1,153 @@
 """Exact, linearly interpolated quantiles of columns of any size.
 
-Spark's ``percentile`` gathers every distinct value in one task. Here a sketch first finds a narrow band around
-each quantile. A second pass counts the values inside the bands one by one and everything between two bands as
-one cell, which is enough to read off exact ranks. Only the cells are shuffled.
+Spark's ``percentile`` gathers every distinct value in one task. Here a sketch first places a narrow band around
+each quantile. A pass over all rows then counts the values inside the bands one by one, and everything between
+two bands as one cell. Only the cells are shuffled, and their counts give exact ranks. The sketch merely guides:
+if a wanted rank turns out to lie between bands, the bands are widened and the count is repeated.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from claimwright.functions.numeric import as_fraction, constant_array
+from claimwright.functions.numeric import as_fraction, constant_array, double_array
 from claimwright.session import shuffle_partitions
+from claimwright.vocabulary import SEED
 
 MAX_SKETCH_ERROR = 0.002
 
+# Beyond this many columns, counting the rows and sketching a sample is cheaper than sketching them all.
+MAX_COLUMNS_SKETCHED_WHOLE = 2
+
+Quantiles = dict[str, list[float]]
+
 
 class _BandMissed(Exception):
     """A wanted rank lies inside a cell of pooled values."""
 
 
-def exact_quantiles(
-    frame: DataFrame, columns: Sequence[str], levels: Sequence[float | Fraction]
-) -> dict[str, list[float]]:
+def exact_quantile(frame: DataFrame, column: str, level: float) -> float | None:
+    """One quantile of one column, None if the column has no values."""
+    return next(iter(exact_quantiles(frame, [column], [level])[column]), None)
+
+
+def exact_quantiles(frame: DataFrame, columns: Sequence[str], levels: Sequence[float | Fraction]) -> Quantiles:
     """Each column's quantiles at the given levels; an empty list for a column without values.
 
-    The quantile at level q lies at zero-based position ``q * (n - 1)`` of the sorted values. Nulls are left
-    out and other values must be finite. The frame is read twice, so materialize one that is dear to compute.
+    The quantile at level q lies at zero-based position ``q * (n - 1)`` of the sorted values. Nulls are left out
+    and other values must be finite. The frame is read more than once, so materialize one that is dear to compute.
     """
+    return exact_quantiles_within(frame, columns, levels, [F.lit(True)])[0]
+
+
+def exact_quantiles_within(
+    frame: DataFrame, columns: Sequence[str], levels: Sequence[float | Fraction], subsets: Sequence[Column]
+) -> list[Quantiles]:
+    """``exact_quantiles`` of the rows that meet each condition. Subsets that resemble the whole share one count."""
     levels = [as_fraction(level) for level in levels]
-    # A band then holds less than half of one shuffle partition's share of the rows.
+    # A band then holds about as many rows as one shuffle partition, or fewer.
     error = min(MAX_SKETCH_ERROR, 0.1 / shuffle_partitions(frame.sparkSession))
-    margin = 2 * error
+    guide, margin = frame, 2 * error
+    if len(columns) > MAX_COLUMNS_SKETCHED_WHOLE:
+        n_rows = max(frame.count(), 1)
+        n_sampled = min(n_rows, 0.25 / error**2)
+        # A sample quantile's rank has a standard error of at most 0.5 / sqrt(n); four of those are allowed for.
+        guide, margin = frame.sample(n_sampled / n_rows, SEED), error + 2 / math.sqrt(n_sampled)
+
     while True:
-        edge_levels = [min(max(level + side * margin, 0.0), 1.0) for level in levels for side in (-1, 1)]
-        edges = frame.approxQuantile(list(columns), edge_levels, error)
-        cells = defaultdict(list)
-        for cell in _cells_at(_count_cells(frame, columns, edges, len(levels)), levels).collect():
-            cells[columns[cell.column_no]].append(cell)
+        edges = _band_edges(guide, columns, levels, margin, error)
+        cells = [{name: [] for name in columns} for _ in subsets]
+        for cell in _cells_at(_count_cells(frame, columns, edges, subsets), levels).collect():
+            cells[cell.subset_no][columns[cell.column_no]].append(cell)
         try:
-            return {name: [_interpolate(cells[name], level) for level in levels if cells[name]] for name in columns}
+            return [{name: _read_off(own, levels) for name, own in subset.items()} for subset in cells]
         except _BandMissed:
             margin *= 4
 
 
-def exact_quantile(frame: DataFrame, column: str, level: float) -> float | None:
-    """One quantile of one column, None if the column has no values."""
-    return next(iter(exact_quantiles(frame, [column], [level])[column]), None)
-
-
-def _count_cells(frame: DataFrame, columns: Sequence[str], edges: list[list[float]], n_bands: int) -> DataFrame:
-    """Size and value range of every cell. A column's ``edges`` hold the start and end of each band in turn."""
-    doubles = ", ".join(f"double(`{name}`)" for name in columns)
+def _band_edges(
+    guide: DataFrame, columns: Sequence[str], levels: Sequence[Fraction], margin: float, error: float
+) -> list[list[float]]:
+    """Per column, the start and the end of each level's band in turn. A band past level 0 or 1 is open-ended."""
+    wanted = [level + side * margin for level in levels for side in (-1, 1)]
+    in_range = constant_array([min(max(level, 0.0), 1.0) for level in wanted], "double")
+    sketches = (
+        guide.select(F.posexplode(double_array(columns)).alias("column_no", "value"))
+        .groupBy("column_no")
+        .agg(F.percentile_approx("value", in_range, math.ceil(1 / error)))
+    )
+    estimates = dict(sketches.collect())
+    return [
+        [
+            -math.inf if level < 0 else math.inf if level > 1 else estimate
+            for level, estimate in zip(wanted, estimates.get(column_no) or [0.0] * len(wanted))
+        ]
+        for column_no in range(len(columns))
+    ]
+
+
+def _count_cells(
+    frame: DataFrame, columns: Sequence[str], edges: list[list[float]], subsets: Sequence[Column]
+) -> DataFrame:
+    """Size and value range of every cell in every subset."""
+    n_edges = len(edges[0])
+    membership = {f"in_subset_{number}": condition for number, condition in enumerate(subsets)}
     values = (
-        frame.selectExpr(f"posexplode(array({doubles})) AS (column_no, value)")
+        frame.withColumns(membership)
+        .select(*membership, F.posexplode(double_array(columns)).alias("column_no", "value"))
         .where(F.col("value").isNotNull())
-        .withColumn("edges", constant_array(edges, "array<double>")[F.col("column_no")])
+        .withColumn("edges", constant_array([edge for own in edges for edge in own], "double"))
+    )
+
+    def edges_passed(comparison: str, places: range) -> Column:
+        return F.expr(" + ".join(f"int(value {comparison} edges[{n_edges} * column_no + {place}])" for place in places))
+
+    bands_begun, bands_ended = edges_passed(">=", range(0, n_edges, 2)), edges_passed(">", range(1, n_edges, 2))
+    zoned = values.withColumns({"begun": bands_begun, "ended": bands_ended})
+    per_subset = (
+        F.expr(
+            f"struct({number} AS subset_no, count_if({member}) AS size, "
+            f"min(value) FILTER (WHERE {member}) AS low, max(value) FILTER (WHERE {member}) AS high)"
+        )
+        for number, member in enumerate(membership)
     )
-    bands_begun = F.expr(" + ".join(f"int(value >= edges[{2 * band}])" for band in range(n_bands)))
-    bands_ended = F.expr(" + ".join(f"int(value > edges[{2 * band + 1}])" for band in range(n_bands)))
-    value_in_band = F.when(bands_begun > bands_ended, F.col("value"))
-    return values.groupBy("column_no", bands_ended.alias("gap_no"), value_in_band.alias("band_value")).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    return (
+        zoned.groupBy("column_no", F.expr("begun + ended AS zone"), F.expr("if(begun > ended, value, 0) AS in_band"))
+        .agg(F.array(*per_subset).alias("subsets"))
+        .select("column_no", F.inline("subsets"))
+        .where(F.col("size") > 0)
     )
 
 
 def _cells_at(cells: DataFrame, levels: Sequence[Fraction]) -> DataFrame:
-    """The cells holding the two neighbours of each quantile: at most two rows per column and level."""
-    ascending = Window.partitionBy("column_no").orderBy("low")
+    """The cells holding the two neighbours of each quantile: at most two rows per subset, column and level."""
+    ascending = Window.partitionBy("subset_no", "column_no").orderBy("low")
     whole_column = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = cells.withColumns(
-        {"last": F.sum("size").over(ascending) - 1, "n_values": F.sum("size").over(whole_column)}
-    ).withColumn("first", F.col("last") - F.col("size") + 1)
+    counted = F.sum("size")
+    placed = cells.withColumns({"last": counted.over(ascending) - 1, "n_values": counted.over(whole_column)})
     holds_neighbour = " OR ".join(
-        f"((n_values - 1) * {level.numerator}) DIV {level.denominator} BETWEEN first - 1 AND last" for level in levels
+        f"((n_values - 1) * {level.numerator}) DIV {level.denominator} BETWEEN last - size AND last" for level in levels
     )
-    return placed.where(holds_neighbour).select("column_no", "n_values", "first", "last", "low", "high")
+    return placed.where(holds_neighbour)
 
 
-def _interpolate(cells: list[Row], level: Fraction) -> float:
-    position = level * (cells[0].n_values - 1)
-    below, above = _value_at(cells, math.floor(position)), _value_at(cells, math.ceil(position))
-    return float(below + (above - below) * (position % 1))
+def _read_off(cells: list[Row], levels: Sequence[Fraction]) -> list[float]:
+    """Interpolation is done in fractions, so equal neighbours give exactly their value."""
+    quantiles = []
+    for level in levels if cells else ():
+        position = level * (cells[0].n_values - 1)
+        below, above = _value_at(cells, math.floor(position)), _value_at(cells, math.ceil(position))
+        quantiles.append(float(below + (above - below) * (position % 1)))
+    return quantiles
 
 
 def _value_at(cells: list[Row], position: int) -> Fraction:
-    cell = next(cell for cell in cells if cell.first <= position <= cell.last)
-    if position == cell.first or cell.low == cell.high:
-        return Fraction(cell.low)
-    if position == cell.last:
+    cell = next(cell for cell in cells if cell.last - cell.size < position <= cell.last)
+    if position == cell.last or cell.low == cell.high:
         return Fraction(cell.high)
+    if position == cell.last - cell.size + 1:
+        return Fraction(cell.low)
     raise _BandMissed

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.claims import dollars, has_service_date, week_number
-from claimwright.functions.numeric import constant_array
-from claimwright.operators.features import feature_array
+from claimwright.functions.numeric import constant_array, double_array
 from claimwright.operators.joins import lookup_join
 from claimwright.operators.outcomes import HIGH_COST_QUANTILE
 from claimwright.operators.spend import member_years, plan_scope
@@ -47,7 +46,7 @@ def estimated_knots(members: DataFrame, features: Sequence[str], levels: Sequenc
     """Every feature's quantile at every level, from one pass."""
     probabilities = constant_array([float(level) for level in levels], "double")
     return (
-        members.select(F.posexplode(feature_array(features)).alias("feature_index", "value"))
+        members.select(F.posexplode(double_array(features)).alias("feature_index", "value"))
         .groupBy("feature_index")
         .agg(F.count("*").alias("n_members"), F.percentile_approx("value", probabilities, KNOT_ACCURACY).alias("knots"))
         .select("feature_index", "n_members", F.posexplode("knots").alias("place", "knot"))
@@ -73,8 +72,8 @@ def estimated_score_metrics(scored: DataFrame) -> DataFrame:
     """Each model's ROC-AUC and top-5% cut-off from a histogram of equally filled bins; no member is sorted."""
     scored = materialize(scored.select("model", "score", "label"))
     levels = constant_array([step / SCORE_BINS for step in range(1, SCORE_BINS)], "double")
-    edges = materialize(scored.groupBy("model").agg(F.percentile_approx("score", levels, SCORE_ACCURACY).alias("edges")))
-    edges = edges.withColumn("cutoff_5pct", F.element_at("edges", SCORE_BINS * 95 // 100))
+    edges = scored.groupBy("model").agg(F.percentile_approx("score", levels, SCORE_ACCURACY).alias("edges"))
+    edges = materialize(edges).withColumn("cutoff_5pct", F.element_at("edges", SCORE_BINS * 95 // 100))
     histogram = (
         _with_score_bin(lookup_join(scored, edges, ["model"], max_broadcast_rows=MAX_BROADCAST_MODELS))
         .groupBy("model", "cutoff_5pct", "bin")

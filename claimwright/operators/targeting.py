@@ -77,7 +77,8 @@ def list_overlap(ranked: DataFrame, share: float = BUDGET_SHARE) -> DataFrame:
         .agg(F.count("*").alias("members"), F.sum("label").alias("hits"))
     )
     totals = [F.sum("members").alias("members"), F.sum("hits").alias("hits")]
-    shared = _model_pairs(patterns, "models").groupBy(F.col("a").alias("model_a"), F.col("b").alias("model_b")).agg(*totals)
+    pair = [F.col("a").alias("model_a"), F.col("b").alias("model_b")]
+    shared = _model_pairs(patterns, "models").groupBy(*pair).agg(*totals)
     lists = patterns.withColumn("model", F.explode("models")).groupBy("model").agg(*totals)
     catalog = lists.agg(F.sort_array(F.collect_list(F.struct("model", "members", "hits"))).alias("lists"))
     return (

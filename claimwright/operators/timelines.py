@@ -18,7 +18,8 @@ def care_days(claims: DataFrame) -> DataFrame:
     """Inpatient lines and office-visit lines per claimant and calendar day."""
     category = F.col("service_category")
     return (
-        claims.where(F.col("member_id").isNotNull() & has_service_date() & category.isin("inpatient", *VISIT_CATEGORIES))
+        claims.where(F.col("member_id").isNotNull() & has_service_date())
+        .where(category.isin("inpatient", *VISIT_CATEGORIES))
         .groupBy("member_id", calendar_day().alias("day"))
         .agg(
             F.count_if(category == "inpatient").alias("inpatient_lines"),

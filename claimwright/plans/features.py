@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwright.functions.numeric import double_array
 from claimwright.models import knots, moments
-from claimwright.operators.features import FEATURES, complete_members, feature_array, is_complete, labeled_features
+from claimwright.operators.features import FEATURES, complete_members, is_complete, labeled_features
 from claimwright.operators.outcomes import HIGH_COST_QUANTILE, TARGET, label_members
 from claimwright.operators.splits import TEST_SHARE, with_split
 from claimwright.plans.catalog import job
@@ -27,7 +28,7 @@ def modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble one ordered numeric vector and label per member, setting aside those with missing features."""
-    return modeling_table(spark, data_dir).select("member_id", feature_array().alias("features"), "label")
+    return modeling_table(spark, data_dir).select("member_id", double_array(FEATURES).alias("features"), "label")
 
 
 @job

@@ -47,7 +47,8 @@ def adherence_gap_outreach(spark: SparkSession, data_dir: str, budget_share: flo
 @job
 def targeted_cost_trajectory(spark: SparkSession, data_dir: str, budget_share: float = BUDGET_SHARE) -> DataFrame:
     """Track quarterly cost per member of each model's list against everyone else it scored."""
-    return targeting.quarterly_costs(_ranked_roster(spark, data_dir), read_table(spark, data_dir, "claims"), budget_share)
+    ranked = _ranked_roster(spark, data_dir)
+    return targeting.quarterly_costs(ranked, read_table(spark, data_dir, "claims"), budget_share)
 
 
 @job

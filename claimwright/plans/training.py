@@ -21,7 +21,8 @@ from claimwright.sources.workspace import materialize, output_folder
 def split_scores(members: DataFrame, estimator: Estimator) -> DataFrame:
     """Split a modeling table, fit on its training members alone, and score both sets."""
     split = with_split(members)
-    return estimator.fit(training_rows(split)).transform(split).select("member_id", "label", "split", "score", "predicted")
+    model = estimator.fit(training_rows(split))
+    return model.transform(split).select("member_id", "label", "split", "score", "predicted")
 
 
 @job
@@ -80,4 +81,5 @@ def cold_start_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score new enrollees with a baseline that needs no claims, fitted on members with a full history."""
     members = member_features(spark, data_dir).withColumn("label", F.col(TARGET))
     model = LogisticBaseline(inputCols=FEATURES_AT_ENROLLMENT).fit(members.where(~has_thin_history()))
-    return model.transform(members.where(has_thin_history())).select("member_id", "months_enrolled_y1", "score", "label")
+    new_enrollees = members.where(has_thin_history())
+    return model.transform(new_enrollees).select("member_id", "months_enrolled_y1", "score", "label")

@@ -1,7 +1,9 @@
-"""The Spark session that the command line runs on, and settings that operators read from any session."""
+"""The Spark session that the command line runs on, and helpers that work with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -27,3 +29,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle. Operators size their salts and sketches by it."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at once and return their results, so that one's many short jobs fill another's gaps."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        # Each thread takes over the caller's job group and tags, so cancelling the caller cancels all.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -51,8 +51,8 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: StructType | str) -> DataFrame:
     """A table of a few computed rows, such as model coefficients. Reading it starts no Python worker."""
-    schema = StructType.fromDDL(columns)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

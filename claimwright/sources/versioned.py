@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from claimwright.sources.filesystem import finished_outputs
+from claimwright.sources.tables import small_table
 
 VERSION = "_version"
 WHOLE, CHANGES = "whole", "changes"
@@ -51,8 +52,8 @@ class _Delivery(NamedTuple):
 class VersionedTable:
     """A folder of deliveries, read as one table.
 
-    Without ``merge`` deliveries are appended. With it they are combined on reading, and every
-    ``compact_every``-th is stored combined, so a reader never merges more than that many.
+    Without ``merge`` deliveries are appended. With it they are combined on reading, and stored combined
+    whenever ``compact_every`` have piled up, so a reader never merges more than that many.
     """
 
     def __init__(
@@ -70,53 +71,56 @@ class VersionedTable:
         self.compact_every = compact_every
 
     def next_version(self) -> int:
-        return max((delivery.version + 1 for delivery in self._deliveries()), default=0)
+        return max((delivery.version + 1 for delivery in self._in_effect()), default=0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current table, or the table as it stood before a version was delivered."""
-        deliveries = self._in_effect(before)
+    def read(self) -> DataFrame:
+        """The current table."""
+        deliveries = self._in_effect()
         rows = self._stored_rows(deliveries)
         if self.merge and len(deliveries) > 1:
             rows = self.merge(rows)
         return rows.select(*self.schema.names)
 
+    def unmerged(self) -> DataFrame:
+        """The stored rows that make up the current table, each with the ``VERSION`` it came in."""
+        return self._stored_rows(self._in_effect())
+
     def apply(self, version: int, changes: DataFrame) -> None:
         """Deliver changes, which under a merge rule hold one row per key. A known version changes nothing."""
-        earlier = self._in_effect(before=version)
-        if self.merge and len(earlier) >= self.compact_every:
-            rows = self._stored_rows(earlier).unionByName(self._stamped(changes, version))
-            self.replace(version, self.merge(rows))
-        else:
-            self._write(version, CHANGES, changes)
+        earlier = self._in_effect()
+        if self.merge and len(earlier) >= self.compact_every and earlier[-1].version < version:
+            self._store(earlier[-1].version, WHOLE, self.read())
+        self._deliver(version, CHANGES, changes)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Deliver the whole table. A known version changes nothing."""
-        self._write(version, WHOLE, rows)
+        self._deliver(version, WHOLE, rows)
 
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        writer = self._stamped(rows, version).write
-        if version < self.next_version():
-            # A stateful stream saves its state only when the replayed batch is read to the end.
-            writer.format("noop").mode("append").save()
+    def _deliver(self, version: int, kind: str, rows: DataFrame) -> None:
+        if version >= self.next_version():
+            self._store(version, kind, rows)
         else:
-            path = f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+            # A stateful stream saves its state only when the replayed batch is read to the end.
+            rows.write.format("noop").mode("append").save()
 
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.select(*self.schema.names, F.lit(version).cast("bigint").alias(VERSION))
+    def _store(self, version: int, kind: str, rows: DataFrame) -> None:
+        stamped = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias(VERSION))
+        path = f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex}"
+        stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
-    def _deliveries(self) -> list[_Delivery]:
+    def _in_effect(self) -> list[_Delivery]:
+        """The newest whole delivery and all later ones, in order."""
         deliveries = []
         for name in finished_outputs(self.spark, self.folder):
             version, kind, _ = name.split("-")
             deliveries.append(_Delivery(int(version), kind, f"{self.folder}/{name}"))
+        whole = max((delivery for delivery in deliveries if delivery.kind == WHOLE), default=None)
+        if whole:
+            deliveries = [whole, *(delivery for delivery in deliveries if delivery.version > whole.version)]
         return sorted(deliveries)
 
-    def _in_effect(self, before: int | None) -> list[_Delivery]:
-        deliveries = [delivery for delivery in self._deliveries() if before is None or delivery.version < before]
-        start = max((delivery.version for delivery in deliveries if delivery.kind == WHOLE), default=0)
-        return [delivery for delivery in deliveries if delivery.version >= start]
-
     def _stored_rows(self, deliveries: list[_Delivery]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(VERSION, LongType())])
+        if not deliveries:
+            return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(delivery.path for delivery in deliveries))

@@ -8,8 +8,7 @@ just the members that the batch touches.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.sources.versioned import add_up
-from claimwright.sources.workspace import materialize
+from claimwright.sources.versioned import VERSION, add_up
 from claimwright.streaming.base import LiveResult
 
 
@@ -24,11 +23,14 @@ class MemberLedger:
 
     def post(self, increments: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch and return the new totals of its members, with the old ones as ``<total>_before``."""
-        increments = materialize(increments)
         self.table.apply(batch_id, increments)
-        earlier = self.table.read(before=batch_id).join(increments.select("member_id"), "member_id", "left_semi")
-        rows = earlier.withColumn("is_earlier", F.lit(1)).unionByName(increments.withColumn("is_earlier", F.lit(0)))
-        return rows.groupBy(*self.key).agg(
+        entries = self.table.unmerged()
+        is_earlier = F.col(VERSION) < batch_id
+        posted = entries.where(F.col(VERSION) == batch_id)
+        earlier = entries.where(is_earlier).join(posted.select("member_id"), "member_id", "left_semi")
+        # A member has a bounded number of entries, and the windows and joins that follow reuse this partitioning.
+        by_member = posted.unionByName(earlier).repartition("member_id")
+        return by_member.groupBy(*self.key).agg(
             *(F.sum(name).alias(name) for name in self.totals),
-            *(F.sum(F.col(name) * F.col("is_earlier")).alias(f"{name}_before") for name in self.totals),
+            *(F.sum(F.when(is_earlier, F.col(name)).otherwise(0)).alias(f"{name}_before") for name in self.totals),
         )

@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from claimwright.models import scorecards
+from claimwright.operators import joins, ordering
 from claimwright.session import build_session
 from tests.sample_data import write_awkward_tables
 
@@ -36,3 +38,34 @@ def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def session_settings(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(session_settings, monkeypatch):
+    """Take the paths that only large inputs take: no broadcasts, many partitions and many blocks."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(scorecards, "MAX_COMPILED_TERMS", 0)
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 3)
+    session_settings(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )

@@ -1,11 +1,17 @@
 """Helpers for comparing results."""
 
+import csv
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 
+from claimwright.plans.features_sql import MEMBER_FEATURES_SQL
 from claimwright.sources.schemas import TABLES
 
 
@@ -50,5 +56,67 @@ def assert_same_rows(actual, expected, tolerance=1e-11):
 
 def assert_matches_sql(frame, data_dir, statement):
     columns, rows = run_sql(data_dir, statement)
-    assert frame.columns == columns
+    assert rows and frame.columns == columns
     assert_same_rows(frame.collect(), rows)
+
+
+def physical_plan(frame):
+    with redirect_stdout(io.StringIO()) as shown:
+        frame.explain("formatted")
+    return shown.getvalue()
+
+
+def read_csv_folder(folder):
+    """The header and the rows, in file order, of a CSV folder, read without Spark."""
+    header, rows = None, []
+    for part in sorted(folder.glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            header, *own = csv.reader(lines)
+        rows += own
+    return header, rows
+
+
+def feature_table(data_dir):
+    """The member features as DuckDB computes them, by member id, with NaN for all that is not finite."""
+    columns, rows = run_sql(data_dir, MEMBER_FEATURES_SQL)
+    table = pd.DataFrame(rows, columns=columns).set_index("member_id").sort_index().astype(float)
+    return table.where(np.isfinite(table))
+
+
+def with_features(scores, data_dir):
+    """A model job's rows beside their features, after checking that they are exactly the complete members."""
+    rows, members = scores.toPandas().set_index("member_id"), feature_table(data_dir).dropna()
+    assert rows.index.is_unique and rows.label.to_dict() == members.target_high_cost_y2.to_dict()
+    assert (rows.split == "test").sum() == math.ceil(len(rows) / 4)
+    return rows.join(members)
+
+
+def pairwise_auc(labels, scores):
+    """ROC-AUC by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    outcomes = np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0]))
+    return (1 + outcomes.mean()) / 2 if outcomes.size else None
+
+
+def assert_beats_prior_spend(rows):
+    """Where there are enough test members to tell, a model must rank them better than last year's spend does."""
+    tested = rows[rows.split == "test"]
+    if len(tested) >= 1000:
+        assert pairwise_auc(tested.label, tested.score) > pairwise_auc(tested.label, tested.y1_total_paid)
+
+
+def dense_logistic(inputs, labels):
+    """Coefficients and prediction function of ridge logistic regression, fitted in memory to a zero gradient."""
+    design, labels = np.insert(np.asarray(inputs), 0, 1, axis=1), np.asarray(labels)
+    ridge = np.diag([0] + [1] * (design.shape[1] - 1))
+    coefficients = np.zeros(design.shape[1])
+
+    def predict(values):
+        return (1 + np.tanh((coefficients[0] + np.asarray(values) @ coefficients[1:]) / 2)) / 2
+
+    for _ in range(150):
+        fitted = predict(inputs)
+        gradient = design.T @ (fitted - labels) + ridge @ coefficients
+        coefficients -= 0.3 * np.linalg.solve(design.T * (fitted * (1 - fitted)) @ design + ridge, gradient)
+    assert np.abs(gradient).max() < 1e-6
+    return coefficients, predict

@@ -5,7 +5,6 @@ import importlib.util
 
 import pytest
 
-from claimwright.operators import joins, ordering
 from claimwright.plans import JOBS
 from tests.support import assert_matches_sql
 
@@ -20,19 +19,6 @@ def _statement(name):
 STATED_JOBS = [name for name in JOBS if _statement(name)]
 
 
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the paths that only large inputs take: no broadcasts, many partitions and many blocks."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(ordering, "BLOCK_BITS", 3)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_on_ordinary_tables(spark, small_dir, name):
     assert_matches_sql(JOBS[name](spark, small_dir), small_dir, _statement(name))
@@ -41,3 +27,8 @@ def test_on_ordinary_tables(spark, small_dir, name):
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, as_if_large, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, _statement(name))
+
+
+@pytest.mark.parametrize("name", ["hinge_basis", "stored_model_scores"])
+def test_compiled_models_on_awkward_tables(spark, awkward_dir, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, _statement(name))
