@@ -15,6 +15,7 @@ from claimwright.vocabulary import (
     PLAN_TYPES,
     PLAN_YEARS,
     SERVICE_CATEGORIES,
+    SEXES,
 )
 
 MAX_AGE = 120
@@ -40,7 +41,7 @@ def _tally(table: str, frame: DataFrame, rows: Column, failures: dict[str, Colum
 def audit_members(members: DataFrame, sdoh: DataFrame) -> DataFrame:
     rules = {
         "age": F.col("age").between(0, MAX_AGE),
-        "sex": F.col("sex").isin("F", "M"),
+        "sex": F.col("sex").isin(*SEXES),
         "plan_type": F.col("plan_type").isin(*PLAN_TYPES),
         "zip3": F.col("is_known"),
         "months_enrolled_y1": F.col("months_enrolled_y1").between(1, MONTHS_PER_YEAR),
@@ -80,3 +81,19 @@ def audit_areas(sdoh: DataFrame) -> DataFrame:
 def audit_inputs(members: DataFrame, claims: DataFrame, sdoh: DataFrame) -> DataFrame:
     """Rows checked and rows failing, for every table and check, also where nothing fails."""
     return audit_members(members, sdoh).unionByName(audit_claims(claims, members)).unionByName(audit_areas(sdoh))
+
+
+def code_counts(members: DataFrame, claims: DataFrame) -> DataFrame:
+    """Every value of the coded columns with its number of rows, and whether the library knows it."""
+    coded = {
+        "plan_type": (members, PLAN_TYPES),
+        "sex": (members, SEXES),
+        "service_category": (claims, SERVICE_CATEGORIES),
+    }
+    counts = (
+        table.groupBy(F.lit(column).alias("column_name"), F.col(column).alias("value"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("is_declared", F.col("value").isin(*declared).eqNullSafe(True))
+        for column, (table, declared) in coded.items()
+    )
+    return reduce(DataFrame.unionByName, counts).orderBy("column_name", "value")

@@ -45,6 +45,12 @@ FROM ({MEMBER_YEARS_SQL})
 WHERE plan_year = 2
 """
 
+COST_THRESHOLD_SQL = f"""
+SELECT plan_year, unnest([0.5, 0.75, 0.9, 0.95, 0.99])::DOUBLE AS quantile,
+       unnest(quantile_cont(total::DOUBLE, [0.5, 0.75, 0.9, 0.95, 0.99])) AS threshold
+FROM ({MEMBER_YEARS_SQL}) GROUP BY plan_year
+"""
+
 POPULATION_SUMMARY_SQL = f"""
 SELECT if(grouping(plan_type) = 1, 'all', 'plan') AS scope, plan_type,
        count(*) AS n_members,

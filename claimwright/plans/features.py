@@ -7,7 +7,7 @@ from claimwright.functions.numeric import double_array
 from claimwright.models import knots, moments
 from claimwright.operators.features import FEATURES, complete_members, is_complete, labeled_features
 from claimwright.operators.outcomes import HIGH_COST_QUANTILE, TARGET, label_members
-from claimwright.operators.splits import TEST_SHARE, with_split
+from claimwright.operators.splits import TEST_SHARE, training_rows, with_split
 from claimwright.plans.catalog import job
 from claimwright.sources.schemas import CORE_TABLES
 from claimwright.sources.tables import read_tables
@@ -39,6 +39,13 @@ def stratified_split(spark: SparkSession, data_dir: str, test_share: float = TES
     return with_split(labeled, test_share, seed)
 
 
+@job
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the split modeling table with every feature scaled by the training members' mean and deviation."""
+    split = with_split(modeling_table(spark, data_dir))
+    return moments.standardized(split, moments.column_moments(training_rows(split), FEATURES))
+
+
 @job
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all features with each other and with the label."""

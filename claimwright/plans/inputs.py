@@ -6,13 +6,14 @@ from pyspark.sql.types import StructType
 
 from claimwright.functions.members import is_chronic
 from claimwright.operators import audit, extracts, ingest, roster, utilization
+from claimwright.operators.areas import with_area_indices
 from claimwright.plans.catalog import job
 from claimwright.sources.schemas import CLAIMS, CORE_TABLES, MEMBER_UPDATES, MEMBERS
 from claimwright.sources.tables import read_checked_table, read_table, read_tables, table_path, write_table
 from claimwright.sources.text_files import csv_table_path, read_csv_table, write_csv
 from claimwright.sources.versioned import VersionedTable
 from claimwright.sources.workspace import output_folder
-from claimwright.vocabulary import OUTCOME_YEAR
+from claimwright.vocabulary import AREA_INDICES, OUTCOME_YEAR
 
 
 def export_tables(spark: SparkSession, data_dir: str, csv_dir: str) -> dict[str, DataFrame]:
@@ -79,6 +80,22 @@ def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_inputs(*(read_checked_table(spark, data_dir, table) for table in CORE_TABLES))
 
 
+@job
+def distinct_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the plans, sexes and service categories in use, marking those that features and measures know.
+
+    Derived columns exist only for declared values, so this is where a new plan or category shows up.
+    """
+    return audit.code_counts(*read_tables(spark, data_dir, "members", "claims"))
+
+
+@job
+def sdoh_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every roster row the social indices of its area, null where the area is unknown."""
+    located = with_area_indices(*read_tables(spark, data_dir, "members", "sdoh"))
+    return located.select(*MEMBERS.names, *AREA_INDICES)
+
+
 @job
 def claims_union(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store claims and late claims as one history table, partitioned by plan year."""

@@ -98,6 +98,22 @@ SELECT table_name, check_name, checked, checked - passed AS failed
 FROM (UNPIVOT all_checks ON COLUMNS(* EXCLUDE (table_name, checked)) INTO NAME check_name VALUE passed)
 """
 
+DISTINCT_SEGMENTS_SQL = """
+SELECT column_name, value, count(*) AS n_rows, list_contains(declared, value) IS TRUE AS is_declared
+FROM (
+    SELECT 'plan_type', plan_type, ['HMO', 'PPO', 'Medicaid MCO', 'Medicare Advantage'] FROM members
+    UNION ALL
+    SELECT 'sex', sex, ['F', 'M'] FROM members
+    UNION ALL
+    SELECT 'service_category', service_category,
+           ['emergency', 'inpatient', 'outpatient', 'pharmacy', 'primary_care', 'specialist']
+    FROM claims
+) codes(column_name, value, declared)
+GROUP BY ALL
+"""
+
+SDOH_ENRICH_SQL = "SELECT * FROM members LEFT JOIN sdoh USING (zip3)"
+
 CLAIMS_UNION_SQL = """
 SELECT 'claims' AS source, * FROM claims
 UNION ALL

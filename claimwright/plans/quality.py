@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from claimwright.functions.members import condition_count
 from claimwright.operators import ingest, measures, roster, timelines, utilization
 from claimwright.plans.catalog import job
 from claimwright.plans.inputs import load_claim_lines, load_member_lines
@@ -15,6 +16,7 @@ from claimwright.vocabulary import OUTCOME_YEAR
 OVERALL_REPORT = "quality_measures_overall"
 PLAN_REPORT = "quality_measures_by_plan"
 BY_PLAN = ("plan_type",)
+UNMANAGED_CHRONIC = "condition_count >= 1 AND emergency >= 1 AND primary_care = 0"
 
 
 def publish_rates(rates: DataFrame, folder: str, report: str, by: Sequence[str] = ()) -> DataFrame:
@@ -60,6 +62,18 @@ def visit_matrix(spark: SparkSession, data_dir: str, plan_year: int = OUTCOME_YE
     return utilization.visit_matrix(members.select("member_id"), claims, plan_year)
 
 
+@job
+def cohort_filter(
+    spark: SparkSession, data_dir: str, rule: Column | str = UNMANAGED_CHRONIC, plan_year: int = OUTCOME_YEAR
+) -> DataFrame:
+    """List the members who meet a rule: by default, chronic members who use emergency care but no primary care.
+
+    ``rule`` may use the roster columns, ``condition_count`` and the year's line count of each service category.
+    """
+    matrix = utilization.visit_matrix(*read_tables(spark, data_dir, "members", "claims"), plan_year)
+    return matrix.withColumn("condition_count", condition_count()).where(rule)
+
+
 @job
 def member_care_gaps(spark: SparkSession, data_dir: str, plan_year: int = OUTCOME_YEAR) -> DataFrame:
     """List every member's open quality gaps and how many claim lines would close each."""

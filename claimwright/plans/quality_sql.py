@@ -58,6 +58,11 @@ count(*) FILTER (eligible) AS eligible_population, count(*) FILTER (met) AS nume
 
 VISIT_MATRIX_SQL = _visit_counts()
 
+COHORT_FILTER_SQL = f"""
+SELECT *, {CONDITION_COUNT_SQL} AS condition_count FROM members JOIN ({VISIT_MATRIX_SQL}) USING (member_id)
+WHERE condition_count >= 1 AND emergency >= 1 AND primary_care = 0
+"""
+
 QUALITY_MEASURES_SQL = f"SELECT measure, {_RATE_COLUMNS} FROM ({_member_measures()}) GROUP BY measure"
 
 QUALITY_MEASURES_BY_PLAN_SQL = f"""

@@ -7,11 +7,12 @@ PLAN_YEARS = (HISTORY_YEAR, OUTCOME_YEAR)
 DAYS_PER_YEAR = 365
 MONTHS_PER_YEAR = 12
 
-# Known values of service_category and plan_type, in the order of the columns derived from them.
+# Known values of service_category, plan_type and sex, in the order of the columns derived from them.
 SERVICE_CATEGORIES = ("emergency", "inpatient", "outpatient", "pharmacy", "primary_care", "specialist")
 VISIT_CATEGORIES = ("primary_care", "specialist")
 OTHER_CATEGORY = "other"
 PLAN_TYPES = ("HMO", "Medicaid MCO", "Medicare Advantage", "PPO")
+SEXES = ("F", "M")
 
 # The chronic conditions flagged on the roster, in column order.
 CONDITIONS = ("diabetes", "chf", "copd", "ckd", "depression", "hypertension")

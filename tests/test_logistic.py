@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -8,6 +9,7 @@ from claimwright.models.logistic import LogisticBaseline
 from claimwright.models.moments import column_moments, pairwise_correlations, standardized
 from claimwright.operators.features import FEATURES
 from claimwright.plans import training
+from claimwright.plans.features import standardize
 from claimwright.vocabulary import AREA_INDICES, CONDITION_FLAGS
 from tests.support import (
     assert_beats_prior_spend,
@@ -43,6 +45,14 @@ def test_baseline_is_the_training_set_minimizer(spark, any_dir):
     assert_beats_prior_spend(rows)
 
 
+def test_scaling_comes_from_training_members_alone(spark, any_dir):
+    rows = standardize(spark, any_dir).toPandas().set_index("member_id").sort_index()
+    raw = feature_table(any_dir).dropna()[list(FEATURES)]
+    fitted_on = raw[rows.split == "train"]
+    expected = (raw - fitted_on.mean()) / fitted_on.std(ddof=0)
+    np.testing.assert_allclose(rows[list(FEATURES)], expected, atol=1e-9)
+
+
 def test_weights_are_those_of_the_minimizer(spark, any_dir):
     found = training.logistic_risk_drivers(spark, any_dir).toPandas().set_index("feature")
     members = feature_table(any_dir).dropna()

@@ -69,7 +69,8 @@ def test_threshold(spark, data_dir):
 
 def test_year_2_changes_no_feature_and_a_zero_threshold_labels_everyone(spark, data_dir, tmp_path):
     without_outcome = write_tables(tmp_path, members=MEMBERS, claims=YEAR_1, sdoh=AREAS)
-    before, after = (sorted(features.feature_vectors(spark, folder).collect()) for folder in (data_dir, without_outcome))
+    before = sorted(features.feature_vectors(spark, data_dir).collect())
+    after = sorted(features.feature_vectors(spark, without_outcome).collect())
     assert [row.member_id for row in before] == list("ABCDF")
     assert [row.features for row in before] == [row.features for row in after]
     assert {row.label for row in after} == {1}
