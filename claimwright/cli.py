@@ -34,13 +34,15 @@ def build_parser() -> argparse.ArgumentParser:
         _add_job_options(command, job)
         command.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table, not on screen")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets one")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save, master = JOBS[options.pop("job")], options.pop("save"), options.pop("master")
-    result = job(build_session(master), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = job(build_session(master, settings), **options)
     if save:
         result.write.parquet(save)
     else:

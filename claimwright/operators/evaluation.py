@@ -34,6 +34,12 @@ def score_steps(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> Ordered:
     return Ordered.sort(counts, by, [F.desc("score")])
 
 
+def with_model_pairs(frame: DataFrame, models: str) -> DataFrame:
+    """Add ``a`` and ``b``: each entry of an array that has one entry per model, with each later entry."""
+    later = F.slice(models, F.col("place") + 2, F.size(models))
+    return frame.select("*", F.posexplode(models).alias("place", "a")).withColumn("b", F.explode(later))
+
+
 def _is_hit(budget_pct: Column | int) -> Column:
     return (F.col("label") == 1) & (F.col("rank") <= budget_size(F.col("population"), budget_pct))
 

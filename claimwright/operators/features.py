@@ -9,7 +9,7 @@ from claimwright.functions.claims import paid_cents, reporting_category
 from claimwright.functions.members import condition_count, indicator, one_hot
 from claimwright.functions.numeric import is_finite
 from claimwright.operators.areas import with_area_indices
-from claimwright.operators.outcomes import HIGH_COST_QUANTILE, OUTCOME, TARGET, with_high_cost_label, year_cents
+from claimwright.operators.outcomes import HIGH_COST_QUANTILE, OUTCOME_CENTS, TARGET, with_high_cost_label, year_cents
 from claimwright.operators.utilization import claim_slice, onto_roster, usage_aggregates
 from claimwright.vocabulary import (
     AREA_INDICES,
@@ -79,17 +79,29 @@ def unlabeled_features(
     return roster_features(onto_roster(members, usage), sdoh).select("member_id", *FEATURES)
 
 
+def claimant_figures(claims: DataFrame, *also: Column) -> DataFrame:
+    """From one scan: each claimant's history-year features, outcome-year cents, and ``also`` other aggregates."""
+    lines = claims.where(F.col("plan_year").isin(*PLAN_YEARS))
+    return usage_features(lines, HISTORY_YEAR, year_cents(OUTCOME_YEAR), *also)
+
+
+def features_from_figures(
+    members: DataFrame, figures: DataFrame, sdoh: DataFrame, quantile: float = HIGH_COST_QUANTILE
+) -> DataFrame:
+    """``labeled_features`` from ``claimant_figures`` that the caller already has."""
+    usage = figures.select("member_id", *USAGE_FEATURES, OUTCOME_CENTS)
+    features = roster_features(onto_roster(members, usage), sdoh).select("member_id", *FEATURES, OUTCOME_CENTS)
+    return with_high_cost_label(features, quantile).drop(OUTCOME_CENTS, "threshold")
+
+
 def labeled_features(
     members: DataFrame, claims: DataFrame, sdoh: DataFrame, quantile: float = HIGH_COST_QUANTILE
 ) -> DataFrame:
-    """Every member's features, outcome and label, from one scan of claims.
+    """Every member's features, outcome and label.
 
     Features see only the history year and the label only the outcome year, so nothing leaks.
     """
-    lines = claims.where(F.col("plan_year").isin(*PLAN_YEARS))
-    usage = usage_features(lines, HISTORY_YEAR, year_cents(OUTCOME_YEAR))
-    features = roster_features(onto_roster(members, usage), sdoh).drop("sex", "plan_type", "zip3")
-    return with_high_cost_label(features, quantile).select("member_id", *FEATURES, OUTCOME, TARGET)
+    return features_from_figures(members, claimant_figures(claims), sdoh, quantile)
 
 
 def next_year_features(members: DataFrame, claims: DataFrame, sdoh: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ one aggregation over the visit matrix, whatever the segmentation.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +14,8 @@ from claimwright.functions.members import has_condition, is_chronic
 from claimwright.functions.numeric import finite_or_null, percent
 from claimwright.operators.areas import with_area_indices
 from claimwright.operators.quantiles import exact_quantiles
-from claimwright.operators.utilization import onto_roster, visit_matrix
-from claimwright.vocabulary import HISTORY_YEAR, OUTCOME_YEAR, PLAN_YEARS, SERVICE_CATEGORIES
+from claimwright.operators.utilization import claim_slice, line_counts, onto_roster, visit_matrix
+from claimwright.vocabulary import HISTORY_YEAR, OUTCOME_YEAR, PLAN_YEARS
 
 # The published measure names, in report order.
 DIABETES_CARE = "Diabetes care engagement (proxy CDC measure)"
@@ -44,17 +43,23 @@ class Rule:
     def gap(self) -> Column:
         return self.eligible & (self.lines_short > 0)
 
+    def among(self, members: Column) -> "Rule":
+        return Rule(members & self.eligible, self.lines_short)
 
-def measure_rules(lines: Callable[[str], Column] = F.col) -> dict[str, Rule]:
-    """The rules by measure name. ``lines`` gives a member's line count in a service category."""
-    visits = lines("primary_care") + lines("specialist")
-    emergency, primary_care = lines("emergency"), lines("primary_care")
+
+def measure_rules(counts: str = "{}") -> dict[str, Rule]:
+    """The rules by measure name. ``counts`` is the pattern of the line-count columns, given the category."""
+    emergency, inpatient, pharmacy, primary_care, specialist = (
+        F.col(counts.format(category))
+        for category in ("emergency", "inpatient", "pharmacy", "primary_care", "specialist")
+    )
+    visits = primary_care + specialist
     return {
-        DIABETES_CARE: Rule(has_condition("diabetes"), 2 - visits),
-        INPATIENT_FOLLOWUP: Rule(lines("inpatient") > 0, 1 - visits),
-        NOT_ED_RELIANT: Rule(emergency + primary_care > 0, emergency - primary_care),
-        BEHAVIORAL_HEALTH: Rule(has_condition("depression"), 1 - visits),
-        CHRONIC_PHARMACY: Rule(is_chronic(), 4 - lines("pharmacy")),
+        DIABETES_CARE: Rule(eligible=has_condition("diabetes"), lines_short=2 - visits),
+        INPATIENT_FOLLOWUP: Rule(eligible=inpatient > 0, lines_short=1 - visits),
+        NOT_ED_RELIANT: Rule(eligible=emergency + primary_care > 0, lines_short=emergency - primary_care),
+        BEHAVIORAL_HEALTH: Rule(eligible=has_condition("depression"), lines_short=1 - visits),
+        CHRONIC_PHARMACY: Rule(eligible=is_chronic(), lines_short=4 - pharmacy),
     }
 
 
@@ -85,7 +90,7 @@ def measure_counts(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def count_changes(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How ``measure_counts`` moved, given a visit matrix that also has the old counts as ``<category>_before``."""
-    earlier, later = measure_rules(lambda category: F.col(f"{category}_before")), measure_rules()
+    earlier, later = measure_rules("{}_before"), measure_rules()
 
     def figures(name: str) -> dict[str, Column]:
         return {
@@ -107,10 +112,10 @@ def measure_rates(
     return with_rate(measure_counts(visit_matrix(members, claims, plan_year), by))
 
 
-def overall_rates(segmented: DataFrame) -> DataFrame:
-    """The rates of all segments together."""
+def combined_rates(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rates from adding up counts, such as those of finer segments."""
     counts = (F.sum(name).alias(name) for name in ("eligible_population", "numerator"))
-    return with_rate(segmented.groupBy("measure").agg(*counts))
+    return with_rate(parts.groupBy(*by, "measure").agg(*counts))
 
 
 def in_report_order(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -153,7 +158,8 @@ def care_gaps(members: DataFrame, claims: DataFrame, plan_year: int = OUTCOME_YE
     )
 
 
-def _report_figures(prefix: str, eligible: Column, numerator: Column) -> dict[str, Column]:
+def _report_figures(prefix: str, rule: Rule) -> dict[str, Column]:
+    eligible, numerator = F.count_if(rule.eligible), F.count_if(rule.met)
     return {
         f"{prefix}_eligible": eligible,
         f"{prefix}_numerator": numerator,
@@ -163,37 +169,46 @@ def _report_figures(prefix: str, eligible: Column, numerator: Column) -> dict[st
 
 def year_over_year(members: DataFrame, claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Both years' rates side by side, with the members whose gap closed or opened, from one scan of claims."""
-    counts = [
-        F.expr(f"count_if(plan_year = {year} AND service_category = '{category}') AS y{year}_{category}")
-        for year in PLAN_YEARS
-        for category in SERVICE_CATEGORIES
-    ]
-    lines = claims.where(F.col("plan_year").isin(*PLAN_YEARS))
-    matrix = onto_roster(members, lines.groupBy("member_id").agg(*counts))
-    earlier = measure_rules(lambda category: F.col(f"y{HISTORY_YEAR}_{category}"))
-    later = measure_rules(lambda category: F.col(f"y{OUTCOME_YEAR}_{category}"))
+    counts = (
+        claims.where(F.col("plan_year").isin(*PLAN_YEARS))
+        .groupBy("member_id")
+        .agg(*line_counts(f"plan_year = {HISTORY_YEAR}", "{}_before"), *line_counts(f"plan_year = {OUTCOME_YEAR}"))
+    )
+    earlier, later = measure_rules("{}_before"), measure_rules()
 
     def figures(name: str) -> dict[str, Column]:
-        before, after = earlier[name], later[name]
         return {
-            **_report_figures("y1", F.count_if(before.eligible), F.count_if(before.met)),
-            **_report_figures("y2", F.count_if(after.eligible), F.count_if(after.met)),
-            "gaps_closed": F.count_if(before.gap & after.met),
-            "gaps_opened": F.count_if(before.met & after.gap),
+            **_report_figures("y1", earlier[name]),
+            **_report_figures("y2", later[name]),
+            "gaps_closed": F.count_if(earlier[name].gap & later[name].met),
+            "gaps_opened": F.count_if(earlier[name].met & later[name].gap),
         }
 
-    return _tally(matrix, by, figures)
+    return _tally(onto_roster(members, counts), by, figures)
 
 
-def side_by_side(reports: dict[str, DataFrame], by: Sequence[str]) -> DataFrame:
-    """Measure reports in one table, each under its own column prefix. A segment that one lacks has zeros."""
-    tagged = (report.withColumn("report", F.lit(prefix)) for prefix, report in reports.items())
-    stacked = reduce(DataFrame.unionByName, tagged)
-    figures = {}
-    for prefix in reports:
-        eligible, numerator = (
-            F.sum(F.when(F.col("report") == prefix, F.col(count)).otherwise(0))
-            for count in ("eligible_population", "numerator")
-        )
-        figures.update(_report_figures(prefix, eligible, numerator))
-    return stacked.groupBy(*by, "measure").agg(*(value.alias(name) for name, value in figures.items()))
+def first_and_restated(
+    first_roster: DataFrame,
+    new_roster: DataFrame,
+    history: DataFrame,
+    by: Sequence[str] = (),
+    plan_year: int = OUTCOME_YEAR,
+) -> DataFrame:
+    """The rates as first reported, beside those of the new roster with late lines included.
+
+    ``history`` is a ``claim_history`` and is scanned once. A segment that one roster lacks has zeros there.
+    """
+    on_time = line_counts("source = 'claims'", "{}_before")
+    counts = claim_slice(history, plan_year).groupBy("member_id").agg(*on_time, *line_counts())
+    rosters = first_roster.withColumn("is_first", F.lit(True)).unionByName(
+        new_roster.select(*first_roster.columns, F.lit(False).alias("is_first"))
+    )
+    earlier, later, is_first = measure_rules("{}_before"), measure_rules(), F.col("is_first")
+
+    def figures(name: str) -> dict[str, Column]:
+        return {
+            **_report_figures("first", earlier[name].among(is_first)),
+            **_report_figures("restated", later[name].among(~is_first)),
+        }
+
+    return _tally(onto_roster(rosters, counts), by, figures)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.claims import dollars, has_service_date, paid_cents, quarter_number
 from claimwright.functions.numeric import as_fraction, budget_size
+from claimwright.operators.evaluation import with_model_pairs
 from claimwright.operators.measures import CHRONIC_PHARMACY, measure_rules
 from claimwright.operators.utilization import claim_slice, onto_roster, visit_matrix
 from claimwright.sources.workspace import materialize
@@ -58,12 +59,6 @@ def quarterly_costs(ranked: DataFrame, claims: DataFrame, share: float = BUDGET_
     )
 
 
-def _model_pairs(frame: DataFrame, models: str) -> DataFrame:
-    """Add ``a`` and ``b``: each entry of a sorted array of models with each later entry."""
-    later = F.slice(models, F.col("place") + 2, F.size(models))
-    return frame.select("*", F.posexplode(models).alias("place", "a")).withColumn("b", F.explode(later))
-
-
 def list_overlap(ranked: DataFrame, share: float = BUDGET_SHARE) -> DataFrame:
     """Per pair of models: members, and high-cost members, on both lists and on just one.
 
@@ -78,11 +73,11 @@ def list_overlap(ranked: DataFrame, share: float = BUDGET_SHARE) -> DataFrame:
     )
     totals = [F.sum("members").alias("members"), F.sum("hits").alias("hits")]
     pair = [F.col("a").alias("model_a"), F.col("b").alias("model_b")]
-    shared = _model_pairs(patterns, "models").groupBy(*pair).agg(*totals)
+    shared = with_model_pairs(patterns, "models").groupBy(*pair).agg(*totals)
     lists = patterns.withColumn("model", F.explode("models")).groupBy("model").agg(*totals)
     catalog = lists.agg(F.sort_array(F.collect_list(F.struct("model", "members", "hits"))).alias("lists"))
     return (
-        _model_pairs(catalog, "lists")
+        with_model_pairs(catalog, "lists")
         .selectExpr("a.model AS model_a", "b.model AS model_b", "a", "b")
         .join(shared, ["model_a", "model_b"], "left")
         .fillna(0, ["members", "hits"])

@@ -9,7 +9,7 @@ over distinct scores; members are never paired with each other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.operators.evaluation import score_steps
+from claimwright.operators.evaluation import score_steps, with_model_pairs
 from claimwright.operators.joins import lookup_join
 from claimwright.sources.workspace import materialize
 
@@ -19,12 +19,9 @@ _PAIR = ["model_a", "model_b"]
 def _shared_members(scored: DataFrame) -> DataFrame:
     """One row per member and pair of models that both score them. A member has one score per model."""
     own_scores = F.sort_array(F.collect_list(F.struct("model", "score")))
-    return (
-        scored.groupBy("member_id", "label")
-        .agg(own_scores.alias("scores"))
-        .select("label", "scores", F.posexplode("scores").alias("place", "a"))
-        .select("label", "a", F.explode(F.slice("scores", F.col("place") + 2, F.size("scores"))).alias("b"))
-        .selectExpr("a.model AS model_a", "b.model AS model_b", "label", "a.score AS score_a", "b.score AS score_b")
+    per_member = scored.groupBy("member_id", "label").agg(own_scores.alias("scores"))
+    return with_model_pairs(per_member, "scores").selectExpr(
+        "a.model AS model_a", "b.model AS model_b", "label", "a.score AS score_a", "b.score AS score_b"
     )
 
 

@@ -57,10 +57,17 @@ def yearly_usage(claims: DataFrame, *figures: str) -> DataFrame:
     )
 
 
+def line_counts(condition: str = "true", name: str = "{}") -> list[Column]:
+    """Aggregates: per service category, the lines that meet a SQL condition, named by the pattern ``name``."""
+    return [
+        F.expr(f"count_if({condition} AND service_category = '{category}') AS {name.format(category)}")
+        for category in SERVICE_CATEGORIES
+    ]
+
+
 def category_counts(claims: DataFrame, plan_year: int = OUTCOME_YEAR) -> DataFrame:
     """Each claimant's number of lines in a plan year, one column per service category."""
-    counts = [F.expr(f"count_if(service_category = '{category}') AS {category}") for category in SERVICE_CATEGORIES]
-    return claim_slice(claims, plan_year).groupBy("member_id").agg(*counts)
+    return claim_slice(claims, plan_year).groupBy("member_id").agg(*line_counts())
 
 
 def visit_matrix(members: DataFrame, claims: DataFrame, plan_year: int = OUTCOME_YEAR) -> DataFrame:

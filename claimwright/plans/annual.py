@@ -1,53 +1,68 @@
 """The training job and the end-to-end yearly job."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.models.comparison import compare_models, report_figures
 from claimwright.operators import measures
-from claimwright.operators.features import complete_members, labeled_features
+from claimwright.operators.features import claimant_figures, complete_members, features_from_figures
 from claimwright.operators.splits import with_split
+from claimwright.operators.utilization import line_counts, onto_roster
 from claimwright.plans.catalog import job
+from claimwright.plans.features import member_features
 from claimwright.plans.inputs import export_tables
 from claimwright.plans.quality import BY_PLAN, OVERALL_REPORT, PLAN_REPORT, publish_rates
+from claimwright.session import run_together
 from claimwright.sources.schemas import CORE_TABLES
-from claimwright.sources.tables import read_tables, table_path, write_table
+from claimwright.sources.tables import table_path, write_table
 from claimwright.sources.text_files import csv_table_path, read_csv, read_csv_table, read_json, write_json
-from claimwright.sources.workspace import output_folder
+from claimwright.sources.workspace import materialize, output_folder
+from claimwright.vocabulary import OUTCOME_YEAR
 
 MODEL_REPORT = "model_results"
 
 
-def publish_model_results(members: DataFrame, claims: DataFrame, sdoh: DataFrame, report_dir: str) -> DataFrame:
-    """Build features, compare the three models, write the report and its tables, and return it as written."""
-    comparison = compare_models(with_split(complete_members(labeled_features(members, claims, sdoh))))
-    write_table(comparison.roc_curve, table_path(report_dir, "roc_curve"))
-    write_table(comparison.gain_curve, table_path(report_dir, "gain_curve"))
-    write_table(comparison.feature_importance, table_path(report_dir, "feature_importance"))
-    path = f"{report_dir}/{MODEL_REPORT}.json"
-    write_json(comparison.report, path)
-    return read_json(members.sparkSession, path, comparison.report.schema)
+def publish_model_results(features: DataFrame, report_dir: str) -> DataFrame:
+    """Compare the three models on a feature table, write the report and its tables, and return it as written."""
+    comparison = compare_models(with_split(complete_members(features)))
+    report_path = f"{report_dir}/{MODEL_REPORT}.json"
+    run_together(
+        features.sparkSession,
+        partial(write_json, comparison.report, report_path),
+        partial(write_table, comparison.roc_curve, table_path(report_dir, "roc_curve")),
+        partial(write_table, comparison.gain_curve, table_path(report_dir, "gain_curve")),
+        partial(write_table, comparison.feature_importance, table_path(report_dir, "feature_importance")),
+    )
+    return read_json(features.sparkSession, report_path, comparison.report.schema)
 
 
 @job
 def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the logistic, boosted-tree and spline models on one split, and report their held-out accuracy."""
-    return publish_model_results(*read_tables(spark, data_dir, *CORE_TABLES), output_folder(spark, out_dir))
+    """Fit the logistic, boosted-tree and spline models on one split, and report their held-out accuracy.
+
+    Writes ``model_results.json``, each model's ROC and gain curve, and the 15 most important features.
+    """
+    return publish_model_results(member_features(spark, data_dir), output_folder(spark, out_dir))
 
 
 @job
-def annual_report(spark: SparkSession, csv_dir: str, out_dir: str | None = None, multiline: bool = True) -> DataFrame:
+def annual_report(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the yearly job on ``members.csv``, ``claims.csv`` and ``sdoh.csv``: models and quality reports.
 
-    Returns the written reports as read back, one row per figure. Pass ``multiline=False`` if no value holds a line
-    break, which lets Spark split a large single file.
+    Writes all that ``model_comparison`` and the two quality jobs write, and returns those reports as read back,
+    one row per figure.
     """
     report_dir = output_folder(spark, out_dir)
-    members, claims, sdoh = (read_csv_table(spark, csv_dir, table, multiline) for table in CORE_TABLES)
+    members, claims, sdoh = (read_csv_table(spark, csv_dir, table) for table in CORE_TABLES)
+    # Claims are parsed and shuffled once, for the features and the quality measures alike.
+    per_claimant = materialize(claimant_figures(claims, *line_counts(f"plan_year = {OUTCOME_YEAR}")))
 
-    by_plan = publish_rates(measures.measure_rates(members, claims, BY_PLAN), report_dir, PLAN_REPORT, BY_PLAN)
-    overall = publish_rates(measures.overall_rates(by_plan), report_dir, OVERALL_REPORT)
-    model_results = publish_model_results(members, claims, sdoh, report_dir)
+    plan_rates = measures.with_rate(measures.measure_counts(onto_roster(members, per_claimant), BY_PLAN))
+    by_plan = publish_rates(plan_rates, report_dir, PLAN_REPORT, BY_PLAN)
+    overall = publish_rates(measures.combined_rates(by_plan), report_dir, OVERALL_REPORT)
+    model_results = publish_model_results(features_from_figures(members, per_claimant, sdoh), report_dir)
 
     figures = report_figures(model_results).withColumn("report", F.lit(MODEL_REPORT))
     for report, rates in {OVERALL_REPORT: overall, PLAN_REPORT: by_plan}.items():

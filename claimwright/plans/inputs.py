@@ -16,11 +16,10 @@ from claimwright.sources.workspace import output_folder
 from claimwright.vocabulary import AREA_INDICES, OUTCOME_YEAR
 
 
-def export_tables(spark: SparkSession, data_dir: str, csv_dir: str) -> dict[str, DataFrame]:
-    """Write members, claims and sdoh as CSV folders, and return each as read back."""
+def export_tables(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
+    """Write members, claims and sdoh as CSV, each to its own folder."""
     for table in CORE_TABLES:
         write_csv(read_table(spark, data_dir, table), csv_table_path(csv_dir, table))
-    return {table: read_csv_table(spark, csv_dir, table) for table in CORE_TABLES}
 
 
 @job
@@ -29,15 +28,19 @@ def input_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Every value survives, except that empty text comes back as null.
     """
-    return export_tables(spark, data_dir, output_folder(spark, out_dir))["claims"]
+    csv_dir = output_folder(spark, out_dir)
+    export_tables(spark, data_dir, csv_dir)
+    read_back = {table: read_csv_table(spark, csv_dir, table) for table in CORE_TABLES}
+    return read_back["claims"]
 
 
 def _store_load(checked: DataFrame, schema: StructType, folder: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Write a table under ``accepted``, which other jobs can take as a data folder, and under ``quarantine``."""
     accepted = checked.where(ingest.is_accepted()).select("record_id", "file_name", *schema.names)
     refused = checked.where(~ingest.is_accepted()).select("record_id", "file_name", "status", "line")
     return (
-        write_table(accepted, table_path(folder, table)),
-        write_table(refused, table_path(folder, f"{table}_quarantine")),
+        write_table(accepted, table_path(f"{folder}/accepted", table)),
+        write_table(refused, table_path(f"{folder}/quarantine", table)),
     )
 
 

@@ -103,11 +103,7 @@ def measure_restatement(spark: SparkSession, data_dir: str, plan_year: int = OUT
     """Restate the per-plan report after late claims and roster changes, beside the figures first reported."""
     members, claims, late, updates = read_tables(spark, data_dir, "members", "claims", "late_claims", "member_updates")
     new_roster = roster.enrolled_members(roster.apply_updates(roster.initial_state(members), updates))
-    reports = {
-        "first": measures.measure_rates(members, claims, BY_PLAN, plan_year),
-        "restated": measures.measure_rates(new_roster, ingest.claim_history(claims, late), BY_PLAN, plan_year),
-    }
-    return measures.side_by_side(reports, BY_PLAN)
+    return measures.first_and_restated(members, new_roster, ingest.claim_history(claims, late), BY_PLAN, plan_year)
 
 
 @job

@@ -10,11 +10,13 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, the parser gives this role to NUL and drops that character from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may hold line breaks is read by one task, so written files are kept small.
+# Where values hold line breaks, each file is read by one task, so written files are kept small.
 MAX_CSV_ROWS_PER_FILE = 1_000_000
 
 
@@ -23,22 +25,24 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.mode("overwrite").options(**_CSV_DIALECT, maxRecordsPerFile=MAX_CSV_ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = True) -> DataFrame:
-    """A CSV file or folder under a declared schema. Empty text is null; a wrong header or value is an error.
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A CSV file or folder under a declared schema. Empty text is null; a wrong header or value is an error."""
+    reader = spark.read.schema(schema).options(**_CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, multiLine=_has_quoted_line_breaks(spark, path))
 
-    Pass ``multiline=False`` when no value holds a line break: Spark can then split one large file.
-    """
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT)
-    return reader.options(multiLine=multiline, enforceSchema=False, mode="FAILFAST").csv(path)
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line leaves a quote open. If none does, Spark can split even one huge file among tasks."""
+    return not spark.read.text(path).where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""").isEmpty()
 
 
 def csv_table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.csv"
 
 
-def read_csv_table(spark: SparkSession, folder: str, table: str, multiline: bool = True) -> DataFrame:
+def read_csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The input table kept as ``<table>.csv`` in a folder."""
-    return read_csv(spark, csv_table_path(folder, table), TABLES[table], multiline)
+    return read_csv(spark, csv_table_path(folder, table), TABLES[table])
 
 
 def write_json(frame: DataFrame, path: str) -> None:

@@ -86,22 +86,25 @@ class VersionedTable:
         return self._stored_rows(self._in_effect())
 
     def apply(self, version: int, changes: DataFrame) -> None:
-        """Deliver changes, which under a merge rule hold one row per key. A known version changes nothing."""
+        """Deliver changes, which under a merge rule hold one row per key. Replaying the latest changes nothing."""
         earlier = self._in_effect()
         if self.merge and len(earlier) >= self.compact_every and earlier[-1].version < version:
             self._store(earlier[-1].version, WHOLE, self.read())
         self._deliver(version, CHANGES, changes)
 
     def replace(self, version: int, rows: DataFrame) -> None:
-        """Deliver the whole table. A known version changes nothing."""
+        """Deliver the whole table. Replaying the latest changes nothing."""
         self._deliver(version, WHOLE, rows)
 
     def _deliver(self, version: int, kind: str, rows: DataFrame) -> None:
-        if version >= self.next_version():
+        latest = self.next_version() - 1
+        if version > latest:
             self._store(version, kind, rows)
-        else:
+        elif version == latest:
             # A stateful stream saves its state only when the replayed batch is read to the end.
             rows.write.format("noop").mode("append").save()
+        else:
+            raise ValueError(f"{self.folder} is at version {latest} but got {version}; was a stream's checkpoint lost?")
 
     def _store(self, version: int, kind: str, rows: DataFrame) -> None:
         stamped = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias(VERSION))

@@ -5,21 +5,22 @@ a pooled account in one task. A ledger takes each batch already added up, and gi
 just the members that the batch touches.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.sources.versioned import VERSION, add_up
-from claimwright.streaming.base import LiveResult
+from claimwright.sources.versioned import VERSION, VersionedTable, add_up
 
 
 class MemberLedger:
     """Whole-number ``totals`` per member, or per member and ``day``, stored as one increment per batch."""
 
-    def __init__(self, owner: LiveResult, totals: list[str], daily: bool):
-        self.key = ["member_id", "day"] if daily else ["member_id"]
-        self.totals = totals
-        columns = ["member_id string", *(["day int"] if daily else []), *(f"{name} bigint" for name in totals)]
-        self.table = owner.table("ledger", ", ".join(columns), add_up(*self.key))
+    def __init__(self, spark: SparkSession, folder: str, totals: Sequence[str], daily: bool = False):
+        key = {"member_id": "string", "day": "int"} if daily else {"member_id": "string"}
+        columns = ", ".join(f"{name} {kind}" for name, kind in (key | dict.fromkeys(totals, "bigint")).items())
+        self.key, self.totals = list(key), totals
+        self.table = VersionedTable(spark, folder, columns, add_up(*key))
 
     def post(self, increments: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch and return the new totals of its members, with the old ones as ``<total>_before``."""

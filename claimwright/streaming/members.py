@@ -1,7 +1,6 @@
 """Per-member figures whose running aggregates live in Spark's state store."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from claimwright.models.scorecards import scorecard_scores
 from claimwright.operators.features import roster_features, usage_features
@@ -15,19 +14,19 @@ from claimwright.vocabulary import HISTORY_YEAR
 class LiveUtilization(LiveResult):
     """One current row of spend and acute events per claimant and plan year."""
 
+    _KEY = ("member_id", "plan_year")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        figures = (
-            "total_paid double, claim_count bigint, avg_claim double, max_claim double, "
-            "er_visits bigint, ip_admits bigint"
-        )
-        self.figures = StructType.fromDDL(figures).names
         self.usage = self.table(
-            "usage", f"member_id string, plan_year int, {figures}", keep_latest("member_id", "plan_year")
+            "usage",
+            "member_id string, plan_year int, total_paid double, claim_count bigint, avg_claim double, "
+            "max_claim double, er_visits bigint, ip_admits bigint",
+            keep_latest(*self._KEY),
         )
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return yearly_usage(lines, *self.figures)
+        return yearly_usage(lines, *(name for name in self.usage.schema.names if name not in self._KEY))
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.usage.apply(batch_id, batch)

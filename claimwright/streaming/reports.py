@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.claims import dollars, has_service_date, paid_cents, reporting_category, week_number
-from claimwright.operators.measures import count_changes, measure_counts, with_rate
+from claimwright.operators.measures import combined_rates, count_changes, measure_counts, with_rate
 from claimwright.operators.utilization import category_counts, claim_slice
 from claimwright.sources.versioned import add_up
 from claimwright.streaming.base import LiveResult
@@ -13,17 +13,17 @@ from claimwright.vocabulary import OUTCOME_YEAR, SERVICE_CATEGORIES
 
 
 class LiveMeasures(LiveResult):
-    """Each plan's quality rates: those of a roster without claims, plus what every batch has changed."""
+    """Each plan's quality rates. Every batch stores a new report: the last one, moved by the members it touches."""
+
+    _BY = ("plan_type",)
 
     def __init__(self, members: DataFrame, folder: str, plan_year: int = OUTCOME_YEAR):
         super().__init__(members.sparkSession, folder)
         self.members = members
         self.plan_year = plan_year
-        self.ledger = MemberLedger(self, list(SERVICE_CATEGORIES), daily=False)
-        self.changes = self.table(
-            "changes",
-            "plan_type string, measure string, eligible_population bigint, numerator bigint",
-            add_up("plan_type", "measure"),
+        self.ledger = MemberLedger(self.spark, f"{folder}/ledger", SERVICE_CATEGORIES)
+        self.report = self.table(
+            "report", "plan_type string, measure string, eligible_population bigint, numerator bigint, rate_pct double"
         )
 
     def prepare(self, lines: DataFrame) -> DataFrame:
@@ -31,12 +31,15 @@ class LiveMeasures(LiveResult):
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         counts = self.ledger.post(category_counts(batch, self.plan_year), batch_id)
-        self.changes.apply(batch_id, count_changes(self.members.join(counts, "member_id"), ["plan_type"]))
+        changes = count_changes(self.members.join(counts, "member_id"), self._BY)
+        self.report.replace(batch_id, combined_rates(changes.unionByName(self.current().drop("rate_pct")), self._BY))
 
     def current(self) -> DataFrame:
+        if self.report.next_version():
+            return self.report.read()
+        # Before any line arrives, members are already eligible by their flags.
         claimless = self.members.withColumns(dict.fromkeys(SERVICE_CATEGORIES, F.lit(0)))
-        contributions = measure_counts(claimless, ["plan_type"]).unionByName(self.changes.read())
-        return with_rate(add_up("plan_type", "measure")(contributions))
+        return with_rate(measure_counts(claimless, self._BY))
 
 
 class WeeklySpend(LiveResult):

@@ -25,7 +25,7 @@ class HighCostAlerts(LiveResult):
         super().__init__(members.sparkSession, folder)
         self.members = members.select("member_id")
         self.threshold = self._fixed_threshold(history)
-        self.ledger = MemberLedger(self, ["cents"], daily=True)
+        self.ledger = MemberLedger(self.spark, f"{folder}/ledger", ["cents"], daily=True)
         # A row without a day withdraws the member's earlier alert.
         self.alerts = self.table(
             "alerts", "member_id string, alert_day int, paid_to_date double", keep_latest("member_id")
@@ -59,7 +59,7 @@ class OpenFollowups(LiveResult):
     def __init__(self, members: DataFrame, folder: str):
         super().__init__(members.sparkSession, folder)
         self.members = members.select("member_id", "plan_type")
-        self.ledger = MemberLedger(self, ["inpatient_lines", "visit_lines"], daily=True)
+        self.ledger = MemberLedger(self.spark, f"{folder}/ledger", ["inpatient_lines", "visit_lines"], daily=True)
         # A member's row is replaced whole, which removes cleared stays. It holds at most one entry per day.
         self.worklist = self.table(
             "worklist",

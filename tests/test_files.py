@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from claimwright.plans import inputs, quality
-from claimwright.sources.schemas import SchemaMismatch
+from claimwright.sources.schemas import CORE_TABLES, SchemaMismatch
 from claimwright.sources.tables import read_table
 from claimwright.sources.text_files import read_csv_table
 from tests.sample_data import START, line, member, write_tables
@@ -18,13 +18,16 @@ def with_empty_as_null(rows):
 
 
 def test_all_three_tables_survive_an_export(spark, awkward_dir, small_dir, tmp_path):
-    inputs.export_tables(spark, small_dir, str(tmp_path))
-    for table, frame in inputs.export_tables(spark, awkward_dir, str(tmp_path)).items():
+    inputs.input_csv_export(spark, small_dir, str(tmp_path))
+    inputs.input_csv_export(spark, awkward_dir, str(tmp_path))
+    for table in CORE_TABLES:
+        frame = read_csv_table(spark, str(tmp_path), table)
         assert_same_rows(frame.collect(), with_empty_as_null(read_table(spark, awkward_dir, table).collect()), 0)
 
 
-def test_any_mix_of_special_characters_survives_an_export(spark, tmp_path):
-    pieces = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é", "\ufeff"]
+@pytest.mark.parametrize("line_breaks", ["", "\n\r"])
+def test_any_mix_of_special_characters_survives_an_export(spark, tmp_path, line_breaks):
+    pieces = ["", "a", " ", ",", '"', "\\", "\t", "\0", "#", "é", "\ufeff", "\u2028", *line_breaks]
     texts = {"".join(parts) for parts in product(pieces, repeat=3)} | {"null", "NaN", "\\N", "member_id", "x" * 50_000}
     claims = [line(text, 1, text, "-9999999999999999.99") for text in sorted(texts)] + [(None,) * 5] * 2
     data_dir = write_tables(tmp_path, members=[], claims=claims, sdoh=[])
@@ -35,13 +38,20 @@ def test_any_mix_of_special_characters_survives_an_export(spark, tmp_path):
     assert {row[0] for row in rows} == texts
 
 
-def test_a_single_windows_file_is_read(spark, tmp_path):
+@pytest.mark.parametrize("category", ["lab, imaging", "two\nlines"])
+def test_a_single_windows_file_is_read(spark, tmp_path, category):
     header = "member_id,plan_year,service_category,paid_amount,service_day"
-    (tmp_path / "claims.csv").write_bytes(f'{header}\r\nA,1,"lab, imaging",12.5,7\r\n'.encode())
-    for multiline in (True, False):
-        assert read_csv_table(spark, str(tmp_path), "claims", multiline).collect() == [
-            ("A", 1, "lab, imaging", Decimal("12.50"), 7)
-        ]
+    (tmp_path / "claims.csv").write_bytes(f'{header}\r\nA,1,"{category}",12.5,7\r\n'.encode())
+    assert read_csv_table(spark, str(tmp_path), "claims").collect() == [("A", 1, category, Decimal("12.50"), 7)]
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.files.maxPartitionBytes": "10k"})
+    header = "member_id,plan_year,service_category,paid_amount,service_day\n"
+    (tmp_path / "claims.csv").write_text(header + 'A,1,"a ""b"", c",1,1\n' * 5000)
+    claims = read_csv_table(spark, str(tmp_path), "claims")
+    assert claims.rdd.getNumPartitions() > 8
+    assert claims.groupBy("service_category").count().collect() == [('a "b", c', 5000)]
 
 
 def test_columns_in_another_order_are_not_misread(spark, tmp_path):
@@ -82,8 +92,8 @@ def test_claim_lines_are_typed_or_quarantined(spark, tmp_path):
 
     assert [row.status for row in rows] == list(CLAIM_LINE_STATUSES.values())
     assert rows[1][3:] == ("A", -1, 'a "b", c', Decimal("-0.01"), None)
-    assert read_table(spark, str(tmp_path / "out"), "claims").count() == 5
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "claims_quarantine.parquet")).select("line", "status")
+    assert read_table(spark, str(tmp_path / "out" / "accepted"), "claims").count() == 5
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "claims.parquet")).select("line", "status")
     assert_same_rows(quarantine.collect(), [item for item in CLAIM_LINE_STATUSES.items() if item[1] != "ok"])
 
 
@@ -94,8 +104,9 @@ def test_only_a_valid_later_line_supersedes(spark, tmp_path):
     report = quality.raw_extract_measures(spark, data_dir, str(tmp_path / "out"))
 
     assert {row.plan_type for row in report.collect()} == {"PPO"}
-    assert read_table(spark, str(tmp_path / "out"), "members").collect() == [member("A", 31, "F", "PPO", "007")]
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "members_quarantine.parquet")).select("line", "status")
+    roster = read_table(spark, str(tmp_path / "out" / "accepted"), "members")
+    assert roster.collect() == [member("A", 31, "F", "PPO", "007")]
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "members.parquet")).select("line", "status")
     assert sorted(quarantine.collect()) == [(texts[0], "superseded"), (texts[2], "bad_number")]
 
 

@@ -14,7 +14,7 @@ SCHEMA = "key string, value bigint"
 def test_replays_and_compaction_leave_the_table_as_it_is(spark, tmp_path, merge, expected):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, merge, compact_every=2)
     assert table.read().isEmpty()
-    for version in (0, 0, 1, 2, 2, 1, 3, 4, 4):
+    for version in (0, 0, 1, 1, 2, 2, 3, 3, 4, 4):
         rows = [("always", version), (None, None if version == 4 else 1), *([("once", 1)] if version == 0 else [])]
         table.apply(version, small_table(spark, rows, SCHEMA))
     assert dict(table.read().collect()) == expected
@@ -30,3 +30,12 @@ def test_a_failed_delivery_leaves_no_trace(spark, tmp_path):
     assert (table.next_version(), table.read().count()) == (1, 4)
     table.apply(1, rows)
     assert table.read().count() == 8
+
+
+def test_a_stream_that_starts_over_on_old_tables_is_refused(spark, tmp_path):
+    table, rows = VersionedTable(spark, str(tmp_path), SCHEMA), small_table(spark, [("k", 1)], SCHEMA)
+    table.apply(0, rows)
+    table.apply(1, rows)
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        table.apply(0, rows)
+    assert table.read().count() == 2
