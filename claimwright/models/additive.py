@@ -21,7 +21,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.functions.numeric import predicted_class, probability
+from claimwright.functions.numeric import constant_array, predicted_class, probability
 from claimwright.models import kernels
 from claimwright.models.passes import Request, TrainingData
 from claimwright.operators.features import is_complete
@@ -41,6 +41,10 @@ class Term(NamedTuple):
     slope: float
     is_hinge: bool
 
+    @property
+    def floor(self) -> float:
+        return 0.0 if self.is_hinge else -math.inf
+
     def sql(self) -> str:
         line = f"(`{self.feature}` - {self.origin!r}D) * {self.slope!r}D"
         return f"greatest(0D, {line})" if self.is_hinge else line
@@ -80,6 +84,30 @@ class AdditiveModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWri
         return scored.withColumn("predicted", predicted_class(F.col("score")))
 
 
+def chosen_score(models: Sequence[AdditiveModel], choice: Column, values: Column) -> Column:
+    """The score that ``models[choice]`` gives an array of ``values`` of their common input features.
+
+    The models are data here. Written out as expressions, many of them make a method too long for the JVM to compile.
+    """
+    features = models[0].getInputCols()
+    terms = constant_array(
+        (
+            [
+                {"place": features.index(term.feature), "weight": weight, "floor": term.floor, **term._asdict()}
+                for term, weight in zip(model.terms, model.weights, strict=True)
+            ]
+            for model in models
+        ),
+        "array<struct<place: int, weight: double, floor: double, origin: double, slope: double>>",
+    )
+
+    def add_term(total: Column, term: Column) -> Column:
+        return total + term.weight * F.greatest(term.floor, (values[term.place] - term.origin) * term.slope)
+
+    intercepts = constant_array((model.intercept for model in models), "double")
+    return probability(F.aggregate(terms[choice], intercepts[choice], add_term))
+
+
 @dataclass(frozen=True)
 class Regression:
     """A model to fit: its terms, the fold it must not see, and roughly the share of positive labels."""
@@ -100,7 +128,7 @@ class _NewtonSearch:
             np.array([features.index(term.feature) for term in terms], dtype=int),
             np.array([term.origin for term in terms]),
             np.array([term.slope for term in terms]),
-            np.array([0.0 if term.is_hinge else -math.inf for term in terms]),
+            np.array([term.floor for term in terms]),
         )
         rate = min(max(regression.base_rate, 1e-15), 1 - 1e-15)
         self.coefficients = np.array([math.log(rate / (1 - rate)), *[0.0] * len(terms)])

@@ -12,11 +12,11 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.functions.numeric import double_array, predicted_class
+from claimwright.functions.numeric import constant_array, double_array, predicted_class
 from claimwright.models.base import RiskEstimator
 from claimwright.operators.features import is_complete
 from claimwright.sources.tables import small_table
-from claimwright.sources.workspace import materialize
+from claimwright.sources.workspace import materialize, scratch_folder
 from claimwright.vocabulary import SEED
 
 N_REPORTED_FEATURES = 15
@@ -43,15 +43,27 @@ class BoostedTreesModel(Model, HasInputCols, MLReadable, MLWritable):
         with_score = scored.select(*dataset.columns, score.alias("score"))
         return with_score.withColumn("predicted", predicted_class(F.col("score")))
 
-    def top_features(self, count: int = N_REPORTED_FEATURES) -> list[tuple[str, float]]:
-        """The features with the largest shares of the error reduction of all splits; ties keep feature order."""
-        shares = zip(self.getInputCols(), self.trees.featureImportances.toArray().tolist())
+    def top_features(self, spark: SparkSession, count: int = N_REPORTED_FEATURES) -> list[tuple[str, float]]:
+        """The features with the largest shares of the error reduction of all splits; ties keep feature order.
+
+        A split counts by the weight of its tree. MLlib's ``featureImportances`` leaves the weights out, and so
+        understates the first tree, which takes a full step and holds the strongest splits.
+        """
+        folder = scratch_folder(spark)
+        self.trees.save(folder)
+        nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        tree_weight = constant_array(self.trees.treeWeights, "double")[F.col("treeID")]
+        rows_drawn = F.col("impurityStats")[0]
+        gains = dict(
+            nodes.where(F.col("leftChild") >= 0)
+            .groupBy("split.featureIndex")
+            .agg(F.sum(tree_weight * rows_drawn * F.col("gain")))
+            .collect()
+        )
+        total = sum(gains.values()) or 1.0
+        shares = ((name, gains.get(index, 0.0) / total) for index, name in enumerate(self.getInputCols()))
         return sorted(shares, key=lambda entry: -entry[1])[:count]
 
-    def importance_table(self, spark: SparkSession, count: int = N_REPORTED_FEATURES) -> DataFrame:
-        rows = ((rank, *entry) for rank, entry in enumerate(self.top_features(count), start=1))
-        return small_table(spark, rows, "rank int, feature string, importance double")
-
     def write(self) -> DefaultParamsWriter:
         return _TreesWriter(self)
 
@@ -60,6 +72,11 @@ class BoostedTreesModel(Model, HasInputCols, MLReadable, MLWritable):
         return _TreesReader(cls)
 
 
+def importance_table(spark: SparkSession, top_features: Sequence[tuple[str, float]]) -> DataFrame:
+    rows = ((rank, *entry) for rank, entry in enumerate(top_features, start=1))
+    return small_table(spark, rows, "rank int, feature string, importance double").coalesce(1)
+
+
 class _TreesWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)

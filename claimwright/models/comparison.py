@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 from functools import partial, reduce
 
+from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.numeric import constant_array
-from claimwright.models.boosting import BoostedTrees
+from claimwright.models.boosting import BoostedTrees, importance_table
 from claimwright.models.logistic import LogisticBaseline
 from claimwright.models.mars import MarsClassifier
 from claimwright.operators.evaluation import (
@@ -37,6 +38,8 @@ DECIMALS = {"roc_auc": 4, "avg_precision": 4, "lift": 2, "capture": 3, "base_rat
 N_LISTED_HINGES = 12
 N_LISTED_FEATURES = 10
 
+Metrics = dict[tuple[str, str], float | None]
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -50,48 +53,63 @@ class Comparison:
 
 def compare_models(split: DataFrame) -> Comparison:
     """Fit on the training members of a split feature table and evaluate on its test members."""
-    estimators = {BASELINE: LogisticBaseline(), BOOSTING: BoostedTrees(), MARS: MarsClassifier()}
-    training = training_rows(split)
-    fits = (partial(estimator.fit, training) for estimator in estimators.values())
-    models = dict(zip(estimators, run_together(split.sparkSession, *fits)))
+    spark = split.sparkSession
+    models = _fit_all(training_rows(split))
+    scores = _scores(held_out_rows(split), models)
+    ranked, steps, top_features = run_together(
+        spark,
+        partial(rank_members, scores, BY_MODEL),
+        partial(score_steps, scores),
+        partial(models[BOOSTING].top_features, spark),
+    )
+    report = _nested_report(split, _metrics(ranked, steps), models[MARS].describe(), top_features)
+    return Comparison(report, roc_points(steps), gain_points(ranked), importance_table(spark, top_features))
 
-    scored = held_out_rows(split)
-    for name, model in models.items():
-        scored = model.transform(scored).withColumnRenamed("score", name).drop("predicted")
-    scores = materialize(scored.select("member_id", "label", *models)).unpivot(
-        ["member_id", "label"], list(models), "model", "score"
+
+def _fit_all(training: DataFrame) -> dict[str, Model]:
+    """Boosting is a long chain of short jobs, so the other two models are fitted in its gaps."""
+    boosting, (baseline, mars) = run_together(
+        training.sparkSession,
+        lambda: BoostedTrees().fit(training),
+        lambda: (LogisticBaseline().fit(training), MarsClassifier().fit(training)),
     )
-    ranked, steps = rank_members(scores, BY_MODEL), score_steps(scores)
+    return {BASELINE: baseline, BOOSTING: boosting, MARS: mars}
+
 
-    metrics = _metrics(ranked, steps)
+def _scores(members: DataFrame, models: dict[str, Model]) -> DataFrame:
+    """One row per member and model, from one pass over the members."""
+    for name, model in models.items():
+        members = model.transform(members).withColumnRenamed("score", name).drop("predicted")
+    wide = materialize(members.select("member_id", "label", *models))
+    return wide.unpivot(["member_id", "label"], list(models), "model", "score")
+
+
+def _nested_report(
+    split: DataFrame, metrics: Metrics, hinges: list[str], top_features: list[tuple[str, float]]
+) -> DataFrame:
     sections = {
-        model: [_rounded(metrics.get((model, name)), name.split("_at_")[0]).alias(name) for name in names]
+        model: [_rounded(metrics[model, name], name.split("_at_")[0]).alias(name) for name in names]
         for model, names in REPORTED_METRICS.items()
     }
     sections[MARS] += [
-        F.lit(len(models[MARS].hinges)).alias("n_basis_functions"),
-        constant_array(models[MARS].describe()[:N_LISTED_HINGES], "string").alias("selected_basis"),
+        F.lit(len(hinges)).alias("n_basis_functions"),
+        constant_array(hinges[:N_LISTED_HINGES], "string").alias("selected_basis"),
     ]
-    top_features = (
-        F.struct(F.lit(feature), _rounded(share, "importance"))
-        for feature, share in models[BOOSTING].top_features(N_LISTED_FEATURES)
-    )
-    report = split.agg(
+    shares = (F.struct(F.lit(name), _rounded(share, "importance")) for name, share in top_features[:N_LISTED_FEATURES])
+    return split.agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "test").alias("n_test"),
         F.bround(F.avg("label"), DECIMALS["base_rate"]).alias("base_rate"),
         *(F.struct(*fields).alias(model) for model, fields in sections.items()),
-        F.map_from_entries(F.array(*top_features)).alias("top_features"),
+        F.map_from_entries(F.array(*shares)).alias("top_features"),
     )
-    importances = models[BOOSTING].importance_table(split.sparkSession)
-    return Comparison(report, roc_points(steps), gain_points(ranked), importances)
 
 
 def _rounded(value: float | None, kind: str) -> Column:
     return F.bround(F.lit(value).cast("double"), DECIMALS[kind])
 
 
-def _metrics(ranked: DataFrame, steps: Ordered) -> dict[tuple[str, str], float | None]:
+def _metrics(ranked: DataFrame, steps: Ordered) -> Metrics:
     """Every metric by model and name: eight numbers per model."""
     yields = budget_yield(ranked, REPORT_BUDGETS)
     at_budgets = yields.unpivot(["model", "budget_pct"], ["lift", "capture"], "kind", "value")

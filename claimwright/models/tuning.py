@@ -4,6 +4,7 @@ Every fold's knots, hinges and weights come from the other folds alone. All fold
 passes over the members, so the whole grid takes about as many as one model does.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import product
 from statistics import fmean
@@ -12,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.models.additive import Regression, fit_regressions
+from claimwright.functions.numeric import constant_array, double_array
+from claimwright.models.additive import Regression, chosen_score, fit_regressions
 from claimwright.models.hinge_search import grow, lowest_gcv, measure_hinges, prune
 from claimwright.models.knots import knots_without_each_fold
 from claimwright.models.mars import MarsModel, hinge_terms
@@ -51,18 +53,19 @@ def fit_fold_models(
 
 def held_out_scores(folded: DataFrame, models: dict[tuple[int, Setting], MarsModel]) -> DataFrame:
     """Each member's score under each setting, from the model that did not see their fold."""
-    scores = []
-    for setting in dict.fromkeys(setting for _, setting in models):
-        own_models = {fold: model for (fold, own), model in models.items() if own == setting}
-        by_fold = (F.when(F.col("fold") == fold, model.score()) for fold, model in own_models.items())
-        scores.append(
-            F.struct(
-                F.lit(setting.max_terms).alias("max_terms"),
-                F.lit(setting.penalty).alias("penalty"),
-                F.coalesce(*by_fold).alias("score"),
-            )
-        )
-    return folded.select("member_id", "fold", "label", F.inline(F.array(*scores)))
+    choices = defaultdict(list)
+    for model_no, (fold, setting) in enumerate(models):
+        choices[fold].append({"model_no": model_no, **setting._asdict()})
+    by_fold = constant_array(
+        (choices[fold] for fold in sorted(choices)), "array<struct<model_no: int, max_terms: int, penalty: int>>"
+    )
+    fitted = list(models.values())
+    return (
+        folded.select("member_id", "fold", "label", double_array(fitted[0].getInputCols()).alias("values"))
+        .select("*", F.inline(F.element_at(by_fold, F.col("fold"))))
+        .withColumn("score", chosen_score(fitted, F.col("model_no"), F.col("values")))
+        .drop("model_no", "values")
+    )
 
 
 def rate_settings(scores: DataFrame, n_folds: int, settings: Sequence[Setting]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.functions.members import has_thin_history
-from claimwright.models.boosting import BoostedTrees
+from claimwright.models.boosting import BoostedTrees, importance_table
 from claimwright.models.logistic import LogisticBaseline, fit_baselines
 from claimwright.operators.evaluation import ranking_quality
 from claimwright.operators.features import FEATURES, FEATURES_AT_ENROLLMENT, FEATURES_WITHOUT_AREA
@@ -40,7 +40,8 @@ def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 15 features that matter most to the boosted trees."""
-    return BoostedTrees().fit(training_rows(with_split(modeling_table(spark, data_dir)))).importance_table(spark)
+    model = BoostedTrees().fit(training_rows(with_split(modeling_table(spark, data_dir))))
+    return importance_table(spark, model.top_features(spark))
 
 
 @job

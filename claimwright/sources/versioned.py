@@ -81,9 +81,9 @@ class VersionedTable:
             rows = self.merge(rows)
         return rows.select(*self.schema.names)
 
-    def unmerged(self) -> DataFrame:
-        """The stored rows that make up the current table, each with the ``VERSION`` it came in."""
-        return self._stored_rows(self._in_effect())
+    def unmerged(self, versions: range) -> DataFrame:
+        """The rows of those deliveries in effect whose version lies in a range, each with its ``VERSION``."""
+        return self._stored_rows([delivery for delivery in self._in_effect() if delivery.version in versions])
 
     def apply(self, version: int, changes: DataFrame) -> None:
         """Deliver changes, which under a merge rule hold one row per key. Replaying the latest changes nothing."""

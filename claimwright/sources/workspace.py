@@ -31,6 +31,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return f"{shared_folder(spark)}/claimwright-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder a job writes to: the caller's, or else a new one in the shared folder."""
-    return out_dir or f"{shared_folder(spark)}/claimwright-{uuid.uuid4().hex}"
+    return out_dir or scratch_folder(spark)

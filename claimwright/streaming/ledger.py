@@ -25,10 +25,9 @@ class MemberLedger:
     def post(self, increments: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch and return the new totals of its members, with the old ones as ``<total>_before``."""
         self.table.apply(batch_id, increments)
-        entries = self.table.unmerged()
+        posted = self.table.unmerged(range(batch_id, batch_id + 1))
+        earlier = self.table.unmerged(range(batch_id)).join(posted.select("member_id"), "member_id", "left_semi")
         is_earlier = F.col(VERSION) < batch_id
-        posted = entries.where(F.col(VERSION) == batch_id)
-        earlier = entries.where(is_earlier).join(posted.select("member_id"), "member_id", "left_semi")
         # A member has a bounded number of entries, and the windows and joins that follow reuse this partitioning.
         by_member = posted.unionByName(earlier).repartition("member_id")
         return by_member.groupBy(*self.key).agg(

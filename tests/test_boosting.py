@@ -36,11 +36,20 @@ def few_trees():
     return BoostedTrees(inputCols=["flat", "noise", "signal"], maxIter=5)
 
 
-def test_importance_goes_to_the_feature_that_decides(toy, few_trees):
-    shares = dict(few_trees.fit(toy).top_features())
+def test_importance_goes_to_the_feature_that_decides(spark, toy, few_trees):
+    shares = dict(few_trees.fit(toy).top_features(spark))
     assert shares["signal"] > 0.9 and shares["flat"] == 0 and sum(shares.values()) == pytest.approx(1)
 
 
+def test_importance_is_a_share_of_explained_variance(spark):
+    """Risk is 0.3 + 0.3 a + 0.1 b for two fair flags, so a explains nine tenths of what can be explained."""
+    flags = spark.range(4000).selectExpr(
+        "id AS member_id", "id % 2 AS a", "id DIV 2 % 2 AS b", "int(id DIV 4 % 10 < 3 + 3 * a + b) AS label"
+    )
+    model = BoostedTrees(inputCols=["a", "b"], maxIter=25, maxDepth=1, rowShare=1).fit(flags)
+    assert dict(model.top_features(spark)) == pytest.approx({"a": 0.9, "b": 0.1}, abs=0.03)
+
+
 def test_row_order_and_saving_change_no_score(toy, few_trees, tmp_path):
     few_trees.fit(toy.orderBy("noise").repartition(3)).save(str(tmp_path / "model"))
     loaded = BoostedTreesModel.load(str(tmp_path / "model"))

@@ -15,7 +15,15 @@ from claimwright.operators.splits import with_folds
 from claimwright.plans import splines
 from claimwright.plans.features_sql import KNOT_GRID_SQL
 from tests.sample_data import awkward_tables, write_tables
-from tests.support import assert_beats_prior_spend, dense_logistic, feature_table, pairwise_auc, run_sql, with_features
+from tests.support import (
+    assert_beats_prior_spend,
+    assert_same_rows,
+    dense_logistic,
+    feature_table,
+    pairwise_auc,
+    run_sql,
+    with_features,
+)
 
 
 def expand(members, hinges):
@@ -145,11 +153,16 @@ def test_a_planted_threshold_is_found_and_survives_saving(planted, tmp_path):
 
 def test_a_fold_model_equals_one_fitted_without_that_fold(planted):
     folded, setting = with_folds(planted, 3), tuning.Setting(6, 0)
-    shared = tuning.fit_fold_models(folded, ["noise", "x"], 3, [setting])[2, setting]
+    models = tuning.fit_fold_models(folded, ["noise", "x"], 3, [tuning.Setting(0, 3), setting])
+    shared = models[2, setting]
     alone = MarsClassifier(inputCols=["noise", "x"], maxTerms=6, penalty=0).fit(folded.where("fold != 2"))
     assert shared.hinges == alone.hinges
     assert shared.weights == pytest.approx(alone.weights, abs=1e-6)
 
+    held_out = tuning.held_out_scores(folded, models).where("fold = 2 AND max_terms = 6")
+    expected = shared.transform(folded.where("fold = 2"))
+    assert_same_rows(held_out.select("member_id", "score").collect(), expected.select("member_id", "score").collect())
+
 
 def test_without_candidates_the_model_is_its_intercept(planted):
     members = planted.withColumn("x", F.lit(1.0))

@@ -18,7 +18,7 @@ def test_replays_and_compaction_leave_the_table_as_it_is(spark, tmp_path, merge,
         rows = [("always", version), (None, None if version == 4 else 1), *([("once", 1)] if version == 0 else [])]
         table.apply(version, small_table(spark, rows, SCHEMA))
     assert dict(table.read().collect()) == expected
-    assert table.unmerged().select(VERSION).distinct().count() == 2
+    assert table.unmerged(range(5)).select(VERSION).distinct().count() == 2
 
 
 def test_a_failed_delivery_leaves_no_trace(spark, tmp_path):
