@@ -12,11 +12,12 @@ PREVIEW_ROWS = 100
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    _, folder, *options = inspect.signature(job).parameters.values()
-    command.add_argument(folder.name, help="the folder that holds the input tables")
+    _, *options = inspect.signature(job).parameters.values()
     for option in options:
         flag = f"--{option.name.replace('_', '-')}"
-        if isinstance(option.default, bool):
+        if option.default is option.empty:
+            command.add_argument(option.name)
+        elif isinstance(option.default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
         elif option.default is None:
             command.add_argument(flag)

@@ -19,6 +19,12 @@ from claimwright.sources.tables import small_table
 from claimwright.sources.workspace import materialize, scratch_folder
 from claimwright.vocabulary import SEED
 
+# The default model: number of trees, their depth, the learning rate and the share of rows each tree sees.
+N_TREES = 300
+MAX_DEPTH = 3
+LEARNING_RATE = 0.05
+ROW_SHARE = 0.8
+
 N_REPORTED_FEATURES = 15
 
 # Every tree level is a Spark job. A small training set gets few tasks, because starting them is most of its cost.
@@ -99,7 +105,8 @@ class BoostedTrees(RiskEstimator, HasMaxIter, HasStepSize, HasSeed):
 
     def __init__(self, **params):
         super().__init__(**params)
-        self._setDefault(idCol="member_id", maxIter=300, maxDepth=3, stepSize=0.05, rowShare=0.8, seed=SEED)
+        self._setDefault(maxIter=N_TREES, maxDepth=MAX_DEPTH, stepSize=LEARNING_RATE, rowShare=ROW_SHARE)
+        self._setDefault(idCol="member_id", seed=SEED)
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
         learner = GBTClassifier(

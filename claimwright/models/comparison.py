@@ -43,8 +43,9 @@ Metrics = dict[tuple[str, str], float | None]
 
 @dataclass(frozen=True)
 class Comparison:
-    """The one-row nested report, and the tables behind its charts."""
+    """The fitted models, the one-row nested report on them, and the tables behind its charts."""
 
+    models: dict[str, Model]
     report: DataFrame
     roc_curve: DataFrame
     gain_curve: DataFrame
@@ -63,7 +64,7 @@ def compare_models(split: DataFrame) -> Comparison:
         partial(models[BOOSTING].top_features, spark),
     )
     report = _nested_report(split, _metrics(ranked, steps), models[MARS].describe(), top_features)
-    return Comparison(report, roc_points(steps), gain_points(ranked), importance_table(spark, top_features))
+    return Comparison(models, report, roc_points(steps), gain_points(ranked), importance_table(spark, top_features))
 
 
 def _fit_all(training: DataFrame) -> dict[str, Model]:

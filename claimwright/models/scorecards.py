@@ -7,15 +7,17 @@ A small table is compiled into column expressions, so scoring shuffles nothing.
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.numeric import constant_array, double_array, hinge, predicted_class, probability
 from claimwright.operators.features import FEATURES
 from claimwright.operators.joins import lookup_join
+from claimwright.sources.workspace import materialize
 
 INTERCEPT = "intercept"
 MAX_COMPILED_TERMS = 200
+N_REASONS = 3
 
 
 def hinge_values(features: DataFrame, terms: DataFrame) -> DataFrame:
@@ -41,6 +43,22 @@ def scorecard_scores(features: DataFrame, terms: DataFrame, keep: Sequence[str]
     return scores.withColumn("predicted", predicted_class(F.col("score")))
 
 
+def top_reasons(features: DataFrame, terms: DataFrame, n_reasons: int = N_REASONS) -> DataFrame:
+    """Per model and member it predicts to be high-cost: the features whose terms raise the log-odds most."""
+    flagged = scorecard_scores(features, terms, keep=features.columns).where(F.col("predicted") == 1)
+    hinges = terms.where(F.col("feature") != INTERCEPT)
+    largest_first = Window.partitionBy("model", "member_id").orderBy(F.desc("log_odds"), "slot")
+    return (
+        _joined_values(materialize(flagged), ["model", "member_id", "score"], hinges)
+        .groupBy("model", "member_id", "score", "slot", "feature", "x")
+        .agg(F.sum(F.col("weight") * F.col("value")).alias("log_odds"))
+        .where(F.col("log_odds") > 0)
+        .withColumn("reason_no", F.row_number().over(largest_first))
+        .where(F.col("reason_no") <= n_reasons)
+        .select("model", "member_id", "score", "reason_no", "feature", F.col("x").alias("feature_value"), "log_odds")
+    )
+
+
 def _compiled_models(terms: DataFrame) -> dict[str, list[Row]]:
     """Each model's terms in order, or nothing if there are too many to compile."""
     rows = terms.limit(MAX_COMPILED_TERMS + 1).collect()
@@ -63,9 +81,13 @@ def _row_per_model(features: DataFrame, keep: Sequence[str], values: dict[str, C
 
 
 def _joined_values(features: DataFrame, keep: Sequence[str], terms: DataFrame) -> DataFrame:
-    """One row per member and term with its ``value``. Terms that name no feature meet the empty slot 0."""
+    """One row per member and term, with the feature ``x`` and the term's ``value``.
+
+    A row that keeps a ``model`` meets only that model's terms. Terms that name no feature meet the empty slot 0.
+    """
     slots = F.array_prepend(double_array(FEATURES), F.lit(None).cast("double"))
     inputs = features.select(*keep, F.posexplode(slots).alias("slot", "x"))
     slot = F.array_position(constant_array(FEATURES, "string"), F.col("feature")).cast("int")
     value = F.when(F.col("feature") == INTERCEPT, 1.0).otherwise(hinge(F.col("x"), F.col("knot"), F.col("direction")))
-    return lookup_join(inputs, terms.withColumn("slot", slot), ["slot"]).withColumn("value", value)
+    on = ["model", "slot"] if "model" in keep else ["slot"]
+    return lookup_join(inputs, terms.withColumn("slot", slot), on).withColumn("value", value)

@@ -97,3 +97,15 @@ def code_counts(members: DataFrame, claims: DataFrame) -> DataFrame:
         for column, (table, declared) in coded.items()
     )
     return reduce(DataFrame.unionByName, counts).orderBy("column_name", "value")
+
+
+def check_copy(table: str, original: DataFrame, copy: DataFrame) -> None:
+    """Raise unless a copy has the original's row count and checksum. Empty text counts as null."""
+
+    def signed_hashes(frame: DataFrame, sign: int) -> DataFrame:
+        row_hash = F.hash(*original.columns).cast("bigint")
+        return frame.replace("", None).select(F.lit(sign).alias("sign"), (sign * row_hash).alias("hash"))
+
+    balance = signed_hashes(original, 1).union(signed_hashes(copy, -1)).agg(F.sum("sign"), F.sum("hash")).first()
+    if any(balance):
+        raise ValueError(f"the copy of {table} differs from the original")

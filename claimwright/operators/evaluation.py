@@ -112,6 +112,17 @@ def decile_outcomes(ranked: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFram
     )
 
 
+def calibration_bands(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+    """For scores that are probabilities: predicted and observed risk, and the Brier score, per tenth of the scale."""
+    band = F.least(F.floor(F.col("score") * 10), F.lit(9)) * 10
+    return scored.groupBy(*by, band.cast("int").alias("from_pct")).agg(
+        F.count("*").alias("n_members"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("high_cost_rate"),
+        F.avg((F.col("score") - F.col("label")) ** 2).alias("brier_score"),
+    )
+
+
 def mean_precision(steps: Ordered, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """Average precision: the mean over positives of the precision at their own score, not interpolated."""
     precision = F.col("positives_so_far") / (F.col("positives_so_far") + F.col("negatives_so_far"))

@@ -7,9 +7,10 @@ from claimwright.functions.claims import dollars, paid_cents
 from claimwright.operators.quantiles import exact_quantile
 from claimwright.operators.utilization import onto_roster
 from claimwright.sources.workspace import materialize
-from claimwright.vocabulary import OUTCOME_YEAR
+from claimwright.vocabulary import HISTORY_YEAR, OUTCOME_YEAR
 
 HIGH_COST_QUANTILE = 0.9
+HISTORY_CENTS = f"y{HISTORY_YEAR}_cents"
 OUTCOME_CENTS = f"y{OUTCOME_YEAR}_cents"
 OUTCOME = "y2_total_paid"
 TARGET = "target_high_cost_y2"
@@ -26,9 +27,12 @@ def with_yearly_cents(members: DataFrame, claims: DataFrame, *plan_years: int) -
     return onto_roster(members, lines.groupBy("member_id").agg(*map(year_cents, plan_years)))
 
 
-def reaches(total: Column, threshold: float | None) -> Column:
-    """1 at or above the threshold, so tied members are all on the same side."""
-    return (total >= F.lit(threshold).cast("double")).cast("int")
+def reaches(cents: str, threshold: float | None) -> Column:
+    """True at or above a threshold in cents, so tied members are all on the same side.
+
+    Thresholds are found and compared in cents, where a total that equals one does so exactly.
+    """
+    return F.col(cents) >= F.lit(threshold).cast("double")
 
 
 def with_high_cost_label(costs: DataFrame, quantile: float = HIGH_COST_QUANTILE) -> DataFrame:
@@ -37,10 +41,15 @@ def with_high_cost_label(costs: DataFrame, quantile: float = HIGH_COST_QUANTILE)
     ``costs`` has one row per member with ``OUTCOME_CENTS``. It is materialized here, so claims are read once
     however often the result is used.
     """
-    totals = materialize(costs).withColumn(OUTCOME, dollars(OUTCOME_CENTS))
-    threshold = exact_quantile(totals, OUTCOME, quantile)
-    label = reaches(F.col(OUTCOME), threshold)
-    return totals.withColumns({"threshold": F.lit(threshold).cast("double"), TARGET: label})
+    totals = materialize(costs)
+    threshold = exact_quantile(totals, OUTCOME_CENTS, quantile)
+    return totals.withColumns(
+        {
+            OUTCOME: dollars(OUTCOME_CENTS),
+            "threshold": dollars(F.lit(threshold)),
+            TARGET: reaches(OUTCOME_CENTS, threshold).cast("int"),
+        }
+    )
 
 
 def label_members(members: DataFrame, claims: DataFrame, quantile: float = HIGH_COST_QUANTILE) -> DataFrame:

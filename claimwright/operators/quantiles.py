@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from claimwright.functions.numeric import as_fraction, constant_array, double_array
+from claimwright.functions.numeric import as_fraction, constant_array, double_array, is_finite
 from claimwright.session import shuffle_partitions
 from claimwright.vocabulary import SEED
 
@@ -37,8 +37,8 @@ def exact_quantile(frame: DataFrame, column: str, level: float) -> float | None:
 def exact_quantiles(frame: DataFrame, columns: Sequence[str], levels: Sequence[float | Fraction]) -> Quantiles:
     """Each column's quantiles at the given levels; an empty list for a column without values.
 
-    The quantile at level q lies at zero-based position ``q * (n - 1)`` of the sorted values. Nulls are left out
-    and other values must be finite. The frame is read more than once, so materialize one that is dear to compute.
+    The quantile at level q lies at zero-based position ``q * (n - 1)`` of the sorted finite values. The frame is
+    read more than once, so materialize one that is dear to compute.
     """
     return exact_quantiles_within(frame, columns, levels, [F.lit(True)])[0]
 
@@ -68,6 +68,11 @@ def exact_quantiles_within(
             margin *= 4
 
 
+def _finite_values(frame: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    values = frame.select(*keep, F.posexplode(double_array(columns)).alias("column_no", "value"))
+    return values.where(is_finite("value"))
+
+
 def _band_edges(
     guide: DataFrame, columns: Sequence[str], levels: Sequence[Fraction], margin: float, error: float
 ) -> list[list[float]]:
@@ -75,7 +80,7 @@ def _band_edges(
     wanted = [level + side * margin for level in levels for side in (-1, 1)]
     in_range = constant_array([min(max(level, 0.0), 1.0) for level in wanted], "double")
     sketches = (
-        guide.select(F.posexplode(double_array(columns)).alias("column_no", "value"))
+        _finite_values(guide, columns)
         .groupBy("column_no")
         .agg(F.percentile_approx("value", in_range, math.ceil(1 / error)))
     )
@@ -95,12 +100,8 @@ def _count_cells(
     """Size and value range of every cell in every subset."""
     n_edges = len(edges[0])
     membership = {f"in_subset_{number}": condition for number, condition in enumerate(subsets)}
-    values = (
-        frame.withColumns(membership)
-        .select(*membership, F.posexplode(double_array(columns)).alias("column_no", "value"))
-        .where(F.col("value").isNotNull())
-        .withColumn("edges", constant_array([edge for own in edges for edge in own], "double"))
-    )
+    all_edges = constant_array((edge for own in edges for edge in own), "double")
+    values = _finite_values(frame.withColumns(membership), columns, *membership).withColumn("edges", all_edges)
 
     def edges_passed(comparison: str, places: range) -> Column:
         return F.expr(" + ".join(f"int(value {comparison} edges[{n_edges} * column_no + {place}])" for place in places))

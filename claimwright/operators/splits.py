@@ -6,10 +6,10 @@ sorted. A member's part is then a comparison, so the rows are never shuffled and
 """
 
 import math
-from collections import Counter
-from collections.abc import Callable
+from collections.abc import Iterable
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.numeric import as_fraction
@@ -20,17 +20,60 @@ TEST_SHARE = 0.25
 LABELS = (0, 1)
 
 
-def with_split(labeled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split``: 'test' for ``ceil(test_share * N)`` members with the label mix of all N, else 'train'."""
-    share = as_fraction(test_share)
+class _DrawOrder:
+    """The members of each 0/1 ``label`` in pseudo-random order, known by the sizes of its consecutive buckets."""
+
+    def __init__(self, labeled: DataFrame, seed: int):
+        self.draw = F.xxhash64("member_id", F.lit(seed).cast("bigint"))
+        bucket = F.shiftright(self.draw, 62 - shuffle_partitions(labeled.sparkSession).bit_length())
+        self.members = labeled.where(F.col("label").isin(*LABELS)).select(
+            "label", "member_id", self.draw.alias("draw"), bucket.alias("bucket")
+        )
+        self.bucket_sizes = {label: {} for label in LABELS}
+        for label, number, size in sorted(self.members.groupBy("label", "bucket").count().collect()):
+            self.bucket_sizes[label][number] = size
+
+    def size(self, label: int) -> int:
+        return sum(self.bucket_sizes[label].values())
+
+    def cuts_passed(self, cuts: Iterable[tuple[int, int]]) -> Column:
+        """How many cuts lie at or before a member. A cut is a label and a zero-based place in its order."""
+        spots = [self._locate(label, place) for label, place in cuts if place < self.size(label)]
+        passed = F.lit(0)
+        for first in self._members_at(spots):
+            wins_tie = (self.draw == first.draw) & (F.col("member_id") >= first.member_id)
+            passed += ((F.col("label") == first.label) & ((self.draw > first.draw) | wins_tie)).cast("int")
+        return passed
+
+    def _locate(self, label: int, place: int) -> tuple[int, int, int]:
+        """A place in a label's order as the label, a bucket and the place within it."""
+        for bucket, size in self.bucket_sizes[label].items():
+            if place < size:
+                return label, bucket, place
+            place -= size
+        raise IndexError(f"label {label} has only {self.size(label)} members")
+
+    def _members_at(self, spots: list[tuple[int, int, int]]) -> list[Row]:
+        if not spots:
+            return []
+        in_draw_order = Window.partitionBy("label", "bucket").orderBy("draw", "member_id")
+        rows = (
+            self.members.where(" OR ".join("label = {} AND bucket = {}".format(*spot[:2]) for spot in spots))
+            .withColumn("place", F.row_number().over(in_draw_order) - 1)
+            .where(" OR ".join("label = {} AND bucket = {} AND place = {}".format(*spot) for spot in spots))
+            .collect()
+        )
+        found = {(row.label, row.bucket, row.place): row for row in rows}
+        return [found[spot] for spot in spots]
 
-    def test_sizes(members: Counter) -> dict[int, list[int]]:
-        n_members = members.total()
-        n_test = math.ceil(share * n_members)
-        positives = (2 * members[1] * n_test + n_members) // (2 * n_members) if n_members else 0
-        return {0: [n_test - positives], 1: [positives]}
 
-    is_test = _part_number(labeled, test_sizes, seed) == 0
+def with_split(labeled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Add ``split``: 'test' for ``ceil(test_share * N)`` members with the label mix of all N, else 'train'."""
+    order = _DrawOrder(labeled, seed)
+    n_members = order.size(0) + order.size(1)
+    n_test = math.ceil(as_fraction(test_share) * n_members)
+    test_positives = round(Fraction(order.size(1) * n_test, max(n_members, 1)))
+    is_test = order.cuts_passed([(0, n_test - test_positives), (1, test_positives)]) == 0
     return labeled.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
@@ -38,11 +81,9 @@ def with_folds(labeled: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1. The folds' counts of each label differ by at most one."""
     if n_folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {n_folds}")
-
-    def fold_starts(members: Counter) -> dict[int, list[int]]:
-        return {label: [members[label] * fold // n_folds for fold in range(1, n_folds)] for label in LABELS}
-
-    return labeled.withColumn("fold", _part_number(labeled, fold_starts, seed) + 1)
+    order = _DrawOrder(labeled, seed)
+    cuts = ((label, order.size(label) * fold // n_folds) for label in LABELS for fold in range(1, n_folds))
+    return labeled.withColumn("fold", 1 + order.cuts_passed(cuts))
 
 
 def training_rows(split: DataFrame) -> DataFrame:
@@ -51,38 +92,3 @@ def training_rows(split: DataFrame) -> DataFrame:
 
 def held_out_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("split") == "test")
-
-
-def _part_number(labeled: DataFrame, cuts: Callable[[Counter], dict[int, list[int]]], seed: int) -> Column:
-    """Each member's part, from 0. ``cuts`` maps label counts to the places where later parts begin."""
-    draw = F.xxhash64("member_id", F.lit(seed).cast("bigint"))
-    bucket_bits = shuffle_partitions(labeled.sparkSession).bit_length() + 2
-    draws = labeled.where(F.col("label").isin(*LABELS)).select(
-        "label", "member_id", draw.alias("draw"), F.shiftright(draw, 64 - bucket_bits).alias("bucket")
-    )
-
-    histogram = sorted(draws.groupBy("label", "bucket").count().collect())
-    members = Counter()
-    for label, _, size in histogram:
-        members[label] += size
-    places = cuts(members)
-
-    is_cut_bucket, is_cut = F.lit(False), F.lit(False)
-    parts_begun, passed = Counter(), Counter()
-    for label, bucket, size in histogram:
-        for place in (place - passed[label] for place in places[label]):
-            if 0 <= place < size:
-                parts_begun[label, bucket, place] += 1
-                in_bucket = (F.col("label") == label) & (F.col("bucket") == bucket)
-                is_cut_bucket |= in_bucket
-                is_cut |= in_bucket & (F.col("place") == place)
-        passed[label] += size
-
-    in_draw_order = Window.partitionBy("label", "bucket").orderBy("draw", "member_id")
-    placed = draws.where(is_cut_bucket).withColumn("place", F.row_number().over(in_draw_order) - 1)
-    part = F.lit(0)
-    for cut in placed.where(is_cut).collect():
-        at_or_after = (draw > cut.draw) | ((draw == cut.draw) & (F.col("member_id") >= cut.member_id))
-        begun = parts_begun[cut.label, cut.bucket, cut.place]
-        part += F.when((F.col("label") == cut.label) & at_or_after, begun).otherwise(0)
-    return part

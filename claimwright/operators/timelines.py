@@ -7,7 +7,8 @@ lines they own, which bounds every window here.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.functions.claims import calendar_day, dollars, has_service_date, paid_cents
+from claimwright.functions.claims import calendar_day, has_service_date, paid_cents
+from claimwright.operators.outcomes import reaches
 from claimwright.operators.utilization import claim_slice
 from claimwright.vocabulary import VISIT_CATEGORIES
 
@@ -54,12 +55,12 @@ def spend_days(claims: DataFrame, plan_year: int) -> DataFrame:
     )
 
 
-def first_crossings(days: DataFrame, threshold: float | None) -> DataFrame:
+def first_crossings(days: DataFrame, threshold_cents: float | None) -> DataFrame:
     """Per claimant of ``spend_days``: the first day on which spend to date reaches a threshold, or nulls."""
     to_date = Window.partitionBy("member_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    crossing_day = F.when(F.col("paid_to_date") >= F.lit(threshold), F.col("day"))
+    crossing_day = F.when(reaches("to_date", threshold_cents), F.col("day"))
     return (
-        days.withColumn("paid_to_date", dollars(F.sum("cents").over(to_date)))
+        days.withColumn("to_date", F.sum("cents").over(to_date))
         .groupBy("member_id")
-        .agg(F.min(crossing_day).alias("alert_day"), F.min_by("paid_to_date", crossing_day).alias("paid_to_date"))
+        .agg(F.min(crossing_day).alias("alert_day"), (F.min_by("to_date", crossing_day) / 100).alias("paid_to_date"))
     )

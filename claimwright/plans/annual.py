@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.models.comparison import compare_models, report_figures
+from claimwright.models.storage import save_model
 from claimwright.operators import measures
 from claimwright.operators.features import claimant_figures, complete_members, features_from_figures
 from claimwright.operators.splits import with_split
@@ -25,24 +26,26 @@ MODEL_REPORT = "model_results"
 
 
 def publish_model_results(features: DataFrame, report_dir: str) -> DataFrame:
-    """Compare the three models on a feature table, write the report and its tables, and return it as written."""
+    """Compare the three models on a feature table, write them with their report, and return it as written."""
+    spark = features.sparkSession
     comparison = compare_models(with_split(complete_members(features)))
     report_path = f"{report_dir}/{MODEL_REPORT}.json"
     run_together(
-        features.sparkSession,
+        spark,
         partial(write_json, comparison.report, report_path),
         partial(write_table, comparison.roc_curve, table_path(report_dir, "roc_curve")),
         partial(write_table, comparison.gain_curve, table_path(report_dir, "gain_curve")),
         partial(write_table, comparison.feature_importance, table_path(report_dir, "feature_importance")),
+        *(partial(save_model, spark, fit, f"{report_dir}/models/{name}") for name, fit in comparison.models.items()),
     )
-    return read_json(features.sparkSession, report_path, comparison.report.schema)
+    return read_json(spark, report_path, comparison.report.schema)
 
 
 @job
 def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the logistic, boosted-tree and spline models on one split, and report their held-out accuracy.
 
-    Writes ``model_results.json``, each model's ROC and gain curve, and the 15 most important features.
+    Writes ``model_results.json``, the ROC and gain curves, the 15 most important features and the fitted models.
     """
     return publish_model_results(member_features(spark, data_dir), output_folder(spark, out_dir))
 

@@ -26,12 +26,14 @@ def export_tables(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
 def input_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the three inputs as the CSV files that the yearly job reads, and return the claims as read back.
 
-    Every value survives, except that empty text comes back as null.
+    Every value survives, except that empty text comes back as null. The two tables that are not returned are
+    read back here and compared with their originals.
     """
     csv_dir = output_folder(spark, out_dir)
     export_tables(spark, data_dir, csv_dir)
-    read_back = {table: read_csv_table(spark, csv_dir, table) for table in CORE_TABLES}
-    return read_back["claims"]
+    for table in ("members", "sdoh"):
+        audit.check_copy(table, read_table(spark, data_dir, table), read_csv_table(spark, csv_dir, table))
+    return read_csv_table(spark, csv_dir, "claims")
 
 
 def _store_load(checked: DataFrame, schema: StructType, folder: str, table: str) -> tuple[DataFrame, DataFrame]:

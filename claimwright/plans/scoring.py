@@ -1,12 +1,17 @@
-"""Jobs that apply the stored hinge models to the roster. Nothing is refitted, and only year 1 is read."""
+"""Jobs that apply existing models to the roster. Nothing is refitted, and only one plan year is read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimwright.models import scorecards
-from claimwright.operators.features import unlabeled_features
+from claimwright.models.storage import load_model
+from claimwright.operators.evaluation import calibration_bands
+from claimwright.operators.features import next_year_features, unlabeled_features
+from claimwright.operators.outcomes import TARGET
 from claimwright.plans.catalog import job
+from claimwright.plans.features import member_features
 from claimwright.sources.schemas import CORE_TABLES
-from claimwright.sources.tables import read_tables
+from claimwright.sources.tables import read_table, read_tables
 
 
 @job
@@ -21,3 +26,32 @@ def stored_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole roster with each stored model, giving probability and class."""
     *inputs, terms = read_tables(spark, data_dir, *CORE_TABLES, "hinge_terms")
     return scorecards.scorecard_scores(unlabeled_features(*inputs), terms)
+
+
+@job
+def stored_model_reasons(spark: SparkSession, data_dir: str, n_reasons: int = scorecards.N_REASONS) -> DataFrame:
+    """Explain why a stored model flags a member: the features that add most to their log-odds.
+
+    Covers the members whom a model predicts to be high-cost, so that outreach knows what to talk about.
+    """
+    *inputs, terms = read_tables(spark, data_dir, *CORE_TABLES, "hinge_terms")
+    return scorecards.top_reasons(unlabeled_features(*inputs), terms, n_reasons)
+
+
+@job
+def stored_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether each stored model's probabilities come true, in ten bands of predicted risk."""
+    members = member_features(spark, data_dir).withColumn("label", F.col(TARGET))
+    scores = scorecards.scorecard_scores(members, read_table(spark, data_dir, "hinge_terms"), ["member_id", "label"])
+    return calibration_bands(scores.where(F.col("score").isNotNull()))
+
+
+@job
+def saved_model_scores(spark: SparkSession, data_dir: str, model_dir: str, next_year: bool = False) -> DataFrame:
+    """Score the whole roster with a model that a training job has saved; null where a feature is missing.
+
+    With ``next_year``, the features are moved on by a year, so that year-2 claims predict year 3.
+    """
+    build_features = next_year_features if next_year else unlabeled_features
+    features = build_features(*read_tables(spark, data_dir, *CORE_TABLES))
+    return load_model(spark, model_dir).transform(features).select("member_id", "score", "predicted")

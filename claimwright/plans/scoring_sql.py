@@ -20,3 +20,23 @@ SELECT model, member_id, if(count(value) = count(*), 1 / (1 + exp(-sum(weight *
        (score > 0.5)::INT AS predicted
 FROM ({TERM_VALUES_SQL}) GROUP BY model, member_id
 """
+
+STORED_MODEL_REASONS_SQL = f"""
+SELECT model, member_id, score,
+       (row_number() OVER (
+           PARTITION BY model, member_id ORDER BY log_odds DESC, list_position({FEATURE_NAMES_SQL}, feature)
+       ))::INT AS reason_no,
+       feature, x AS feature_value, log_odds
+FROM (SELECT model, member_id, feature, x, sum(weight * value) AS log_odds FROM ({TERM_VALUES_SQL}) GROUP BY ALL)
+JOIN ({STORED_MODEL_SCORES_SQL}) USING (model, member_id)
+WHERE predicted = 1 AND feature <> 'intercept' AND log_odds > 0
+QUALIFY reason_no <= 3
+"""
+
+STORED_MODEL_CALIBRATION_SQL = f"""
+SELECT model, 10 * least(floor(10 * score), 9)::INT AS from_pct, count(*) AS n_members, avg(score) AS mean_score,
+       avg(label) AS high_cost_rate, avg((score - label) * (score - label)) AS brier_score
+FROM ({STORED_MODEL_SCORES_SQL}) JOIN ({ALL_VECTORS_SQL}) USING (member_id)
+WHERE score IS NOT NULL
+GROUP BY model, from_pct
+"""

@@ -6,13 +6,14 @@ from claimwright.models import mars, tuning
 from claimwright.models.hinge_search import MAX_TERMS, PENALTY, HingeSpace, grow, lowest_gcv, prune
 from claimwright.models.knots import N_LEVELS
 from claimwright.models.passes import TrainingData
-from claimwright.operators.features import FEATURES, next_year_features
+from claimwright.models.storage import save_model
+from claimwright.operators.features import FEATURES
 from claimwright.operators.splits import with_folds
 from claimwright.plans.catalog import job
 from claimwright.plans.features import modeling_table
+from claimwright.plans.scoring import saved_model_scores
 from claimwright.plans.training import split_scores
-from claimwright.sources.schemas import CORE_TABLES
-from claimwright.sources.tables import read_tables, table_path, write_table
+from claimwright.sources.tables import table_path, write_table
 from claimwright.sources.workspace import output_folder
 from claimwright.vocabulary import SEED
 
@@ -70,8 +71,7 @@ def mars_tuning(
 def next_year_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the spline model on all members, save it, and score year-3 risk from year-2 claims with the saved model."""
     folder = output_folder(spark, out_dir)
-    model_path = f"{folder}/spline_model"
-    mars.MarsClassifier().fit(modeling_table(spark, data_dir)).write().session(spark).overwrite().save(model_path)
-    model = mars.MarsModel.read().session(spark).load(model_path)
-    scores = model.transform(next_year_features(*read_tables(spark, data_dir, *CORE_TABLES)))
+    model_dir = f"{folder}/spline_model"
+    save_model(spark, mars.MarsClassifier().fit(modeling_table(spark, data_dir)), model_dir)
+    scores = saved_model_scores(spark, data_dir, model_dir, next_year=True)
     return write_table(scores.select("member_id", "score"), table_path(folder, "next_year_risk_scores"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.claims import dollars
-from claimwright.operators.outcomes import HIGH_COST_QUANTILE, with_yearly_cents
+from claimwright.operators.outcomes import HIGH_COST_QUANTILE, HISTORY_CENTS, with_yearly_cents
 from claimwright.operators.quantiles import exact_quantile
 from claimwright.operators.timelines import care_days, first_crossings, spend_days, stays_with_followup
 from claimwright.sources.tables import small_table
@@ -24,7 +24,7 @@ class HighCostAlerts(LiveResult):
     def __init__(self, members: DataFrame, history: DataFrame, folder: str):
         super().__init__(members.sparkSession, folder)
         self.members = members.select("member_id")
-        self.threshold = self._fixed_threshold(history)
+        self.threshold_cents = self._fixed_threshold(history)
         self.ledger = MemberLedger(self.spark, f"{folder}/ledger", ["cents"], daily=True)
         # A row without a day withdraws the member's earlier alert.
         self.alerts = self.table(
@@ -32,25 +32,24 @@ class HighCostAlerts(LiveResult):
         )
 
     def _fixed_threshold(self, history: DataFrame) -> float | None:
-        stored = self.table("threshold", "threshold double")
+        stored = self.table("threshold", "cents double")
         if stored.next_version():
-            return stored.read().first().threshold
-        totals = with_yearly_cents(self.members, history, HISTORY_YEAR)
-        paid = materialize(totals.select(dollars(f"y{HISTORY_YEAR}_cents").alias("paid")))
-        threshold = exact_quantile(paid, "paid", HIGH_COST_QUANTILE)
-        stored.replace(0, small_table(self.spark, [[threshold]], "threshold double"))
-        return threshold
+            return stored.read().first().cents
+        totals = materialize(with_yearly_cents(self.members, history, HISTORY_YEAR).select(HISTORY_CENTS))
+        cents = exact_quantile(totals, HISTORY_CENTS, HIGH_COST_QUANTILE)
+        stored.replace(0, small_table(self.spark, [[cents]], stored.schema))
+        return cents
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines.where(F.col("plan_year") == OUTCOME_YEAR).drop("service_category")
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         days = self.ledger.post(spend_days(batch, OUTCOME_YEAR), batch_id).join(self.members, "member_id", "left_semi")
-        self.alerts.apply(batch_id, first_crossings(days, self.threshold))
+        self.alerts.apply(batch_id, first_crossings(days, self.threshold_cents))
 
     def current(self) -> DataFrame:
         alerts = self.alerts.read().where(F.col("alert_day").isNotNull())
-        return alerts.withColumn("threshold", F.lit(self.threshold).cast("double"))
+        return alerts.withColumn("threshold", dollars(F.lit(self.threshold_cents)))
 
 
 class OpenFollowups(LiveResult):

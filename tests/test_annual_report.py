@@ -4,8 +4,11 @@ import math
 import numpy as np
 import pytest
 
+from claimwright.operators.splits import held_out_rows, with_split
 from claimwright.plans import annual, splines, training
+from claimwright.plans.features import modeling_table
 from claimwright.plans.quality_sql import QUALITY_MEASURES_BY_PLAN_SQL, QUALITY_MEASURES_SQL
+from claimwright.plans.scoring import saved_model_scores
 from tests.support import assert_same_rows, feature_table, pairwise_auc, run_sql
 
 
@@ -75,6 +78,15 @@ def test_metrics_are_those_of_the_single_model_jobs(spark, medium_dir, results):
     assert results["mars"]["lift_at_5pct"] == round(listed.label.mean() / tested.label.mean(), 2)
 
 
+@pytest.mark.parametrize("model", ["baseline_logreg", "gradient_boosting", "mars"])
+def test_a_saved_model_scores_the_roster_as_reported(spark, medium_dir, report_dir, results, model):
+    scores = saved_model_scores(spark, medium_dir, str(report_dir / "models" / model)).toPandas()
+    members = feature_table(medium_dir)
+    assert (len(scores), scores.score.count()) == (len(members), len(members.dropna()))
+    tested = held_out_rows(with_split(modeling_table(spark, medium_dir))).toPandas().merge(scores)
+    assert results[model]["roc_auc"] == round(pairwise_auc(tested.label, tested.score), 4)
+
+
 def test_top_features_head_the_written_importances(spark, report_dir, results):
     rows = sorted(spark.read.parquet(str(report_dir / "feature_importance.parquet")).collect())
     assert len(rows) == 15

@@ -6,6 +6,7 @@ from claimwright.plans import JOBS
 from claimwright.sources.schemas import TABLES
 from tests.sample_data import write_tables
 
+NEED_OTHER_INPUTS = ["annual_report", "saved_model_scores"]
 NEED_TRAINING_MEMBERS = ["gradient_boosting", "feature_importance", "model_comparison", "annual_report_run"]
 
 # Reports whose rows stand even when there is nothing to count.
@@ -25,7 +26,7 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in ("annual_report", *NEED_TRAINING_MEMBERS)])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_OTHER_INPUTS + NEED_TRAINING_MEMBERS])
 def test_job_finishes(spark, empty_dir, name):
     assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
 

@@ -5,11 +5,12 @@ from itertools import product
 
 import pytest
 
+from claimwright.operators.audit import check_copy
 from claimwright.plans import inputs, quality
 from claimwright.sources.schemas import CORE_TABLES, SchemaMismatch
 from claimwright.sources.tables import read_table
 from claimwright.sources.text_files import read_csv_table
-from tests.sample_data import START, line, member, write_tables
+from tests.sample_data import START, frame, line, member, write_tables
 from tests.support import assert_same_rows, read_csv_folder
 
 
@@ -21,8 +22,14 @@ def test_all_three_tables_survive_an_export(spark, awkward_dir, small_dir, tmp_p
     inputs.input_csv_export(spark, small_dir, str(tmp_path))
     inputs.input_csv_export(spark, awkward_dir, str(tmp_path))
     for table in CORE_TABLES:
-        frame = read_csv_table(spark, str(tmp_path), table)
-        assert_same_rows(frame.collect(), with_empty_as_null(read_table(spark, awkward_dir, table).collect()), 0)
+        copy = read_csv_table(spark, str(tmp_path), table)
+        assert_same_rows(copy.collect(), with_empty_as_null(read_table(spark, awkward_dir, table).collect()), 0)
+
+
+def test_a_copy_that_lost_a_leading_zero_is_noticed(spark):
+    original, copy = (frame(spark, "members", [member("A", zip3=zip3)]) for zip3 in ("007", "7"))
+    with pytest.raises(ValueError, match="copy of members differs"):
+        check_copy("members", original, copy)
 
 
 @pytest.mark.parametrize("line_breaks", ["", "\n\r"])

@@ -29,6 +29,6 @@ def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, as_if_large, n
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, _statement(name))
 
 
-@pytest.mark.parametrize("name", ["hinge_basis", "stored_model_scores"])
+@pytest.mark.parametrize("name", ["hinge_basis", "stored_model_scores", "stored_model_reasons"])
 def test_compiled_models_on_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, _statement(name))

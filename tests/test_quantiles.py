@@ -29,12 +29,13 @@ def test_a_column_without_values_has_no_quantile(spark):
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([None, 0.0, -0.0, 0.1]) | st.floats(-1e6, 1e6), max_size=60))
+@given(st.lists(st.sampled_from([None, np.nan, np.inf, 0.0, -0.0, 0.1]) | st.floats(-1e6, 1e6), max_size=60))
 @example([])
 def test_agrees_with_numpy_on_short_columns(spark, values):
     values = [5.0, *values]
     frame = small_table(spark, [[value] for value in values], "x double")
-    assert exact_quantiles(frame, ["x"], LEVELS)["x"] == numpy_quantiles([x for x in values if x is not None])
+    finite = [value for value in values if value is not None and np.isfinite(value)]
+    assert exact_quantiles(frame, ["x"], LEVELS)["x"] == numpy_quantiles(finite)
 
 
 @pytest.fixture(scope="module")

@@ -84,6 +84,13 @@ def test_late_lines_move_and_withdraw_an_alert(deliver):
     assert deliver(job, line("A", paid="-60", day=10)) == []
 
 
+def test_spend_that_equals_an_interpolated_threshold_reaches_it(spark, tmp_path):
+    """The threshold is nine tenths of 1.10. In floating-point dollars that comes out just above 0.99."""
+    claims = [line("A", 1, paid="1.10"), line("B", paid="0.99")]
+    data_dir = write_tables(tmp_path, members=[member("A"), member("B")], claims=claims)
+    assert streams.stream_high_cost_alerts(spark, data_dir).collect() == [("B", 1, 0.99, 0.99)]
+
+
 def test_a_visit_clears_a_stay_whichever_arrives_first(deliver):
     job = streams.stream_open_followups
     stay = line("A", 1, "inpatient", day=360)
