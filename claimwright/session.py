@@ -13,6 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression costs more than planning a wide query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Model fits and streams repeat the same plans; one class loader and a larger cache let them reuse compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
