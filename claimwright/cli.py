@@ -26,6 +26,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, with the job's own parameters as its arguments."""
     parser = argparse.ArgumentParser(prog="claimwright", description="Run one claims-analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(JOBS.items()):
@@ -40,6 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, then show or store its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save, master = JOBS[options.pop("job")], options.pop("save"), options.pop("master")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))

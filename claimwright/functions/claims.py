@@ -32,6 +32,7 @@ def calendar_day() -> Column:
 
 
 def week_number() -> Column:
+    """The week of the plan year, from 1; day 365 is week 53 by itself."""
     return F.ceil(F.col("service_day") / 7).cast("int")
 
 

@@ -21,6 +21,7 @@ def is_chronic() -> Column:
 
 
 def has_condition(condition: str) -> Column:
+    """True only where the condition's flag is exactly 1."""
     return F.col(f"cond_{condition}").eqNullSafe(1)
 
 

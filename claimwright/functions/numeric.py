@@ -34,6 +34,7 @@ def hinge(value: Column, knot: Column | float, direction: Column | int) -> Colum
 
 
 def probability(log_odds: Column) -> Column:
+    """The logistic function. Extreme log-odds give 0 or 1."""
     return 1.0 / (1.0 + F.exp(-log_odds))
 
 

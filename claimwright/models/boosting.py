@@ -79,6 +79,7 @@ class BoostedTreesModel(Model, HasInputCols, MLReadable, MLWritable):
 
 
 def importance_table(spark: SparkSession, top_features: Sequence[tuple[str, float]]) -> DataFrame:
+    """A model's ``top_features`` as a table, ranked from 1."""
     rows = ((rank, *entry) for rank, entry in enumerate(top_features, start=1))
     return small_table(spark, rows, "rank int, feature string, importance double").coalesce(1)
 

@@ -45,6 +45,7 @@ def knots_without_each_fold(
 
 
 def knot_table(spark: SparkSession, knots: Knots) -> DataFrame:
+    """One row per feature and knot."""
     rows = (
         (index, feature, knot_no, knot)
         for index, (feature, values) in enumerate(knots.items())

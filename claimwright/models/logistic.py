@@ -12,6 +12,8 @@ from claimwright.sources.tables import small_table
 
 
 class BaselineModel(AdditiveModel):
+    """A fitted baseline. Its terms are the standardized features."""
+
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """The intercept, and each feature's mean, scale and log-odds per standard deviation."""
         rows = [(term.feature, term.origin, 1 / term.slope, weight) for term, weight in zip(self.terms, self.weights)]

@@ -29,6 +29,7 @@ from claimwright.sources.tables import small_table
 
 
 def hinge_terms(hinges: Sequence[Hinge]) -> tuple[Term, ...]:
+    """Hinges as the unscaled terms of a logistic model."""
     return tuple(Term(hinge.feature, hinge.knot, float(hinge.direction), is_hinge=True) for hinge in hinges)
 
 
@@ -39,6 +40,8 @@ def wording(hinge: Hinge, features: Sequence[str]) -> str:
 
 
 class MarsModel(AdditiveModel):
+    """A fitted spline model. ``hinges``, ``gcv`` and ``describe`` show what it has learned."""
+
     gcvScore = Param(Params._dummy(), "gcvScore", "the GCV of the kept hinges", TypeConverters.toFloat)
 
     @classmethod
@@ -85,11 +88,13 @@ def hinge_space(data: TrainingData, n_levels: int = N_LEVELS) -> HingeSpace:
 
 
 def forward_table(spark: SparkSession, steps: list[ForwardStep]) -> DataFrame:
+    """One row per growth step, starting with the intercept alone."""
     rows = ((number, *step) for number, step in enumerate(steps))
     return small_table(spark, rows, "step int, feature string, knot double, sse double")
 
 
 def prune_table(spark: SparkSession, path: list[PruneStep]) -> DataFrame:
+    """One row per model size, naming the hinge just dropped and marking the size that is ``chosen``."""
     chosen, no_hinge = lowest_gcv(path), (None, None, None)
     return small_table(
         spark,
@@ -100,6 +105,7 @@ def prune_table(spark: SparkSession, path: list[PruneStep]) -> DataFrame:
 
 
 def threshold_table(spark: SparkSession, hinges: Sequence[Hinge], features: Sequence[str]) -> DataFrame:
+    """One row per hinge, with its exact knot and its printed wording."""
     rows = (
         (position, features.index(hinge.feature), *hinge, wording(hinge, features))
         for position, hinge in enumerate(hinges, start=1)

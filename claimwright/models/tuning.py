@@ -25,6 +25,8 @@ from claimwright.sources.tables import small_table
 
 
 class Setting(NamedTuple):
+    """One point of the grid: the hinge budget and the pruning penalty."""
+
     max_terms: int
     penalty: int
 

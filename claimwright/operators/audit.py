@@ -39,6 +39,7 @@ def _tally(table: str, frame: DataFrame, rows: Column, failures: dict[str, Colum
 
 
 def audit_members(members: DataFrame, sdoh: DataFrame) -> DataFrame:
+    """Check each roster row's values, and that its area is known."""
     rules = {
         "age": F.col("age").between(0, MAX_AGE),
         "sex": F.col("sex").isin(*SEXES),
@@ -74,6 +75,7 @@ def audit_claims(claims: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def audit_areas(sdoh: DataFrame) -> DataFrame:
+    """Check that every area has all four indices, each from 0 to 1."""
     in_range = reduce(and_, (F.col(index).between(0, 1) for index in AREA_INDICES))
     return _tally("sdoh", sdoh, F.lit(1), {"indices": _breaking(in_range, F.lit(1))})
 

@@ -102,6 +102,7 @@ def count_changes(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def with_rate(counts: DataFrame) -> DataFrame:
+    """Add ``rate_pct`` to measure counts; it is null where nobody is eligible."""
     return counts.withColumn("rate_pct", percent(F.col("numerator"), F.col("eligible_population")))
 
 
@@ -119,6 +120,7 @@ def combined_rates(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def in_report_order(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Segments ascending, and within each the measures in their published order."""
     return rates.orderBy(*by, F.array_position(F.lit(list(MEASURE_NAMES)), F.col("measure")))
 
 

@@ -107,6 +107,7 @@ def _count_cells(
         return F.expr(" + ".join(f"int(value {comparison} edges[{n_edges} * column_no + {place}])" for place in places))
 
     bands_begun, bands_ended = edges_passed(">=", range(0, n_edges, 2)), edges_passed(">", range(1, n_edges, 2))
+    # A value lies inside a band when more bands have begun than ended. Only there does it get a cell of its own.
     zoned = values.withColumns({"begun": bands_begun, "ended": bands_ended})
     per_subset = (
         F.expr(
@@ -125,6 +126,7 @@ def _count_cells(
 
 def _cells_at(cells: DataFrame, levels: Sequence[Fraction]) -> DataFrame:
     """The cells holding the two neighbours of each quantile: at most two rows per subset, column and level."""
+    # The window runs over cells, so over the distinct values inside the bands and not over the rows.
     ascending = Window.partitionBy("subset_no", "column_no").orderBy("low")
     whole_column = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = F.sum("size")

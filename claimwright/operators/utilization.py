@@ -27,6 +27,7 @@ USAGE_AGGREGATES = {
 
 
 def usage_aggregates(*names: str, prefix: str = "") -> list[Column]:
+    """The named ``USAGE_AGGREGATES`` as columns."""
     return [F.expr(f"{USAGE_AGGREGATES[name]} AS {prefix}{name}") for name in names]
 
 

@@ -23,6 +23,7 @@ def labeled_scores(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
 
 
 def ranked_scores(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """``labeled_scores`` with each member's ``rank`` within the model's ``population``."""
     return rank_members(labeled_scores(spark, data_dir, *also), evaluation.BY_MODEL)
 
 

@@ -51,4 +51,5 @@ def write_json(frame: DataFrame, path: str) -> None:
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A JSON folder under a declared schema; a malformed object is an error."""
     return spark.read.schema(schema).json(path, mode="FAILFAST")

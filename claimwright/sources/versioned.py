@@ -50,7 +50,7 @@ class _Delivery(NamedTuple):
 
 
 class VersionedTable:
-    """A folder of deliveries, read as one table.
+    """A folder of deliveries from one writer, read as one table.
 
     Without ``merge`` deliveries are appended. With it they are combined on reading, and stored combined
     whenever ``compact_every`` have piled up, so a reader never merges more than that many.
