@@ -16,7 +16,7 @@ from claimwright.operators.joins import lookup_join
 from claimwright.sources.workspace import materialize
 
 INTERCEPT = "intercept"
-MAX_COMPILED_TERMS = 200
+MAX_COMPILED_TERMS = 100
 N_REASONS = 3
 
 

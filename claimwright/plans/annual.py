@@ -41,6 +41,17 @@ def publish_model_results(features: DataFrame, report_dir: str) -> DataFrame:
     return read_json(spark, report_path, comparison.report.schema)
 
 
+def publish_quality_reports(matrix: DataFrame, report_dir: str) -> dict[str, DataFrame]:
+    """Write the overall and the per-plan report of a visit matrix, and return each by name as written."""
+    plan_rates = measures.with_rate(measures.measure_counts(matrix, BY_PLAN))
+    by_plan = publish_rates(plan_rates, report_dir, PLAN_REPORT, BY_PLAN)
+    overall = publish_rates(measures.combined_rates(by_plan), report_dir, OVERALL_REPORT)
+    return {
+        report: read_csv(matrix.sparkSession, csv_table_path(report_dir, report), rates.schema)
+        for report, rates in {OVERALL_REPORT: overall, PLAN_REPORT: by_plan}.items()
+    }
+
+
 @job
 def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the logistic, boosted-tree and spline models on one split, and report their held-out accuracy.
@@ -62,15 +73,14 @@ def annual_report(spark: SparkSession, csv_dir: str, out_dir: str | None = None)
     # Claims are parsed and shuffled once, for the features and the quality measures alike.
     per_claimant = materialize(claimant_figures(claims, *line_counts(f"plan_year = {OUTCOME_YEAR}")))
 
-    plan_rates = measures.with_rate(measures.measure_counts(onto_roster(members, per_claimant), BY_PLAN))
-    by_plan = publish_rates(plan_rates, report_dir, PLAN_REPORT, BY_PLAN)
-    overall = publish_rates(measures.combined_rates(by_plan), report_dir, OVERALL_REPORT)
-    model_results = publish_model_results(features_from_figures(members, per_claimant, sdoh), report_dir)
-
+    model_results, quality_reports = run_together(
+        spark,
+        lambda: publish_model_results(features_from_figures(members, per_claimant, sdoh), report_dir),
+        lambda: publish_quality_reports(onto_roster(members, per_claimant), report_dir),
+    )
     figures = report_figures(model_results).withColumn("report", F.lit(MODEL_REPORT))
-    for report, rates in {OVERALL_REPORT: overall, PLAN_REPORT: by_plan}.items():
-        written = read_csv(spark, csv_table_path(report_dir, report), rates.schema)
-        renamed = written.withColumnsRenamed({"plan_type": "segment", "measure": "item"})
+    for report, rates in quality_reports.items():
+        renamed = rates.withColumnsRenamed({"plan_type": "segment", "measure": "item"})
         figures = figures.unionByName(renamed.withColumn("report", F.lit(report)), allowMissingColumns=True)
     return figures.select("report", "segment", "item", "eligible_population", "numerator", "rate_pct", "model_value")
 

@@ -4,11 +4,23 @@ from pyspark.sql import functions as F
 from claimwright.models.boosting import BoostedTrees, BoostedTreesModel
 from claimwright.operators.features import FEATURES
 from claimwright.plans import training
+from claimwright.session import run_together
 from tests.support import assert_beats_prior_spend, with_features
 
 
-def test_scores_are_calibrated_and_rank_unseen_members(spark, medium_dir):
-    rows = with_features(training.gradient_boosting(spark, medium_dir), medium_dir)
+@pytest.fixture(scope="module")
+def full_size(spark, medium_dir, awkward_dir):
+    """Both jobs with all 300 trees, run side by side to save time."""
+    scores, importances = run_together(
+        spark,
+        lambda: training.gradient_boosting(spark, medium_dir),
+        lambda: training.feature_importance(spark, awkward_dir),
+    )
+    return {"scores": scores, "importances": importances}
+
+
+def test_scores_are_calibrated_and_rank_unseen_members(full_size, medium_dir):
+    rows = with_features(full_size["scores"], medium_dir)
     fitted_on = rows[rows.split == "train"]
     assert rows.score.between(0, 1).all()
     assert (rows.predicted == (rows.score > 0.5)).all()
@@ -16,8 +28,8 @@ def test_scores_are_calibrated_and_rank_unseen_members(spark, medium_dir):
     assert_beats_prior_spend(rows)
 
 
-def test_the_fifteen_top_features_are_ranked(spark, awkward_dir):
-    rows = sorted(training.feature_importance(spark, awkward_dir).collect())
+def test_the_fifteen_top_features_are_ranked(full_size):
+    rows = sorted(full_size["importances"].collect())
     shares = [row.importance for row in rows]
     assert [row["rank"] for row in rows] == list(range(1, 16))
     assert len({row.feature for row in rows} & set(FEATURES)) == 15
