@@ -27,8 +27,8 @@ from tests.support import (
 
 
 def expand(members, hinges):
-    columns = [((members[feature] - knot) * direction).clip(lower=0) for feature, knot, direction in hinges]
-    return np.reshape(columns, (len(hinges), len(members))).T
+    distances = [(members[feature].to_numpy() - knot) * direction for feature, knot, direction in hinges]
+    return np.reshape(distances, (len(hinges), len(members))).T.clip(min=0)
 
 
 def dense_error(members, hinges):
