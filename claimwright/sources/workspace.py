@@ -9,8 +9,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimwright.session import temporary_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+STORE_SETTINGS = {
+    # Split the hot keys of a join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Nothing reads the shuffles behind a stored table again, so Spark may free their disk at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session falls back to a temporary one."""
@@ -31,6 +40,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: later plans read only the columns they need and know the table's size."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark)
+    with temporary_settings(spark, STORE_SETTINGS):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing uses yet."""
     return f"{shared_folder(spark)}/claimwright-{uuid.uuid4().hex}"
