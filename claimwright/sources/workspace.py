@@ -16,6 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 STORE_SETTINGS = {
     # Split the hot keys of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join that turns into a broadcast after its shuffle leaves a hot key in one task; a planned broadcast does not.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     # Nothing reads the shuffles behind a stored table again, so Spark may free their disk at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
