@@ -87,7 +87,9 @@ def row_key() -> Column:
 def with_note(docs: DataFrame, notes: DataFrame, apply: Callable[[Column], Column]) -> DataFrame:
     """Join ``notes(row, note)``, unique by ``row_key``, and add the fields of ``apply(note)``; no note is null."""
     row, note = unused_name(), unused_name()
-    noted = docs.withColumn(row, row_key()).join(notes.select("row", "note").toDF(row, note), row, "left")
+    # Notes grow with the corpus and compress so well that Spark would misjudge their size, so they are not broadcast.
+    notes = notes.select("row", "note").toDF(row, note).hint("merge")
+    noted = docs.withColumn(row, row_key()).join(notes, row, "left")
     return with_fields(noted, apply(F.col(note))).drop(row, note)
 
 
