@@ -73,27 +73,32 @@ def near_duplicate_groups(
 
     The result is that of following every link, but a group of near copies costs work in proportion to its size. The
     sets of a crowded shingle are first compared with its leader alone. That connects most of them, and later passes
-    join only sets that are not connected yet. The last pass joins all that is left.
+    join only sets that are not connected yet. Once no more pairs are left than there were postings at first, a last
+    pass joins them all.
     """
     similarity = _as_fraction(threshold)
     documents, sets = _shingle_sets(docs, similarity, shingle_words)
     postings = _prefix_postings(sets, similarity)
-    checked = components = None
+    open_sets, checked, components, pair_allowance = sets, None, None, 0
     for passes_left in range(LEADER_PASSES, -1, -1):
         postings = store(_open_postings(_with_group(postings, components)))
-        is_crowded = F.col("crowded") & F.lit(passes_left > 0)
-        n_open, n_crowded = postings.agg(F.count("*"), F.count_if(is_crowded)).first()
+        is_crowded = F.col("partners") > CROWD_SIZE
+        n_open, n_crowded, n_pairs = postings.agg(F.count("*"), F.count_if(is_crowded), F.sum("partners")).first()
         if not n_open:
             break
+        pair_allowance = pair_allowance or n_open
+        is_last = not passes_left or not n_crowded or n_pairs <= pair_allowance
+        is_crowded &= F.lit(not is_last)
         pairs = _leader_candidates(postings.where(is_crowded)).union(_all_candidates(postings.where(~is_crowded)))
         pairs = pairs.distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["left_id", "right_id"], "left_anti")
-        found = store(_verified(pairs, sets, similarity))
+            open_sets = store(open_sets.join(postings.select("id").distinct(), "id", "left_semi"))
+        found = store(_verified(pairs, open_sets, similarity))
         checked = found if checked is None else checked.union(found)
         if found.agg(F.count("jaccard")).first()[0]:
             components = connected_components(checked.where(F.col("jaccard").isNotNull()).drop("jaccard"))
-        if not n_crowded:
+        if is_last:
             break
         postings = postings.where(is_crowded & (F.col("id") != F.col("leader.id")))
         postings = postings.select("shingle", "id", "size", "reach", "previous")
@@ -201,7 +206,7 @@ def _open_postings(postings: DataFrame) -> DataFrame:
     )
     n_pairs = F.expr("double(n_all) * n_indexed - double(largest.n_all) * largest.n_indexed")
     shingles = shingles.where((F.col("n_all") > F.col("largest.n_all")) & (F.col("n_indexed") > 0))
-    shingles = shingles.withColumn("crowded", n_pairs > CROWD_SIZE * F.col("n_all"))
+    shingles = shingles.withColumn("partners", n_pairs / F.col("n_all"))
     return postings.join(shingles, "shingle").where(F.col("reach") >= F.col("least_size"))
 
 
