@@ -30,6 +30,9 @@ N_REPORTED_FEATURES = 15
 # Every tree level is a Spark job. A small training set gets few tasks, because starting them is most of its cost.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 1_000_000
 
+# MLlib draws its samples per task, so the number of tasks follows the rows alone and never the cluster.
+MAX_SMALL_TASKS = 8
+
 # MLlib stores its running predictions in the shared folder after this many trees.
 TREES_PER_CHECKPOINT = 10
 
@@ -126,10 +129,11 @@ class BoostedTrees(RiskEstimator, HasMaxIter, HasStepSize, HasSeed):
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The training vectors in an order fixed by their ids, since MLlib draws a tree's rows by position."""
-        n_rows, n_cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        n_rows = rows.count()
         if not n_rows:
             raise ValueError("boosted trees need at least one training row with a label and finite features")
-        n_tasks = max(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), n_cores), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+        n_small_tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), MAX_SMALL_TASKS)
+        n_tasks = max(n_small_tasks, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         row_id = self.getOrDefault(self.idCol)
         vector = array_to_vector(double_array(self.getInputCols())).alias("_features")
         ordered = rows.repartition(n_tasks, row_id).sortWithinPartitions(row_id)

@@ -1,4 +1,5 @@
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from claimwright.models.boosting import BoostedTrees, BoostedTreesModel
@@ -72,3 +73,18 @@ def test_members_with_a_missing_feature_are_set_aside(toy, few_trees):
     gappy = toy.withColumn("noise", F.when(F.col("member_id") > 9, F.col("noise")))
     unscored = few_trees.fit(gappy).transform(gappy).where("score IS NULL AND predicted IS NULL")
     assert sorted(row.member_id for row in unscored.collect()) == list(range(10))
+
+
+def test_the_size_of_the_cluster_changes_no_tree(spark, few_trees, monkeypatch, session_settings):
+    members = spark.range(45_000).selectExpr(
+        "id AS member_id", "1 AS flat", "hash(id) AS noise", "id % 97 AS signal", "int(id % 89 < signal) AS label"
+    )
+
+    def fitted_on(n_cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        session_settings({"spark.sql.shuffle.partitions": str(n_cores)})
+        model = few_trees.fit(members.repartition(n_cores))
+        return model.transform(members).toArrow()["score"], dict(model.top_features(spark))
+
+    (scores, shares), (other_scores, other_shares) = fitted_on(2), fitted_on(16)
+    assert scores == other_scores and shares == pytest.approx(other_shares, rel=1e-12)
