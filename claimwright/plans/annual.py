@@ -47,7 +47,7 @@ def publish_quality_reports(matrix: DataFrame, report_dir: str) -> dict[str, Dat
     by_plan = publish_rates(plan_rates, report_dir, PLAN_REPORT, BY_PLAN)
     overall = publish_rates(measures.combined_rates(by_plan), report_dir, OVERALL_REPORT)
     return {
-        report: read_csv(matrix.sparkSession, csv_table_path(report_dir, report), rates.schema)
+        report: read_csv(matrix.sparkSession, csv_table_path(report_dir, report), rates.schema, quoted_line_breaks=True)
         for report, rates in {OVERALL_REPORT: overall, PLAN_REPORT: by_plan}.items()
     }
 
@@ -62,14 +62,16 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 @job
-def annual_report(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+def annual_report(
+    spark: SparkSession, csv_dir: str, out_dir: str | None = None, quoted_line_breaks: bool = False
+) -> DataFrame:
     """Run the yearly job on ``members.csv``, ``claims.csv`` and ``sdoh.csv``: models and quality reports.
 
     Writes all that ``model_comparison`` and the two quality jobs write, and returns those reports as read back,
-    one row per figure.
+    one row per figure. With ``quoted_line_breaks`` values may span lines, and each file is read by one task.
     """
     report_dir = output_folder(spark, out_dir)
-    members, claims, sdoh = (read_csv_table(spark, csv_dir, table) for table in CORE_TABLES)
+    members, claims, sdoh = (read_csv_table(spark, csv_dir, table, quoted_line_breaks) for table in CORE_TABLES)
     # Claims are parsed and shuffled once, for the features and the quality measures alike.
     per_claimant = materialize(claimant_figures(claims, *line_counts(f"plan_year = {OUTCOME_YEAR}")))
 
@@ -90,4 +92,4 @@ def annual_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Run the yearly job on Parquet tables, keeping the CSV files it read in ``inputs`` beside the reports."""
     report_dir = output_folder(spark, out_dir)
     export_tables(spark, data_dir, f"{report_dir}/inputs")
-    return annual_report(spark, f"{report_dir}/inputs", report_dir)
+    return annual_report(spark, f"{report_dir}/inputs", report_dir, quoted_line_breaks=True)

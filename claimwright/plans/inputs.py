@@ -1,5 +1,7 @@
 """Jobs that load, check, store and hand out the input tables."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,6 +10,7 @@ from claimwright.functions.members import is_chronic
 from claimwright.operators import audit, extracts, ingest, roster, utilization
 from claimwright.operators.areas import with_area_indices
 from claimwright.plans.catalog import job
+from claimwright.session import run_together
 from claimwright.sources.schemas import CLAIMS, CORE_TABLES, MEMBER_UPDATES, MEMBERS
 from claimwright.sources.tables import read_checked_table, read_table, read_tables, table_path, write_table
 from claimwright.sources.text_files import csv_table_path, read_csv_table, write_csv
@@ -17,9 +20,10 @@ from claimwright.vocabulary import AREA_INDICES, OUTCOME_YEAR
 
 
 def export_tables(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
-    """Write members, claims and sdoh as CSV, each to its own folder."""
-    for table in CORE_TABLES:
-        write_csv(read_table(spark, data_dir, table), csv_table_path(csv_dir, table))
+    """Write members, claims and sdoh as CSV, each to its own folder. Their values may hold quoted line breaks."""
+    paths = (csv_table_path(csv_dir, table) for table in CORE_TABLES)
+    tables = read_tables(spark, data_dir, *CORE_TABLES)
+    run_together(spark, *(partial(write_csv, table, path) for table, path in zip(tables, paths)))
 
 
 @job
@@ -31,9 +35,10 @@ def input_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     csv_dir = output_folder(spark, out_dir)
     export_tables(spark, data_dir, csv_dir)
+    copies = {table: read_csv_table(spark, csv_dir, table, quoted_line_breaks=True) for table in CORE_TABLES}
     for table in ("members", "sdoh"):
-        audit.check_copy(table, read_table(spark, data_dir, table), read_csv_table(spark, csv_dir, table))
-    return read_csv_table(spark, csv_dir, "claims")
+        audit.check_copy(table, read_table(spark, data_dir, table), copies[table])
+    return copies["claims"]
 
 
 def _store_load(checked: DataFrame, schema: StructType, folder: str, table: str) -> tuple[DataFrame, DataFrame]:

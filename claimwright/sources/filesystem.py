@@ -13,6 +13,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders that a Spark write has completed."""
     file_system, markers = _resolve(spark, f"{folder}/*/_SUCCESS")

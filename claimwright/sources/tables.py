@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from claimwright.sources.filesystem import is_file
+from claimwright.sources.filesystem import exists, is_file
 from claimwright.sources.schemas import TABLES, check_schema
+from claimwright.sources.text_files import csv_table_path, read_csv_table
 
 # A long backlog is worked off in steps of this size, so a stop loses little work.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
@@ -19,7 +20,9 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table under its declared schema; no job runs to infer one."""
+    """An input table under its declared schema; without Parquet files, from ``<table>.csv`` in the same folder."""
+    if not exists(spark, table_path(data_dir, table)) and exists(spark, csv_table_path(data_dir, table)):
+        return read_csv_table(spark, data_dir, table)
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 

@@ -25,24 +25,24 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.mode("overwrite").options(**_CSV_DIALECT, maxRecordsPerFile=MAX_CSV_ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A CSV file or folder under a declared schema. Empty text is null; a wrong header or value is an error."""
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, multiLine=_has_quoted_line_breaks(spark, path))
-
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, quoted_line_breaks: bool = False) -> DataFrame:
+    """A CSV file or folder under a declared schema. Empty text is null; a wrong header or value is an error.
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open. If none does, Spark can split even one huge file among tasks."""
-    return not spark.read.text(path).where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""").isEmpty()
+    Even one huge file is split among tasks, so a line break inside a value is an error too, unless
+    ``quoted_line_breaks`` declares it. Each file is then read by one task.
+    """
+    reader = spark.read.schema(schema).options(**_CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+    # A parser that skips unused columns does not notice when a record is cut in two.
+    return reader.option("columnPruning", False).csv(path, multiLine=quoted_line_breaks)
 
 
 def csv_table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.csv"
 
 
-def read_csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, folder: str, table: str, quoted_line_breaks: bool = False) -> DataFrame:
     """The input table kept as ``<table>.csv`` in a folder."""
-    return read_csv(spark, csv_table_path(folder, table), TABLES[table])
+    return read_csv(spark, csv_table_path(folder, table), TABLES[table], quoted_line_breaks)
 
 
 def write_json(frame: DataFrame, path: str) -> None:

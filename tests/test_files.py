@@ -22,7 +22,7 @@ def test_all_three_tables_survive_an_export(spark, awkward_dir, small_dir, tmp_p
     inputs.input_csv_export(spark, small_dir, str(tmp_path))
     inputs.input_csv_export(spark, awkward_dir, str(tmp_path))
     for table in CORE_TABLES:
-        copy = read_csv_table(spark, str(tmp_path), table)
+        copy = read_csv_table(spark, str(tmp_path), table, quoted_line_breaks=True)
         assert_same_rows(copy.collect(), with_empty_as_null(read_table(spark, awkward_dir, table).collect()), 0)
 
 
@@ -49,16 +49,24 @@ def test_any_mix_of_special_characters_survives_an_export(spark, tmp_path, line_
 def test_a_single_windows_file_is_read(spark, tmp_path, category):
     header = "member_id,plan_year,service_category,paid_amount,service_day"
     (tmp_path / "claims.csv").write_bytes(f'{header}\r\nA,1,"{category}",12.5,7\r\n'.encode())
-    assert read_csv_table(spark, str(tmp_path), "claims").collect() == [("A", 1, category, Decimal("12.50"), 7)]
+    claims = read_csv_table(spark, str(tmp_path), "claims", quoted_line_breaks="\n" in category)
+    assert claims.collect() == [("A", 1, category, Decimal("12.50"), 7)]
+
+
+def test_an_undeclared_line_break_is_an_error(spark, tmp_path):
+    header = "member_id,plan_year,service_category,paid_amount,service_day\n"
+    (tmp_path / "claims.csv").write_text(header + 'A,1,"two\nlines",1,1\n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv_table(spark, str(tmp_path), "claims").select("member_id").collect()
 
 
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, session_settings):
     session_settings({"spark.sql.files.maxPartitionBytes": "10k"})
     header = "member_id,plan_year,service_category,paid_amount,service_day\n"
-    (tmp_path / "claims.csv").write_text(header + 'A,1,"a ""b"", c",1,1\n' * 5000)
+    (tmp_path / "claims.csv").write_text(header + 'A,1,"a ""b"", c",1,1\n' * 5000 + 'B,1,5" needle,1,1\n')
     claims = read_csv_table(spark, str(tmp_path), "claims")
     assert claims.rdd.getNumPartitions() > 8
-    assert claims.groupBy("service_category").count().collect() == [('a "b", c', 5000)]
+    assert dict(claims.groupBy("service_category").count().collect()) == {'a "b", c': 5000, '5" needle': 1}
 
 
 def test_columns_in_another_order_are_not_misread(spark, tmp_path):
