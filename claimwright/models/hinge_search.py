@@ -2,8 +2,9 @@
 
 The search compares thousands of least-squares fits, and one distributed pass serves them all. A feature's knots
 cut it into ramps, each the feature limited to the stretch between two knots, and every hinge is a constant
-plus or minus a sum of ramps. The pass adds up the cross-products of all ramps and the label. From their square
-root, each hinge and the label become short vectors with the same inner products as the real, centered columns.
+plus or minus a sum of ramps. The pass reduces all ramps and the label to the triangular factor of their QR
+decomposition. From it, each hinge and the label become short vectors with the same inner products as the real,
+centered columns. Cross-products would serve too, but lose twice as many digits to an extreme member.
 """
 
 import math
@@ -28,9 +29,9 @@ REQUIRED_ERROR_RATIO = 0.9999
 TIE_TOLERANCE = 1e-9
 
 # Relative sums of squares below this are rounding noise.
-NOISE = 1e-13
+NOISE = 1e-24
 
-# The cross-products of this many ramps take 32 MB per task.
+# The factor of this many ramps takes 32 MB per task.
 MAX_RAMPS = 2_000
 
 
@@ -89,18 +90,21 @@ def measure_hinges(data: TrainingData, knots_by_fold: dict[int | None, Knots]) -
         if len(ramps) > MAX_RAMPS:
             raise ValueError(f"{len(ramps)} stretches between knots exceed {MAX_RAMPS}; use fewer features or levels")
         columns, starts, ends = np.array(ramps).reshape(-1, 3).T
-        statistic = partial(kernels.ramp_products, columns.astype(int), starts, ends)
+        statistic = partial(kernels.ramp_factor, columns.astype(int), starts, ends)
         requests.append(Request(statistic, (len(ramps) + 2) ** 2, fold))
+    widths = [math.isqrt(request.size) for request in requests]
+    factors = data.sum(requests, partial(kernels.add_factors, widths))
     return {
-        fold: _hinge_space(knots, sums.reshape(math.isqrt(len(sums)), -1))
-        for (fold, knots), sums in zip(knots_by_fold.items(), data.sum(requests))
+        fold: _hinge_space(knots, factor.reshape(width, width))
+        for (fold, knots), factor, width in zip(knots_by_fold.items(), factors, widths)
     }
 
 
-def _hinge_space(knots: Knots, products: np.ndarray) -> HingeSpace:
-    n_rows, sums = round(products[0, 0]), products[0, 1:]
-    means = sums / max(n_rows, 1)
-    root = _square_root(products[1:, 1:] - np.outer(sums, means))
+def _hinge_space(knots: Knots, factor: np.ndarray) -> HingeSpace:
+    """The factor's first row belongs to the constant column; without it, the other columns are centered."""
+    n_rows, n_positives = round(factor[0, 0] ** 2), round(factor[0, 0] * factor[0, -1])
+    root = factor[1:, 1:]
+    label = root[:, -1] if 0 < n_positives < n_rows else np.zeros(len(root))
     vectors, first = {}, 0
     for feature, values in knots.items():
         if values:
@@ -109,16 +113,7 @@ def _hinge_space(knots: Knots, products: np.ndarray) -> HingeSpace:
             for ramps_below, knot in enumerate(values, start=1):
                 vectors[Hinge(feature, knot, 1)] = _unit(ramps[:, ramps_below:].sum(axis=1), noise=0)
                 vectors[Hinge(feature, knot, -1)] = _unit(-ramps[:, :ramps_below].sum(axis=1), noise=0)
-    return HingeSpace(n_rows, float(means[-1]), root[:, -1], vectors)
-
-
-def _square_root(products: np.ndarray) -> np.ndarray:
-    """A matrix whose columns have these inner products."""
-    lengths = np.sqrt(np.maximum(np.diag(products), 0))
-    divisors = np.where(lengths > 0, lengths, 1.0)
-    variances, axes = np.linalg.eigh(products / np.outer(divisors, divisors))
-    is_real = variances > NOISE * variances.max()
-    return np.sqrt(variances[is_real])[:, None] * axes[:, is_real].T * lengths
+    return HingeSpace(n_rows, n_positives / max(n_rows, 1), label, vectors)
 
 
 def _unit(columns: np.ndarray, noise: float = NOISE) -> np.ndarray:
@@ -148,8 +143,10 @@ def grow(space: HingeSpace, max_terms: int = MAX_TERMS) -> list[ForwardStep]:
     residual = space.label[:, None]
     steps = [ForwardStep(None, None, float(space.squared_error(space.label)))]
     for _ in range(min(len(candidates), math.ceil(max_terms / 2))):
-        first = _unit(rising)
-        second = _unit(_without(falling, first))
+        # The hinge with more left of it goes first, so that rounding in the other cannot pass for a new direction.
+        rising_first = (rising**2).sum(axis=0) >= (falling**2).sum(axis=0)
+        first = _unit(np.where(rising_first, rising, falling))
+        second = _unit(_without(np.where(rising_first, falling, rising), first))
         residuals = _without(_without(residual, first), second)
         errors = space.squared_error(residuals)
         best = _earliest_best(errors)
@@ -173,9 +170,9 @@ def prune(space: HingeSpace, steps: list[ForwardStep], penalty: float = PENALTY)
 
     def evaluate(hinges: tuple[Hinge, ...], dropped: Hinge | None = None) -> PruneStep:
         kept = tuple(hinge for hinge in hinges if hinge != dropped)
-        design = space.matrix(kept)
-        weights = np.linalg.lstsq(design, space.label, rcond=math.sqrt(NOISE))[0]
-        sse = float(space.squared_error(space.label - design @ weights))
+        axes, lengths, _ = np.linalg.svd(space.matrix(kept), full_matrices=False)
+        axes = axes[:, lengths**2 > NOISE]
+        sse = float(space.squared_error(space.label - axes @ (space.label @ axes)))
         return PruneStep(kept, dropped, sse, generalized_cv(sse, space.n_rows, len(kept), penalty))
 
     path = [evaluate(tuple(Hinge(step.feature, step.knot, direction) for step in steps[1:] for direction in (1, -1)))]

@@ -10,23 +10,20 @@ import numpy as np
 import pyarrow as pa
 
 Statistic = Callable[[np.ndarray], np.ndarray]
+Addition = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def sum_blocks(statistic: Statistic, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sum_blocks(statistic: Statistic, add: Addition, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a task's rows, each an array of doubles, to one row: the sum of a statistic over its blocks."""
     total = None
     for batch in batches:
         if batch.num_rows:
             part = statistic(batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1))
-            total = part if total is None else total + part
+            total = part if total is None else add(total, part)
     if total is not None:
         yield pa.record_batch([pa.array([total.ravel()], pa.list_(pa.float64()))], names=["values"])
 
 
-def column_sums(block: np.ndarray) -> np.ndarray:
-    return block.sum(axis=0)
-
-
 def centered_products(means: np.ndarray, block: np.ndarray) -> np.ndarray:
     centered = block - means
     return centered.T @ centered
@@ -42,13 +39,25 @@ def per_training_set(parts: list[tuple[int | None, Callable]], block: np.ndarray
     return np.concatenate([statistic(*training_sets[fold]).ravel() for fold, statistic in parts])
 
 
-def ramp_products(
+def ramp_factor(
     columns: np.ndarray, starts: np.ndarray, ends: np.ndarray, features: np.ndarray, labels: np.ndarray
 ) -> np.ndarray:
-    """Cross-products of a constant, the ramps and the label. A ramp is a feature limited to a range."""
+    """The triangular factor of a constant, the ramps and the label. A ramp is a feature limited to a range."""
     ramps = np.clip(features[:, columns], starts, ends) - np.where(np.isfinite(starts), starts, ends)
-    design = np.column_stack([np.ones(len(labels)), ramps, labels])
-    return design.T @ design
+    return triangular_factor(np.column_stack([np.ones(len(labels)), ramps, labels]))
+
+
+def triangular_factor(rows: np.ndarray) -> np.ndarray:
+    """A square matrix whose columns have the inner products of these, found without forming any of the products."""
+    factor = np.linalg.qr(rows, mode="r")
+    return np.pad(factor, [(0, rows.shape[1] - len(factor)), (0, 0)])
+
+
+def add_factors(widths: list[int], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """From two blocks' triangular factors, several end to end, those of both blocks together."""
+    ends = np.cumsum(np.square(widths))[:-1]
+    stacked = map(np.concatenate, zip(np.split(first, ends), np.split(second, ends)))
+    return np.concatenate([triangular_factor(rows.reshape(-1, width)).ravel() for rows, width in zip(stacked, widths)])
 
 
 def log_loss_terms(

@@ -6,7 +6,7 @@ never on the number of rows.
 
 import math
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -23,13 +23,16 @@ cloudpickle.register_pickle_by_value(kernels)
 FAN_IN = 64
 
 
-def sum_statistic(rows: DataFrame, n_partitions: int, statistic: kernels.Statistic, size: int) -> np.ndarray:
+def sum_statistic(
+    rows: DataFrame, n_partitions: int, statistic: kernels.Statistic, size: int, add: kernels.Addition = np.add
+) -> np.ndarray:
     """Sum a statistic of ``size`` numbers over a frame whose only column is an array of doubles."""
-    sums = rows.mapInArrow(partial(kernels.sum_blocks, statistic), "values array<double>")
+    sums = rows.mapInArrow(partial(kernels.sum_blocks, statistic, add), "values array<double>")
+    add_up = partial(kernels.sum_blocks, partial(reduce, add), add)
     while n_partitions > FAN_IN:
         n_partitions = math.ceil(n_partitions / FAN_IN)
-        sums = sums.repartition(n_partitions).mapInArrow(partial(kernels.sum_blocks, kernels.column_sums), sums.schema)
-    return sum((np.array(row.values) for row in sums.collect()), np.zeros(size))
+        sums = sums.repartition(n_partitions).mapInArrow(add_up, sums.schema)
+    return reduce(add, (np.array(row.values) for row in sums.collect()), np.zeros(size))
 
 
 class Request(NamedTuple):
@@ -59,8 +62,8 @@ class TrainingData:
     def __exit__(self, *_) -> None:
         self._rows.unpersist()
 
-    def sum(self, requests: Sequence[Request]) -> list[np.ndarray]:
+    def sum(self, requests: Sequence[Request], add: kernels.Addition = np.add) -> list[np.ndarray]:
         """Answer all requests in one pass."""
         statistic = partial(kernels.per_training_set, [(ask.held_out_fold, ask.statistic) for ask in requests])
         ends = np.cumsum([ask.size for ask in requests])
-        return np.split(sum_statistic(self._rows, self._n_partitions, statistic, ends[-1]), ends[:-1])
+        return np.split(sum_statistic(self._rows, self._n_partitions, statistic, ends[-1], add), ends[:-1])

@@ -1,5 +1,6 @@
 """The spline jobs are checked step by step against least squares on the full member-by-hinge matrix."""
 
+from decimal import Decimal, localcontext
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +15,7 @@ from claimwright.operators.features import FEATURES
 from claimwright.operators.splits import with_folds
 from claimwright.plans import splines
 from claimwright.plans.features_sql import KNOT_GRID_SQL
-from tests.sample_data import awkward_tables, write_tables
+from tests.sample_data import POOLED, awkward_tables, member, write_tables
 from tests.support import (
     assert_beats_prior_spend,
     assert_same_rows,
@@ -87,6 +88,35 @@ def test_each_pruning_step_drops_the_least_useful_hinge(spark, search):
     assert all(FEATURES[row.feature_index] == row.feature for row in thresholds)
 
 
+def precise_error(members, hinges):
+    """Least squares by orthogonalization in 60-digit arithmetic."""
+    as_decimals = np.vectorize(Decimal, otypes=[object])
+    with localcontext(prec=60):
+        columns = [(as_decimals(members[name]) - Decimal(knot)) * side for name, knot, side in hinges]
+        axes = []
+        for column in [as_decimals(np.ones(len(members))), *columns, as_decimals(members.target_high_cost_y2)]:
+            column = np.maximum(column, Decimal(0))
+            for axis in axes:
+                column = column - axis * (axis @ column)
+            if column @ column > 1e-40:
+                axes.append(column / (column @ column).sqrt())
+        return float(column @ column)
+
+
+def test_errors_stay_exact_beside_an_extreme_member(spark, tmp_path):
+    tables = awkward_tables()
+    roster = [member(POOLED) if row[0] == POOLED else row for row in tables["members"]]
+    claims = [(*row[:3], row[3] * 10**6, row[4]) if row[0] == POOLED and row[3] else row for row in tables["claims"]]
+    data_dir = write_tables(tmp_path, members=roster, claims=claims, sdoh=tables["sdoh"])
+    members, hinges = feature_table(data_dir).dropna(), []
+    for step in sorted(splines.mars_forward(spark, data_dir).collect())[1:]:
+        hinges += both_hinges([(step.feature, step.knot)])
+        assert step.sse == pytest.approx(precise_error(members, hinges), rel=1e-9)
+    for step in sorted(splines.mars_prune(spark, data_dir).collect(), reverse=True)[1:]:
+        hinges.remove(step[1:4])
+        assert step.sse == pytest.approx(precise_error(members, hinges), rel=1e-9)
+
+
 def test_classifier_learns_from_training_members_alone(spark, any_dir):
     rows = with_features(splines.mars_classifier(spark, any_dir), any_dir)
     fitted_on = rows[rows.split == "train"]
