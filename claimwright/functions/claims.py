@@ -1,7 +1,7 @@
 """Expressions over claim lines.
 
-Money is added up as whole cents in 64-bit integers. Such sums are exact and do not depend on row order, and
-Spark computes them about twice as fast as sums of ``decimal(18,2)``, which it widens beyond 64 bits.
+Lines are added up as whole cents in 64-bit integers, which is exact, does not depend on row order, and is faster
+than summing ``decimal(18,2)``. Totals are doubles, which hold every whole cent up to 90 trillion dollars.
 """
 
 from pyspark.sql import Column
@@ -11,9 +11,17 @@ from claimwright.vocabulary import DAYS_PER_YEAR, OTHER_CATEGORY, PLAN_YEARS, SE
 
 DAYS_PER_QUARTER = 91
 
+PAID_CENTS = "bigint(paid_amount * 100)"
+
 
 def paid_cents() -> Column:
-    return (F.col("paid_amount") * 100).cast("bigint")
+    return F.expr(PAID_CENTS)
+
+
+def cents_total(condition: str = "true", cents: str = "cents") -> str:
+    """SQL for the total of the lines that meet a condition. Billions are summed apart, so that nothing overflows."""
+    billions, rest = (f"sum({cents} {part} 1000000000) FILTER (WHERE {condition})" for part in ("DIV", "%"))
+    return f"({billions} * 1e9 + {rest})"
 
 
 def dollars(cents: Column | str) -> Column:

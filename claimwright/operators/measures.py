@@ -14,6 +14,7 @@ from claimwright.functions.members import has_condition, is_chronic
 from claimwright.functions.numeric import finite_or_null, percent
 from claimwright.operators.areas import with_area_indices
 from claimwright.operators.quantiles import exact_quantiles
+from claimwright.operators.totals import with_fixed_rows
 from claimwright.operators.utilization import claim_slice, line_counts, onto_roster, visit_matrix
 from claimwright.vocabulary import HISTORY_YEAR, OUTCOME_YEAR, PLAN_YEARS
 
@@ -134,7 +135,8 @@ def rates_with_subtotals(members: DataFrame, claims: DataFrame, plan_year: int =
         F.sum("eligible_population").alias("eligible_population"),
         F.sum("numerator").alias("numerator"),
     )
-    return with_rate(totals.select("level", "plan_type", "zip3", "measure", "eligible_population", "numerator"))
+    key, blanks = ["level", "plan_type", "zip3", "measure"], (("all", None, None, name, 0, 0) for name in MEASURE_NAMES)
+    return with_rate(with_fixed_rows(totals.select(*key, "eligible_population", "numerator"), key, blanks))
 
 
 def rates_by_deprivation(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.functions.claims import dollars, paid_cents
+from claimwright.functions.claims import PAID_CENTS, cents_total, dollars
 from claimwright.operators.quantiles import exact_quantile
 from claimwright.operators.utilization import onto_roster
 from claimwright.sources.workspace import materialize
@@ -18,7 +18,7 @@ TARGET = "target_high_cost_y2"
 
 def year_cents(plan_year: int) -> Column:
     """Aggregate ``y<year>_cents``: what was paid for the lines of one plan year."""
-    return F.sum(F.when(F.col("plan_year") == plan_year, paid_cents())).alias(f"y{plan_year}_cents")
+    return F.expr(cents_total(f"plan_year = {plan_year}", PAID_CENTS)).alias(f"y{plan_year}_cents")
 
 
 def with_yearly_cents(members: DataFrame, claims: DataFrame, *plan_years: int) -> DataFrame:

@@ -11,8 +11,9 @@ from claimwright.functions.numeric import constant_array, double_array
 from claimwright.operators.joins import lookup_join
 from claimwright.operators.outcomes import HIGH_COST_QUANTILE
 from claimwright.operators.spend import member_years, plan_scope
+from claimwright.operators.totals import with_fixed_rows
 from claimwright.sources.workspace import materialize
-from claimwright.vocabulary import SERVICE_CATEGORIES
+from claimwright.vocabulary import PLAN_YEARS, SERVICE_CATEGORIES
 
 # A quantile sketch of accuracy A errs by at most 1/A in rank.
 THRESHOLD_ACCURACY = 2_000
@@ -30,7 +31,7 @@ DISTINCT_SKETCH_BITS = 14
 
 def estimated_thresholds(members: DataFrame, claims: DataFrame, quantile: float = HIGH_COST_QUANTILE) -> DataFrame:
     """Each year's high-cost threshold, overall and per plan."""
-    return (
+    thresholds = (
         member_years(members.select("member_id", "plan_type"), claims)
         .groupingSets([("plan_year", "plan_type"), ("plan_year",)], "plan_year", "plan_type")
         .agg(
@@ -40,6 +41,8 @@ def estimated_thresholds(members: DataFrame, claims: DataFrame, quantile: float
         )
         .select("plan_year", "scope", "plan_type", "n_members", "threshold")
     )
+    blanks = ((year, "all", None, 0, None) for year in PLAN_YEARS)
+    return with_fixed_rows(thresholds, ["plan_year", "scope", "plan_type"], blanks)
 
 
 def estimated_knots(members: DataFrame, features: Sequence[str], levels: Sequence[Fraction]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.functions.claims import dollars, has_service_date, paid_cents, quarter_number
+from claimwright.functions.claims import cents_total, dollars, has_service_date, paid_cents, quarter_number
 from claimwright.functions.numeric import as_fraction, budget_size
 from claimwright.operators.evaluation import with_model_pairs
 from claimwright.operators.measures import CHRONIC_PHARMACY, measure_rules
@@ -35,7 +35,7 @@ def quarterly_costs(ranked: DataFrame, claims: DataFrame, share: float = BUDGET_
         .groupBy("member_id")
         .agg(
             *(
-                F.expr(f"sum(cents) FILTER (WHERE plan_year = {year} AND quarter_no = {quarter}) AS y{year}q{quarter}")
+                F.expr(cents_total(f"plan_year = {year} AND quarter_no = {quarter}")).alias(f"y{year}q{quarter}")
                 for year, quarter in QUARTERS
             )
         )

@@ -7,7 +7,7 @@ lines they own, which bounds every window here.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.functions.claims import calendar_day, has_service_date, paid_cents
+from claimwright.functions.claims import PAID_CENTS, calendar_day, cents_total, has_service_date
 from claimwright.operators.outcomes import reaches
 from claimwright.operators.utilization import claim_slice
 from claimwright.vocabulary import VISIT_CATEGORIES
@@ -51,7 +51,7 @@ def spend_days(claims: DataFrame, plan_year: int) -> DataFrame:
         claim_slice(claims, plan_year)
         .where(F.col("member_id").isNotNull() & has_service_date() & F.col("paid_amount").isNotNull())
         .groupBy("member_id", F.col("service_day").alias("day"))
-        .agg(F.sum(paid_cents()).alias("cents"))
+        .agg(F.expr(cents_total(cents=PAID_CENTS)).alias("cents"))
     )
 
 

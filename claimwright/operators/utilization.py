@@ -7,18 +7,18 @@ even a pooled account reaches the shuffle as one row per task, and the roster jo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.functions.claims import paid_cents, reporting_category
+from claimwright.functions.claims import cents_total, paid_cents, reporting_category
 from claimwright.operators.joins import lookup_join
 from claimwright.vocabulary import OTHER_CATEGORY, OUTCOME_YEAR, SERVICE_CATEGORIES
 
 # Aggregates over ``cents`` and ``category``. Both are null in lines that a summary is not about.
 USAGE_AGGREGATES = {
-    "total_paid": "coalesce(sum(cents), 0) / 100",
+    "total_paid": f"coalesce({cents_total()}, 0) / 100",
     "claim_count": "count(category)",
-    "avg_claim": "coalesce(try_divide(sum(cents), 100 * count(cents)), 0)",
+    "avg_claim": f"coalesce(try_divide({cents_total()}, 100 * count(cents)), 0)",
     "max_claim": "coalesce(max(cents), 0) / 100",
     **{
-        f"paid_{category}": f"coalesce(sum(cents) FILTER (WHERE category = '{category}'), 0) / 100"
+        f"paid_{category}": f"coalesce({cents_total(f'category = {category!r}')}, 0) / 100"
         for category in (*SERVICE_CATEGORIES, OTHER_CATEGORY)
     },
     "er_visits": "count_if(category = 'emergency')",

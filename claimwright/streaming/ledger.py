@@ -16,9 +16,11 @@ from claimwright.sources.versioned import VERSION, VersionedTable, add_up
 class MemberLedger:
     """Whole-number ``totals`` per member, or per member and ``day``, stored as one increment per batch."""
 
-    def __init__(self, spark: SparkSession, folder: str, totals: Sequence[str], daily: bool = False):
+    def __init__(
+        self, spark: SparkSession, folder: str, totals: Sequence[str], daily: bool = False, total_type: str = "bigint"
+    ):
         key = {"member_id": "string", "day": "int"} if daily else {"member_id": "string"}
-        columns = ", ".join(f"{name} {kind}" for name, kind in (key | dict.fromkeys(totals, "bigint")).items())
+        columns = ", ".join(f"{name} {kind}" for name, kind in (key | dict.fromkeys(totals, total_type)).items())
         self.key, self.totals = list(key), totals
         self.table = VersionedTable(spark, folder, columns, add_up(*key))
 

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.functions.claims import dollars, has_service_date, paid_cents, reporting_category, week_number
+from claimwright.functions.claims import (
+    cents_total,
+    dollars,
+    has_service_date,
+    paid_cents,
+    reporting_category,
+    week_number,
+)
 from claimwright.operators.measures import combined_rates, count_changes, measure_counts, with_rate
 from claimwright.operators.utilization import category_counts, claim_slice
 from claimwright.sources.versioned import add_up
@@ -52,7 +59,7 @@ class WeeklySpend(LiveResult):
         self.members = members.select("member_id", "plan_type")
         self.weeks = self.table(
             "weeks",
-            "plan_type string, plan_year int, week_no int, category string, n_lines bigint, cents bigint",
+            "plan_type string, plan_year int, week_no int, category string, n_lines bigint, cents double",
             add_up("plan_type", *self._CELL),
         )
 
@@ -62,13 +69,13 @@ class WeeklySpend(LiveResult):
             "plan_year",
             week_number().alias("week_no"),
             reporting_category().alias("category"),
-            F.lit(1).alias("n_lines"),
             paid_cents().alias("cents"),
         )
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Adding up per member first leaves a pooled account a few hundred rows to join.
-        per_member = add_up("member_id", *self._CELL)(batch)
+        totals = F.count("*").alias("n_lines"), F.expr(cents_total()).alias("cents")
+        per_member = batch.groupBy("member_id", *self._CELL).agg(*totals)
         with_plan = self.members.join(per_member, "member_id").drop("member_id")
         self.weeks.apply(batch_id, add_up("plan_type", *self._CELL)(with_plan))
 

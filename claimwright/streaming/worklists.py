@@ -25,7 +25,7 @@ class HighCostAlerts(LiveResult):
         super().__init__(members.sparkSession, folder)
         self.members = members.select("member_id")
         self.threshold_cents = self._fixed_threshold(history)
-        self.ledger = MemberLedger(self.spark, f"{folder}/ledger", ["cents"], daily=True)
+        self.ledger = MemberLedger(self.spark, f"{folder}/ledger", ["cents"], daily=True, total_type="double")
         # A row without a day withdraws the member's earlier alert.
         self.alerts = self.table(
             "alerts", "member_id string, alert_day int, paid_to_date double", keep_latest("member_id")

@@ -12,6 +12,10 @@ NEED_TRAINING_MEMBERS = ["gradient_boosting", "feature_importance", "model_compa
 # Reports whose rows stand even when there is nothing to count.
 FIXED_ROWS = {
     "quality_measures": 5,
+    "measure_rollup": 5,
+    "population_summary": 1,
+    "cost_concentration": 10,
+    "approx_cost_thresholds": 2,
     "input_audit": 13,
     "feature_correlations": 465,
     "logistic_risk_drivers": 31,

@@ -118,3 +118,12 @@ def test_cohort_rule_year_and_category_are_parameters(spark, data_dir):
 )
 def test_rates_take_halves_to_even(spark, part, whole, rate):
     assert spark.range(1).select(percent(F.lit(part), F.lit(whole))).first()[0] == rate
+
+
+def test_the_largest_amounts_add_up(spark, tmp_path):
+    largest = "9999999999999999.99"
+    claims = [line(claimant, paid=largest) for claimant in ("A", "B", "stranger")] * 10
+    claims += [line("B", paid="0.01")] + [line("B", paid=f"-{largest}")] * 10
+    data_dir = write_tables(tmp_path, members=MEMBERS[:2], claims=claims)
+    assert [row.total_paid for row in sorted(costs.utilization_summary(spark, data_dir).collect())] == [1e17, 0.01, 1e17]
+    assert [row.y2_total_paid for row in sorted(costs.high_cost_label(spark, data_dir).collect())] == [1e17, 0.01]
