@@ -3,7 +3,8 @@
 Spark's ``percentile`` gathers every distinct value in one task. Here a sketch first places a narrow band around
 each quantile. A pass over all rows then counts the values inside the bands one by one, and everything between
 two bands as one cell. Only the cells are shuffled, and their counts give exact ranks. The sketch merely guides:
-if a wanted rank turns out to lie between bands, the bands are widened and the count is repeated.
+if a wanted rank turns out to lie between bands, the bands are widened and the count is repeated. When the bands
+may hold more cells than one task should sort, the cells are ranked in blocks across the cluster.
 """
 
 import math
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.numeric import as_fraction, constant_array, double_array, is_finite
+from claimwright.operators.ordering import Ordered
 from claimwright.session import shuffle_partitions
 from claimwright.vocabulary import SEED
 
@@ -22,6 +24,8 @@ MAX_SKETCH_ERROR = 0.002
 # Beyond this many columns, counting the rows and sketching a sample is cheaper than sketching them all.
 MAX_COLUMNS_SKETCHED_WHOLE = 2
 
+MAX_CELLS_PER_WINDOW = 2**17
+
 Quantiles = dict[str, list[float]]
 
 
@@ -50,7 +54,7 @@ def exact_quantiles_within(
     levels = [as_fraction(level) for level in levels]
     # A band then holds about as many rows as one shuffle partition, or fewer.
     error = min(MAX_SKETCH_ERROR, 0.1 / shuffle_partitions(frame.sparkSession))
-    guide, margin = frame, 2 * error
+    guide, margin, n_rows = frame, 2 * error, 0
     if len(columns) > MAX_COLUMNS_SKETCHED_WHOLE:
         n_rows = max(frame.count(), 1)
         n_sampled = min(n_rows, 0.25 / error**2)
@@ -58,9 +62,10 @@ def exact_quantiles_within(
         guide, margin = frame.sample(n_sampled / n_rows, SEED), error + 2 / math.sqrt(n_sampled)
 
     while True:
-        edges = _band_edges(guide, columns, levels, margin, error)
+        edges, n_sketched = _band_edges(guide, columns, levels, margin, error)
+        most_cells = max(n_rows, n_sketched) * min(1, 4 * margin * len(levels))
         cells = [{name: [] for name in columns} for _ in subsets]
-        for cell in _cells_at(_count_cells(frame, columns, edges, subsets), levels).collect():
+        for cell in _cells_at(_placed(_count_cells(frame, columns, edges, subsets), most_cells), levels).collect():
             cells[cell.subset_no][columns[cell.column_no]].append(cell)
         try:
             return [{name: _read_off(own, levels) for name, own in subset.items()} for subset in cells]
@@ -75,23 +80,28 @@ def _finite_values(frame: DataFrame, columns: Sequence[str], *keep: str) -> Data
 
 def _band_edges(
     guide: DataFrame, columns: Sequence[str], levels: Sequence[Fraction], margin: float, error: float
-) -> list[list[float]]:
-    """Per column, the start and the end of each level's band in turn. A band past level 0 or 1 is open-ended."""
+) -> tuple[list[list[float]], int]:
+    """Per column, the start and the end of each level's band in turn, and the most values that any column has.
+
+    A band past level 0 or 1 is open-ended.
+    """
     wanted = [level + side * margin for level in levels for side in (-1, 1)]
     in_range = constant_array([min(max(level, 0.0), 1.0) for level in wanted], "double")
     sketches = (
         _finite_values(guide, columns)
         .groupBy("column_no")
-        .agg(F.percentile_approx("value", in_range, math.ceil(1 / error)))
+        .agg(F.percentile_approx("value", in_range, math.ceil(1 / error)), F.count("*"))
+        .collect()
     )
-    estimates = dict(sketches.collect())
-    return [
+    estimates = {column_no: values for column_no, values, _ in sketches}
+    edges = [
         [
             -math.inf if level < 0 else math.inf if level > 1 else estimate
             for level, estimate in zip(wanted, estimates.get(column_no) or [0.0] * len(wanted))
         ]
         for column_no in range(len(columns))
     ]
+    return edges, max((n_values for *_, n_values in sketches), default=0)
 
 
 def _count_cells(
@@ -124,13 +134,19 @@ def _count_cells(
     )
 
 
-def _cells_at(cells: DataFrame, levels: Sequence[Fraction]) -> DataFrame:
-    """The cells holding the two neighbours of each quantile: at most two rows per subset, column and level."""
-    # The window runs over cells, so over the distinct values inside the bands and not over the rows.
+def _placed(cells: DataFrame, most_cells: float) -> DataFrame:
+    """Add the position of each cell's ``last`` value among its column's ``n_values``."""
+    if most_cells > MAX_CELLS_PER_WINDOW:
+        counted = Ordered.sort(cells, ["subset_no", "column_no"], ["low"]).with_running_totals("size").rows()
+        return counted.withColumns({"last": F.col("size_so_far") - 1, "n_values": F.col("size_total")})
     ascending = Window.partitionBy("subset_no", "column_no").orderBy("low")
     whole_column = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = F.sum("size")
-    placed = cells.withColumns({"last": counted.over(ascending) - 1, "n_values": counted.over(whole_column)})
+    return cells.withColumns({"last": counted.over(ascending) - 1, "n_values": counted.over(whole_column)})
+
+
+def _cells_at(placed: DataFrame, levels: Sequence[Fraction]) -> DataFrame:
+    """The cells holding the two neighbours of each quantile: at most two rows per subset, column and level."""
     holds_neighbour = " OR ".join(
         f"((n_values - 1) * {level.numerator}) DIV {level.denominator} BETWEEN last - size AND last" for level in levels
     )

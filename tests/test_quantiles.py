@@ -6,6 +6,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from claimwright.operators import ordering, quantiles
 from claimwright.operators.quantiles import exact_quantile, exact_quantiles, exact_quantiles_within
 from claimwright.sources.tables import small_table
 
@@ -62,6 +63,23 @@ def test_subsets_unlike_the_whole_are_still_exact(long_columns):
     assert none == {"id": [], "long_tail": []}
 
 
+def test_no_window_outgrows_its_bound_even_after_missed_bands(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_CELLS_PER_WINDOW", 512)
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 9)
+    # Keeping the helper columns shows which cells shared a window.
+    monkeypatch.setattr(ordering.Ordered, "rows", lambda ordered: ordered.blocks)
+    window_sizes, cells_at = [], quantiles._cells_at
+
+    def measure(placed, levels):
+        windows = placed.groupBy("_block" if "_block" in placed.columns else "column_no").count()
+        window_sizes.append(max(size for _, size in windows.collect()))
+        return cells_at(placed, levels)
+
+    monkeypatch.setattr(quantiles, "_cells_at", measure)
+    assert exact_quantiles_within(spark.range(30_000), ["id"], [0.5], [F.col("id") <= 27_000]) == [{"id": [13_500]}]
+    assert len(window_sizes) == 3 and max(window_sizes) <= 512
+
+
 def test_a_level_outside_zero_to_one_is_refused(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         exact_quantile(spark.range(3), "id", 90)
