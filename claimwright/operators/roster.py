@@ -33,6 +33,14 @@ def apply_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def effective_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each member's deciding update among ``updates``, if it outranks the one in the state."""
+    order = F.struct("changed_at", "update_id")
+    deciding = apply_updates(updates.limit(0), updates)
+    compared = deciding.join(state.select("member_id", order.alias("stored")), "member_id", "left")
+    return compared.where(F.col("stored").isNull() | (order > F.col("stored"))).drop("stored")
+
+
 def enrolled_members(state: DataFrame) -> DataFrame:
     """The roster that a state describes, with the ``last_update_id`` that decided each row."""
     remaining = state.where(~F.col("change_type").eqNullSafe(DELETE))

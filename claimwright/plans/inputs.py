@@ -14,8 +14,8 @@ from claimwright.session import run_together
 from claimwright.sources.schemas import CLAIMS, CORE_TABLES, MEMBER_UPDATES, MEMBERS
 from claimwright.sources.tables import read_checked_table, read_table, read_tables, table_path, write_table
 from claimwright.sources.text_files import csv_table_path, read_csv_table, write_csv
-from claimwright.sources.versioned import VersionedTable
-from claimwright.sources.workspace import output_folder
+from claimwright.sources.versioned import VersionedTable, keep_latest
+from claimwright.sources.workspace import materialize, output_folder
 from claimwright.vocabulary import AREA_INDICES, OUTCOME_YEAR
 
 
@@ -141,12 +141,14 @@ def plan_claim_extracts(spark: SparkSession, data_dir: str, out_dir: str | None
 def roster_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed of enrollments, changes and departures into the stored roster.
 
-    The first run on a folder stores ``members`` as the starting roster. Each run then stores a new version, which
-    takes effect only once it is complete. Merging the same updates again changes no row.
+    The first run on a folder stores ``members`` as the starting roster. Each run then stores the members that
+    change, which takes effect only once it is complete. Merging the same updates again stores nothing.
     """
     members, updates = read_tables(spark, data_dir, "members", "member_updates")
-    stored = VersionedTable(spark, f"{output_folder(spark, out_dir)}/roster", MEMBER_UPDATES)
+    stored = VersionedTable(spark, f"{output_folder(spark, out_dir)}/roster", MEMBER_UPDATES, keep_latest("member_id"))
     if not stored.next_version():
         stored.replace(0, roster.initial_state(members))
-    stored.replace(stored.next_version(), roster.apply_updates(stored.read(), updates))
+    changes = materialize(roster.effective_updates(stored.read(), updates))
+    if not changes.isEmpty():
+        stored.apply(stored.next_version(), changes)
     return roster.enrolled_members(stored.read())

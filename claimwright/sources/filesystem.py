@@ -22,3 +22,9 @@ def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders that a Spark write has completed."""
     file_system, markers = _resolve(spark, f"{folder}/*/_SUCCESS")
     return [status.getPath().getParent().getName() for status in file_system.globStatus(markers) or ()]
+
+
+def subfolders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Paths of the subfolders whose name matches a glob pattern, ascending."""
+    file_system, matches = _resolve(spark, f"{folder}/{pattern}")
+    return sorted(f"{folder}/{status.getPath().getName()}" for status in file_system.globStatus(matches) or ())

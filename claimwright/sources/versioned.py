@@ -14,12 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from claimwright.sources.filesystem import finished_outputs
+from claimwright.sources.filesystem import finished_outputs, subfolders
 from claimwright.sources.tables import small_table
 
 VERSION = "_version"
 WHOLE, CHANGES = "whole", "changes"
 
+# Deliveries are filed in ranges of versions, so finding the current ones lists only the latest ranges.
+VERSIONS_PER_RANGE = 64
+
+# A lookup in a sorted table reads whole pages, so these are kept short.
+SORTED_PAGE_ROWS = 1_000
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -52,8 +58,9 @@ class _Delivery(NamedTuple):
 class VersionedTable:
     """A folder of deliveries from one writer, read as one table.
 
-    Without ``merge`` deliveries are appended. With it they are combined on reading, and stored combined
-    whenever ``compact_every`` have piled up, so a reader never merges more than that many.
+    Without ``merge`` deliveries are appended. With it they are combined on reading. They are stored as one whenever
+    ``compact_every`` have piled up, so a reader never opens more than that many. With ``sorted_by``, a filter on that
+    column skips all but a few pages.
     """
 
     def __init__(
@@ -63,12 +70,14 @@ class VersionedTable:
         schema: StructType | str,
         merge: Merge | None = None,
         compact_every: int = 16,
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.merge = merge
         self.compact_every = compact_every
+        self.sorted_by = sorted_by
 
     def next_version(self) -> int:
         return max((delivery.version + 1 for delivery in self._in_effect()), default=0)
@@ -88,7 +97,7 @@ class VersionedTable:
     def apply(self, version: int, changes: DataFrame) -> None:
         """Deliver changes, which under a merge rule hold one row per key. Replaying the latest changes nothing."""
         earlier = self._in_effect()
-        if self.merge and len(earlier) >= self.compact_every and earlier[-1].version < version:
+        if len(earlier) >= self.compact_every and earlier[-1].version < version:
             self._store(earlier[-1].version, WHOLE, self.read())
         self._deliver(version, CHANGES, changes)
 
@@ -108,18 +117,24 @@ class VersionedTable:
 
     def _store(self, version: int, kind: str, rows: DataFrame) -> None:
         stamped = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias(VERSION))
-        path = f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if self.sorted_by:
+            ranged = stamped.repartitionByRange(self.sorted_by) if kind == WHOLE else stamped
+            stamped = ranged.sortWithinPartitions(self.sorted_by)
+            options["parquet.page.row.count.limit"] = SORTED_PAGE_ROWS
+        version_range = f"{self.folder}/from-{version - version % VERSIONS_PER_RANGE:010d}"
+        stamped.write.options(**options).parquet(f"{version_range}/{version:010d}-{kind}-{uuid.uuid4().hex}")
 
     def _in_effect(self) -> list[_Delivery]:
         """The newest whole delivery and all later ones, in order."""
         deliveries = []
-        for name in finished_outputs(self.spark, self.folder):
-            version, kind, _ = name.split("-")
-            deliveries.append(_Delivery(int(version), kind, f"{self.folder}/{name}"))
-        whole = max((delivery for delivery in deliveries if delivery.kind == WHOLE), default=None)
-        if whole:
-            deliveries = [whole, *(delivery for delivery in deliveries if delivery.version > whole.version)]
+        # Older tables have their deliveries directly in the folder.
+        for folder in reversed([self.folder, *subfolders(self.spark, self.folder, "from-*")]):
+            for name in finished_outputs(self.spark, folder):
+                version, kind, _ = name.split("-")
+                deliveries.append(_Delivery(int(version), kind, f"{folder}/{name}"))
+            if whole := max((delivery for delivery in deliveries if delivery.kind == WHOLE), default=None):
+                return [whole, *sorted(delivery for delivery in deliveries if delivery.version > whole.version)]
         return sorted(deliveries)
 
     def _stored_rows(self, deliveries: list[_Delivery]) -> DataFrame:

@@ -1,12 +1,12 @@
 """The frame that all streams share."""
 
 from abc import ABC, abstractmethod
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from claimwright.session import temporary_settings
 from claimwright.sources.versioned import Merge, VersionedTable
 
 # A line counts however late it comes, so state never expires and must be able to outgrow the heap.
@@ -48,7 +48,7 @@ class LiveResult(ABC):
         writer = self.prepare(lines).writeStream.outputMode("update").foreachBatch(self.take_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _unless_set(lines.sparkSession, STATE_SETTINGS):
+        with temporary_settings(lines.sparkSession, STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, lines: DataFrame) -> DataFrame:
@@ -56,18 +56,5 @@ class LiveResult(ABC):
         self.start(lines, availableNow=True).awaitTermination()
         return self.current()
 
-    def table(self, name: str, schema: StructType | str, merge: Merge | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, merge)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]):
-    """Fill in settings that the session leaves open. A stream copies them as it starts."""
-    missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in missing.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+    def table(self, name: str, schema: StructType | str, merge: Merge | None = None, **options) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, merge, **options)

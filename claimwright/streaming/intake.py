@@ -8,32 +8,36 @@ from claimwright.operators.ingest import is_accepted, with_intake_status
 from claimwright.sources.schemas import LATE_CLAIMS
 from claimwright.sources.workspace import materialize
 from claimwright.streaming.base import LiveResult
+from claimwright.streaming.lookups import RosterLookup, touched_members
 
 _STORED = StructType([*LATE_CLAIMS.fields, StructField("status", StringType()), StructField("plan_type", StringType())])
 
+# Compacting rewrites every line, so it is done more rarely than for tables of totals.
+COMPACT_EVERY = 128
+
 
 class ClaimIntake(LiveResult):
-    """Stores each line once, however often it is sent: in ``accepted``, or in ``quarantine`` without a known member."""
+    """Stores each line once, however often it is sent: in ``accepted``, or in ``quarantine`` without a known member.
+
+    A line is known by its ``line_id`` alone. The first batch to bring an id decides, and within it the version that
+    was received first. The tables themselves remember the ids, so the stream keeps no state.
+    """
 
     def __init__(self, members: DataFrame, folder: str):
         super().__init__(members.sparkSession, folder)
-        self.members = members
-        self.accepted = self.table("accepted", _STORED)
-        self.quarantine = self.table("quarantine", _STORED)
-
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        # Unlike dropDuplicates, an aggregation merges copies before the shuffle, so a flood of them overloads no
-        # task. A stream's current timestamp is that of its batch, also in a replay: a line is new while it has one.
-        return (
-            lines.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*LATE_CLAIMS.names)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
+        self.roster = RosterLookup(members.select("member_id", "plan_type"), folder)
+        self.accepted = self.table("accepted", _STORED, compact_every=COMPACT_EVERY, sorted_by="line_id")
+        self.quarantine = self.table("quarantine", _STORED, compact_every=COMPACT_EVERY, sorted_by="line_id")
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(with_intake_status(materialize(batch), self.members))
+        # Copies are merged before the shuffle, so a flood of them overloads no task.
+        first_version = F.min(F.struct(*LATE_CLAIMS.names)).alias("line")
+        lines = materialize(batch.groupBy("line_id").agg(first_version).select("line.*"))
+        # Ids mostly rise with time, so the range of a batch's ids passes over most of what is stored.
+        in_range = F.col("line_id").between(*lines.agg(F.min("line_id"), F.max("line_id")).first())
+        earlier = self.accepted.unmerged(range(batch_id)).union(self.quarantine.unmerged(range(batch_id)))
+        new_lines = lines.join(earlier.where(in_range).select("line_id"), "line_id", "left_anti")
+        checked = materialize(with_intake_status(new_lines, self.roster.covering(touched_members(lines))))
         self.accepted.apply(batch_id, checked.where(is_accepted()))
         self.quarantine.apply(batch_id, checked.where(~is_accepted()))
 

@@ -2,7 +2,7 @@
 
 A streaming aggregation hands on only the rows that changed, and a stateful function would receive every line of
 a pooled account in one task. A ledger takes each batch already added up, and gives back the complete totals of
-just the members that the batch touches.
+just the members that the batch touches. It is sorted by member, so a small batch reads a page or so for each.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.sources.versioned import VERSION, VersionedTable, add_up
+from claimwright.streaming.lookups import Touched, is_among, touched_members
 
 
 class MemberLedger:
@@ -22,17 +23,20 @@ class MemberLedger:
         key = {"member_id": "string", "day": "int"} if daily else {"member_id": "string"}
         columns = ", ".join(f"{name} {kind}" for name, kind in (key | dict.fromkeys(totals, total_type)).items())
         self.key, self.totals = list(key), totals
-        self.table = VersionedTable(spark, folder, columns, add_up(*key))
+        self.table = VersionedTable(spark, folder, columns, add_up(*key), sorted_by="member_id")
 
-    def post(self, increments: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch and return the new totals of its members, with the old ones as ``<total>_before``."""
+    def post(self, increments: DataFrame, batch_id: int) -> tuple[DataFrame, Touched]:
+        """Record a batch. Return its members' new totals, with the old ones as ``<total>_before``, and their ids."""
         self.table.apply(batch_id, increments)
         posted = self.table.unmerged(range(batch_id, batch_id + 1))
-        earlier = self.table.unmerged(range(batch_id)).join(posted.select("member_id"), "member_id", "left_semi")
+        touched = touched_members(posted)
+        earlier = self.table.unmerged(range(batch_id)).where(is_among(touched))
+        earlier = earlier.join(posted.select("member_id"), "member_id", "left_semi")
         is_earlier = F.col(VERSION) < batch_id
         # A member has a bounded number of entries, and the windows and joins that follow reuse this partitioning.
         by_member = posted.unionByName(earlier).repartition("member_id")
-        return by_member.groupBy(*self.key).agg(
+        totals = by_member.groupBy(*self.key).agg(
             *(F.sum(name).alias(name) for name in self.totals),
             *(F.sum(F.when(is_earlier, F.col(name)).otherwise(0)).alias(f"{name}_before") for name in self.totals),
         )
+        return totals, touched

@@ -8,6 +8,7 @@ from claimwright.operators.utilization import claim_slice, yearly_usage
 from claimwright.sources.versioned import keep_latest
 from claimwright.sources.workspace import materialize
 from claimwright.streaming.base import LiveResult
+from claimwright.streaming.lookups import RosterLookup, touched_members
 from claimwright.vocabulary import HISTORY_YEAR
 
 
@@ -40,7 +41,7 @@ class LiveRiskScores(LiveResult):
 
     def __init__(self, members: DataFrame, sdoh: DataFrame, terms: DataFrame, folder: str):
         super().__init__(members.sparkSession, folder)
-        self.roster = roster_features(members, sdoh)
+        self.roster = RosterLookup(roster_features(members, sdoh), folder)
         self.terms = terms
         self.scores = self.table(
             "scores",
@@ -52,7 +53,8 @@ class LiveRiskScores(LiveResult):
         return usage_features(claim_slice(lines, HISTORY_YEAR), HISTORY_YEAR)
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        features = self.roster.join(materialize(batch), "member_id")
+        usage = materialize(batch)
+        features = self.roster.covering(touched_members(usage)).join(usage, "member_id")
         self.scores.apply(batch_id, scorecard_scores(features, self.terms, keep=["member_id", "y1_claim_count"]))
 
     def current(self) -> DataFrame:

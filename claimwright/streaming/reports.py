@@ -14,8 +14,10 @@ from claimwright.functions.claims import (
 from claimwright.operators.measures import combined_rates, count_changes, measure_counts, with_rate
 from claimwright.operators.utilization import category_counts, claim_slice
 from claimwright.sources.versioned import add_up
+from claimwright.sources.workspace import materialize
 from claimwright.streaming.base import LiveResult
 from claimwright.streaming.ledger import MemberLedger
+from claimwright.streaming.lookups import RosterLookup, touched_members
 from claimwright.vocabulary import OUTCOME_YEAR, SERVICE_CATEGORIES
 
 
@@ -26,7 +28,7 @@ class LiveMeasures(LiveResult):
 
     def __init__(self, members: DataFrame, folder: str, plan_year: int = OUTCOME_YEAR):
         super().__init__(members.sparkSession, folder)
-        self.members = members
+        self.roster = RosterLookup(members, folder)
         self.plan_year = plan_year
         self.ledger = MemberLedger(self.spark, f"{folder}/ledger", SERVICE_CATEGORIES)
         self.report = self.table(
@@ -37,15 +39,15 @@ class LiveMeasures(LiveResult):
         return claim_slice(lines, self.plan_year).select("member_id", "plan_year", "service_category")
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        counts = self.ledger.post(category_counts(batch, self.plan_year), batch_id)
-        changes = count_changes(self.members.join(counts, "member_id"), self._BY)
+        counts, touched = self.ledger.post(category_counts(batch, self.plan_year), batch_id)
+        changes = count_changes(self.roster.covering(touched).join(counts, "member_id"), self._BY)
         self.report.replace(batch_id, combined_rates(changes.unionByName(self.current().drop("rate_pct")), self._BY))
 
     def current(self) -> DataFrame:
         if self.report.next_version():
             return self.report.read()
         # Before any line arrives, members are already eligible by their flags.
-        claimless = self.members.withColumns(dict.fromkeys(SERVICE_CATEGORIES, F.lit(0)))
+        claimless = self.roster.members.withColumns(dict.fromkeys(SERVICE_CATEGORIES, F.lit(0)))
         return with_rate(measure_counts(claimless, self._BY))
 
 
@@ -56,7 +58,7 @@ class WeeklySpend(LiveResult):
 
     def __init__(self, members: DataFrame, folder: str):
         super().__init__(members.sparkSession, folder)
-        self.members = members.select("member_id", "plan_type")
+        self.roster = RosterLookup(members.select("member_id", "plan_type"), folder)
         self.weeks = self.table(
             "weeks",
             "plan_type string, plan_year int, week_no int, category string, n_lines bigint, cents double",
@@ -75,8 +77,8 @@ class WeeklySpend(LiveResult):
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Adding up per member first leaves a pooled account a few hundred rows to join.
         totals = F.count("*").alias("n_lines"), F.expr(cents_total()).alias("cents")
-        per_member = batch.groupBy("member_id", *self._CELL).agg(*totals)
-        with_plan = self.members.join(per_member, "member_id").drop("member_id")
+        per_member = materialize(batch.groupBy("member_id", *self._CELL).agg(*totals))
+        with_plan = self.roster.covering(touched_members(per_member)).join(per_member, "member_id").drop("member_id")
         self.weeks.apply(batch_id, add_up("plan_type", *self._CELL)(with_plan))
 
     def current(self) -> DataFrame:

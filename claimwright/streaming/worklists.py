@@ -12,6 +12,7 @@ from claimwright.sources.versioned import keep_latest
 from claimwright.sources.workspace import materialize
 from claimwright.streaming.base import LiveResult
 from claimwright.streaming.ledger import MemberLedger
+from claimwright.streaming.lookups import RosterLookup
 from claimwright.vocabulary import HISTORY_YEAR, OUTCOME_YEAR
 
 
@@ -23,7 +24,7 @@ class HighCostAlerts(LiveResult):
 
     def __init__(self, members: DataFrame, history: DataFrame, folder: str):
         super().__init__(members.sparkSession, folder)
-        self.members = members.select("member_id")
+        self.roster = RosterLookup(members.select("member_id"), folder)
         self.threshold_cents = self._fixed_threshold(history)
         self.ledger = MemberLedger(self.spark, f"{folder}/ledger", ["cents"], daily=True, total_type="double")
         # A row without a day withdraws the member's earlier alert.
@@ -35,7 +36,7 @@ class HighCostAlerts(LiveResult):
         stored = self.table("threshold", "cents double")
         if stored.next_version():
             return stored.read().first().cents
-        totals = materialize(with_yearly_cents(self.members, history, HISTORY_YEAR).select(HISTORY_CENTS))
+        totals = materialize(with_yearly_cents(self.roster.members, history, HISTORY_YEAR).select(HISTORY_CENTS))
         cents = exact_quantile(totals, HISTORY_CENTS, HIGH_COST_QUANTILE)
         stored.replace(0, small_table(self.spark, [[cents]], stored.schema))
         return cents
@@ -44,7 +45,8 @@ class HighCostAlerts(LiveResult):
         return lines.where(F.col("plan_year") == OUTCOME_YEAR).drop("service_category")
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.ledger.post(spend_days(batch, OUTCOME_YEAR), batch_id).join(self.members, "member_id", "left_semi")
+        days, touched = self.ledger.post(spend_days(batch, OUTCOME_YEAR), batch_id)
+        days = days.join(self.roster.covering(touched), "member_id", "left_semi")
         self.alerts.apply(batch_id, first_crossings(days, self.threshold_cents))
 
     def current(self) -> DataFrame:
@@ -57,7 +59,7 @@ class OpenFollowups(LiveResult):
 
     def __init__(self, members: DataFrame, folder: str):
         super().__init__(members.sparkSession, folder)
-        self.members = members.select("member_id", "plan_type")
+        self.roster = RosterLookup(members.select("member_id", "plan_type"), folder)
         self.ledger = MemberLedger(self.spark, f"{folder}/ledger", ["inpatient_lines", "visit_lines"], daily=True)
         # A member's row is replaced whole, which removes cleared stays. It holds at most one entry per day.
         self.worklist = self.table(
@@ -70,10 +72,11 @@ class OpenFollowups(LiveResult):
         return lines.drop("paid_amount")
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stays = stays_with_followup(self.ledger.post(care_days(batch), batch_id))
+        days, touched = self.ledger.post(care_days(batch), batch_id)
+        stays = stays_with_followup(days)
         open_stay = F.when(F.col("visits_30d") == 0, F.struct("stay_day", "inpatient_lines"))
         per_member = stays.groupBy("member_id").agg(F.collect_list(open_stay).alias("stays"))
-        self.worklist.apply(batch_id, per_member.join(self.members, "member_id"))
+        self.worklist.apply(batch_id, per_member.join(self.roster.covering(touched), "member_id"))
 
     def current(self) -> DataFrame:
         return self.worklist.read().select("member_id", F.inline("stays"), "plan_type")

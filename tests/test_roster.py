@@ -12,3 +12,6 @@ def test_deliveries_may_come_newest_first_and_twice(spark, awkward_dir, tmp_path
         delivery = write_tables(tmp_path / f"delivery{number}", members=tables["members"], member_updates=updates)
         roster = roster_upsert(spark, delivery, str(tmp_path / "out"))
     assert_matches_sql(roster, awkward_dir, ROSTER_UPSERT_SQL)
+    start, *merges = (spark.read.parquet(str(path)).count() for path in sorted(tmp_path.glob("out/roster/*/*")))
+    assert start == len(tables["members"]) and len(merges) == 2
+    assert sum(merges) == len({update[3] for update in newest_first} - {None})

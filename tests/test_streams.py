@@ -10,7 +10,7 @@ from claimwright.streaming.intake import ClaimIntake
 from claimwright.streaming.members import LiveRiskScores, LiveUtilization
 from claimwright.streaming.reports import LiveMeasures, WeeklySpend
 from claimwright.streaming.worklists import HighCostAlerts, OpenFollowups
-from tests.sample_data import awkward_tables, line, member, write_rows, write_tables
+from tests.sample_data import START, awkward_tables, frame, line, member, write_rows, write_tables
 from tests.support import assert_matches_sql
 
 # Each stream with its feed, its static tables and the statement of its final result.
@@ -110,3 +110,38 @@ def test_a_running_stream_keeps_its_result_readable(spark, tmp_path):
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_resend_that_differs_is_not_stored_again(spark, tmp_path):
+    intake = ClaimIntake(frame(spark, "members", [member("A")]), str(tmp_path))
+    intake.take_batch(frame(spark, "late_claims", [(1, START, *line("A"))]), 0)
+    intake.take_batch(frame(spark, "late_claims", [(1, START, *line("B")), (2, START, *line("B"))]), 1)
+    assert sorted(intake.current().select("line_id", "status").collect()) == [(1, "ok"), (2, "unknown_member")]
+
+
+def rows_read(spark, action):
+    """How many rows all scans of an action take from their files."""
+    context = spark.sparkContext
+    context.setJobGroup("measured", "")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup("measured"))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_a_small_batch_reads_little_of_a_large_history(spark, tmp_path):
+    members = spark.range(200_000).selectExpr("string(id) AS member_id", "'HMO' AS plan_type")
+    history = members.selectExpr(
+        "member_id", "2 AS plan_year", "'inpatient' AS service_category", "explode(array(1, 50, 99)) AS service_day"
+    )
+    worklist = OpenFollowups(members, str(tmp_path))
+    worklist.ledger.table.compact_every = 1
+    worklist.take_batch(history, 0)
+    worklist.take_batch(frame(spark, "claims", []), 1)
+    worklist.ledger.table.compact_every = 16
+
+    visits = frame(spark, "claims", [line(str(n * 19_999), category="specialist", day=60) for n in range(10)])
+    assert 0 < rows_read(spark, lambda: worklist.take_batch(visits, 2)) < 40_000
+    assert worklist.current().count() == 600_000 - 10

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from claimwright.sources import versioned
 from claimwright.sources.tables import small_table
 from claimwright.sources.versioned import VERSION, VersionedTable, add_up, keep_latest
 
@@ -39,3 +40,19 @@ def test_a_stream_that_starts_over_on_old_tables_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="checkpoint lost"):
         table.apply(0, rows)
     assert table.read().count() == 2
+
+
+def test_appends_are_compacted_and_old_deliveries_are_not_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "VERSIONS_PER_RANGE", 2)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, compact_every=2)
+    for version in range(7):
+        table.apply(version, small_table(spark, [("k", version)], SCHEMA))
+    listed, finished_outputs = [], versioned.finished_outputs
+
+    def record(session, folder):
+        listed.append(int(folder.rpartition("-")[2]))
+        return finished_outputs(session, folder)
+
+    monkeypatch.setattr(versioned, "finished_outputs", record)
+    assert sorted(row.value for row in table.read().collect()) == list(range(7))
+    assert listed == [6, 4]
