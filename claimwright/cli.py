@@ -19,6 +19,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(option.name)
         elif isinstance(option.default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
+        elif isinstance(option.default, tuple):
+            command.add_argument(flag, nargs="+", type=type(option.default[0]), default=option.default)
+        elif option.name == "out_dir":
+            command.add_argument(flag, required=True, help="the folder that the job writes to")
         elif option.default is None:
             command.add_argument(flag)
         else:

@@ -123,6 +123,15 @@ def calibration_bands(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFr
     )
 
 
+def area_under_roc(steps: Ordered, by: Sequence[str] = BY_MODEL) -> DataFrame:
+    """ROC-AUC from the distinct scores alone: each negative is beaten by the positives above it and half its ties."""
+    beaten = F.sum(F.col("negatives") * (F.col("positives_so_far") - F.col("positives") / 2))
+    positives, negatives = F.sum("positives"), F.sum("negatives")
+    area = F.try_divide(beaten, positives.cast("double") * negatives)
+    counted = steps.with_running_totals("positives").rows()
+    return counted.groupBy(*by).agg(positives.alias("positives"), negatives.alias("negatives"), area.alias("roc_auc"))
+
+
 def mean_precision(steps: Ordered, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """Average precision: the mean over positives of the precision at their own score, not interpolated."""
     precision = F.col("positives_so_far") / (F.col("positives_so_far") + F.col("negatives_so_far"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimwright.functions.claims import PAID_CENTS, cents_total, dollars
 from claimwright.operators.quantiles import exact_quantile
 from claimwright.operators.utilization import onto_roster
-from claimwright.sources.workspace import materialize
+from claimwright.sources.workspace import store
 from claimwright.vocabulary import HISTORY_YEAR, OUTCOME_YEAR
 
 HIGH_COST_QUANTILE = 0.9
@@ -38,10 +38,10 @@ def reaches(cents: str, threshold: float | None) -> Column:
 def with_high_cost_label(costs: DataFrame, quantile: float = HIGH_COST_QUANTILE) -> DataFrame:
     """Add the outcome in dollars, its exact quantile as ``threshold``, and the label.
 
-    ``costs`` has one row per member with ``OUTCOME_CENTS``. It is materialized here, so claims are read once
-    however often the result is used.
+    ``costs`` has one row per member with ``OUTCOME_CENTS``. It is stored here, so claims are read once however
+    often the result is used, and the search for the threshold reads one column.
     """
-    totals = materialize(costs)
+    totals = store(costs)
     threshold = exact_quantile(totals, OUTCOME_CENTS, quantile)
     return totals.withColumns(
         {

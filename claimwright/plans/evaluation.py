@@ -1,8 +1,11 @@
-"""Jobs that evaluate outside models' scores against who turned out high-cost in year 2.
+"""Jobs that evaluate models' scores against who turned out high-cost in year 2.
 
 A model is judged on the roster members it gives a finite score. Ties in score go to the lower member id.
+``scores`` is the path of any Parquet table of scores, by default the data folder's ``external_scores``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,68 +14,70 @@ from claimwright.operators import evaluation, uncertainty
 from claimwright.operators.ordering import rank_members
 from claimwright.operators.outcomes import OUTCOME_CENTS, TARGET, label_members
 from claimwright.plans.catalog import job
-from claimwright.sources.tables import read_tables
+from claimwright.sources.tables import read_scores, read_tables
 
 
-def labeled_scores(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+def labeled_scores(spark: SparkSession, data_dir: str, scores: str | None, *also: str) -> DataFrame:
     """Model, member, score and label, and ``also`` any roster or outcome columns."""
-    scores, members, claims = read_tables(spark, data_dir, "external_scores", "members", "claims")
+    members, claims = read_tables(spark, data_dir, "members", "claims")
     roster = members.select("member_id", *(name for name in also if name in members.columns))
     labels = label_members(roster, claims).select("member_id", F.col(TARGET).alias("label"), *also)
-    return evaluation.scored_members(scores, labels)
+    return evaluation.scored_members(read_scores(spark, data_dir, scores), labels)
 
 
-def ranked_scores(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+def ranked_scores(spark: SparkSession, data_dir: str, scores: str | None, *also: str) -> DataFrame:
     """``labeled_scores`` with each member's ``rank`` within the model's ``population``."""
-    return rank_members(labeled_scores(spark, data_dir, *also), evaluation.BY_MODEL)
+    return rank_members(labeled_scores(spark, data_dir, scores, *also), evaluation.BY_MODEL)
 
 
 @job
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_auc(spark: SparkSession, data_dir: str, scores: str | None = None) -> DataFrame:
     """Measure exactly how often each model scores a high-cost member above another member."""
-    return evaluation.ranking_quality(ranked_scores(spark, data_dir)).drop("n_members")
+    return evaluation.area_under_roc(evaluation.score_steps(labeled_scores(spark, data_dir, scores)))
 
 
 @job
-def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_precision(spark: SparkSession, data_dir: str, scores: str | None = None) -> DataFrame:
     """Measure each model's exact average precision for the rare high-cost class."""
-    return evaluation.mean_precision(evaluation.score_steps(labeled_scores(spark, data_dir)))
+    return evaluation.mean_precision(evaluation.score_steps(labeled_scores(spark, data_dir, scores)))
 
 
 @job
-def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve(spark: SparkSession, data_dir: str, scores: str | None = None) -> DataFrame:
     """Build each model's ROC curve as a table, without redundant points."""
-    return evaluation.roc_points(evaluation.score_steps(labeled_scores(spark, data_dir)))
+    return evaluation.roc_points(evaluation.score_steps(labeled_scores(spark, data_dir, scores)))
 
 
 @job
-def lift_and_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each model's lift and share of high-cost members found at budgets of 5, 10 and 20 percent."""
-    return evaluation.budget_yield(ranked_scores(spark, data_dir), evaluation.REPORT_BUDGETS)
+def lift_and_capture(
+    spark: SparkSession, data_dir: str, scores: str | None = None, budgets: Sequence[int] = evaluation.REPORT_BUDGETS
+) -> DataFrame:
+    """Report each model's lift and share of high-cost members found at budgets given in percent."""
+    return evaluation.budget_yield(ranked_scores(spark, data_dir, scores), sorted(set(budgets)))
 
 
 @job
-def gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def gain_curve(spark: SparkSession, data_dir: str, scores: str | None = None) -> DataFrame:
     """Build each model's gain curve: high-cost members found at 25 budgets, against random targeting."""
-    return evaluation.gain_points(ranked_scores(spark, data_dir))
+    return evaluation.gain_points(ranked_scores(spark, data_dir, scores))
 
 
 @job
-def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_deciles(spark: SparkSession, data_dir: str, scores: str | None = None) -> DataFrame:
     """Divide each model's members into ten risk tiers and compare mean score with what followed."""
-    return evaluation.decile_outcomes(ranked_scores(spark, data_dir, OUTCOME_CENTS))
+    return evaluation.decile_outcomes(ranked_scores(spark, data_dir, scores, OUTCOME_CENTS))
 
 
 @job
-def segment_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_score_metrics(spark: SparkSession, data_dir: str, scores: str | None = None) -> DataFrame:
     """Check whether each model ranks equally well in every plan, and for new enrollees."""
     by = ["model", "plan_type", "thin_history"]
-    scored = labeled_scores(spark, data_dir, "plan_type", "months_enrolled_y1")
+    scored = labeled_scores(spark, data_dir, scores, "plan_type", "months_enrolled_y1")
     ranked = rank_members(scored.withColumn("thin_history", has_thin_history()).drop("months_enrolled_y1"), by)
     return evaluation.ranking_quality(ranked, by, budgets=[20]).drop("negatives")
 
 
 @job
-def auc_difference_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+def auc_difference_uncertainty(spark: SparkSession, data_dir: str, scores: str | None = None) -> DataFrame:
     """Compare each two models' ROC-AUC on the members both score, with the standard error of the difference."""
-    return uncertainty.paired_auc_errors(labeled_scores(spark, data_dir))
+    return uncertainty.paired_auc_errors(labeled_scores(spark, data_dir, scores))

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.numeric import double_array
 from claimwright.models import knots, moments
-from claimwright.operators.features import FEATURES, complete_members, is_complete, labeled_features
+from claimwright.operators.features import FEATURES, complete_members, is_complete, labeled_features, unlabeled_features
 from claimwright.operators.outcomes import HIGH_COST_QUANTILE, TARGET, label_members
 from claimwright.operators.splits import TEST_SHARE, training_rows, with_split
 from claimwright.plans.catalog import job
 from claimwright.sources.schemas import CORE_TABLES
 from claimwright.sources.tables import read_tables
+from claimwright.sources.workspace import store
 from claimwright.vocabulary import SEED
 
 
@@ -55,7 +56,8 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def knot_grid(spark: SparkSession, data_dir: str, n_levels: int = knots.N_LEVELS) -> DataFrame:
     """List the candidate risk thresholds of every feature: its distinct exact quantiles from 0.1 to 0.9."""
-    return knots.knot_table(spark, knots.candidate_knots(modeling_table(spark, data_dir), FEATURES, n_levels))
+    members = store(unlabeled_features(*read_tables(spark, data_dir, *CORE_TABLES)).where(is_complete()))
+    return knots.knot_table(spark, knots.candidate_knots(members, FEATURES, n_levels))
 
 
 @job

@@ -1,4 +1,7 @@
-"""Jobs that turn outside models' scores into outreach lists, and follow what those lists hold."""
+"""Jobs that turn models' scores into outreach lists, and follow what those lists hold.
+
+``scores`` is the path of any Parquet table of scores, by default the data folder's ``external_scores``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,30 +13,36 @@ from claimwright.operators.ordering import rank_members
 from claimwright.operators.targeting import BUDGET_SHARE
 from claimwright.plans.catalog import job
 from claimwright.plans.evaluation import ranked_scores
-from claimwright.sources.tables import read_table, read_tables, table_path, write_table
+from claimwright.sources.tables import read_scores, read_table, table_path, write_table
 from claimwright.sources.workspace import output_folder
 from claimwright.vocabulary import CONDITION_FLAGS
 
 
-def _ranked_roster(spark: SparkSession, data_dir: str, *roster_columns: str) -> DataFrame:
-    scores, members = read_tables(spark, data_dir, "external_scores", "members")
-    return rank_members(scored_members(scores, members.select("member_id", *roster_columns)), BY_MODEL)
+def _ranked_roster(spark: SparkSession, data_dir: str, scores: str | None, *roster_columns: str) -> DataFrame:
+    members = read_table(spark, data_dir, "members").select("member_id", *roster_columns)
+    return rank_members(scored_members(read_scores(spark, data_dir, scores), members), BY_MODEL)
 
 
 @job
 def targeting_list(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget_share: float = BUDGET_SHARE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    budget_share: float = BUDGET_SHARE,
+    scores: str | None = None,
 ) -> DataFrame:
     """Write each model's care-management list: the share of members that it scores highest."""
-    listed = _ranked_roster(spark, data_dir, "plan_type").where(targeting.is_targeted(budget_share))
+    listed = _ranked_roster(spark, data_dir, scores, "plan_type").where(targeting.is_targeted(budget_share))
     path = table_path(output_folder(spark, out_dir), "targeting_list")
     return write_table(listed.select("model", "member_id", "rank", "score", "plan_type"), path)
 
 
 @job
-def adherence_gap_outreach(spark: SparkSession, data_dir: str, budget_share: float = BUDGET_SHARE) -> DataFrame:
+def adherence_gap_outreach(
+    spark: SparkSession, data_dir: str, budget_share: float = BUDGET_SHARE, scores: str | None = None
+) -> DataFrame:
     """List the chronic members on each model's list who rarely fill prescriptions, for pharmacy outreach."""
-    listed = _ranked_roster(spark, data_dir, *CONDITION_FLAGS).where(targeting.is_targeted(budget_share))
+    listed = _ranked_roster(spark, data_dir, scores, *CONDITION_FLAGS).where(targeting.is_targeted(budget_share))
     return targeting.with_adherence_gap(listed, read_table(spark, data_dir, "claims")).select(
         "model",
         "member_id",
@@ -45,13 +54,17 @@ def adherence_gap_outreach(spark: SparkSession, data_dir: str, budget_share: flo
 
 
 @job
-def targeted_cost_trajectory(spark: SparkSession, data_dir: str, budget_share: float = BUDGET_SHARE) -> DataFrame:
+def targeted_cost_trajectory(
+    spark: SparkSession, data_dir: str, budget_share: float = BUDGET_SHARE, scores: str | None = None
+) -> DataFrame:
     """Track quarterly cost per member of each model's list against everyone else it scored."""
-    ranked = _ranked_roster(spark, data_dir)
+    ranked = _ranked_roster(spark, data_dir, scores)
     return targeting.quarterly_costs(ranked, read_table(spark, data_dir, "claims"), budget_share)
 
 
 @job
-def targeting_overlap(spark: SparkSession, data_dir: str, budget_share: float = BUDGET_SHARE) -> DataFrame:
+def targeting_overlap(
+    spark: SparkSession, data_dir: str, budget_share: float = BUDGET_SHARE, scores: str | None = None
+) -> DataFrame:
     """Show how a change of model would change the outreach list and the high-cost members it finds."""
-    return targeting.list_overlap(ranked_scores(spark, data_dir), budget_share)
+    return targeting.list_overlap(ranked_scores(spark, data_dir, scores), budget_share)

@@ -8,12 +8,14 @@ from claimwright.functions.members import has_thin_history
 from claimwright.models.boosting import BoostedTrees, importance_table
 from claimwright.models.logistic import LogisticBaseline, fit_baselines
 from claimwright.operators.evaluation import ranking_quality
-from claimwright.operators.features import FEATURES, FEATURES_AT_ENROLLMENT, FEATURES_WITHOUT_AREA
+from claimwright.operators.features import FEATURES, FEATURES_AT_ENROLLMENT, FEATURES_WITHOUT_AREA, roster_features
 from claimwright.operators.ordering import rank_members
-from claimwright.operators.outcomes import TARGET
+from claimwright.operators.outcomes import TARGET, label_members
 from claimwright.operators.splits import held_out_rows, training_rows, with_split
 from claimwright.plans.catalog import job
-from claimwright.plans.features import member_features, modeling_table
+from claimwright.plans.features import modeling_table
+from claimwright.sources.schemas import CORE_TABLES
+from claimwright.sources.tables import read_tables
 from claimwright.sources.text_files import csv_table_path, write_csv
 from claimwright.sources.workspace import materialize, output_folder
 
@@ -80,7 +82,8 @@ def sdoh_ablation(spark: SparkSession, data_dir: str, out_dir: str | None = None
 @job
 def cold_start_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score new enrollees with a baseline that needs no claims, fitted on members with a full history."""
-    members = member_features(spark, data_dir).withColumn("label", F.col(TARGET))
+    roster, claims, sdoh = read_tables(spark, data_dir, *CORE_TABLES)
+    members = label_members(roster_features(roster, sdoh), claims).withColumn("label", F.col(TARGET))
     model = LogisticBaseline(inputCols=FEATURES_AT_ENROLLMENT).fit(members.where(~has_thin_history()))
     new_enrollees = members.where(has_thin_history())
     return model.transform(new_enrollees).select("member_id", "months_enrolled_y1", "score", "label")

@@ -71,6 +71,9 @@ TABLES = {
     "hinge_terms": HINGE_TERMS,
 }
 
+# Where a loaded row came from. Any table may carry these beside its own columns.
+LINEAGE_COLUMNS = ("record_id", "file_name")
+
 # The tables that the yearly job takes, in the order its operators expect them.
 CORE_TABLES = ("members", "claims", "sdoh")
 
@@ -79,7 +82,7 @@ def check_schema(table: str, found: StructType) -> None:
     """Raise ``SchemaMismatch`` naming every missing, surplus or mistyped column of a table."""
     declared, actual = _columns_of(TABLES[table]), _columns_of(found)
     problems = [f"{name} is missing" for name in declared if name not in actual]
-    problems += [f"{name} is not declared" for name in actual if name not in declared]
+    problems += [f"{name} is not declared" for name in actual if name not in (*declared, *LINEAGE_COLUMNS)]
     problems += [
         f"{name} is {actual[name].simpleString()}, not {data_type.simpleString()}"
         for name, data_type in declared.items()

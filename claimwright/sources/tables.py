@@ -30,11 +30,20 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def read_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Scores by member and model: the folder's own, or those at ``path``, where the model may be left out."""
+    if path is None:
+        return read_table(spark, data_dir, "external_scores")
+    scores = spark.read.parquet(path)
+    model = "model" if "model" in scores.columns else "'scores' AS model"
+    return scores.selectExpr("member_id", model, "double(score) AS score")
+
+
 def read_checked_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table, after comparing the schema in its files with the declared one."""
     frame = spark.read.parquet(table_path(data_dir, table))
     check_schema(table, frame.schema)
-    return frame
+    return frame.select(*TABLES[table].names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:

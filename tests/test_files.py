@@ -8,7 +8,7 @@ import pytest
 from claimwright.operators.audit import check_copy
 from claimwright.plans import inputs, quality
 from claimwright.sources.schemas import CORE_TABLES, SchemaMismatch
-from claimwright.sources.tables import read_table
+from claimwright.sources.tables import read_checked_table, read_table
 from claimwright.sources.text_files import read_csv_table
 from tests.sample_data import START, frame, line, member, write_tables
 from tests.support import assert_same_rows, read_csv_folder
@@ -107,7 +107,7 @@ def test_claim_lines_are_typed_or_quarantined(spark, tmp_path):
 
     assert [row.status for row in rows] == list(CLAIM_LINE_STATUSES.values())
     assert rows[1][3:] == ("A", -1, 'a "b", c', Decimal("-0.01"), None)
-    assert read_table(spark, str(tmp_path / "out" / "accepted"), "claims").count() == 5
+    assert read_checked_table(spark, str(tmp_path / "out" / "accepted"), "claims").count() == 5
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "claims.parquet")).select("line", "status")
     assert_same_rows(quarantine.collect(), [item for item in CLAIM_LINE_STATUSES.items() if item[1] != "ok"])
 

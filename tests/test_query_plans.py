@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimwright.operators.features import claimant_figures
 from claimwright.plans import JOBS
@@ -45,3 +46,26 @@ def test_claims_are_scanned_once_and_stay_in_the_jvm(spark, small_dir, as_if_lar
     plan = physical_plan(JOBS[name](spark, small_dir))
     assert plan.count("/claims.parquet") == 1
     assert not re.search("Cartesian|NestedLoop|Python", plan)
+
+
+@pytest.mark.parametrize(("name", "plan_year"), [("knot_grid", 1), ("cold_start_model", 2)])
+def test_a_job_that_needs_one_year_reads_only_that(spark, small_dir, monkeypatch, name, plan_year):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    JOBS[name](spark, small_dir)
+    [plan] = plans
+    assert plan.count("/claims.parquet") == 1 and f"EqualTo(plan_year,{plan_year})" in plan
+
+
+def test_the_label_is_read_without_the_features(spark, small_dir):
+    labels = JOBS["member_features"](spark, small_dir).select("target_high_cost_y2")
+    assert "ReadSchema: struct<y2_cents:double>" in physical_plan(labels)
+
+
+def test_roc_auc_sorts_distinct_scores_and_not_members(spark, small_dir):
+    assert "member_id" not in physical_plan(JOBS["roc_auc"](spark, small_dir))
