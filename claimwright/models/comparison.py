@@ -55,8 +55,8 @@ class Comparison:
 def compare_models(split: DataFrame) -> Comparison:
     """Fit on the training members of a split feature table and evaluate on its test members."""
     spark = split.sparkSession
-    models = _fit_all(training_rows(split))
-    scores = _scores(held_out_rows(split), models)
+    models = fit_all(training_rows(split))
+    scores = model_scores(held_out_rows(split), models)
     ranked, steps, top_features = run_together(
         spark,
         partial(rank_members, scores, BY_MODEL),
@@ -67,7 +67,7 @@ def compare_models(split: DataFrame) -> Comparison:
     return Comparison(models, report, roc_points(steps), gain_points(ranked), importance_table(spark, top_features))
 
 
-def _fit_all(training: DataFrame) -> dict[str, Model]:
+def fit_all(training: DataFrame) -> dict[str, Model]:
     """Boosting is a long chain of short jobs, so the other two models are fitted in its gaps."""
     boosting, (baseline, mars) = run_together(
         training.sparkSession,
@@ -77,7 +77,7 @@ def _fit_all(training: DataFrame) -> dict[str, Model]:
     return {BASELINE: baseline, BOOSTING: boosting, MARS: mars}
 
 
-def _scores(members: DataFrame, models: dict[str, Model]) -> DataFrame:
+def model_scores(members: DataFrame, models: dict[str, Model]) -> DataFrame:
     """One row per member and model, from one pass over the members."""
     for name, model in models.items():
         members = model.transform(members).withColumnRenamed("score", name).drop("predicted")

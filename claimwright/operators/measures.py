@@ -162,6 +162,12 @@ def care_gaps(members: DataFrame, claims: DataFrame, plan_year: int = OUTCOME_YE
     )
 
 
+def open_gaps(members: DataFrame, claims: DataFrame, plan_year: int = OUTCOME_YEAR) -> DataFrame:
+    """Every member with the names of the measures they miss as ``open_gaps``, in report order."""
+    names = F.array(*(F.when(rule.gap, name) for name, rule in measure_rules().items()))
+    return visit_matrix(members, claims, plan_year).select("member_id", F.array_compact(names).alias("open_gaps"))
+
+
 def _report_figures(prefix: str, rule: Rule) -> dict[str, Column]:
     eligible, numerator = F.count_if(rule.eligible), F.count_if(rule.met)
     return {

@@ -1,5 +1,7 @@
 """Care-management lists: each model's highest-ranked members, and what those lists hold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,14 @@ from claimwright.functions.claims import cents_total, dollars, has_service_date,
 from claimwright.functions.numeric import as_fraction, budget_size
 from claimwright.operators.evaluation import with_model_pairs
 from claimwright.operators.measures import CHRONIC_PHARMACY, measure_rules
+from claimwright.operators.ordering import rank_members
+from claimwright.operators.outcomes import HISTORY_CENTS, OUTCOME_CENTS, TARGET
 from claimwright.operators.utilization import claim_slice, onto_roster, visit_matrix
 from claimwright.sources.workspace import materialize
 from claimwright.vocabulary import OUTCOME_YEAR, PLAN_YEARS
 
 BUDGET_SHARE = 0.05
+BACKTEST_PERMILLES = (5, 10, 50, 100, 200)
 QUARTERS = tuple((year, quarter) for year in PLAN_YEARS for quarter in (1, 2, 3, 4))
 
 
@@ -21,6 +26,46 @@ def is_targeted(share: float = BUDGET_SHARE) -> Column:
     return F.col("rank") <= budget_size(F.col("population"), budget.numerator, budget.denominator)
 
 
+def list_yield(ranked: DataFrame, share: float = BUDGET_SHARE) -> DataFrame:
+    """Each model's ``lift`` and ``capture`` of the members with ``label`` 1 at one budget."""
+    hit = F.when(is_targeted(share), F.col("label"))
+    return ranked.groupBy("model").agg(
+        F.count(hit).alias("targeted"),
+        F.sum(hit).alias("hits"),
+        F.try_divide(F.avg(hit), F.avg("label")).alias("lift"),
+        F.try_divide(F.sum(hit), F.sum("label")).alias("capture"),
+    )
+
+
+def backtest(scored: DataFrame, permilles: Sequence[int] = BACKTEST_PERMILLES) -> DataFrame:
+    """Per model and budget in thousandths: what its list finds, and what the costliest members of last year would.
+
+    ``scored`` has both years' cents and the label. Scores are compared at nine decimals, so that rounding noise
+    breaks no tie. Both orders of every model come from one sort.
+    """
+    orders = F.stack(F.lit(2), F.lit(False), F.round("score", 9), F.lit(True), HISTORY_CENTS).alias("is_prior", "score")
+    ranked = rank_members(scored.select("model", "member_id", TARGET, OUTCOME_CENTS, orders), ["model", "is_prior"])
+    budgeted = ranked.withColumn("budget_permille", F.explode(F.lit(sorted(set(permilles)))))
+    budgeted = budgeted.withColumn("targeted", budget_size(F.col("population"), F.col("budget_permille"), 1000))
+
+    def on_list(value: str, is_prior: bool) -> Column:
+        return F.sum(F.when((F.col("is_prior") == is_prior) & (F.col("rank") <= F.col("targeted")), F.col(value)))
+
+    hits, positives = on_list(TARGET, False), F.sum(F.when(F.col("is_prior"), F.col(TARGET)))
+    return (
+        budgeted.groupBy("model", "budget_permille", "targeted", "population")
+        .agg(
+            hits.alias("hits"),
+            F.try_divide(hits / F.col("targeted"), positives / F.col("population")).alias("lift"),
+            F.try_divide(hits, positives).alias("capture"),
+            dollars(on_list(OUTCOME_CENTS, False)).alias("y2_paid"),
+            on_list(TARGET, True).alias("prior_hits"),
+            dollars(on_list(OUTCOME_CENTS, True)).alias("prior_y2_paid"),
+        )
+        .drop("population")
+    )
+
+
 def with_adherence_gap(listed: DataFrame, claims: DataFrame) -> DataFrame:
     """The listed members who miss the chronic-pharmacy measure, with their ``pharmacy`` line count."""
     matrix = visit_matrix(listed, claim_slice(claims, OUTCOME_YEAR, "pharmacy"))

@@ -10,6 +10,7 @@ the two.
 
 from claimwright.plans import (
     annual,
+    campaign,
     costs,
     estimates,
     evaluation,
@@ -28,6 +29,7 @@ from claimwright.plans.catalog import JOBS
 __all__ = [
     "JOBS",
     "annual",
+    "campaign",
     "costs",
     "estimates",
     "evaluation",

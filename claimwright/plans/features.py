@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.numeric import double_array
 from claimwright.models import knots, moments
-from claimwright.operators.features import FEATURES, complete_members, is_complete, labeled_features, unlabeled_features
+from claimwright.operators.discovery import discover_features
+from claimwright.operators.drift import distribution_shift
+from claimwright.operators.features import (
+    FEATURES,
+    complete_members,
+    is_complete,
+    labeled_features,
+    next_year_features,
+    unlabeled_features,
+)
 from claimwright.operators.outcomes import HIGH_COST_QUANTILE, TARGET, label_members
 from claimwright.operators.splits import TEST_SHARE, training_rows, with_split
 from claimwright.plans.catalog import job
@@ -65,3 +74,23 @@ def risk_by_knot(spark: SparkSession, data_dir: str, n_levels: int = knots.N_LEV
     """Show the observed high-cost rate on each side of every candidate risk threshold."""
     members = modeling_table(spark, data_dir)
     return knots.rates_around_knots(members, knots.candidate_knots(members, FEATURES, n_levels))
+
+
+@job
+def discovered_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the model input for the plans and service categories found in the data: a row per value that is not 0."""
+    return discover_features(*read_tables(spark, data_dir, *CORE_TABLES)).values
+
+
+@job
+def discovered_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all features of ``discovered_features`` in order, also those that are 0 for everyone."""
+    return discover_features(*read_tables(spark, data_dir, *CORE_TABLES)).names.orderBy("feature_index")
+
+
+@job
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before scoring next year, measure how far each feature has moved from the values that models learned from."""
+    inputs = read_tables(spark, data_dir, *CORE_TABLES)
+    training, scoring = (build(*inputs).where(is_complete()) for build in (unlabeled_features, next_year_features))
+    return distribution_shift(training, scoring, FEATURES)

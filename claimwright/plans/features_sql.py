@@ -83,3 +83,52 @@ SELECT feature, knot_no, knot, count(*) FILTER (x > knot) AS n_above, count(*) F
 FROM ({KNOT_GRID_SQL}) JOIN ({FEATURE_VALUES_SQL}) USING (feature)
 GROUP BY feature, knot_no, knot
 """
+
+DISCOVERED_FEATURE_NAMES_SQL = f"""
+WITH names AS (
+    SELECT * FROM (SELECT unnest(range(30)) AS place, unnest({FEATURE_NAMES_SQL}) AS feature)
+    WHERE place < 12 OR place BETWEEN 18 AND 25
+    UNION
+    SELECT 12, 'y1_paid_' || service_category FROM claims WHERE plan_year = 1 AND member_id IS NOT NULL
+    UNION
+    SELECT 26, 'plan_' || plan_type FROM members
+)
+SELECT (row_number() OVER (ORDER BY place, feature) - 1)::INT AS feature_index, feature
+FROM names WHERE feature IS NOT NULL
+"""
+
+DISCOVERED_FEATURES_SQL = f"""
+WITH cells AS (
+    SELECT member_id, feature, value
+    FROM (SELECT member_id, unnest({FEATURE_NAMES_SQL}) AS feature, unnest(features) AS value FROM ({ALL_VECTORS_SQL}))
+    WHERE NOT regexp_matches(feature, '^(y1_paid_|plan_)')
+    UNION ALL
+    SELECT member_id, 'y1_paid_' || service_category, coalesce(sum(paid_amount), 0)::DOUBLE
+    FROM claims JOIN members USING (member_id) WHERE plan_year = 1 GROUP BY ALL
+    UNION ALL
+    SELECT member_id, 'plan_' || plan_type, 1 FROM members
+)
+SELECT member_id, feature_index, feature, value
+FROM cells JOIN ({DISCOVERED_FEATURE_NAMES_SQL}) USING (feature) WHERE value IS DISTINCT FROM 0
+"""
+
+# The scoring group is the training query over a roster and claims that are a year on.
+FEATURE_DRIFT_SQL = f"""
+WITH aged AS (SELECT * REPLACE (age + 1 AS age, 12 AS months_enrolled_y1) FROM members),
+later AS (SELECT * REPLACE (plan_year - 1 AS plan_year) FROM claims),
+cells AS (
+    SELECT feature, x, 1 AS training, 0 AS scoring FROM ({FEATURE_VALUES_SQL})
+    UNION ALL
+    SELECT feature, x, 0, 1 FROM (WITH members AS (FROM aged), claims AS (FROM later) {FEATURE_VALUES_SQL})
+),
+shares AS (
+    SELECT *, sum(training) OVER up_to / sum(training) OVER whole - sum(scoring) OVER up_to / sum(scoring) OVER whole
+               AS gap,
+           x NOT BETWEEN min(x) FILTER (training = 1) OVER whole AND max(x) FILTER (training = 1) OVER whole AS outside
+    FROM cells WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY x)
+)
+SELECT feature, sum(training)::BIGINT AS n_training, sum(scoring)::BIGINT AS n_scoring,
+       avg(x) FILTER (training = 1) AS training_mean, avg(x) FILTER (scoring = 1) AS scoring_mean,
+       max(abs(gap)) AS distance, count(*) FILTER (outside) AS n_outside
+FROM shares GROUP BY feature
+"""

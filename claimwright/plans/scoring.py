@@ -1,17 +1,21 @@
-"""Jobs that apply existing models to the roster. Nothing is refitted, and only one plan year is read."""
+"""Jobs that apply existing models to the roster. Nothing is refitted, and scores draw on one plan year only."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.models import scorecards
 from claimwright.models.storage import load_model
-from claimwright.operators.evaluation import calibration_bands
+from claimwright.operators.evaluation import calibration_bands, scored_members
 from claimwright.operators.features import next_year_features, unlabeled_features
-from claimwright.operators.outcomes import TARGET
+from claimwright.operators.outcomes import TARGET, with_high_cost_label, with_yearly_cents
+from claimwright.operators.targeting import BACKTEST_PERMILLES, backtest
 from claimwright.plans.catalog import job
 from claimwright.plans.features import member_features
 from claimwright.sources.schemas import CORE_TABLES
-from claimwright.sources.tables import read_table, read_tables
+from claimwright.sources.tables import read_scores, read_table, read_tables
+from claimwright.vocabulary import PLAN_YEARS
 
 
 @job
@@ -46,6 +50,20 @@ def stored_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration_bands(scores.where(F.col("score").isNotNull()))
 
 
+@job
+def stored_model_backtest(
+    spark: SparkSession, data_dir: str, scores: str | None = None, permilles: Sequence[int] = BACKTEST_PERMILLES
+) -> DataFrame:
+    """Compare each model's list, at budgets in thousandths, with simply taking last year's costliest members.
+
+    ``scores`` is the path of any Parquet table of scores; without it, the stored models score the roster.
+    """
+    members, claims = read_tables(spark, data_dir, "members", "claims")
+    costs = with_high_cost_label(with_yearly_cents(members.select("member_id"), claims, *PLAN_YEARS))
+    table = read_scores(spark, data_dir, scores) if scores else stored_model_scores(spark, data_dir)
+    return backtest(scored_members(table, costs), permilles)
+
+
 @job
 def saved_model_scores(spark: SparkSession, data_dir: str, model_dir: str, next_year: bool = False) -> DataFrame:
     """Score the whole roster with a model that a training job has saved; null where a feature is missing.

@@ -1,6 +1,6 @@
 """What the scoring jobs return, stated in DuckDB SQL over views named after the input tables."""
 
-from claimwright.plans.features_sql import ALL_VECTORS_SQL, FEATURE_NAMES_SQL
+from claimwright.plans.features_sql import ALL_VECTORS_SQL, FEATURE_NAMES_SQL, MEMBER_FEATURES_SQL
 
 # One row per member and stored term, with the term's value.
 TERM_VALUES_SQL = f"""
@@ -40,3 +40,24 @@ FROM ({STORED_MODEL_SCORES_SQL}) JOIN ({ALL_VECTORS_SQL}) USING (member_id)
 WHERE score IS NOT NULL
 GROUP BY model, from_pct
 """
+
+STORED_MODEL_BACKTEST_SQL = f"""
+WITH ranked AS (
+    SELECT model, target_high_cost_y2 AS label, y2_total_paid::DECIMAL(18, 2) AS paid,
+           count(*) OVER (PARTITION BY model) AS n,
+           row_number() OVER (PARTITION BY model ORDER BY round(score, 9) DESC, member_id) AS place,
+           row_number() OVER (PARTITION BY model ORDER BY y1_total_paid DESC, member_id) AS prior_place
+    FROM ({STORED_MODEL_SCORES_SQL}) JOIN ({MEMBER_FEATURES_SQL}) USING (member_id)
+    WHERE isfinite(score)
+),
+budgets AS (
+    SELECT *, greatest(1, n * budget_permille // 1000) AS targeted
+    FROM (SELECT *, unnest([5, 10, 50, 100, 200]) AS budget_permille FROM ranked)
+)
+SELECT model, budget_permille, targeted, (sum(label) FILTER (place <= targeted))::BIGINT AS hits,
+       hits / targeted / nullif(avg(label), 0) AS lift, hits / nullif(sum(label), 0) AS capture,
+       (sum(paid) FILTER (place <= targeted))::DOUBLE AS y2_paid,
+       (sum(label) FILTER (prior_place <= targeted))::BIGINT AS prior_hits,
+       (sum(paid) FILTER (prior_place <= targeted))::DOUBLE AS prior_y2_paid
+FROM budgets GROUP BY model, budget_permille, targeted
+"""

@@ -18,7 +18,7 @@ from claimwright.sources.schemas import TABLES
 def run_sql(data_dir, statement):
     """Column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in (*TABLES, "documents", "pages"):
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path

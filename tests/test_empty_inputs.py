@@ -6,8 +6,14 @@ from claimwright.plans import JOBS
 from claimwright.sources.schemas import TABLES
 from tests.sample_data import write_tables
 
-NEED_OTHER_INPUTS = ["annual_report", "saved_model_scores"]
-NEED_TRAINING_MEMBERS = ["gradient_boosting", "feature_importance", "model_comparison", "annual_report_run"]
+NEED_OTHER_INPUTS = ["annual_report", "outreach_campaign", "saved_model_scores"]
+NEED_TRAINING_MEMBERS = [
+    "gradient_boosting",
+    "feature_importance",
+    "model_comparison",
+    "annual_report_run",
+    "outreach_campaign_run",
+]
 
 # Reports whose rows stand even when there is nothing to count.
 FIXED_ROWS = {
@@ -19,6 +25,8 @@ FIXED_ROWS = {
     "input_audit": 13,
     "feature_correlations": 465,
     "logistic_risk_drivers": 31,
+    "feature_drift": 30,
+    "discovered_feature_names": 20,
     "mars_forward": 1,
     "mars_prune": 1,
     "mars_tuning": 4,
