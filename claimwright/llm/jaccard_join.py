@@ -207,7 +207,8 @@ def _open_postings(postings: DataFrame) -> DataFrame:
     n_pairs = F.expr("double(n_all) * n_indexed - double(largest.n_all) * largest.n_indexed")
     shingles = shingles.where((F.col("n_all") > F.col("largest.n_all")) & (F.col("n_indexed") > 0))
     shingles = shingles.withColumn("partners", n_pairs / F.col("n_all"))
-    return postings.join(shingles, "shingle").where(F.col("reach") >= F.col("least_size"))
+    # Spark splits the hot keys of a merge join, but not of one that it turns into a broadcast after the shuffle.
+    return postings.join(shingles.hint("merge"), "shingle").where(F.col("reach") >= F.col("least_size"))
 
 
 def _posting() -> Column:
@@ -297,4 +298,4 @@ def overlap_bound(left: np.ndarray, right: np.ndarray, depth: int) -> int:
 def _labeled(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, size, label)`` from a label per digest. A document that can have no link is its own label."""
     alone = documents.where(F.col("digest").isNull()).select("doc_id", "size", F.col("doc_id").alias("label"))
-    return documents.join(labels, "digest").select(*alone.columns).union(alone)
+    return documents.join(labels.hint("merge"), "digest").select(*alone.columns).union(alone)
