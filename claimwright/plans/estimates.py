@@ -25,9 +25,9 @@ def approx_knot_grid(spark: SparkSession, data_dir: str, n_levels: int = N_LEVEL
 
 
 @job
-def approx_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_metrics(spark: SparkSession, data_dir: str, scores: str | None = None) -> DataFrame:
     """Estimate each model's ROC-AUC to within 0.002, and its top-5% cut-off, without ranking every member."""
-    return sketches.estimated_score_metrics(labeled_scores(spark, data_dir))
+    return sketches.estimated_score_metrics(labeled_scores(spark, data_dir, scores))
 
 
 @job
