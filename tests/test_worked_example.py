@@ -125,5 +125,6 @@ def test_the_largest_amounts_add_up(spark, tmp_path):
     claims = [line(claimant, paid=largest) for claimant in ("A", "B", "stranger")] * 10
     claims += [line("B", paid="0.01")] + [line("B", paid=f"-{largest}")] * 10
     data_dir = write_tables(tmp_path, members=MEMBERS[:2], claims=claims)
-    assert [row.total_paid for row in sorted(costs.utilization_summary(spark, data_dir).collect())] == [1e17, 0.01, 1e17]
+    usage = sorted(costs.utilization_summary(spark, data_dir).collect())
+    assert [row.total_paid for row in usage] == [1e17, 0.01, 1e17]
     assert [row.y2_total_paid for row in sorted(costs.high_cost_label(spark, data_dir).collect())] == [1e17, 0.01]
