@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from claimwright.llm.warc_records import PAGE_ID_FIELD, parse_record
 from claimwright.llm.zip_directory import STORED, data_offset, member_lines, read_directory
 from claimwright.session import shuffle_partitions
+from claimwright.sources.workspace import store
 
 WARC_NAME = re.compile(r"\.warc(\.gz)?$")
 INDEX_NAME = re.compile(r"\.cdxj?(\.gz)?$")
@@ -85,7 +86,8 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     others = records.where(~is_revisit).withColumn("original", F.struct(*columns))
     originals = others.select(F.col("record_id").alias("refers_to_record"), "original")
-    originals = originals.dropDuplicates(["refers_to_record"])
+    # Stored, so that Spark can split the join where a great many revisits refer to one record.
+    originals = store(originals.dropDuplicates(["refers_to_record"]))
     return others.unionByName(records.where(is_revisit).join(originals, "refers_to_record", "left"))
 
 
