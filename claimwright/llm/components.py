@@ -31,11 +31,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         edges = store(edges.coalesce(n_tasks).mapInArrow(partial(_contract_all, links_per_task), edges.schema))
         if _is_stars(edges):
             return edges
-        edges = store(_small_star(_large_star(edges)))
+        edges = store(_small_star(store(_large_star(edges))))
 
 
 def _least_parents(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("id").agg(F.min("component_id")).toDF(node, "least")
+    """Stored, because Spark does not split the hot keys of a join that an aggregate feeds directly."""
+    return store(edges.groupBy("id").agg(F.min("component_id")).toDF(node, "least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

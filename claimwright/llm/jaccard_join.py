@@ -207,8 +207,8 @@ def _open_postings(postings: DataFrame) -> DataFrame:
     n_pairs = F.expr("double(n_all) * n_indexed - double(largest.n_all) * largest.n_indexed")
     shingles = shingles.where((F.col("n_all") > F.col("largest.n_all")) & (F.col("n_indexed") > 0))
     shingles = shingles.withColumn("partners", n_pairs / F.col("n_all"))
-    # Spark splits the hot keys of a merge join, but not of one that it turns into a broadcast after the shuffle.
-    return postings.join(shingles.hint("merge"), "shingle").where(F.col("reach") >= F.col("least_size"))
+    # Spark splits the hot keys of a merge join only if no aggregate feeds it directly, so the summaries are stored.
+    return postings.join(store(shingles).hint("merge"), "shingle").where(F.col("reach") >= F.col("least_size"))
 
 
 def _posting() -> Column:
