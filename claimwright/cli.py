@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from claimwright.levels import Levels
 from claimwright.plans import JOBS
 from claimwright.plans.catalog import Job
 from claimwright.session import build_session
@@ -17,6 +18,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         flag = f"--{option.name.replace('_', '-')}"
         if option.default is option.empty:
             command.add_argument(option.name)
+        elif isinstance(option.default, Levels):
+            for name, default in vars(option.default).items():
+                command.add_argument(f"--{name}", nargs="+", default=default, help=f"the {name} that get a feature")
         elif isinstance(option.default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
         elif isinstance(option.default, tuple):
@@ -49,6 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save, master = JOBS[options.pop("job")], options.pop("save"), options.pop("master")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    if "plans" in options:
+        options["levels"] = Levels(options.pop("plans"), options.pop("categories"))
     result = job(build_session(master, settings), **options)
     if save:
         result.write.parquet(save)

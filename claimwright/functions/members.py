@@ -1,7 +1,5 @@
 """Expressions over roster rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,8 +31,3 @@ def has_thin_history() -> Column:
 def indicator(column: str, value: str) -> Column:
     """1 where the column holds exactly this value, otherwise 0."""
     return F.col(column).eqNullSafe(value).cast("int")
-
-
-def one_hot(column: str, levels: Sequence[str], prefix: str) -> dict[str, Column]:
-    """One indicator per declared level, by column name, so the schema never depends on the data."""
-    return {f"{prefix}_{level}": indicator(column, level) for level in levels}

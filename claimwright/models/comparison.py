@@ -1,5 +1,6 @@
 """Fitting the three risk models on one split and comparing them on the members they did not see."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -52,10 +53,10 @@ class Comparison:
     feature_importance: DataFrame
 
 
-def compare_models(split: DataFrame) -> Comparison:
+def compare_models(split: DataFrame, features: Sequence[str]) -> Comparison:
     """Fit on the training members of a split feature table and evaluate on its test members."""
     spark = split.sparkSession
-    models = fit_all(training_rows(split))
+    models = fit_all(training_rows(split), features)
     scores = model_scores(held_out_rows(split), models)
     ranked, steps, top_features = run_together(
         spark,
@@ -67,12 +68,12 @@ def compare_models(split: DataFrame) -> Comparison:
     return Comparison(models, report, roc_points(steps), gain_points(ranked), importance_table(spark, top_features))
 
 
-def fit_all(training: DataFrame) -> dict[str, Model]:
+def fit_all(training: DataFrame, features: Sequence[str]) -> dict[str, Model]:
     """Boosting is a long chain of short jobs, so the other two models are fitted in its gaps."""
     boosting, (baseline, mars) = run_together(
         training.sparkSession,
-        lambda: BoostedTrees().fit(training),
-        lambda: (LogisticBaseline().fit(training), MarsClassifier().fit(training)),
+        lambda: BoostedTrees(inputCols=features).fit(training),
+        lambda: (LogisticBaseline(inputCols=features).fit(training), MarsClassifier(inputCols=features).fit(training)),
     )
     return {BASELINE: baseline, BOOSTING: boosting, MARS: mars}
 

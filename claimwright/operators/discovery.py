@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.claims import PAID_CENTS, cents_total, dollars
 from claimwright.functions.numeric import constant_array, double_array
+from claimwright.levels import CATEGORY_PREFIX, PLAN_PREFIX
 from claimwright.operators.features import FEATURES, unlabeled_features
 from claimwright.operators.joins import lookup_join
 from claimwright.operators.ordering import Ordered
@@ -18,7 +19,6 @@ from claimwright.sources.tables import small_table
 from claimwright.sources.workspace import materialize
 from claimwright.vocabulary import HISTORY_YEAR
 
-CATEGORY_PREFIX, PLAN_PREFIX = "y1_paid_", "plan_"
 COMMON_FEATURES = tuple(name for name in FEATURES if not name.startswith((CATEGORY_PREFIX, PLAN_PREFIX)))
 FIRST_CATEGORY = next(index for index, name in enumerate(FEATURES) if name.startswith(CATEGORY_PREFIX))
 

@@ -5,109 +5,99 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.functions.claims import paid_cents, reporting_category
-from claimwright.functions.members import condition_count, indicator, one_hot
+from claimwright.functions.claims import cents_total, dollars, paid_cents, reporting_category
+from claimwright.functions.members import condition_count, indicator
 from claimwright.functions.numeric import is_finite
+from claimwright.levels import DEFAULT_LEVELS, EVENT_FIGURES, TOTAL_FIGURES, Levels
 from claimwright.operators.areas import with_area_indices
 from claimwright.operators.outcomes import HIGH_COST_QUANTILE, OUTCOME_CENTS, TARGET, with_high_cost_label, year_cents
 from claimwright.operators.utilization import claim_slice, onto_roster, usage_aggregates
-from claimwright.vocabulary import (
-    AREA_INDICES,
-    CONDITION_FLAGS,
-    HISTORY_YEAR,
-    MONTHS_PER_YEAR,
-    OUTCOME_YEAR,
-    PLAN_TYPES,
-    PLAN_YEARS,
-    SERVICE_CATEGORIES,
-)
-
-_USAGE_FIGURES = (
-    "total_paid",
-    "claim_count",
-    "avg_claim",
-    "max_claim",
-    *(f"paid_{category}" for category in SERVICE_CATEGORIES),
-    "er_visits",
-    "ip_admits",
-)
-USAGE_FEATURES = tuple(f"y1_{figure}" for figure in _USAGE_FIGURES)
-
-# The model inputs. Reports refer to a feature by its place in this order.
-FEATURES = (
-    "age",
-    "months_enrolled_y1",
-    *CONDITION_FLAGS,
-    *USAGE_FEATURES,
-    *AREA_INDICES,
-    "condition_count",
-    "sex_f",
-    *(f"plan_{plan}" for plan in PLAN_TYPES),
-)
-FEATURES_WITHOUT_AREA = tuple(name for name in FEATURES if name not in AREA_INDICES)
-FEATURES_AT_ENROLLMENT = tuple(name for name in FEATURES if name not in ("months_enrolled_y1", *USAGE_FEATURES))
-
-
-def roster_features(members: DataFrame, sdoh: DataFrame) -> DataFrame:
+from claimwright.vocabulary import HISTORY_YEAR, MONTHS_PER_YEAR, OUTCOME_YEAR, PLAN_YEARS
+
+FEATURES = DEFAULT_LEVELS.features
+
+
+def roster_features(members: DataFrame, sdoh: DataFrame, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Add the features that need no claims: area indices, condition count, and sex and plan indicators."""
     return with_area_indices(members, sdoh).withColumns(
         {
             "condition_count": condition_count().try_cast("int"),
             "sex_f": indicator("sex", "F"),
-            **one_hot("plan_type", PLAN_TYPES, "plan"),
+            **{name: indicator("plan_type", plan) for name, plan in zip(levels.plan_features, levels.plans)},
         }
     )
 
 
-def usage_features(lines: DataFrame, history_year: int, *also: Column) -> DataFrame:
+def usage_features(lines: DataFrame, history_year: int, *also: Column, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Per claimant, the features drawn from one year's lines, and ``also`` any aggregates over all lines."""
     in_history = F.col("plan_year") == history_year
+    flags = {f"in_category_{place}": F.col("service_category") == name for place, name in enumerate(levels.categories)}
     return (
         lines.withColumns(
-            {"cents": F.when(in_history, paid_cents()), "category": F.when(in_history, reporting_category())}
+            {"cents": F.when(in_history, paid_cents()), "category": F.when(in_history, reporting_category()), **flags}
         )
         .groupBy("member_id")
-        .agg(*usage_aggregates(*_USAGE_FIGURES, prefix="y1_"), *also)
+        .agg(
+            *usage_aggregates(*TOTAL_FIGURES, prefix="y1_"),
+            *(dollars(F.expr(cents_total(flag))).alias(name) for name, flag in zip(levels.category_features, flags)),
+            *usage_aggregates(*EVENT_FIGURES, prefix="y1_"),
+            *also,
+        )
     )
 
 
 def unlabeled_features(
-    members: DataFrame, claims: DataFrame, sdoh: DataFrame, history_year: int = HISTORY_YEAR
+    members: DataFrame,
+    claims: DataFrame,
+    sdoh: DataFrame,
+    history_year: int = HISTORY_YEAR,
+    levels: Levels = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Every member's features, for scoring. Only the history year is read."""
-    usage = usage_features(claim_slice(claims, history_year), history_year)
-    return roster_features(onto_roster(members, usage), sdoh).select("member_id", *FEATURES)
+    usage = usage_features(claim_slice(claims, history_year), history_year, levels=levels)
+    return roster_features(onto_roster(members, usage), sdoh, levels).select("member_id", *levels.features)
 
 
-def claimant_figures(claims: DataFrame, *also: Column) -> DataFrame:
+def claimant_figures(claims: DataFrame, *also: Column, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """From one scan: each claimant's history-year features, outcome-year cents, and ``also`` other aggregates."""
     lines = claims.where(F.col("plan_year").isin(*PLAN_YEARS))
-    return usage_features(lines, HISTORY_YEAR, year_cents(OUTCOME_YEAR), *also)
+    return usage_features(lines, HISTORY_YEAR, year_cents(OUTCOME_YEAR), *also, levels=levels)
 
 
 def features_from_figures(
-    members: DataFrame, figures: DataFrame, sdoh: DataFrame, quantile: float = HIGH_COST_QUANTILE
+    members: DataFrame,
+    figures: DataFrame,
+    sdoh: DataFrame,
+    quantile: float = HIGH_COST_QUANTILE,
+    levels: Levels = DEFAULT_LEVELS,
 ) -> DataFrame:
     """``labeled_features`` from ``claimant_figures`` that the caller already has."""
-    usage = figures.select("member_id", *USAGE_FEATURES, OUTCOME_CENTS)
-    features = roster_features(onto_roster(members, usage), sdoh).select("member_id", *FEATURES, OUTCOME_CENTS)
-    return with_high_cost_label(features, quantile).drop(OUTCOME_CENTS, "threshold")
+    usage = figures.select("member_id", *levels.usage_features, OUTCOME_CENTS)
+    features = roster_features(onto_roster(members, usage), sdoh, levels)
+    labeled = with_high_cost_label(features.select("member_id", *levels.features, OUTCOME_CENTS), quantile)
+    return labeled.drop(OUTCOME_CENTS, "threshold")
 
 
 def labeled_features(
-    members: DataFrame, claims: DataFrame, sdoh: DataFrame, quantile: float = HIGH_COST_QUANTILE
+    members: DataFrame,
+    claims: DataFrame,
+    sdoh: DataFrame,
+    quantile: float = HIGH_COST_QUANTILE,
+    levels: Levels = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Every member's features, outcome and label.
 
     Features see only the history year and the label only the outcome year, so nothing leaks.
     """
-    return features_from_figures(members, claimant_figures(claims), sdoh, quantile)
+    return features_from_figures(members, claimant_figures(claims, levels=levels), sdoh, quantile, levels)
 
 
-def next_year_features(members: DataFrame, claims: DataFrame, sdoh: DataFrame) -> DataFrame:
+def next_year_features(
+    members: DataFrame, claims: DataFrame, sdoh: DataFrame, levels: Levels = DEFAULT_LEVELS
+) -> DataFrame:
     """The features a year on: the outcome year is the history, and everyone is older and fully enrolled."""
     aged = members.withColumns({"age": F.col("age").cast("bigint") + 1, "months_enrolled_y1": F.lit(MONTHS_PER_YEAR)})
-    return unlabeled_features(aged, claims, sdoh, history_year=OUTCOME_YEAR)
+    return unlabeled_features(aged, claims, sdoh, OUTCOME_YEAR, levels)
 
 
 def is_complete(features: Sequence[str] = FEATURES) -> Column:
@@ -115,6 +105,6 @@ def is_complete(features: Sequence[str] = FEATURES) -> Column:
     return F.coalesce(is_finite(F.expr(" + ".join(["0D", *(f"`{name}`" for name in features)]))), F.lit(False))
 
 
-def complete_members(labeled: DataFrame) -> DataFrame:
+def complete_members(labeled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Id, features and ``label`` of the members a model can learn from. The others are set aside."""
-    return labeled.where(is_complete()).select("member_id", *FEATURES, F.col(TARGET).alias("label"))
+    return labeled.where(is_complete(features)).select("member_id", *features, F.col(TARGET).alias("label"))

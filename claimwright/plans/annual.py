@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwright.levels import DEFAULT_LEVELS, Levels
 from claimwright.models.comparison import compare_models, report_figures
 from claimwright.models.storage import save_model
 from claimwright.operators import measures
@@ -25,10 +26,10 @@ from claimwright.vocabulary import OUTCOME_YEAR
 MODEL_REPORT = "model_results"
 
 
-def publish_model_results(features: DataFrame, report_dir: str) -> DataFrame:
+def publish_model_results(features: DataFrame, report_dir: str, levels: Levels) -> DataFrame:
     """Compare the three models on a feature table, write them with their report, and return it as written."""
     spark = features.sparkSession
-    comparison = compare_models(with_split(complete_members(features)))
+    comparison = compare_models(with_split(complete_members(features, levels.features)), levels.features)
     report_path = f"{report_dir}/{MODEL_REPORT}.json"
     run_together(
         spark,
@@ -53,17 +54,23 @@ def publish_quality_reports(matrix: DataFrame, report_dir: str) -> dict[str, Dat
 
 
 @job
-def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, levels: Levels = DEFAULT_LEVELS
+) -> DataFrame:
     """Fit the logistic, boosted-tree and spline models on one split, and report their held-out accuracy.
 
     Writes ``model_results.json``, the ROC and gain curves, the 15 most important features and the fitted models.
     """
-    return publish_model_results(member_features(spark, data_dir), output_folder(spark, out_dir))
+    return publish_model_results(member_features(spark, data_dir, levels=levels), output_folder(spark, out_dir), levels)
 
 
 @job
 def annual_report(
-    spark: SparkSession, csv_dir: str, out_dir: str | None = None, quoted_line_breaks: bool = False
+    spark: SparkSession,
+    csv_dir: str,
+    out_dir: str | None = None,
+    quoted_line_breaks: bool = False,
+    levels: Levels = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Run the yearly job on ``members.csv``, ``claims.csv`` and ``sdoh.csv``: models and quality reports.
 
@@ -73,11 +80,12 @@ def annual_report(
     report_dir = output_folder(spark, out_dir)
     members, claims, sdoh = (read_csv_table(spark, csv_dir, table, quoted_line_breaks) for table in CORE_TABLES)
     # Claims are parsed and shuffled once, for the features and the quality measures alike.
-    per_claimant = materialize(claimant_figures(claims, *line_counts(f"plan_year = {OUTCOME_YEAR}")))
+    per_claimant = materialize(claimant_figures(claims, *line_counts(f"plan_year = {OUTCOME_YEAR}"), levels=levels))
 
+    build_features = partial(features_from_figures, members, per_claimant, sdoh, levels=levels)
     model_results, quality_reports = run_together(
         spark,
-        lambda: publish_model_results(features_from_figures(members, per_claimant, sdoh), report_dir),
+        lambda: publish_model_results(build_features(), report_dir, levels),
         lambda: publish_quality_reports(onto_roster(members, per_claimant), report_dir),
     )
     figures = report_figures(model_results).withColumn("report", F.lit(MODEL_REPORT))
@@ -88,8 +96,10 @@ def annual_report(
 
 
 @job
-def annual_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def annual_report_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, levels: Levels = DEFAULT_LEVELS
+) -> DataFrame:
     """Run the yearly job on Parquet tables, keeping the CSV files it read in ``inputs`` beside the reports."""
     report_dir = output_folder(spark, out_dir)
     export_tables(spark, data_dir, f"{report_dir}/inputs")
-    return annual_report(spark, f"{report_dir}/inputs", report_dir, quoted_line_breaks=True)
+    return annual_report(spark, f"{report_dir}/inputs", report_dir, quoted_line_breaks=True, levels=levels)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwright.levels import DEFAULT_LEVELS, Levels
 from claimwright.models import comparison
 from claimwright.models.boosting import BoostedTrees
 from claimwright.models.logistic import LogisticBaseline
@@ -35,6 +36,7 @@ def outreach_campaign(
     out_dir: str | None = None,
     budget_share: float = BUDGET_SHARE,
     quoted_line_breaks: bool = False,
+    levels: Levels = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Choose the model with the best held-out lift at the budget, refit it on all members, and draw next year's list.
 
@@ -43,10 +45,11 @@ def outreach_campaign(
     """
     folder = output_folder(spark, out_dir)
     members, claims, sdoh = (store(read_csv_table(spark, csv_dir, table, quoted_line_breaks)) for table in CORE_TABLES)
-    modeled = complete_members(labeled_features(members, claims, sdoh))
-    winner = _best_candidate(with_split(modeled), budget_share, folder)
+    modeled = complete_members(labeled_features(members, claims, sdoh, levels=levels), levels.features)
+    winner = _best_candidate(with_split(modeled), budget_share, folder, levels)
 
-    scored = CANDIDATES[winner][1]().fit(modeled).transform(next_year_features(members, claims, sdoh))
+    model = CANDIDATES[winner][1](inputCols=levels.features).fit(modeled)
+    scored = model.transform(next_year_features(members, claims, sdoh, levels))
     scores = scored.select("member_id", F.lit(winner).alias("model"), "score")
     scores = write_table(scores, table_path(folder, "next_year_scores"))
     listed = rank_members(scores.dropna(subset=["score"]), BY_MODEL).where(is_targeted(budget_share))
@@ -58,16 +61,20 @@ def outreach_campaign(
 
 @job
 def outreach_campaign_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, budget_share: float = BUDGET_SHARE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    budget_share: float = BUDGET_SHARE,
+    levels: Levels = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Run the outreach campaign on Parquet tables, keeping the CSV files it read in ``inputs`` beside its outputs."""
     folder = output_folder(spark, out_dir)
     export_tables(spark, data_dir, f"{folder}/inputs")
-    return outreach_campaign(spark, f"{folder}/inputs", folder, budget_share, quoted_line_breaks=True)
+    return outreach_campaign(spark, f"{folder}/inputs", folder, budget_share, quoted_line_breaks=True, levels=levels)
 
 
-def _best_candidate(split: DataFrame, budget_share: float, folder: str) -> str:
-    fitted = comparison.fit_all(training_rows(split))
+def _best_candidate(split: DataFrame, budget_share: float, folder: str, levels: Levels) -> str:
+    fitted = comparison.fit_all(training_rows(split), levels.features)
     scores = comparison.model_scores(held_out_rows(split), {name: fitted[key] for name, (key, _) in CANDIDATES.items()})
     ranked = rank_members(write_table(scores, table_path(folder, "test_scores")), BY_MODEL)
     yields = write_table(list_yield(ranked, budget_share), table_path(folder, "model_lift"))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.functions.numeric import double_array
+from claimwright.levels import DEFAULT_LEVELS, Levels
 from claimwright.models import knots, moments
 from claimwright.operators.discovery import discover_features
 from claimwright.operators.drift import distribution_shift
 from claimwright.operators.features import (
-    FEATURES,
     complete_members,
     is_complete,
     labeled_features,
@@ -25,20 +25,23 @@ from claimwright.vocabulary import SEED
 
 
 @job
-def member_features(spark: SparkSession, data_dir: str, quantile: float = HIGH_COST_QUANTILE) -> DataFrame:
-    """Build one row per member: 30 features known at the end of year 1, year-2 cost and the high-cost label."""
-    return labeled_features(*read_tables(spark, data_dir, *CORE_TABLES), quantile)
+def member_features(
+    spark: SparkSession, data_dir: str, quantile: float = HIGH_COST_QUANTILE, levels: Levels = DEFAULT_LEVELS
+) -> DataFrame:
+    """Build one row per member: the features known at the end of year 1, year-2 cost and the high-cost label."""
+    return labeled_features(*read_tables(spark, data_dir, *CORE_TABLES), quantile, levels)
 
 
-def modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def modeling_table(spark: SparkSession, data_dir: str, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Features and ``label`` of the members whose features are all finite."""
-    return complete_members(member_features(spark, data_dir))
+    return complete_members(member_features(spark, data_dir, levels=levels), levels.features)
 
 
 @job
-def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_vectors(spark: SparkSession, data_dir: str, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Assemble one ordered numeric vector and label per member, setting aside those with missing features."""
-    return modeling_table(spark, data_dir).select("member_id", double_array(FEATURES).alias("features"), "label")
+    members = modeling_table(spark, data_dir, levels)
+    return members.select("member_id", double_array(levels.features).alias("features"), "label")
 
 
 @job
@@ -50,30 +53,36 @@ def stratified_split(spark: SparkSession, data_dir: str, test_share: float = TES
 
 
 @job
-def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize(spark: SparkSession, data_dir: str, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Give the split modeling table with every feature scaled by the training members' mean and deviation."""
-    split = with_split(modeling_table(spark, data_dir))
-    return moments.standardized(split, moments.column_moments(training_rows(split), FEATURES))
+    split = with_split(modeling_table(spark, data_dir, levels))
+    return moments.standardized(split, moments.column_moments(training_rows(split), levels.features))
 
 
 @job
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(spark: SparkSession, data_dir: str, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Correlate all features with each other and with the label."""
-    return moments.pairwise_correlations(member_features(spark, data_dir).where(is_complete()), [*FEATURES, TARGET])
+    members = member_features(spark, data_dir, levels=levels).where(is_complete(levels.features))
+    return moments.pairwise_correlations(members, [*levels.features, TARGET])
 
 
 @job
-def knot_grid(spark: SparkSession, data_dir: str, n_levels: int = knots.N_LEVELS) -> DataFrame:
+def knot_grid(
+    spark: SparkSession, data_dir: str, n_levels: int = knots.N_LEVELS, levels: Levels = DEFAULT_LEVELS
+) -> DataFrame:
     """List the candidate risk thresholds of every feature: its distinct exact quantiles from 0.1 to 0.9."""
-    members = store(unlabeled_features(*read_tables(spark, data_dir, *CORE_TABLES)).where(is_complete()))
-    return knots.knot_table(spark, knots.candidate_knots(members, FEATURES, n_levels))
+    features = unlabeled_features(*read_tables(spark, data_dir, *CORE_TABLES), levels=levels)
+    members = store(features.where(is_complete(levels.features)))
+    return knots.knot_table(spark, knots.candidate_knots(members, levels.features, n_levels))
 
 
 @job
-def risk_by_knot(spark: SparkSession, data_dir: str, n_levels: int = knots.N_LEVELS) -> DataFrame:
+def risk_by_knot(
+    spark: SparkSession, data_dir: str, n_levels: int = knots.N_LEVELS, levels: Levels = DEFAULT_LEVELS
+) -> DataFrame:
     """Show the observed high-cost rate on each side of every candidate risk threshold."""
-    members = modeling_table(spark, data_dir)
-    return knots.rates_around_knots(members, knots.candidate_knots(members, FEATURES, n_levels))
+    members = modeling_table(spark, data_dir, levels)
+    return knots.rates_around_knots(members, knots.candidate_knots(members, levels.features, n_levels))
 
 
 @job
@@ -89,8 +98,11 @@ def discovered_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Before scoring next year, measure how far each feature has moved from the values that models learned from."""
     inputs = read_tables(spark, data_dir, *CORE_TABLES)
-    training, scoring = (build(*inputs).where(is_complete()) for build in (unlabeled_features, next_year_features))
-    return distribution_shift(training, scoring, FEATURES)
+    training, scoring = (
+        build(*inputs, levels=levels).where(is_complete(levels.features))
+        for build in (unlabeled_features, next_year_features)
+    )
+    return distribution_shift(training, scoring, levels.features)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwright.levels import Levels
 from claimwright.models import scorecards
 from claimwright.models.storage import load_model
 from claimwright.operators.evaluation import calibration_bands, scored_members
@@ -68,8 +69,11 @@ def stored_model_backtest(
 def saved_model_scores(spark: SparkSession, data_dir: str, model_dir: str, next_year: bool = False) -> DataFrame:
     """Score the whole roster with a model that a training job has saved; null where a feature is missing.
 
-    With ``next_year``, the features are moved on by a year, so that year-2 claims predict year 3.
+    The features are built for the plans and categories that the model was fitted with. With ``next_year``, they are
+    moved on by a year, so that year-2 claims predict year 3.
     """
+    model = load_model(spark, model_dir)
+    levels = Levels.of_features(model.getInputCols())
     build_features = next_year_features if next_year else unlabeled_features
-    features = build_features(*read_tables(spark, data_dir, *CORE_TABLES))
-    return load_model(spark, model_dir).transform(features).select("member_id", "score", "predicted")
+    features = build_features(*read_tables(spark, data_dir, *CORE_TABLES), levels=levels)
+    return model.transform(features).select("member_id", "score", "predicted")

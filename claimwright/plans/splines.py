@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimwright.levels import DEFAULT_LEVELS, Levels
 from claimwright.models import mars, tuning
 from claimwright.models.hinge_search import MAX_TERMS, PENALTY, HingeSpace, grow, lowest_gcv, prune
 from claimwright.models.knots import N_LEVELS
 from claimwright.models.passes import TrainingData
 from claimwright.models.storage import save_model
-from claimwright.operators.features import FEATURES
 from claimwright.operators.splits import with_folds
 from claimwright.plans.catalog import job
 from claimwright.plans.features import modeling_table
@@ -18,60 +18,86 @@ from claimwright.sources.workspace import output_folder
 from claimwright.vocabulary import SEED
 
 
-def _hinge_space(spark: SparkSession, data_dir: str) -> HingeSpace:
-    return mars.hinge_space(TrainingData(modeling_table(spark, data_dir), FEATURES))
+def _hinge_space(spark: SparkSession, data_dir: str, levels: Levels) -> HingeSpace:
+    return mars.hinge_space(TrainingData(modeling_table(spark, data_dir, levels), levels.features))
 
 
 @job
-def mars_forward(spark: SparkSession, data_dir: str, max_terms: int = MAX_TERMS) -> DataFrame:
+def mars_forward(
+    spark: SparkSession, data_dir: str, max_terms: int = MAX_TERMS, levels: Levels = DEFAULT_LEVELS
+) -> DataFrame:
     """Grow the spline model one mirrored hinge pair at a time, and report the squared error after each."""
-    return mars.forward_table(spark, grow(_hinge_space(spark, data_dir), max_terms))
+    return mars.forward_table(spark, grow(_hinge_space(spark, data_dir, levels), max_terms))
 
 
 @job
-def mars_prune(spark: SparkSession, data_dir: str, max_terms: int = MAX_TERMS, penalty: float = PENALTY) -> DataFrame:
+def mars_prune(
+    spark: SparkSession,
+    data_dir: str,
+    max_terms: int = MAX_TERMS,
+    penalty: float = PENALTY,
+    levels: Levels = DEFAULT_LEVELS,
+) -> DataFrame:
     """Prune the grown model hinge by hinge, and mark the size that generalized cross-validation chooses."""
-    space = _hinge_space(spark, data_dir)
+    space = _hinge_space(spark, data_dir, levels)
     return mars.prune_table(spark, prune(space, grow(space, max_terms), penalty))
 
 
 @job
 def mars_risk_thresholds(
-    spark: SparkSession, data_dir: str, max_terms: int = MAX_TERMS, penalty: float = PENALTY
+    spark: SparkSession,
+    data_dir: str,
+    max_terms: int = MAX_TERMS,
+    penalty: float = PENALTY,
+    levels: Levels = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Publish the kept hinges as readable risk thresholds for actuaries."""
-    space = _hinge_space(spark, data_dir)
-    return mars.threshold_table(spark, lowest_gcv(prune(space, grow(space, max_terms), penalty)).hinges, FEATURES)
+    space = _hinge_space(spark, data_dir, levels)
+    kept = lowest_gcv(prune(space, grow(space, max_terms), penalty))
+    return mars.threshold_table(spark, kept.hinges, levels.features)
 
 
 @job
 def mars_classifier(
-    spark: SparkSession, data_dir: str, max_terms: int = MAX_TERMS, n_levels: int = N_LEVELS, penalty: float = PENALTY
+    spark: SparkSession,
+    data_dir: str,
+    max_terms: int = MAX_TERMS,
+    n_levels: int = N_LEVELS,
+    penalty: float = PENALTY,
+    levels: Levels = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Fit the spline model, knots and hinges included, on training members, and score them and the test members."""
-    estimator = mars.MarsClassifier(maxTerms=max_terms, levels=n_levels, penalty=penalty)
-    return split_scores(modeling_table(spark, data_dir), estimator)
+    estimator = mars.MarsClassifier(inputCols=levels.features, maxTerms=max_terms, levels=n_levels, penalty=penalty)
+    return split_scores(modeling_table(spark, data_dir, levels), estimator)
 
 
 @job
 def mars_tuning(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_folds: int = tuning.N_FOLDS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_folds: int = tuning.N_FOLDS,
+    seed: int = SEED,
+    levels: Levels = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Choose the hinge budget and pruning penalty by cross-validation.
 
     Each member's fold and held-out scores go to ``held_out_scores.parquet``, and the result is computed from there.
     """
-    folded = with_folds(modeling_table(spark, data_dir), n_folds, seed)
-    scores = tuning.held_out_scores(folded, tuning.fit_fold_models(folded, FEATURES, n_folds, tuning.SETTINGS))
+    folded = with_folds(modeling_table(spark, data_dir, levels), n_folds, seed)
+    scores = tuning.held_out_scores(folded, tuning.fit_fold_models(folded, levels.features, n_folds, tuning.SETTINGS))
     saved = write_table(scores, table_path(output_folder(spark, out_dir), "held_out_scores"))
     return tuning.rate_settings(saved, n_folds, tuning.SETTINGS)
 
 
 @job
-def next_year_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def next_year_risk_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, levels: Levels = DEFAULT_LEVELS
+) -> DataFrame:
     """Fit the spline model on all members, save it, and score year-3 risk from year-2 claims with the saved model."""
     folder = output_folder(spark, out_dir)
     model_dir = f"{folder}/spline_model"
-    save_model(spark, mars.MarsClassifier().fit(modeling_table(spark, data_dir)), model_dir)
+    model = mars.MarsClassifier(inputCols=levels.features).fit(modeling_table(spark, data_dir, levels))
+    save_model(spark, model, model_dir)
     scores = saved_model_scores(spark, data_dir, model_dir, next_year=True)
     return write_table(scores.select("member_id", "score"), table_path(folder, "next_year_risk_scores"))

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.functions.members import has_thin_history
+from claimwright.levels import DEFAULT_LEVELS, Levels
 from claimwright.models.boosting import BoostedTrees, importance_table
 from claimwright.models.logistic import LogisticBaseline, fit_baselines
 from claimwright.operators.evaluation import ranking_quality
-from claimwright.operators.features import FEATURES, FEATURES_AT_ENROLLMENT, FEATURES_WITHOUT_AREA, roster_features
+from claimwright.operators.features import roster_features
 from claimwright.operators.ordering import rank_members
 from claimwright.operators.outcomes import TARGET, label_members
 from claimwright.operators.splits import held_out_rows, training_rows, with_split
@@ -18,6 +19,7 @@ from claimwright.sources.schemas import CORE_TABLES
 from claimwright.sources.tables import read_tables
 from claimwright.sources.text_files import csv_table_path, write_csv
 from claimwright.sources.workspace import materialize, output_folder
+from claimwright.vocabulary import AREA_INDICES
 
 
 def split_scores(members: DataFrame, estimator: Estimator) -> DataFrame:
@@ -28,38 +30,42 @@ def split_scores(members: DataFrame, estimator: Estimator) -> DataFrame:
 
 
 @job
-def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_baseline(spark: SparkSession, data_dir: str, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Fit the standardized logistic baseline and score training and test members."""
-    return split_scores(modeling_table(spark, data_dir), LogisticBaseline())
+    return split_scores(modeling_table(spark, data_dir, levels), LogisticBaseline(inputCols=levels.features))
 
 
 @job
-def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def gradient_boosting(spark: SparkSession, data_dir: str, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Fit 300 boosted trees and score training and test members."""
-    return split_scores(modeling_table(spark, data_dir), BoostedTrees())
+    return split_scores(modeling_table(spark, data_dir, levels), BoostedTrees(inputCols=levels.features))
 
 
 @job
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Rank the 15 features that matter most to the boosted trees."""
-    model = BoostedTrees().fit(training_rows(with_split(modeling_table(spark, data_dir))))
+    training = training_rows(with_split(modeling_table(spark, data_dir, levels)))
+    model = BoostedTrees(inputCols=levels.features).fit(training)
     return importance_table(spark, model.top_features(spark))
 
 
 @job
-def logistic_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_risk_drivers(spark: SparkSession, data_dir: str, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Fit the baseline on all members and report each feature's weight per standard deviation."""
-    return LogisticBaseline().fit(modeling_table(spark, data_dir)).weight_table(spark)
+    return LogisticBaseline(inputCols=levels.features).fit(modeling_table(spark, data_dir, levels)).weight_table(spark)
 
 
 @job
-def sdoh_ablation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sdoh_ablation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, levels: Levels = DEFAULT_LEVELS
+) -> DataFrame:
     """Test what the area indices add: score members by the baseline with and without them.
 
     Both models' test ROC-AUC for thin and for full claims histories goes to ``area_ablation_auc.csv``.
     """
-    split = with_split(modeling_table(spark, data_dir))
-    with_area, without_area = fit_baselines(training_rows(split), [FEATURES, FEATURES_WITHOUT_AREA])
+    split = with_split(modeling_table(spark, data_dir, levels))
+    feature_sets = [levels.features, levels.features_without(*AREA_INDICES)]
+    with_area, without_area = fit_baselines(training_rows(split), feature_sets)
     scores = materialize(
         split.select(
             "member_id",
@@ -80,10 +86,11 @@ def sdoh_ablation(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 @job
-def cold_start_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_start_model(spark: SparkSession, data_dir: str, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Score new enrollees with a baseline that needs no claims, fitted on members with a full history."""
     roster, claims, sdoh = read_tables(spark, data_dir, *CORE_TABLES)
-    members = label_members(roster_features(roster, sdoh), claims).withColumn("label", F.col(TARGET))
-    model = LogisticBaseline(inputCols=FEATURES_AT_ENROLLMENT).fit(members.where(~has_thin_history()))
+    members = label_members(roster_features(roster, sdoh, levels), claims).withColumn("label", F.col(TARGET))
+    known_at_enrollment = levels.features_without("months_enrolled_y1", *levels.usage_features)
+    model = LogisticBaseline(inputCols=known_at_enrollment).fit(members.where(~has_thin_history()))
     new_enrollees = members.where(has_thin_history())
     return model.transform(new_enrollees).select("member_id", "months_enrolled_y1", "score", "label")
