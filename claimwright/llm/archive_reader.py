@@ -3,6 +3,7 @@
 A package stores its WARC files uncompressed, beside CDXJ indexes that give each record's place in them. One task per
 package reads just the ZIP directory and the indexes. The resulting table can be filtered, by URL for instance, and its
 byte ranges are then dealt over the cluster, so one huge package is read by many tasks and unwanted records by none.
+WARC files that no index names are scanned for their records instead, and these scans are dealt over the cluster too.
 
 Packages may lie on any shared file system that PyArrow can open: a mounted one, HDFS or an object store.
 """
@@ -10,7 +11,10 @@ Packages may lie on any shared file system that PyArrow can open: a mounted one,
 import json
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
+import zlib
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -19,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimwright.llm.warc_records import PAGE_ID_FIELD, parse_record
-from claimwright.llm.zip_directory import STORED, data_offset, member_lines, read_directory
+from claimwright.llm.warc_records import PAGE_ID_FIELD, parse_record, scan_records
+from claimwright.llm.zip_directory import STORED, Member, data_offset, member_lines, read_directory
 from claimwright.session import shuffle_partitions
 from claimwright.sources.workspace import store
 
 WARC_NAME = re.compile(r"\.warc(\.gz)?$")
 INDEX_NAME = re.compile(r"\.cdxj?(\.gz)?$")
+TIMESTAMP_DIGITS = 14
 
 # The wanted records that start in one stretch of this size are fetched by one read.
 STRETCH_BYTES = 1024**2
@@ -59,11 +64,16 @@ def find_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_index(archives: DataFrame) -> DataFrame:
     """``(archive, member, offset, length, url, timestamp, mime)`` per record; offsets count from the package's start.
 
-    Missing paths are skipped and repeated ones read once. A package that is damaged, compresses its WARC files again
-    or has no index for them is an error that names it.
+    A WARC file gives the records that the indexes list for it or, if they list none, all its records, without ``mime``.
+    Missing paths are skipped and repeated ones read once. A package that is damaged or compresses its WARC files again
+    is an error that names it.
     """
-    paths = archives.select("archive").dropna().repartition(shuffle_partitions(archives.sparkSession), "archive")
-    return paths.distinct().mapInArrow(_index_batches, from_arrow_schema(INDEX))
+    n_tasks, schema = shuffle_partitions(archives.sparkSession), from_arrow_schema(INDEX)
+    paths = archives.select("archive").dropna().repartition(n_tasks, "archive").distinct()
+    listed = store(paths.mapInArrow(partial(_index_batches, _listed_entries), schema))
+    is_whole_file = F.col("timestamp").isNull()
+    unindexed = listed.where(is_whole_file).repartition(n_tasks, "archive", "member")
+    return listed.where(~is_whole_file).union(unindexed.mapInArrow(partial(_index_batches, _scanned_entries), schema))
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -98,45 +108,60 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), re.sub("^file:(//)?", "", path)
 
 
-def _index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for archive in batch["archive"].to_pylist():
-            system, path = file_system(archive)
-            with system.open_input_file(path) as file:
-                try:
-                    for entries in batched(_index_entries(archive, file), ENTRIES_PER_BATCH):
-                        yield pa.RecordBatch.from_pylist(list(entries), INDEX)
-                except (ValueError, KeyError) as error:
-                    raise ValueError(f"cannot read {archive}: {error}") from error
+def _index_batches(
+    entries_of: Callable[[dict, pa.NativeFile], Iterator[dict]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        system, path = file_system(row["archive"])
+        with system.open_input_file(path) as file:
+            try:
+                for entries in batched(entries_of(row, file), ENTRIES_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(list(entries), INDEX)
+            except (ValueError, KeyError, zlib.error) as error:
+                raise ValueError(f"cannot read {row['archive']}: {error}") from error
 
 
-def _index_entries(archive: str, file: pa.NativeFile) -> Iterator[dict]:
+def _listed_entries(package: dict, file: pa.NativeFile) -> Iterator[dict]:
+    """An entry per index line, and then one without a timestamp for each whole WARC file that no line names."""
     members = read_directory(file)
-    indexes = [member for member in members if INDEX_NAME.search(member.name)]
-    warcs = {posixpath.basename(member.name): member for member in members if WARC_NAME.search(member.name)}
-    if warcs and not indexes:
-        raise ValueError("it has no CDXJ index")
-    if any(member.method != STORED for member in warcs.values()):
+    starts = {member: data_offset(file, member) for member in members if WARC_NAME.search(member.name)}
+    if any(warc.method != STORED for warc in starts):
         raise ValueError("its WARC files are compressed a second time, so no record can be read alone")
-    starts = {name: data_offset(file, member) for name, member in warcs.items()}
-    for index in indexes:
+    warcs, unindexed = _by_index_name(list(starts)), set(starts)
+    for index in (member for member in members if INDEX_NAME.search(member.name)):
         for line in member_lines(file, index):
             if not line.strip() or line.startswith(b"!"):
                 continue
             _, timestamp, details = line.split(b" ", 2)
             entry = json.loads(details)
-            name, offset, length = posixpath.basename(entry["filename"]), int(entry["offset"]), int(entry["length"])
-            if name not in warcs or not 0 <= offset < offset + length <= warcs[name].stored_size:
-                raise ValueError(f"its index points outside its WARC files: {entry}")
-            yield {
-                "archive": archive,
-                "member": warcs[name].name,
-                "offset": starts[name] + offset,
+            warc = warcs.get(entry["filename"]) or warcs.get(posixpath.basename(entry["filename"]))
+            offset, length = int(entry["offset"]), int(entry["length"])
+            if not warc or not 0 <= offset < offset + length <= warc.stored_size:
+                raise ValueError(f"its index points into no single WARC file: {entry}")
+            unindexed.discard(warc)
+            yield package | {
+                "member": warc.name,
+                "offset": starts[warc] + offset,
                 "length": length,
                 "url": entry.get("url"),
                 "timestamp": timestamp.decode(),
                 "mime": entry.get("mime"),
             }
+    for warc in sorted(unindexed):
+        yield package | {"member": warc.name, "offset": starts[warc], "length": warc.stored_size}
+
+
+def _by_index_name(warcs: list[Member]) -> dict[str, Member]:
+    """An index may name a WARC file by its path, its path below ``archive/`` or, if that is unique, its base name."""
+    uses = Counter(posixpath.basename(warc.name) for warc in warcs)
+    names = {name: warc for warc in warcs if uses[name := posixpath.basename(warc.name)] == 1}
+    return names | {name: warc for warc in warcs for name in (warc.name.removeprefix("archive/"), warc.name)}
+
+
+def _scanned_entries(warc: dict, file: pa.NativeFile) -> Iterator[dict]:
+    for offset, length, fields in scan_records(file, warc["offset"], warc["offset"] + warc["length"]):
+        timestamp = re.sub(r"\D", "", fields.get("warc-date", ""))[:TIMESTAMP_DIGITS]
+        yield warc | {"offset": offset, "length": length, "url": fields.get("warc-target-uri"), "timestamp": timestamp}
 
 
 def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

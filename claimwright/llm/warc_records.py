@@ -1,18 +1,38 @@
-"""One WARC record (ISO 28500) to and from bytes."""
+"""WARC records (ISO 28500) to and from bytes."""
 
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from claimwright.llm.zip_directory import GZIP
+import pyarrow as pa
+
+from claimwright.llm.zip_directory import CHUNK_BYTES, GZIP
 
 BLANK_LINE = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
 COMPRESSION_LEVEL = 4
+MAX_HEAD_BYTES = 64 * 1024
+READ_AHEAD_BYTES = 8 * 1024**2
 
 # An extension field that ties a record to the row it was written from.
 PAGE_ID_FIELD = "Page-ID"
 
 
+class _ReadAhead:
+    """Serves many small, ascending reads of a file from few large ones, each of which may be a remote request."""
+
+    def __init__(self, file: pa.NativeFile, end: int):
+        self._file, self._end = file, end
+        self._start, self._buffer = 0, b""
+
+    def at(self, position: int) -> bytes:
+        """Up to ``MAX_HEAD_BYTES`` from this position, and nothing past the end."""
+        stop = min(position + MAX_HEAD_BYTES, self._end)
+        if stop > self._start + len(self._buffer):
+            self._start = position
+            self._buffer = self._file.read_at(min(READ_AHEAD_BYTES, self._end - position), position)
+        return self._buffer[position - self._start : stop - self._start]
+
+
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record as a gzip stream of its own, so that it can be read alone. Fields without a value are left out."""
     fields = {**fields, "Content-Length": len(block)}
@@ -27,12 +47,60 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
             data = zlib.decompress(data, GZIP)
         except zlib.error as error:
             raise ValueError(f"the record cannot be decompressed: {error}") from error
-    head, _, rest = data.partition(BLANK_LINE)
-    version, *lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
-    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    length = fields.get("content-length", "")
-    if not version.startswith("WARC/") or not length.isdecimal() or int(length) > len(rest):
+    fields, start, end = _parse_head(data)
+    if end > len(data):
         raise ValueError("the range holds no whole WARC record")
-    block = rest[: int(length)]
+    block = data[start:end]
     is_http = fields.get("content-type", "").startswith("application/http")
     return fields, block.partition(BLANK_LINE)[2] if is_http else block
+
+
+def scan_records(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[int, int, dict[str, str]]]:
+    """The offset, length and fields of each record in a range of a file. Only the head of a record is held.
+
+    Damage is an error, because the records after it cannot be found.
+    """
+    source = _ReadAhead(file, end)
+    while start < end:
+        data = source.at(start)
+        if gap := len(data) - len(data.lstrip(b"\r\n")):
+            start += gap
+            continue
+        if data.startswith(GZIP_MAGIC):
+            head, full_size, length = _measure_gzip(source, start)
+            fields, _, record_size = _parse_head(head)
+            if full_size > record_size + len(BLANK_LINE):
+                raise ValueError("several of its records are gzipped together, so none can be read alone")
+        else:
+            fields, _, length = _parse_head(data)
+            if start + length > end:
+                raise ValueError(f"the record at byte {start} is cut short")
+        yield start, length, fields
+        start += length
+
+
+def _parse_head(data: bytes) -> tuple[dict[str, str], int, int]:
+    """A plain record's fields, and where its block starts and ends."""
+    head_size = data.find(BLANK_LINE)
+    head = data[: max(head_size, 0)].decode(errors="replace")
+    version, *lines = head.replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    length = fields.get("content-length", "")
+    if not version.startswith("WARC/") or not length.isdecimal():
+        raise ValueError("the range does not start with a WARC record")
+    start = head_size + len(BLANK_LINE)
+    return fields, start, start + int(length)
+
+
+def _measure_gzip(source: _ReadAhead, start: int) -> tuple[bytes, int, int]:
+    """The first bytes, the full size and the stored size of the gzip stream at ``start``."""
+    stream, head, full_size, position = zlib.decompressobj(GZIP), b"", 0, start
+    while not stream.eof:
+        chunk = source.at(position)
+        data = stream.decompress(chunk, CHUNK_BYTES)
+        if not (chunk or data or stream.eof):
+            raise ValueError(f"the record at byte {start} is cut short")
+        head += data[: MAX_HEAD_BYTES - len(head)]
+        full_size += len(data)
+        position += len(chunk) - len(stream.unused_data if stream.eof else stream.unconsumed_tail)
+    return head, full_size, position - start

@@ -9,11 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from claimwright.llm import zip_directory
+from claimwright.llm import warc_records, zip_directory
 from claimwright.llm.archive_reader import find_archives, read_index, read_records, resolve_revisits
 from claimwright.llm.archive_writer import write_archives
 from claimwright.llm.queries import archived_pages, read_corpus_table
 from claimwright.llm.queries_sql import ARCHIVED_PAGES_SQL
+from claimwright.llm.warc_records import format_record, parse_record, scan_records
 from claimwright.llm.zip_directory import data_offset, member_lines, read_directory
 from claimwright.sources.tables import small_table
 from claimwright.sources.workspace import store
@@ -79,12 +80,57 @@ def test_chosen_records_of_a_foreign_zip64_package(spark, tmp_path, monkeypatch)
 
 
 @pytest.mark.parametrize("options", [{"warc_method": zipfile.ZIP_DEFLATED}, {"indexed": False}])
-def test_a_package_without_random_access_is_named(spark, tmp_path, options):
+def test_a_package_whose_records_cannot_be_located_is_named(spark, tmp_path, options):
     foreign_package(tmp_path / "bad.zip", **options)
     with pytest.raises(PythonException, match="cannot read .*bad.zip"):
         read_index(find_archives(spark, str(tmp_path))).collect()
 
 
+def resource(name, payload, gzipped=True):
+    record = format_record({"WARC-Target-URI": name, "WARC-Date": "2020-01-02T03:04:05.678Z"}, payload)
+    return record if gzipped else gzip.decompress(record)
+
+
+@pytest.mark.parametrize("gzipped", [True, False])
+def test_a_scan_finds_every_record_and_none_inside_another(monkeypatch, gzipped):
+    monkeypatch.setattr(warc_records, "READ_AHEAD_BYTES", 100_000)
+    payloads = [b"", resource("inner", b"x", gzipped), random.Random(0).randbytes(300_000), bytes(5_000_000), b"\r\n"]
+    data = b"before" + b"".join(resource("outer", payload, gzipped) for payload in payloads) + b"after"
+    found = scan_records(pa.BufferReader(data), len(b"before"), len(data) - len(b"after"))
+    assert [parse_record(data[offset : offset + length])[1] for offset, length, _ in found] == payloads
+
+
+# Deliberately corrupted for the test.
+@pytest.mark.parametrize(
+    "data, message",
+    [
+        (resource("a", b"payload")[:-3], "cut short"),
+        (resource("a", b"payload", gzipped=False)[:-6], "cut short"),
+        (gzip.compress(resource("a", b"payload", gzipped=False) * 2), "gzipped together"),
+        (resource("a", b"payload") + b"junk", "does not start with a WARC record"),
+    ],
+    ids=["short gzip", "short plain", "one stream", "junk"],
+)
+def test_a_scan_does_not_pass_over_damage(data, message):
+    with pytest.raises(ValueError, match=message):
+        list(scan_records(pa.BufferReader(data), 0, len(data)))
+
+
+def test_files_that_no_index_names_are_read_too(spark, tmp_path):
+    records = {name: resource(name, name.encode(), gzipped=name != "d") for name in "abcd"}
+    entry = {"url": "a", "offset": 0, "length": len(records["a"]), "filename": "one/data.warc.gz"}
+    with zipfile.ZipFile(tmp_path / "partly.wacz", "w") as package:
+        package.writestr("archive/one/data.warc.gz", records["a"])
+        package.writestr("archive/two/data.warc.gz", records["b"] + records["c"])
+        package.writestr("indexes/index.cdxj", f"a 20200102030405 {json.dumps(entry)}")
+    with zipfile.ZipFile(tmp_path / "bare.zip", "w") as package:
+        package.writestr("plain.warc", records["d"])
+        package.writestr("empty.warc", b"")
+    index = read_index(find_archives(spark, str(tmp_path)))
+    assert sorted(index.select("url", "timestamp").collect()) == [(name, "20200102030405") for name in records]
+    assert dict(read_records(index).select("url", "payload").collect()) == {name: name.encode() for name in records}
+
+
 def test_odd_pages_come_back_exactly(spark, tmp_path):
     tricky, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", random.Random(0).randbytes(1_500_000).hex()
     rows = [(5, "http://a/b c\r\nX: 1", tricky), (3, None, tricky), (3, None, tricky), (None, "", tricky)]
