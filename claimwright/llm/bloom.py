@@ -3,6 +3,9 @@
 A hash sets a few bits of one 64-bit word. A bit goes into the once-seen filter when it is first set and into the
 twice-seen filter when it is set again. So the filters of two tasks merge word by word, in any order, and a hash that
 each has seen once is still found.
+
+While the twice-seen filter fits a size bound it is broadcast. Beyond that, both filters stay on the cluster in as many
+shards as the data needs, and blocks of rows exchange only hashes with them.
 """
 
 import math
@@ -12,24 +15,35 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimwright.llm.arrays import pack, run_starts, unpack
+from claimwright.llm.arrays import offsets_of, pack, run_starts, unpack
+from claimwright.llm.fingerprints import MULTIPLIER
 from claimwright.llm.tasks import limit_batches, per_group
 from claimwright.session import shuffle_partitions
+from claimwright.sources.workspace import store
 
 BITS_PER_HASH = 4
 
 # Three hashes a word wrongly suspect about one in 400.
 HASHES_PER_WORD = 3
 
-# Beyond this load nearly every bit is set twice, and the filters would rule out nothing.
-FULL_HASHES_PER_WORD = 64
+# At this load a broadcast filter wrongly suspects about one in six, and sharded filters take over.
+FULL_HASHES_PER_WORD = 16
 
 MAX_FILTER_BYTES = 64 * 1024**2
+BLOCK_BYTES = 8 * 1024**2
 
 ENTRY = np.dtype([("word", np.uint32), ("once", np.uint64), ("twice", np.uint64)])
 
-BatchHashes = Callable[[pa.RecordBatch], np.ndarray]
+PACKETS = "block int, shard int, hashes binary"
+
+BatchHashes = Callable[[pa.RecordBatch | pa.Table], np.ndarray]
+
+
+def fits_one_filter(n_hashes: int, max_bytes: int = MAX_FILTER_BYTES) -> bool:
+    return n_hashes <= FULL_HASHES_PER_WORD * (max_bytes // 8)
 
 
 def twice_seen_filter(
@@ -40,8 +54,6 @@ def twice_seen_filter(
     A filter that is too small for its hashes suspects more of them, in the end all; it never misses a repeat.
     """
     n_words = max(1, min(math.ceil(n_hashes / HASHES_PER_WORD), max_bytes // 8))
-    if n_hashes > FULL_HASHES_PER_WORD * n_words:
-        return np.full(1, 2**64 - 1, np.uint64)
     limit_batches(frame.sparkSession)
     shard_words = math.ceil(n_words / shuffle_partitions(frame.sparkSession))
     parts = frame.mapInArrow(partial(_batch_filters, hashes_of, n_words, shard_words), "shard int, entries binary")
@@ -52,6 +64,31 @@ def twice_seen_filter(
     return twice.ravel()[:n_words]
 
 
+def map_with_sharded_filters(
+    frame: DataFrame,
+    hashes_of: BatchHashes,
+    n_bytes: int,
+    consume: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: pa.Schema,
+) -> DataFrame:
+    """Call ``consume`` with each block of a frame of about ``n_bytes``, and those of its hashes that may repeat.
+
+    Nothing is broadcast or collected. A block sends a hash at most twice, so one that every row has costs its shard
+    two entries per block. Rows are dealt by position, which spreads equal ones too, and stored, so that a task that is
+    run again finds them in the same block.
+    """
+    n_blocks = max(shuffle_partitions(frame.sparkSession), math.ceil(n_bytes / BLOCK_BYTES))
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks)).cast("int")
+    blocks = store(frame.withColumn("block", block)).groupBy("block")
+    questions = blocks.applyInArrow(per_group(_ask_shards, hashes_of, n_blocks), PACKETS)
+    answers = questions.groupBy("shard").applyInArrow(per_group(_answer_blocks, n_blocks), PACKETS)
+
+    def with_suspects(rows: pa.Table, packets: pa.Table) -> pa.Table:
+        return consume(rows, np.frombuffer(b"".join(packets["hashes"].to_pylist()), np.uint64))
+
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(with_suspects, from_arrow_schema(schema))
+
+
 def may_repeat(twice: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     words, masks = _slots(hashes, len(twice))
     return twice[words] & masks == masks
@@ -77,15 +114,19 @@ def _merge(entries: np.ndarray) -> np.ndarray:
     return entries
 
 
+def _entries(hashes: np.ndarray, n_words: int) -> np.ndarray:
+    """The words that these hashes touch in two filters of ``n_words``."""
+    entries = np.zeros(len(hashes), ENTRY)
+    entries["word"], entries["once"] = _slots(hashes, n_words)
+    return _merge(entries)
+
+
 def _batch_filters(
     hashes_of: BatchHashes, n_words: int, shard_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The words that each batch has touched in its own two filters, by shard."""
     for batch in batches:
-        hashes = hashes_of(batch)
-        entries = np.zeros(len(hashes), ENTRY)
-        entries["word"], entries["once"] = _slots(hashes, n_words)
-        entries = _merge(entries)
+        entries = _entries(hashes_of(batch), n_words)
         shards = (entries["word"] // shard_words).astype(np.int32)
         starts = run_starts(shards)
         yield pa.record_batch({"shard": shards[starts], "entries": pack(entries, np.append(starts, len(entries)))})
@@ -96,3 +137,27 @@ def _merge_shard(shard_words: int, parts: pa.Table) -> pa.Table:
     twice = np.zeros(shard_words, np.uint64)
     twice[entries["word"] % shard_words] = entries["twice"]
     return pa.table({"shard": parts["shard"][:1], "twice": [twice.tobytes()]})
+
+
+def _ask_shards(hashes_of: BatchHashes, n_shards: int, rows: pa.Table) -> pa.Table:
+    hashes, counts = np.unique(hashes_of(rows), return_counts=True)
+    hashes = np.concatenate([hashes, hashes[counts > 1]])
+    hashes = hashes[np.argsort(hashes % n_shards)]
+    shards = (hashes % n_shards).astype(np.int32)
+    starts = run_starts(shards)
+    packed = pack(hashes, np.append(starts, len(hashes)))
+    return pa.table({"block": pa.repeat(rows["block"][0], len(starts)), "shard": shards[starts], "hashes": packed})
+
+
+def _answer_blocks(n_shards: int, packets: pa.Table) -> pa.Table:
+    """Build one shard's filters, and tell each block which of its hashes they suspect."""
+    hashes, offsets = unpack(packets["hashes"], np.uint64)
+    # The hashes of a shard have the same remainder, so their words and bits come from the quotient.
+    mixed = hashes // n_shards * np.uint64(MULTIPLIER)
+    twice = np.zeros(math.ceil(len(hashes) / HASHES_PER_WORD), np.uint64)
+    entries = _entries(mixed, len(twice))
+    twice[entries["word"]] = entries["twice"]
+    suspected = may_repeat(twice, mixed)
+    offsets = offsets_of(suspected)[offsets]
+    answers = packets.drop_columns("hashes").append_column("hashes", pack(hashes[suspected], offsets))
+    return answers.filter(np.diff(offsets) > 0)

@@ -7,21 +7,33 @@ Blank lines have no key and always stay.
 
 from collections import defaultdict
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from claimwright.llm.bloom import MAX_FILTER_BYTES, may_repeat, twice_seen_filter
+from pyspark.sql.pandas.types import to_arrow_type
+
+from claimwright.llm.bloom import (
+    MAX_FILTER_BYTES,
+    fits_one_filter,
+    map_with_sharded_filters,
+    may_repeat,
+    twice_seen_filter,
+)
 from claimwright.llm.fingerprints import hash_each
 from claimwright.llm.tasks import per_row, row_key, text_bytes, whole_text, with_note
 from claimwright.sources.workspace import store
 
 MIN_DOCUMENTS = 10
 
-SUSPECTS = pa.list_(pa.struct({"key": pa.binary(), "line_numbers": pa.list_(pa.int32())}))
+# What a line takes up in a task, beyond its text.
+LINE_OVERHEAD_BYTES = 32
+
+SUSPECT = {"key": pa.binary(), "line_numbers": pa.list_(pa.int32())}
+SUSPECTS = pa.list_(pa.struct(SUSPECT))
 
 
 def drop_repeated_lines(
@@ -35,7 +47,7 @@ def drop_repeated_lines(
     With ``keep_first`` each key's first line stays: the earliest in the document with the smallest id, a missing id
     coming first. Every row counts as a document, whatever its id, and equal rows get equal results. A missing text
     becomes empty, which is one blank line. An empty table stays empty. ``max_filter_bytes`` bounds the broadcast
-    filter; it decides how many lines are shuffled, never the result.
+    filter; a corpus with too many lines for that gets sharded filters, and the same result.
     """
     if min_documents < 2:
         raise ValueError(f"a repeated line is in at least 2 documents, not {min_documents}")
@@ -56,7 +68,12 @@ def suspected_lines(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -
     """``(row, key, line_numbers)`` for each document and key that another document may have too."""
     texts = docs.select(row_key().alias("row"), text_bytes().alias("text"))
     line_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    n_lines = docs.agg(F.sum(line_breaks + 1)).first()[0] or 0
+    n_lines, n_bytes = docs.agg(F.sum(line_breaks + 1), F.sum(F.octet_length("text"))).first()
+    n_lines = n_lines or 0
+    if not fits_one_filter(n_lines, max_filter_bytes):
+        schema = pa.schema({"row": to_arrow_type(texts.schema["row"].dataType.toNullable())} | SUSPECT)
+        size = n_bytes + LINE_OVERHEAD_BYTES * n_lines
+        return map_with_sharded_filters(texts, _key_hashes, size, partial(_block_suspects, schema), schema)
     twice = twice_seen_filter(texts.select("text"), _key_hashes, n_lines, max_filter_bytes)
     suspects = per_row(partial(_suspects, docs.sparkSession.sparkContext.broadcast(twice)), SUSPECTS)
     return texts.select("row", suspects("text").alias("suspects")).select("row", F.inline("suspects"))
@@ -79,6 +96,13 @@ def _suspects(twice: Broadcast, text: bytes) -> list[tuple[bytes, list[int]]]:
     return [line for line, suspected in zip(lines.items(), may_repeat(twice.value, hash_each(lines))) if suspected]
 
 
+def _block_suspects(schema: pa.Schema, block: pa.Table, suspected: np.ndarray) -> pa.Table:
+    documents = zip(block["row"].to_pylist(), block["text"].to_pylist())
+    lines = [(row, *line) for row, text in documents for line in _lines_by_key(text).items()]
+    suspects = compress(lines, np.isin(hash_each([key for _, key, _ in lines]), suspected))
+    return pa.Table.from_pylist([dict(zip(schema.names, suspect)) for suspect in suspects], schema)
+
+
 def _without_lines(line_numbers: Column) -> Column:
     def result(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)

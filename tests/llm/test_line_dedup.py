@@ -48,11 +48,18 @@ def test_the_first_occurrence_can_stay(spark):
     assert dict(kept.collect()) == {2: "intro\nMenu", 5: "", 9: "own\nown"}
 
 
-def test_few_single_lines_are_suspected_and_no_repeat_is_missed(spark):
+@pytest.mark.parametrize("max_filter_bytes", [1_000_000, 8])
+def test_few_single_lines_are_suspected_and_no_repeat_is_missed(spark, max_filter_bytes):
     texts = ["\n".join([f"pair {n % 50}", *(f"line {n} {k}" for k in range(100))]) for n in range(100)]
-    suspects = Counter(bytes(row.key[:4]) for row in suspected_lines(documents(spark, texts)).collect())
+    found = suspected_lines(documents(spark, texts), max_filter_bytes).collect()
+    suspects = Counter(bytes(row.key[:4]) for row in found)
     assert suspects[b"pair"] == 100 and suspects[b"line"] < 100
 
 
+@pytest.mark.parametrize("texts", [[], [None, "", " \n\n"], ["only one"]])
+def test_sharded_filters_with_nothing_to_suspect(spark, texts):
+    assert suspected_lines(documents(spark, texts), max_filter_bytes=0).collect() == []
+
+
 def test_the_query_matches_sql(spark, medium_dir):
     assert_matches_corpus_sql(repeated_line_report(spark, medium_dir), medium_dir, REPEATED_LINE_REPORT_SQL)
