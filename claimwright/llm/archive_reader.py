@@ -35,7 +35,10 @@ TIMESTAMP_DIGITS = 14
 # The wanted records that start in one stretch of this size are fetched by one read.
 STRETCH_BYTES = 1024**2
 ENTRIES_PER_BATCH = 10_000
+
+# A batch of records ends at whichever bound it reaches first.
 RECORDS_PER_BATCH = 256
+PAYLOAD_BYTES_PER_BATCH = 8 * 1024**2
 
 PLACE = {"archive": pa.string(), "member": pa.string(), "offset": pa.int64(), "length": pa.int64()}
 INDEX = pa.schema(PLACE | dict.fromkeys(["url", "timestamp", "mime"], pa.string()))
@@ -87,18 +90,24 @@ def read_records(index: DataFrame) -> DataFrame:
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
-def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+def resolve_revisits(records: DataFrame, columns: Sequence[str], by_digest: bool = False) -> DataFrame:
     """Add ``original``, a struct of these columns: a revisit's from the record it refers to, any other's its own.
 
     It is null for a revisit whose original is absent. ``records`` is read three times, so store it first.
+
+    Naming the original is optional in a WARC file. With ``by_digest``, it is the response or resource that states the
+    same payload digest as the revisit; of several, the one with the smallest record id.
     """
     records = records.drop("original")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     others = records.where(~is_revisit).withColumn("original", F.struct(*columns))
-    originals = others.select(F.col("record_id").alias("refers_to_record"), "original")
+    if by_digest:
+        link, candidates = "stated_digest", others.where(F.col("record_type").isin("response", "resource"))
+    else:
+        link, candidates = "refers_to_record", others.withColumn("refers_to_record", F.col("record_id"))
     # Stored, so that Spark can split the join where a great many revisits refer to one record.
-    originals = store(originals.dropDuplicates(["refers_to_record"]))
-    return others.unionByName(records.where(is_revisit).join(originals, "refers_to_record", "left"))
+    originals = store(candidates.groupBy(link).agg(F.min_by("original", F.struct("record_id")).alias("original")))
+    return others.unionByName(records.where(is_revisit).join(originals, link, "left"))
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -166,8 +175,15 @@ def _scanned_entries(warc: dict, file: pa.NativeFile) -> Iterator[dict]:
 
 def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places = (place for batch in batches for place in batch.to_pylist())
-    for records in batched(_records(places), RECORDS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(records), RECORDS)
+    held, n_bytes = [], 0
+    for record in _records(places):
+        held.append(record)
+        n_bytes += len(record.get("payload", b""))
+        if len(held) >= RECORDS_PER_BATCH or n_bytes >= PAYLOAD_BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, RECORDS)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, RECORDS)
 
 
 def _records(places: Iterator[dict]) -> Iterator[dict]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from claimwright.llm import warc_records, zip_directory
+from claimwright.llm import archive_reader, warc_records, zip_directory
 from claimwright.llm.archive_reader import find_archives, read_index, read_records, resolve_revisits
 from claimwright.llm.archive_writer import write_archives
 from claimwright.llm.queries import archived_pages, read_corpus_table
@@ -161,3 +161,28 @@ def test_the_query_matches_sql(spark, small_dir, tmp_path):
     pages.union(copies).toPandas().to_parquet(tmp_path / "pages.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{small_dir}/documents.parquet")
     assert_matches_corpus_sql(archived_pages(spark, str(tmp_path)), tmp_path, ARCHIVED_PAGES_SQL)
+
+
+def test_revisits_that_name_no_record_are_resolved_by_digest(spark):
+    rows = [
+        ("response", "<2>", "A", "second"),
+        ("resource", "<1>", "A", "first"),
+        ("request", "<0>", "A", "asked"),
+        ("response", "<3>", None, "no digest"),
+        ("revisit", "<4>", "A", "again"),
+        ("revisit", "<5>", "B", "original absent"),
+        ("revisit", "<6>", None, "nothing stated"),
+    ]
+    records = small_table(spark, rows, "record_type string, record_id string, stated_digest string, url string")
+    resolved = resolve_revisits(records, ["url"], by_digest=True).select("url", "original.url").collect()
+    revisited = {"again": "first", "original absent": None, "nothing stated": None}
+    assert sorted(map(tuple, resolved)) == sorted((url, revisited.get(url, url)) for *_, url in rows)
+
+
+def test_batches_of_records_are_bounded_in_bytes(spark, tmp_path, monkeypatch):
+    pages = small_table(spark, [(n, None, str(n) * 400) for n in range(7)], "page_id long, url string, html string")
+    index = read_index(write_archives(pages.coalesce(1), str(tmp_path / "archives")))
+    places = index.selectExpr("archive", "member", "offset", "length", "0 AS stretch").orderBy("archive", "offset")
+    monkeypatch.setattr(archive_reader, "PAYLOAD_BYTES_PER_BATCH", 1_000)
+    batches = archive_reader._record_batches(iter(places.toArrow().to_batches()))
+    assert [batch.num_rows for batch in batches] == [3, 3, 1]
