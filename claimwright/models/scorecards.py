@@ -2,6 +2,7 @@
 
 A small table is compiled into column expressions, so scoring shuffles nothing. A table beyond
 ``MAX_COMPILED_TERMS`` stays distributed and is joined to the members' feature values instead.
+A term's feature is known if it is one of ``names``.
 """
 
 from collections import defaultdict
@@ -20,36 +21,40 @@ MAX_COMPILED_TERMS = 100
 N_REASONS = 3
 
 
-def hinge_values(features: DataFrame, terms: DataFrame) -> DataFrame:
+def hinge_values(features: DataFrame, terms: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     """Per member and model with hinges: their values in term order, null for a missing or unknown feature."""
     hinges = terms.where(F.col("feature") != INTERCEPT)
     if models := _compiled_models(hinges):
-        values = {model: F.array(*map(_term_value, own)) for model, own in models.items()}
+        values = {model: F.array(*(_term_value(term, names) for term in own)) for model, own in models.items()}
         return _row_per_model(features, ["member_id"], values, "hinge_values")
     in_term_order = F.sort_array(F.collect_list(F.struct("term_id", "value")))
-    joined = _joined_values(features, ["member_id"], hinges)
+    joined = _joined_values(features, ["member_id"], hinges, names)
     return joined.groupBy("model", "member_id").agg(in_term_order["value"].alias("hinge_values"))
 
 
-def scorecard_scores(features: DataFrame, terms: DataFrame, keep: Sequence[str] = ("member_id",)) -> DataFrame:
+def scorecard_scores(
+    features: DataFrame, terms: DataFrame, keep: Sequence[str] = ("member_id",), names: Sequence[str] = FEATURES
+) -> DataFrame:
     """Per member and model: ``score`` and ``predicted``, null if a feature the model uses is missing or unknown."""
     if models := _compiled_models(terms):
-        sums = {model: sum(term.weight * _term_value(term) for term in own) for model, own in models.items()}
+        sums = {model: sum(term.weight * _term_value(term, names) for term in own) for model, own in models.items()}
         log_odds = _row_per_model(features, keep, sums, "log_odds")
     else:
         total = F.when(F.count("value") == F.count("*"), F.sum(F.col("weight") * F.col("value")))
-        log_odds = _joined_values(features, keep, terms).groupBy("model", *keep).agg(total.alias("log_odds"))
+        log_odds = _joined_values(features, keep, terms, names).groupBy("model", *keep).agg(total.alias("log_odds"))
     scores = log_odds.select("model", *keep, probability(F.col("log_odds")).alias("score"))
     return scores.withColumn("predicted", predicted_class(F.col("score")))
 
 
-def top_reasons(features: DataFrame, terms: DataFrame, n_reasons: int = N_REASONS) -> DataFrame:
+def top_reasons(
+    features: DataFrame, terms: DataFrame, n_reasons: int = N_REASONS, names: Sequence[str] = FEATURES
+) -> DataFrame:
     """Per model and member it predicts to be high-cost: the features whose terms raise the log-odds most."""
-    flagged = scorecard_scores(features, terms, keep=features.columns).where(F.col("predicted") == 1)
+    flagged = scorecard_scores(features, terms, features.columns, names).where(F.col("predicted") == 1)
     hinges = terms.where(F.col("feature") != INTERCEPT)
     largest_first = Window.partitionBy("model", "member_id").orderBy(F.desc("log_odds"), "slot")
     return (
-        _joined_values(materialize(flagged), ["model", "member_id", "score"], hinges)
+        _joined_values(materialize(flagged), ["model", "member_id", "score"], hinges, names)
         .groupBy("model", "member_id", "score", "slot", "feature", "x")
         .agg(F.sum(F.col("weight") * F.col("value")).alias("log_odds"))
         .where(F.col("log_odds") > 0)
@@ -69,8 +74,8 @@ def _compiled_models(terms: DataFrame) -> dict[str, list[Row]]:
     return models
 
 
-def _term_value(term: Row) -> Column:
-    if term.feature in FEATURES:
+def _term_value(term: Row, names: Sequence[str]) -> Column:
+    if term.feature in names:
         return hinge(F.col(term.feature).cast("double"), term.knot, term.direction)
     return F.lit(1.0 if term.feature == INTERCEPT else None).cast("double")
 
@@ -80,14 +85,14 @@ def _row_per_model(features: DataFrame, keep: Sequence[str], values: dict[str, C
     return features.select(*keep, F.inline(F.array(*rows))).select("model", *keep, name)
 
 
-def _joined_values(features: DataFrame, keep: Sequence[str], terms: DataFrame) -> DataFrame:
+def _joined_values(features: DataFrame, keep: Sequence[str], terms: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per member and term, with the feature ``x`` and the term's ``value``.
 
     A row that keeps a ``model`` meets only that model's terms. Terms that name no feature meet the empty slot 0.
     """
-    slots = F.array_prepend(double_array(FEATURES), F.lit(None).cast("double"))
+    slots = F.array_prepend(double_array(names), F.lit(None).cast("double"))
     inputs = features.select(*keep, F.posexplode(slots).alias("slot", "x"))
-    slot = F.array_position(constant_array(FEATURES, "string"), F.col("feature")).cast("int")
+    slot = F.array_position(constant_array(names, "string"), F.col("feature")).cast("int")
     value = F.when(F.col("feature") == INTERCEPT, 1.0).otherwise(hinge(F.col("x"), F.col("knot"), F.col("direction")))
     on = ["model", "slot"] if "model" in keep else ["slot"]
     return lookup_join(inputs, terms.withColumn("slot", slot), on).withColumn("value", value)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimwright.levels import DEFAULT_LEVELS, Levels
 from claimwright.models.knots import N_LEVELS, grid_levels
 from claimwright.operators import sketches
-from claimwright.operators.features import FEATURES, is_complete, unlabeled_features
+from claimwright.operators.features import is_complete, unlabeled_features
 from claimwright.plans.catalog import job
 from claimwright.plans.evaluation import labeled_scores
 from claimwright.sources.schemas import CORE_TABLES
@@ -18,10 +19,12 @@ def approx_cost_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_knot_grid(spark: SparkSession, data_dir: str, n_levels: int = N_LEVELS) -> DataFrame:
+def approx_knot_grid(
+    spark: SparkSession, data_dir: str, n_levels: int = N_LEVELS, levels: Levels = DEFAULT_LEVELS
+) -> DataFrame:
     """Estimate the candidate knots of all features in one pass, to within 0.002 in rank."""
-    members = unlabeled_features(*read_tables(spark, data_dir, *CORE_TABLES)).where(is_complete())
-    return sketches.estimated_knots(members, FEATURES, grid_levels(n_levels))
+    members = unlabeled_features(*read_tables(spark, data_dir, *CORE_TABLES), levels=levels)
+    return sketches.estimated_knots(members.where(is_complete(levels.features)), levels.features, grid_levels(n_levels))
 
 
 @job

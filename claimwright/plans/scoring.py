@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.levels import Levels
+from claimwright.levels import DEFAULT_LEVELS, Levels
 from claimwright.models import scorecards
 from claimwright.models.storage import load_model
 from claimwright.operators.evaluation import calibration_bands, scored_members
@@ -20,40 +20,47 @@ from claimwright.vocabulary import PLAN_YEARS
 
 
 @job
-def hinge_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+def hinge_basis(spark: SparkSession, data_dir: str, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Expand every member's features into the hinge values of each stored model."""
     *inputs, terms = read_tables(spark, data_dir, *CORE_TABLES, "hinge_terms")
-    return scorecards.hinge_values(unlabeled_features(*inputs), terms)
+    return scorecards.hinge_values(unlabeled_features(*inputs, levels=levels), terms, levels.features)
 
 
 @job
-def stored_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_scores(spark: SparkSession, data_dir: str, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Score the whole roster with each stored model, giving probability and class."""
     *inputs, terms = read_tables(spark, data_dir, *CORE_TABLES, "hinge_terms")
-    return scorecards.scorecard_scores(unlabeled_features(*inputs), terms)
+    return scorecards.scorecard_scores(unlabeled_features(*inputs, levels=levels), terms, names=levels.features)
 
 
 @job
-def stored_model_reasons(spark: SparkSession, data_dir: str, n_reasons: int = scorecards.N_REASONS) -> DataFrame:
+def stored_model_reasons(
+    spark: SparkSession, data_dir: str, n_reasons: int = scorecards.N_REASONS, levels: Levels = DEFAULT_LEVELS
+) -> DataFrame:
     """Explain why a stored model flags a member: the features that add most to their log-odds.
 
     Covers the members whom a model predicts to be high-cost, so that outreach knows what to talk about.
     """
     *inputs, terms = read_tables(spark, data_dir, *CORE_TABLES, "hinge_terms")
-    return scorecards.top_reasons(unlabeled_features(*inputs), terms, n_reasons)
+    return scorecards.top_reasons(unlabeled_features(*inputs, levels=levels), terms, n_reasons, levels.features)
 
 
 @job
-def stored_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_calibration(spark: SparkSession, data_dir: str, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Check whether each stored model's probabilities come true, in ten bands of predicted risk."""
-    members = member_features(spark, data_dir).withColumn("label", F.col(TARGET))
-    scores = scorecards.scorecard_scores(members, read_table(spark, data_dir, "hinge_terms"), ["member_id", "label"])
+    members = member_features(spark, data_dir, levels=levels).withColumn("label", F.col(TARGET))
+    terms = read_table(spark, data_dir, "hinge_terms")
+    scores = scorecards.scorecard_scores(members, terms, ["member_id", "label"], levels.features)
     return calibration_bands(scores.where(F.col("score").isNotNull()))
 
 
 @job
 def stored_model_backtest(
-    spark: SparkSession, data_dir: str, scores: str | None = None, permilles: Sequence[int] = BACKTEST_PERMILLES
+    spark: SparkSession,
+    data_dir: str,
+    scores: str | None = None,
+    permilles: Sequence[int] = BACKTEST_PERMILLES,
+    levels: Levels = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Compare each model's list, at budgets in thousandths, with simply taking last year's costliest members.
 
@@ -61,7 +68,7 @@ def stored_model_backtest(
     """
     members, claims = read_tables(spark, data_dir, "members", "claims")
     costs = with_high_cost_label(with_yearly_cents(members.select("member_id"), claims, *PLAN_YEARS))
-    table = read_scores(spark, data_dir, scores) if scores else stored_model_scores(spark, data_dir)
+    table = read_scores(spark, data_dir, scores) if scores else stored_model_scores(spark, data_dir, levels)
     return backtest(scored_members(table, costs), permilles)
 
 

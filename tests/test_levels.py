@@ -3,17 +3,19 @@ import pytest
 
 from claimwright.cli import main
 from claimwright.levels import DEFAULT_LEVELS, Levels
-from claimwright.models import boosting
+from claimwright.models import boosting, scorecards
 from claimwright.models.storage import load_model
-from claimwright.plans import campaign, features, scoring, splines, training
+from claimwright.plans import campaign, estimates, features, scoring, splines, training
 from claimwright.sources.schemas import CORE_TABLES
 from claimwright.sources.tables import read_table, table_path
+from tests.support import assert_same_rows
 
 # Made-up names, in place of the default ones, that are awkward in a column name or in SQL.
 OWN = Levels(
     ("Gold 2.0", "type", "O'Neil `100%2E`, é", "${plan} a\\b"),
     ("emergency", "inpatient", "day.care", "drug's", 'G.P. "visit"', "other"),
 )
+OWN_FEATURES = dict(zip(DEFAULT_LEVELS.features, OWN.features))
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +26,7 @@ def renamed_dir(spark, small_dir, tmp_path_factory):
     for table in CORE_TABLES:
         renamed = read_table(spark, small_dir, table).replace({"other": "unlisted"} | names)
         renamed.write.parquet(table_path(folder, table))
+    read_table(spark, small_dir, "hinge_terms").replace(OWN_FEATURES).write.parquet(table_path(folder, "hinge_terms"))
     return folder
 
 
@@ -56,7 +59,33 @@ def test_other_names_change_no_figure(spark, small_dir, renamed_dir, job):
         for result in (job(spark, small_dir), job(spark, renamed_dir, levels=OWN))
     )
     assert len(usual)
-    pd.testing.assert_frame_equal(own, usual.rename(columns=dict(zip(DEFAULT_LEVELS.features, OWN.features))))
+    pd.testing.assert_frame_equal(own, usual.rename(columns=OWN_FEATURES))
+
+
+@pytest.mark.parametrize(
+    ("job", "compiled"),
+    [
+        (scoring.hinge_basis, True),
+        (scoring.hinge_basis, False),
+        (scoring.stored_model_scores, True),
+        (scoring.stored_model_scores, False),
+        (scoring.stored_model_reasons, True),
+        (scoring.stored_model_calibration, True),
+        (scoring.stored_model_backtest, True),
+    ],
+)
+def test_stored_models_may_use_own_features(spark, small_dir, renamed_dir, monkeypatch, job, compiled):
+    if not compiled:
+        monkeypatch.setattr(scorecards, "MAX_COMPILED_TERMS", 0)
+    used = {term.feature for term in read_table(spark, renamed_dir, "hinge_terms").collect()}
+    usual = job(spark, small_dir).replace(OWN_FEATURES).collect()
+    assert usual and used & (set(OWN.features) - set(DEFAULT_LEVELS.features))
+    assert_same_rows(job(spark, renamed_dir, levels=OWN).collect(), usual)
+
+
+def test_estimated_knots_cover_own_features(spark, renamed_dir):
+    knots = estimates.approx_knot_grid(spark, renamed_dir, levels=OWN).collect()
+    assert {row.feature for row in knots} == set(OWN.features)
 
 
 def test_saved_models_remember_their_levels(spark, renamed_dir, tmp_path, monkeypatch):
