@@ -1,8 +1,17 @@
-"""Ridge logistic regression on a bounded sample of packed presence bits, by truncated Newton steps."""
+"""Ridge logistic regression on present-or-absent features, by truncated Newton steps, in memory or on the cluster."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from claimwright.llm.arrays import offsets_of
+from claimwright.sources.workspace import store
 
 MAX_NEWTON_STEPS = 40
 MAX_GRADIENT_STEPS = 30
@@ -11,6 +20,14 @@ TOLERANCE = 1e-3
 # Enough to keep the intercept finite when all labels are alike.
 INTERCEPT_PENALTY = 0.01
 
+# A task works through its rows in blocks of about this size.
+BLOCK_BYTES = 2**21
+
+# The tasks' sums are added in a tree in which nothing receives many more than this.
+FAN_IN = 16
+
+Product = Callable[[np.ndarray], np.ndarray]
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -log_odds))
@@ -19,20 +36,76 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def fit_logistic(bits: np.ndarray, scales: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
     """The intercept and coefficients. A feature is its scale where its bit is set in a row of ``bits``, else 0."""
     design = _PackedDesign(bits, scales)
-    penalties = np.append(INTERCEPT_PENALTY, np.ones(len(scales)))
 
     def loss(coefficients: np.ndarray) -> float:
-        log_odds = design.times(coefficients)
-        return (np.logaddexp(0.0, log_odds) - labels * log_odds).sum() + penalties @ coefficients**2 / 2
+        return _losses(design.times(coefficients), labels).sum()
+
+    def derivatives(coefficients: np.ndarray) -> tuple[np.ndarray, Product]:
+        fitted = sigmoid(design.times(coefficients))
+
+        def hessian_times(vector: np.ndarray) -> np.ndarray:
+            return design.transposed_times(fitted * (1 - fitted) * design.times(vector))
+
+        return design.transposed_times(fitted - labels), hessian_times
+
+    return _minimise(loss, derivatives, len(scales))
+
+
+def fit_logistic_on_cluster(rows: DataFrame, scales: np.ndarray) -> tuple[float, np.ndarray]:
+    """``fit_logistic`` for ``rows(label, features)``, where ``features`` is the bytes of the int32 positions present.
+
+    The rows stay on the cluster and each pass returns one sum per feature. The result is the same to the last bit
+    however they are ordered or partitioned.
+    """
+    rows, factors = store(rows.select("label", "features")), np.append(1.0, scales)
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("features"))).first()
+    n_tasks = min((n_bytes or 0) // BLOCK_BYTES + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    blocks = rows.repartition(n_tasks).rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def total(statistic: Callable, *arguments) -> np.ndarray:
+        sums = blocks.mapPartitions(lambda own: [sum(statistic(block, n_rows, *arguments) for block in own)])
+        return sums.treeReduce(np.add, max(1, math.ceil(math.log(n_tasks, FAN_IN))))
+
+    def loss(coefficients: np.ndarray) -> float:
+        return float(total(_Block.loss, coefficients * factors))
+
+    def derivatives(coefficients: np.ndarray) -> tuple[np.ndarray, Product]:
+        weights = coefficients * factors
+
+        def hessian_times(vector: np.ndarray) -> np.ndarray:
+            return total(_Block.hessian_times, weights, vector * factors) * factors
+
+        return total(_Block.gradient, weights) * factors, hessian_times
+
+    try:
+        return _minimise(loss, derivatives, len(scales))
+    finally:
+        blocks.unpersist()
+
+
+def _losses(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0.0, log_odds) - labels * log_odds
+
+
+def _minimise(
+    data_loss: Callable[[np.ndarray], float],
+    derivatives: Callable[[np.ndarray], tuple[np.ndarray, Product]],
+    n_features: int,
+) -> tuple[float, np.ndarray]:
+    """Minimise a loss plus the ridge penalty, given the loss's gradient and its Hessian's product with a vector."""
+    penalties = np.append(INTERCEPT_PENALTY, np.ones(n_features))
+
+    def loss(coefficients: np.ndarray) -> float:
+        return data_loss(coefficients) + penalties @ coefficients**2 / 2
 
     def hessian_times(vector: np.ndarray) -> np.ndarray:
-        return design.transposed_times(fitted * (1 - fitted) * design.times(vector)) + penalties * vector
+        return data_hessian_times(vector) + penalties * vector
 
     coefficients = np.zeros(len(penalties))
     current = loss(coefficients)
     for _ in range(MAX_NEWTON_STEPS):
-        fitted = sigmoid(design.times(coefficients))
-        gradient = design.transposed_times(fitted - labels) + penalties * coefficients
+        data_gradient, data_hessian_times = derivatives(coefficients)
+        gradient = data_gradient + penalties * coefficients
         step = _solve(hessian_times, gradient)
         if gradient @ step <= TOLERANCE * current:
             break
@@ -62,7 +135,56 @@ class _PackedDesign:
         return np.append(vector.sum(), (cell_sums @ self.byte_bits).ravel()[: len(self.scales)] * self.scales)
 
 
-def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+class _Block(NamedTuple):
+    """Some of ``n_rows`` sparse rows: their columns end to end, each row's starting with the constant column 0."""
+
+    labels: np.ndarray
+    columns: np.ndarray
+    offsets: np.ndarray
+
+    def loss(self, n_rows: int, weights: np.ndarray) -> float:
+        return _on_grid(_losses(self.times(weights), self.labels), n_rows * (1 + np.abs(weights).sum())).sum()
+
+    def gradient(self, n_rows: int, weights: np.ndarray) -> np.ndarray:
+        return self.transposed_times(_on_grid(sigmoid(self.times(weights)) - self.labels, n_rows), len(weights))
+
+    def hessian_times(self, n_rows: int, weights: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        fitted = sigmoid(self.times(weights))
+        terms = _on_grid(fitted * (1 - fitted) * self.times(vector), n_rows * np.abs(vector).sum() / 4)
+        return self.transposed_times(terms, len(weights))
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(vector.take(self.columns), self.offsets[:-1])
+
+    def transposed_times(self, vector: np.ndarray, n_columns: int) -> np.ndarray:
+        return np.bincount(self.columns, np.repeat(vector, np.diff(self.offsets)), n_columns)
+
+
+def _blocks(rows: Iterator[Row]) -> Iterator[_Block]:
+    def block() -> _Block:
+        columns = np.concatenate(runs)
+        narrow = columns.astype(np.min_scalar_type(columns.max()))
+        return _Block(np.array(labels), narrow, offsets_of([len(run) for run in runs]))
+
+    labels, runs, n_bytes = [], [], 0
+    for label, features in rows:
+        labels.append(label)
+        runs.append(np.append(0, np.frombuffer(features, np.int32) + 1))
+        n_bytes += len(features)
+        if n_bytes >= BLOCK_BYTES:
+            yield block()
+            labels, runs, n_bytes = [], [], 0
+    if runs:
+        yield block()
+
+
+def _on_grid(terms: np.ndarray, bound: float) -> np.ndarray:
+    """Terms rounded so that every sum of them up to ``bound`` is exact, and thus the same in any order."""
+    spacing = 2 * np.spacing(float(bound))
+    return np.rint(terms / spacing) * spacing
+
+
+def _solve(times: Product, target: np.ndarray) -> np.ndarray:
     """Conjugate gradients, until the residual has shrunk to a tenth."""
     solution, residual, direction = np.zeros_like(target), target, target
     for _ in range(MAX_GRADIENT_STEPS):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimwright.llm.arrays import distinct
 from claimwright.llm.fingerprints import MULTIPLIER
-from claimwright.llm.sparse_logistic import fit_logistic, sigmoid
+from claimwright.llm.sparse_logistic import fit_logistic, fit_logistic_on_cluster, sigmoid
 from claimwright.llm.tasks import hash_sample, limit_batches, per_batch, whole_text
 from claimwright.sources.workspace import store
 
@@ -24,7 +24,9 @@ NGRAM_LENGTHS = (3, 4, 5)
 HASH_BITS = 22
 
 MAX_TRAINING_ROWS = 50_000
-MAX_FEATURES = 2_048
+
+# A training matrix of up to this size is fitted in memory, which saves many short jobs; a larger one on the cluster.
+MAX_LOCAL_BYTES = 13_000_000
 
 # The G statistic that chance exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
@@ -54,29 +56,29 @@ class ToxicityModel:
         return per_batch(partial(_scores, self.ngrams, self.weights, self.intercept), pa.float64())(whole_text())
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, max_features: int = MAX_FEATURES
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """Learn from the documents that ``labels(doc_id, toxic)`` marks 0 or 1.
 
-    At most ``max_training_rows`` of them are used, chosen by a hash of the id. Spark counts their n-grams; the weights
-    are then fitted on one bit per row and feature, 13 MB at most with the defaults. Labels without an id, a value or a
-    document are ignored. An id with several labels is toxic if any says so, and one with several texts is learned
-    from the last in sort order. Without labels every score is just below 0.5, so nothing is rejected.
+    Equal texts count once, as toxic if at least half of their labelled rows are. At most ``max_training_rows``
+    distinct texts are used, chosen by a hash of the text, and every n-gram that passes the evidence test gets a weight.
+    Labels without an id, a value or a document are ignored. An id with several labels is toxic if any says so, and one
+    with several texts labels them all. Without labels every score is just below 0.5, so nothing is rejected.
     """
-    marked = labels.where(F.col("toxic").cast("int").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
-    marked = store(marked.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
-    chosen = hash_sample(marked, "doc_id", marked.count(), max_training_rows)
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = store(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-
-    ngrams, ratios = _log_count_ratios(sample, max_features)
-    presence = per_batch(partial(_presence_bits, ngrams), pa.binary())("text")
-    rows = sample.select("doc_id", "toxic", presence.alias("bits")).toArrow().sort_by("doc_id")
-    if not rows.num_rows:
+    sample = _training_texts(docs, labels, max_training_rows)
+    ngrams, ratios = _log_count_ratios(sample)
+    n_rows, row_bytes = sample.count(), (len(ngrams) + 7) // 8
+    if not n_rows:
         return ToxicityModel(ngrams, ratios, -1e-6)
-    bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(rows.num_rows, (len(ngrams) + 7) // 8)
-    intercept, coefficients = fit_logistic(bits, ratios, rows["toxic"].to_numpy())
+    # Beside the bits, the fit in memory holds 256 doubles for each byte of a row.
+    if (n_rows + 256 * 8) * row_bytes <= MAX_LOCAL_BYTES:
+        presence = per_batch(partial(_presence_bits, ngrams), pa.binary())("text")
+        rows = sample.select("digest", "toxic", presence.alias("bits")).toArrow().sort_by("digest")
+        bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(n_rows, row_bytes)
+        intercept, coefficients = fit_logistic(bits, ratios, rows["toxic"].to_numpy())
+    else:
+        positions = per_batch(partial(_presence_positions, ngrams), pa.binary())("text")
+        rows = sample.select(F.col("toxic").alias("label"), positions.alias("features"))
+        intercept, coefficients = fit_logistic_on_cluster(rows, ratios)
     return ToxicityModel(ngrams, coefficients * ratios, intercept)
 
 
@@ -92,8 +94,20 @@ def hashed_ngrams(text: str) -> np.ndarray:
     return (np.concatenate(found) >> (64 - HASH_BITS)).view(np.int64)
 
 
-def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams with the strongest evidence, and for each the log of its share in toxic over other texts."""
+def _training_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """Up to ``max_rows`` distinct labelled texts. Copies are found by digest, so only the chosen texts are shuffled."""
+    toxic = F.col("toxic").cast("int")
+    marked = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
+    texts, digest = docs.select("doc_id", whole_text().alias("text")), F.unhex(F.sha2("text", 256))
+    copies = texts.select("doc_id", digest.alias("digest")).join(marked, "doc_id").groupBy("digest")
+    unique = store(copies.agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")))
+    chosen = hash_sample(unique, "digest", unique.count(), max_rows)
+    found = texts.withColumn("digest", digest).join(F.broadcast(chosen), ["doc_id", "digest"])
+    return store(found.select("digest", "toxic", "text").distinct())
+
+
+def _log_count_ratios(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams that pass the evidence test, and for each the log of its share in toxic over other texts."""
     limit_batches(sample.sparkSession)
     counts = sample.select("toxic", "text").mapInArrow(_count_ngrams, "ngram long, clean long, toxic long")
     counts = store(counts.groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
@@ -108,8 +122,8 @@ def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
     # One made-up occurrence, split like all real ones, keeps the ratio finite and favours neither class.
     ratio = F.log((toxic + share) / all_toxic) - F.log((clean + 1 - share) / all_clean)
     evidence = 2 * (surprise(toxic, share) + surprise(clean, 1 - share))
-    strongest = counts.where(evidence > MIN_EVIDENCE).orderBy(evidence.desc(), "ngram").limit(max_features)
-    features = strongest.select("ngram", ratio.alias("ratio")).toArrow()
+    significant = counts.where(evidence > MIN_EVIDENCE).select("ngram", ratio.alias("ratio"))
+    features = significant.toArrow().sort_by("ngram")
     return features["ngram"].to_numpy(), features["ratio"].to_numpy()
 
 
@@ -138,5 +152,10 @@ def _presence_bits(ngrams: np.ndarray, texts: pa.Array) -> pa.Array:
     return pa.array([np.packbits(present).tobytes() for present in _presence(ngrams, texts)], pa.binary())
 
 
+def _presence_positions(ngrams: np.ndarray, texts: pa.Array) -> pa.Array:
+    found = map(np.flatnonzero, _presence(ngrams, texts))
+    return pa.array([positions.astype(np.int32).tobytes() for positions in found], pa.binary())
+
+
 def _scores(ngrams: np.ndarray, weights: np.ndarray, intercept: float, texts: pa.Array) -> pa.Array:
     return pa.array(sigmoid(intercept + np.array([weights[present].sum() for present in _presence(ngrams, texts)])))

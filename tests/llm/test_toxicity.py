@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from claimwright.llm import sparse_logistic, toxicity
 from claimwright.llm.queries import is_held_out, read_corpus_table, toxicity_model, toxicity_scores
 from claimwright.llm.sparse_logistic import fit_logistic, sigmoid
-from claimwright.llm.toxicity import fit_toxicity
+from claimwright.llm.toxicity import fit_toxicity, hashed_ngrams
 from claimwright.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, assert_own_columns_kept, documents, prose
 from tests.support import dense_logistic, pairwise_auc
@@ -59,3 +60,49 @@ def test_held_out_labels_do_not_reach_the_model(spark, small_dir, tmp_path):
     labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     honest, other = toxicity_model(spark, docs, small_dir), toxicity_model(spark, docs.repartition(3), str(tmp_path))
     assert len(honest.weights) and honest.weights.tolist() == other.weights.tolist()
+
+
+def test_every_significant_ngram_gets_a_weight(spark):
+    # Made up for the test: a long run of nonsense that many toxic texts share, and a rarer insult.
+    rant = " ".join(f"z{word[1:]}q" for word in prose("rant", 800))
+    endings = [rant] * 30 + [INSULT] * 30 + [""] * 240
+    docs = documents(spark, [" ".join([*prose(n, 150), ending]) for n, ending in enumerate(endings)])
+    model = fit_toxicity(docs, small_table(spark, [(n, int(n < 60)) for n in range(300)], LABELS))
+    assert set(hashed_ngrams(INSULT)) <= set(model.ngrams[model.weights > 0])
+    assert np.count_nonzero(model.weights) > 5_000
+    unseen = documents(spark, [" ".join([*prose("new", 150), ending]) for ending in (rant, INSULT, "")])
+    assert [row.predicted for row in model.score(unseen).collect()] == [1, 1, 0]
+
+
+def test_copies_count_once_before_sampling_and_take_their_majority_label(spark):
+    texts = [" ".join(prose(n, 40) + [INSULT] * (n % 4 == 0)) for n in range(120)]
+    marks = [(n, int(n % 4 == 0)) for n in range(240)] + [(n, int(n % 4 != 0)) for n in range(240, 360)]
+    labels = small_table(spark, marks, LABELS)
+    once, thrice = (fit_toxicity(documents(spark, texts * n), labels, max_training_rows=100) for n in (1, 3))
+    assert len(once.weights) and once.weights.tolist() == thrice.weights.tolist()
+
+
+@pytest.mark.parametrize("toxic", [0, 1])
+def test_held_out_accuracy_when_a_third_of_the_rows_are_copies(spark, medium_dir, toxic):
+    given = read_corpus_table(spark, medium_dir).join(read_corpus_table(spark, medium_dir, "labels"), "doc_id")
+    given = given.select("doc_id", "text", "toxic")
+    longest = given.where(~is_held_out() & (F.col("toxic") == toxic)).orderBy(F.length("text").desc(), "doc_id").first()
+    rows = given.union(spark.range(-(given.count() // 2), 0).select("id", F.lit(longest.text), F.lit(toxic)))
+    model = fit_toxicity(rows.drop("toxic"), rows.drop("text").where(~is_held_out()))
+    tested = model.score(given.where(is_held_out())).collect()
+    assert pairwise_auc([row.toxic for row in tested], [row.score for row in tested]) >= 0.9
+    assert np.mean([row.predicted == row.toxic for row in tested]) >= 0.95
+
+
+def test_the_fit_on_the_cluster_matches_the_one_in_memory_however_it_is_split(spark, monkeypatch):
+    docs = documents(spark, [" ".join(prose(n, 40) + [INSULT] * (n % 4 == 0)) for n in range(200)] + ODD_TEXTS)
+    labels = small_table(spark, [(n, int(n % 4 == 0)) for n in range(200 + len(ODD_TEXTS))], LABELS)
+    local = fit_toxicity(docs, labels)
+    monkeypatch.setattr(toxicity, "MAX_LOCAL_BYTES", 0)
+    whole = fit_toxicity(docs, labels)
+    monkeypatch.setattr(sparse_logistic, "BLOCK_BYTES", 1_000)
+    monkeypatch.setattr(sparse_logistic, "FAN_IN", 3)
+    split = fit_toxicity(docs.repartition(3), labels)
+    assert len(local.weights) and whole.weights == pytest.approx(local.weights, abs=1e-6)
+    assert whole.intercept == pytest.approx(local.intercept, abs=1e-6)
+    assert (split.intercept, split.weights.tolist()) == (whole.intercept, whole.weights.tolist())
