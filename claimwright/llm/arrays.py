@@ -1,5 +1,7 @@
 """NumPy helpers for ragged data: many runs of different lengths, held end to end in one array."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -15,6 +17,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def spans_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
+    """Consecutive slices whose sizes add up to ``budget`` at most. An item that is larger has a slice of its own."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(offsets.searchsorted(offsets[start] + budget, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a new value begins."""
     is_new = np.ones(len(values), bool)
@@ -34,9 +45,10 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(values)])
 
 
-def unpack(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
+def unpack(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a column of runs made by ``pack``."""
-    runs = column.cast(pa.large_binary()).combine_chunks()
+    runs = column.cast(pa.large_binary())
+    runs = runs.combine_chunks() if isinstance(runs, pa.ChunkedArray) else runs
     if not len(runs):
         return np.empty(0, dtype), np.zeros(1, np.int64)
     _, bounds, data = runs.buffers()

@@ -60,18 +60,21 @@ def _is_stars(edges: DataFrame) -> bool:
 
 
 def _contract_all(links_per_task: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contracted() -> pa.RecordBatch:
+        return pa.record_batch(list(contract(np.hstack(held))), ["id", "component_id"])
+
     held = []
     for batch in batches:
         held.append(np.stack([column.to_numpy() for column in batch.columns]))
         if sum(part.shape[1] for part in held) >= links_per_task:
-            yield _contract(np.hstack(held))
+            yield contracted()
             held = []
     if held:
-        yield _contract(np.hstack(held))
+        yield contracted()
 
 
-def _contract(links: np.ndarray) -> pa.RecordBatch:
-    """An edge from each node to the smallest node that these links alone connect it to."""
+def contract(links: np.ndarray) -> np.ndarray:
+    """An edge from each node to the smallest node that these links, two rows of ids, alone connect it to."""
     ids, ends = np.unique(links, return_inverse=True)
     roots = np.arange(len(ids))
     while (ends := ends[:, ends[0] != ends[1]]).size:
@@ -80,4 +83,4 @@ def _contract(links: np.ndarray) -> pa.RecordBatch:
             roots = onward
         ends = roots[ends]
     moved = ids[roots] != ids
-    return pa.record_batch({"id": ids[moved], "component_id": ids[roots][moved]})
+    return np.stack([ids[moved], ids[roots][moved]])

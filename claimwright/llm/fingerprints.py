@@ -15,6 +15,14 @@ def hash_each(items: Collection[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(items))
 
 
+def scrambled(values: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A one-to-one mix of 64-bit values in which every bit depends on all others, and on the seed."""
+    mixed = (values + np.uint64(seed * MULTIPLIER % 2**64)) * np.uint64(MULTIPLIER)
+    for shift in (32, 29):
+        mixed = (mixed ^ mixed >> shift) * np.uint64(MULTIPLIER)
+    return mixed ^ mixed >> 32
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A polynomial hash of every ``width`` consecutive hashes, put together from those of the two halves."""
     if len(hashes) < width:

@@ -14,7 +14,16 @@ from claimwright.llm.queries import near_duplicate_components
 from claimwright.llm.queries_sql import NEAR_DUPLICATE_COMPONENTS_SQL
 from claimwright.sources.tables import small_table
 from claimwright.sources.workspace import store
-from tests.llm.corpora import ODD_TEXTS, ascii_lower, assert_matches_corpus_sql, documents, edited, prose, words_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    ascii_lower,
+    assert_matches_corpus_sql,
+    documents,
+    edited,
+    prose,
+    smallest_reachable,
+    words_of,
+)
 
 
 def awkward_rows():
@@ -45,14 +54,6 @@ def all_links(sets, percent=75):
     return {(a, b): n / (total - n) for a, b, n, total in overlaps if 100 * n >= percent * (total - n)}
 
 
-def smallest_reachable(ids, links):
-    groups = {node: {node} for node in ids}
-    for a, b in links:
-        merged = groups[a] | groups[b]
-        groups.update(dict.fromkeys(merged, merged))
-    return {node: min(group) for node, group in groups.items()}
-
-
 @pytest.fixture
 def verified_pairs(monkeypatch):
     pairs, verify = [], jaccard_join._verified
