@@ -6,6 +6,7 @@ Texts and token ids are reported by their digests, so that two runs can be compa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwright.llm.alignment import LOOKED_UP, SIZES, align_documents
 from claimwright.llm.archive_reader import read_index, read_records, resolve_revisits
 from claimwright.llm.archive_writer import payload_digest, write_archives
 from claimwright.llm.bpe import decode_documents, encode_documents
@@ -15,6 +16,8 @@ from claimwright.llm.neighbours import build_index
 from claimwright.llm.packing import document_pieces, pack_pieces
 from claimwright.llm.pii import find_personal_data
 from claimwright.llm.quality import assess_quality
+from claimwright.llm.simhash import simhash_groups
+from claimwright.llm.spelling import group_variants, letter_runs
 from claimwright.llm.substring_dedup import remove_repeats
 from claimwright.llm.toxicity import ToxicityModel, fit_toxicity
 from claimwright.sources.tables import table_path
@@ -145,3 +148,21 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "record_type",
         F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
     )
+
+
+def token_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its tokens under two tokenizers, their groups and links, and how usual those links are."""
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_documents(read_corpus_table(spark, data_dir))
+    return aligned.select(F.col("doc_id").cast("long"), *SIZES, *LOOKED_UP, digest.alias("groups_sha256"))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SimHash in hex, and the smallest id in its group of near duplicates."""
+    groups = simhash_groups(read_corpus_table(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of the corpus: the words one edit away, and the more frequent spelling that it is a variant of."""
+    return group_variants(letter_runs(read_corpus_table(spark, data_dir)))
