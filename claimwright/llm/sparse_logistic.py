@@ -1,8 +1,12 @@
-"""Ridge logistic regression on present-or-absent features, by truncated Newton steps, in memory or on the cluster."""
+"""Ridge logistic regression on present-or-absent features, fitted on the cluster by L-BFGS.
+
+The rows never leave the executors: each pass sends out the weights and gets back the loss and one sum per feature.
+The objective is strongly convex, so a small gradient means that the one minimum has been reached.
+"""
 
 import math
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,9 +17,12 @@ from pyspark.sql import functions as F
 from claimwright.llm.arrays import offsets_of
 from claimwright.sources.workspace import store
 
-MAX_NEWTON_STEPS = 40
-MAX_GRADIENT_STEPS = 30
-TOLERANCE = 1e-3
+GRADIENT_TOLERANCE = 1e-5
+MAX_PASSES = 2_000
+
+# How many past steps shape the next one. That decides how soon the minimum is reached, not where it lies.
+HISTORY_STEPS = 60
+HISTORY_BYTES = 256 * 1024**2
 
 # Enough to keep the intercept finite when all labels are alike.
 INTERCEPT_PENALTY = 0.01
@@ -26,138 +33,88 @@ BLOCK_BYTES = 2**21
 # The tasks' sums are added in a tree in which nothing receives many more than this.
 FAN_IN = 16
 
-Product = Callable[[np.ndarray], np.ndarray]
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -log_odds))
 
 
-def fit_logistic(bits: np.ndarray, scales: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The intercept and coefficients. A feature is its scale where its bit is set in a row of ``bits``, else 0."""
-    design = _PackedDesign(bits, scales)
-
-    def loss(coefficients: np.ndarray) -> float:
-        return _losses(design.times(coefficients), labels).sum()
-
-    def derivatives(coefficients: np.ndarray) -> tuple[np.ndarray, Product]:
-        fitted = sigmoid(design.times(coefficients))
-
-        def hessian_times(vector: np.ndarray) -> np.ndarray:
-            return design.transposed_times(fitted * (1 - fitted) * design.times(vector))
-
-        return design.transposed_times(fitted - labels), hessian_times
-
-    return _minimise(loss, derivatives, len(scales))
-
+def fit_logistic(rows: DataFrame, scales: np.ndarray) -> tuple[float, np.ndarray]:
+    """The intercept and coefficients for ``rows(label, features)``. A fit that does not converge is an error.
 
-def fit_logistic_on_cluster(rows: DataFrame, scales: np.ndarray) -> tuple[float, np.ndarray]:
-    """``fit_logistic`` for ``rows(label, features)``, where ``features`` is the bytes of the int32 positions present.
-
-    The rows stay on the cluster and each pass returns one sum per feature. The result is the same to the last bit
-    however they are ordered or partitioned.
+    ``features`` holds the int32 positions, counted from 1, of the features that are present. Each then has its scale
+    as its value. The result is the same to the last bit however the rows are ordered or partitioned.
     """
-    rows, factors = store(rows.select("label", "features")), np.append(1.0, scales)
+    rows = store(rows.select("label", "features"))
+    factors, penalties = np.append(1.0, scales), np.append(INTERCEPT_PENALTY, np.ones(len(scales)))
     n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("features"))).first()
     n_tasks = min((n_bytes or 0) // BLOCK_BYTES + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    # Cached NumPy blocks spare each of the many short passes a query plan and a conversion.
     blocks = rows.repartition(n_tasks).rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def total(statistic: Callable, *arguments) -> np.ndarray:
-        sums = blocks.mapPartitions(lambda own: [sum(statistic(block, n_rows, *arguments) for block in own)])
-        return sums.treeReduce(np.add, max(1, math.ceil(math.log(n_tasks, FAN_IN))))
-
-    def loss(coefficients: np.ndarray) -> float:
-        return float(total(_Block.loss, coefficients * factors))
-
-    def derivatives(coefficients: np.ndarray) -> tuple[np.ndarray, Product]:
-        weights = coefficients * factors
-
-        def hessian_times(vector: np.ndarray) -> np.ndarray:
-            return total(_Block.hessian_times, weights, vector * factors) * factors
-
-        return total(_Block.gradient, weights) * factors, hessian_times
+    def objective(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, zero = coefficients * factors, np.zeros(1 + len(factors))
+        sums = blocks.mapPartitions(lambda own: [sum((block.sums(n_rows, weights) for block in own), zero)])
+        total = sums.treeReduce(np.add, max(1, math.ceil(math.log(n_tasks, FAN_IN))))
+        return total[0] + penalties @ coefficients**2 / 2, total[1:] * factors + penalties * coefficients
 
     try:
-        return _minimise(loss, derivatives, len(scales))
+        coefficients = minimise(objective, len(factors))
     finally:
         blocks.unpersist()
-
-
-def _losses(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0.0, log_odds) - labels * log_odds
-
-
-def _minimise(
-    data_loss: Callable[[np.ndarray], float],
-    derivatives: Callable[[np.ndarray], tuple[np.ndarray, Product]],
-    n_features: int,
-) -> tuple[float, np.ndarray]:
-    """Minimise a loss plus the ridge penalty, given the loss's gradient and its Hessian's product with a vector."""
-    penalties = np.append(INTERCEPT_PENALTY, np.ones(n_features))
-
-    def loss(coefficients: np.ndarray) -> float:
-        return data_loss(coefficients) + penalties @ coefficients**2 / 2
-
-    def hessian_times(vector: np.ndarray) -> np.ndarray:
-        return data_hessian_times(vector) + penalties * vector
-
-    coefficients = np.zeros(len(penalties))
-    current = loss(coefficients)
-    for _ in range(MAX_NEWTON_STEPS):
-        data_gradient, data_hessian_times = derivatives(coefficients)
-        gradient = data_gradient + penalties * coefficients
-        step = _solve(hessian_times, gradient)
-        if gradient @ step <= TOLERANCE * current:
-            break
-        while (lower := loss(coefficients - step)) > current:
-            step /= 2
-        coefficients, current = coefficients - step, lower
     return float(coefficients[0]), coefficients[1:]
 
 
-class _PackedDesign:
-    """A design matrix with a leading constant column, multiplied a non-zero byte at a time without unpacking it."""
-
-    def __init__(self, bits: np.ndarray, scales: np.ndarray):
-        self.n_rows, self.n_bytes = bits.shape
-        self.scales = scales
-        self.rows, columns = np.nonzero(bits)
-        self.cells = columns * 256 + bits[self.rows, columns]
-        self.byte_bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
-
-    def times(self, vector: np.ndarray) -> np.ndarray:
-        weights = np.pad(vector[1:] * self.scales, (0, 8 * self.n_bytes - len(self.scales)))
-        cell_values = (weights.reshape(self.n_bytes, 8) @ self.byte_bits.T).ravel()
-        return vector[0] + np.bincount(self.rows, cell_values[self.cells], self.n_rows)
-
-    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        cell_sums = np.bincount(self.cells, vector[self.rows], 256 * self.n_bytes).reshape(self.n_bytes, 256)
-        return np.append(vector.sum(), (cell_sums @ self.byte_bits).ravel()[: len(self.scales)] * self.scales)
+def minimise(objective: Objective, size: int) -> np.ndarray:
+    """The point where a convex function, given with its gradient, has a gradient within the tolerance of zero."""
+    history = deque(maxlen=max(3, min(HISTORY_STEPS, HISTORY_BYTES // (16 * size))))
+    point = np.zeros(size)
+    value, gradient = objective(point)
+    step = -gradient / max(1.0, np.linalg.norm(gradient))
+    for _ in range(MAX_PASSES):
+        if np.linalg.norm(gradient) <= GRADIENT_TOLERANCE:
+            return point
+        next_value, next_gradient = objective(point + step)
+        # Near the minimum, rounding hides a fall in value, but a slope that still points down proves one.
+        if next_value < value or next_gradient @ step <= 0:
+            if step @ (change := next_gradient - gradient) > 0:
+                history.append((step, change))
+            point, value, gradient = point + step, next_value, next_gradient
+            step = -_inverse_hessian_times(history, gradient)
+        else:
+            slope = gradient @ step
+            step = step * np.clip(slope / (slope - next_gradient @ step), 0.1, 0.9)
+    raise RuntimeError(f"the gradient is still {np.linalg.norm(gradient):.3g} after {MAX_PASSES} passes")
+
+
+def _inverse_hessian_times(history: Sequence[tuple[np.ndarray, np.ndarray]], vector: np.ndarray) -> np.ndarray:
+    """The two-loop recursion (Nocedal, 1980) over past steps and the changes in gradient that they brought."""
+    shares = []
+    for step, change in reversed(history):
+        shares.append(step @ vector / (step @ change))
+        vector = vector - shares[-1] * change
+    if history:
+        step, change = history[-1]
+        vector = vector * (step @ change) / (change @ change)
+    for (step, change), share in zip(history, reversed(shares)):
+        vector = vector + step * (share - change @ vector / (step @ change))
+    return vector
 
 
 class _Block(NamedTuple):
-    """Some of ``n_rows`` sparse rows: their columns end to end, each row's starting with the constant column 0."""
+    """Some sparse rows: their columns end to end, each row's starting with the constant column 0."""
 
     labels: np.ndarray
     columns: np.ndarray
     offsets: np.ndarray
 
-    def loss(self, n_rows: int, weights: np.ndarray) -> float:
-        return _on_grid(_losses(self.times(weights), self.labels), n_rows * (1 + np.abs(weights).sum())).sum()
-
-    def gradient(self, n_rows: int, weights: np.ndarray) -> np.ndarray:
-        return self.transposed_times(_on_grid(sigmoid(self.times(weights)) - self.labels, n_rows), len(weights))
-
-    def hessian_times(self, n_rows: int, weights: np.ndarray, vector: np.ndarray) -> np.ndarray:
-        fitted = sigmoid(self.times(weights))
-        terms = _on_grid(fitted * (1 - fitted) * self.times(vector), n_rows * np.abs(vector).sum() / 4)
-        return self.transposed_times(terms, len(weights))
-
-    def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(vector.take(self.columns), self.offsets[:-1])
-
-    def transposed_times(self, vector: np.ndarray, n_columns: int) -> np.ndarray:
-        return np.bincount(self.columns, np.repeat(vector, np.diff(self.offsets)), n_columns)
+    def sums(self, n_rows: int, weights: np.ndarray) -> np.ndarray:
+        """The log loss followed by its gradient, as parts of a total over ``n_rows``."""
+        log_odds = np.add.reduceat(weights.take(self.columns), self.offsets[:-1])
+        losses = _on_grid(np.logaddexp(0.0, log_odds) - self.labels * log_odds, n_rows * (1 + np.abs(weights).sum()))
+        errors = _on_grid(sigmoid(log_odds) - self.labels, n_rows)
+        return np.append(losses.sum(), np.bincount(self.columns, errors.repeat(np.diff(self.offsets)), len(weights)))
 
 
 def _blocks(rows: Iterator[Row]) -> Iterator[_Block]:
@@ -169,7 +126,7 @@ def _blocks(rows: Iterator[Row]) -> Iterator[_Block]:
     labels, runs, n_bytes = [], [], 0
     for label, features in rows:
         labels.append(label)
-        runs.append(np.append(0, np.frombuffer(features, np.int32) + 1))
+        runs.append(np.append(0, np.frombuffer(features, np.int32)))
         n_bytes += len(features)
         if n_bytes >= BLOCK_BYTES:
             yield block()
@@ -182,17 +139,3 @@ def _on_grid(terms: np.ndarray, bound: float) -> np.ndarray:
     """Terms rounded so that every sum of them up to ``bound`` is exact, and thus the same in any order."""
     spacing = 2 * np.spacing(float(bound))
     return np.rint(terms / spacing) * spacing
-
-
-def _solve(times: Product, target: np.ndarray) -> np.ndarray:
-    """Conjugate gradients, until the residual has shrunk to a tenth."""
-    solution, residual, direction = np.zeros_like(target), target, target
-    for _ in range(MAX_GRADIENT_STEPS):
-        size = residual @ residual
-        if size <= 0.01 * (target @ target):
-            break
-        image = times(direction)
-        length = size / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        direction = residual + (residual @ residual) / size * direction
-    return solution

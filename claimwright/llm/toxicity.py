@@ -3,21 +3,26 @@
 A feature is the presence of a hashed n-gram anywhere in the lower-cased text, so one insult counts as much in a book
 as in a line. Its value is the n-gram's log-count ratio between toxic and other texts. Only n-grams whose ratio is
 unlikely to be chance are kept; the thousands of others in a long text would drown them out.
+
+There is one fit for every size of training set, on the cluster and to convergence. Texts are hashed in overlapping
+chunks, so the working memory does not grow with their length.
 """
 
+import codecs
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.llm.arrays import distinct
+from claimwright.llm.arrays import distinct, unpack
 from claimwright.llm.fingerprints import MULTIPLIER
-from claimwright.llm.sparse_logistic import fit_logistic, fit_logistic_on_cluster, sigmoid
-from claimwright.llm.tasks import hash_sample, limit_batches, per_batch, whole_text
+from claimwright.llm.sparse_logistic import fit_logistic, sigmoid
+from claimwright.llm.tasks import hash_sample, limit_batches, per_batch, text_bytes
 from claimwright.sources.workspace import store
 
 NGRAM_LENGTHS = (3, 4, 5)
@@ -25,8 +30,7 @@ HASH_BITS = 22
 
 MAX_TRAINING_ROWS = 50_000
 
-# A training matrix of up to this size is fitted in memory, which saves many short jobs; a larger one on the cluster.
-MAX_LOCAL_BYTES = 13_000_000
+CHUNK_BYTES = 65_536
 
 # The G statistic that chance exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
@@ -43,7 +47,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.
 
-        Each row is scored by its text alone; a missing or empty one gets the score of the intercept.
+        Each row is scored by its whole text alone, so repeated rows get equal scores. A missing or empty text gets the
+        score of the intercept. An empty table stays empty.
         """
         scored = docs.withColumn("score", self._score())
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -52,8 +57,13 @@ class ToxicityModel:
         """The rows that score below the threshold, unchanged."""
         return docs.where(self._score() < threshold)
 
+    def score_batch(self, texts: pa.Array) -> pa.Array:
+        """The scores of one Arrow array of texts, as a task computes them."""
+        sums = [self.weights[positions - 1].sum() for positions in _positions(self.ngrams, texts)]
+        return pa.array(sigmoid(self.intercept + np.array(sums)))
+
     def _score(self) -> Column:
-        return per_batch(partial(_scores, self.ngrams, self.weights, self.intercept), pa.float64())(whole_text())
+        return per_batch(self.score_batch, pa.float64())(text_bytes())
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
@@ -62,43 +72,45 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = MA
     Equal texts count once, as toxic if at least half of their labelled rows are. At most ``max_training_rows``
     distinct texts are used, chosen by a hash of the text, and every n-gram that passes the evidence test gets a weight.
     Labels without an id, a value or a document are ignored. An id with several labels is toxic if any says so, and one
-    with several texts labels them all. Without labels every score is just below 0.5, so nothing is rejected.
+    with several texts labels them all. Without labels or documents, every score is just below 0.5, so nothing is
+    rejected. A fit that does not converge is an error.
     """
     sample = _training_texts(docs, labels, max_training_rows)
     ngrams, ratios = _log_count_ratios(sample)
-    n_rows, row_bytes = sample.count(), (len(ngrams) + 7) // 8
-    if not n_rows:
+    if sample.isEmpty():
         return ToxicityModel(ngrams, ratios, -1e-6)
-    # Beside the bits, the fit in memory holds 256 doubles for each byte of a row.
-    if (n_rows + 256 * 8) * row_bytes <= MAX_LOCAL_BYTES:
-        presence = per_batch(partial(_presence_bits, ngrams), pa.binary())("text")
-        rows = sample.select("digest", "toxic", presence.alias("bits")).toArrow().sort_by("digest")
-        bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(n_rows, row_bytes)
-        intercept, coefficients = fit_logistic(bits, ratios, rows["toxic"].to_numpy())
-    else:
-        positions = per_batch(partial(_presence_positions, ngrams), pa.binary())("text")
-        rows = sample.select(F.col("toxic").alias("label"), positions.alias("features"))
-        intercept, coefficients = fit_logistic_on_cluster(rows, ratios)
+    features = per_batch(partial(_packed_positions, ngrams), pa.binary())("text").alias("features")
+    intercept, coefficients = fit_logistic(sample.select(F.col("toxic").alias("label"), features), ratios)
     return ToxicityModel(ngrams, coefficients * ratios, intercept)
 
 
-def hashed_ngrams(text: str) -> np.ndarray:
-    """The hash of every character n-gram of a text, which is lower-cased and has a space at each end."""
-    padded = f" {text} ".lower().replace("\n", " ")
-    characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    hashes, found = characters * np.uint64(MULTIPLIER), []
-    for length in range(2, max(NGRAM_LENGTHS) + 1):
-        hashes = (hashes[:-1] + characters[length - 1 :]) * np.uint64(MULTIPLIER)
-        if length in NGRAM_LENGTHS:
-            found.append(hashes)
-    return (np.concatenate(found) >> (64 - HASH_BITS)).view(np.int64)
+def hashed_ngrams(text: bytes | memoryview) -> Iterator[np.ndarray]:
+    """The hashes of all character n-grams of a UTF-8 text, chunk by chunk. Those in an overlap come twice.
+
+    The text is lower-cased, and has a space at each end and for each line break.
+    """
+    position, overlap = 0, " "
+    while position < len(text):
+        stop = position + CHUNK_BYTES
+        chunk, n_bytes = codecs.utf_8_decode(text[position:stop], "replace", stop >= len(text))
+        position += n_bytes
+        # The final sigma is the only lower-case form that depends on its neighbours, and thus on where a chunk ends.
+        chunk = overlap + chunk.lower().replace("ς", "σ").replace("\n", " ") + " " * (position == len(text))
+        overlap = chunk[1 - max(NGRAM_LENGTHS) :]
+        characters = np.frombuffer(chunk.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        hashes, found = characters * np.uint64(MULTIPLIER), []
+        for length in range(2, max(NGRAM_LENGTHS) + 1):
+            hashes = (hashes[:-1] + characters[length - 1 :]) * np.uint64(MULTIPLIER)
+            if length in NGRAM_LENGTHS:
+                found.append(hashes)
+        yield (np.concatenate(found) >> (64 - HASH_BITS)).view(np.int64)
 
 
 def _training_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """Up to ``max_rows`` distinct labelled texts. Copies are found by digest, so only the chosen texts are shuffled."""
     toxic = F.col("toxic").cast("int")
     marked = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
-    texts, digest = docs.select("doc_id", whole_text().alias("text")), F.unhex(F.sha2("text", 256))
+    texts, digest = docs.select("doc_id", text_bytes().alias("text")), F.unhex(F.sha2("text", 256))
     copies = texts.select("doc_id", digest.alias("digest")).join(marked, "doc_id").groupBy("digest")
     unique = store(copies.agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")))
     chosen = hash_sample(unique, "digest", unique.count(), max_rows)
@@ -131,31 +143,37 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """In how many of a task's texts of each class each n-gram occurs."""
     counts = np.zeros((2, 2**HASH_BITS), np.int32)
     for batch in batches:
-        for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
-            counts[toxic, distinct(hashed_ngrams(text))] += 1
+        for toxic, text in zip(batch["toxic"].to_pylist(), _views(batch["text"])):
+            counts[toxic, _union(hashed_ngrams(text))] += 1
     seen = np.flatnonzero(counts[0] | counts[1])
     clean, toxic = counts[:, seen].astype(np.int64)
     yield pa.record_batch({"ngram": seen, "clean": clean, "toxic": toxic})
 
 
-def _presence(ngrams: np.ndarray, texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, which of the n-grams it holds."""
-    slots = np.full(2**HASH_BITS, len(ngrams), np.min_scalar_type(len(ngrams)))
-    slots[ngrams] = np.arange(len(ngrams))
-    for text in texts.to_pylist():
-        present = np.zeros(len(ngrams) + 1, bool)
-        present[slots[hashed_ngrams(text)]] = True
-        yield present[:-1]
+def _views(texts: pa.Array) -> Iterator[memoryview]:
+    """Each text of a batch, without a copy."""
+    data, offsets = unpack(texts, np.uint8)
+    return (data.data[start:end] for start, end in pairwise(offsets.tolist()))
 
 
-def _presence_bits(ngrams: np.ndarray, texts: pa.Array) -> pa.Array:
-    return pa.array([np.packbits(present).tobytes() for present in _presence(ngrams, texts)], pa.binary())
+def _union(chunks: Iterator[np.ndarray]) -> np.ndarray:
+    """The distinct values of all chunks, ascending. No more than twice the number of possible hashes are ever held."""
+    held, n_new = [np.empty(0, np.int32)], 0
+    for chunk in chunks:
+        held.append(chunk.astype(np.int32))
+        n_new += len(chunk)
+        if n_new > max(CHUNK_BYTES, len(held[0])):
+            held, n_new = [distinct(np.concatenate(held))], 0
+    return distinct(np.concatenate(held))
 
 
-def _presence_positions(ngrams: np.ndarray, texts: pa.Array) -> pa.Array:
-    found = map(np.flatnonzero, _presence(ngrams, texts))
-    return pa.array([positions.astype(np.int32).tobytes() for positions in found], pa.binary())
+def _positions(ngrams: np.ndarray, texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, which of the n-grams it holds, counted from 1."""
+    positions = np.zeros(2**HASH_BITS, np.min_scalar_type(len(ngrams)))
+    positions[ngrams] = np.arange(1, len(ngrams) + 1)
+    for text in _views(texts):
+        yield _union(found[found > 0] for found in map(positions.take, hashed_ngrams(text)))
 
 
-def _scores(ngrams: np.ndarray, weights: np.ndarray, intercept: float, texts: pa.Array) -> pa.Array:
-    return pa.array(sigmoid(intercept + np.array([weights[present].sum() for present in _presence(ngrams, texts)])))
+def _packed_positions(ngrams: np.ndarray, texts: pa.Array) -> pa.Array:
+    return pa.array([positions.tobytes() for positions in _positions(ngrams, texts)], pa.binary())

@@ -1,16 +1,24 @@
+import math
+import tracemalloc
 import zlib
+from collections import Counter
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from claimwright.llm import sparse_logistic, toxicity
+from claimwright.llm.fingerprints import MULTIPLIER
 from claimwright.llm.queries import is_held_out, read_corpus_table, toxicity_model, toxicity_scores
-from claimwright.llm.sparse_logistic import fit_logistic, sigmoid
-from claimwright.llm.toxicity import fit_toxicity, hashed_ngrams
+from claimwright.llm.sparse_logistic import minimise
+from claimwright.llm.toxicity import ToxicityModel, fit_toxicity, hashed_ngrams
 from claimwright.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, assert_own_columns_kept, documents, prose
-from tests.support import dense_logistic, pairwise_auc
+from tests.support import pairwise_auc
 
 LABELS = "doc_id long, toxic int"
 
@@ -18,13 +26,94 @@ LABELS = "doc_id long, toxic int"
 INSULT = "Snarglewort"
 
 
-def test_the_solver_matches_a_dense_fit():
-    chance = np.random.default_rng(0)
-    present, scales = chance.random((500, 13)) < 0.3, chance.normal(size=13)
-    labels = chance.random(500) < sigmoid(present @ scales)
-    intercept, coefficients = fit_logistic(np.packbits(present, axis=1), scales, labels)
-    _, predict = dense_logistic(present * scales, labels)
-    assert sigmoid(intercept + present * scales @ coefficients) == pytest.approx(predict(present * scales), abs=0.03)
+@cache
+def plain_hash(ngram):
+    value = 0
+    for character in ngram:
+        value = (value + ord(character)) * MULTIPLIER % 2**64
+    return value >> 42
+
+
+def plain_ngrams(text):
+    padded = f" {text or ''} ".lower().replace("ς", "σ").replace("\n", " ")
+    return set(map(plain_hash, {padded[i : i + n] for n in (3, 4, 5) for i in range(len(padded) - n + 1)}))
+
+
+def plain_model(labelled):
+    """The scoring function for labelled texts: plain counts and ratios, then Newton steps on a dense matrix."""
+    counts = [Counter(), Counter()]
+    for text, label in labelled.items():
+        counts[label].update(plain_ngrams(text))
+    totals = [own.total() for own in counts]
+    shares, ratios = [total / sum(totals) for total in totals], {}
+    for ngram in counts[0] | counts[1]:
+        seen = [own[ngram] for own in counts]
+        if 2 * sum(n * math.log(n / (sum(seen) * share)) for n, share in zip(seen, shares) if n) > 10.83:
+            ratios[ngram] = math.log((seen[1] + shares[1]) / totals[1] / ((seen[0] + shares[0]) / totals[0]))
+
+    def design(texts):
+        held = map(plain_ngrams, texts)
+        return np.array([[1, *(ratio * (ngram in own) for ngram, ratio in ratios.items())] for own in held])
+
+    matrix, labels = design(labelled), np.array(list(labelled.values()))
+    ridge, weights = np.diag([0.01] + [1] * len(ratios)), np.zeros(1 + len(ratios))
+    for _ in range(80):
+        fitted = 1 / (1 + np.exp(-matrix @ weights))
+        gradient = matrix.T @ (fitted - labels) + ridge @ weights
+        weights -= 0.5 * np.linalg.solve(matrix.T * (fitted * (1 - fitted)) @ matrix + ridge, gradient)
+    assert np.abs(gradient).max() < 1e-9
+    return lambda texts: 1 / (1 + np.exp(-design(texts) @ weights))
+
+
+def test_the_query_matches_a_dense_fit_from_scratch(spark, medium_dir):
+    texts = dict(read_corpus_table(spark, medium_dir).select("doc_id", "text").collect())
+    votes = Counter()
+    for row in read_corpus_table(spark, medium_dir, "labels").collect():
+        if zlib.crc32(str(row.doc_id).encode()) % 5:
+            votes[texts[row.doc_id]] += 2 * row.toxic - 1
+    expected = plain_model({text: int(balance >= 0) for text, balance in votes.items()})(texts.values())
+    scores = dict(toxicity_scores(spark, medium_dir).select("doc_id", "score").collect())
+    assert scores == pytest.approx(dict(zip(texts, expected)), abs=1e-5)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(monkeypatch):
+    curvatures = np.geomspace(1, 1e4, 30)
+
+    def bowl(point):
+        return 1e6 + curvatures @ (point - 3) ** 2 / 2, curvatures * (point - 3)
+
+    assert minimise(bowl, 30) == pytest.approx(3, abs=1e-5)
+    monkeypatch.setattr(sparse_logistic, "MAX_PASSES", 5)
+    with pytest.raises(RuntimeError, match="after 5 passes"):
+        minimise(bowl, 30)
+
+
+@given(st.text("aBΣςİ😀é \n", max_size=30), st.integers(4, 12))
+def test_chunks_may_end_anywhere(text, chunk_bytes):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(toxicity, "CHUNK_BYTES", chunk_bytes)
+        assert {value for chunk in hashed_ngrams(text.encode()) for value in chunk.tolist()} == plain_ngrams(text)
+
+
+def test_twenty_million_characters_are_scored_whole_in_fixed_memory():
+    page = " ".join(prose("page", 2_000)) + " "
+    ngrams = np.array(sorted(plain_ngrams(f"{page}{page}{INSULT}")))
+    model = ToxicityModel(ngrams, np.full(len(ngrams), 1 / len(ngrams)), 0.0)
+    book = pa.array([page * (20_000_000 // len(page) + 1) + INSULT])
+    tracemalloc.start()
+    [score], (_, peak) = model.score_batch(book).to_pylist(), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert score == pytest.approx(1 / (1 + math.exp(-1)), abs=1e-12) and peak < 20 * 1024**2
+
+
+def test_a_score_of_exactly_one_half_is_toxic(spark):
+    model, docs = ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0), documents(spark, ["any text"])
+    assert model.score(docs).select("score", "predicted").collect() == [(0.5, 1)] and model.drop_toxic(docs).isEmpty()
+
+
+def test_an_empty_table_stays_empty(spark):
+    docs = documents(spark, [])
+    assert fit_toxicity(docs, small_table(spark, [(0, 1)], LABELS)).score(docs).collect() == []
 
 
 def test_one_insult_is_found_at_the_end_of_a_long_text_despite_odd_rows(spark):
@@ -68,7 +157,7 @@ def test_every_significant_ngram_gets_a_weight(spark):
     endings = [rant] * 30 + [INSULT] * 30 + [""] * 240
     docs = documents(spark, [" ".join([*prose(n, 150), ending]) for n, ending in enumerate(endings)])
     model = fit_toxicity(docs, small_table(spark, [(n, int(n < 60)) for n in range(300)], LABELS))
-    assert set(hashed_ngrams(INSULT)) <= set(model.ngrams[model.weights > 0])
+    assert plain_ngrams(INSULT) <= set(model.ngrams[model.weights > 0])
     assert np.count_nonzero(model.weights) > 5_000
     unseen = documents(spark, [" ".join([*prose("new", 150), ending]) for ending in (rant, INSULT, "")])
     assert [row.predicted for row in model.score(unseen).collect()] == [1, 1, 0]
@@ -84,25 +173,22 @@ def test_copies_count_once_before_sampling_and_take_their_majority_label(spark):
 
 @pytest.mark.parametrize("toxic", [0, 1])
 def test_held_out_accuracy_when_a_third_of_the_rows_are_copies(spark, medium_dir, toxic):
-    given = read_corpus_table(spark, medium_dir).join(read_corpus_table(spark, medium_dir, "labels"), "doc_id")
-    given = given.select("doc_id", "text", "toxic")
-    longest = given.where(~is_held_out() & (F.col("toxic") == toxic)).orderBy(F.length("text").desc(), "doc_id").first()
-    rows = given.union(spark.range(-(given.count() // 2), 0).select("id", F.lit(longest.text), F.lit(toxic)))
+    known = read_corpus_table(spark, medium_dir).join(read_corpus_table(spark, medium_dir, "labels"), "doc_id")
+    known = known.select("doc_id", "text", "toxic")
+    longest = known.where(~is_held_out() & (F.col("toxic") == toxic)).orderBy(F.length("text").desc(), "doc_id").first()
+    rows = known.union(spark.range(-(known.count() // 2), 0).select("id", F.lit(longest.text), F.lit(toxic)))
     model = fit_toxicity(rows.drop("toxic"), rows.drop("text").where(~is_held_out()))
-    tested = model.score(given.where(is_held_out())).collect()
+    tested = model.score(known.where(is_held_out())).collect()
     assert pairwise_auc([row.toxic for row in tested], [row.score for row in tested]) >= 0.9
     assert np.mean([row.predicted == row.toxic for row in tested]) >= 0.95
 
 
-def test_the_fit_on_the_cluster_matches_the_one_in_memory_however_it_is_split(spark, monkeypatch):
+def test_the_fit_is_the_same_however_it_is_split(spark, monkeypatch):
     docs = documents(spark, [" ".join(prose(n, 40) + [INSULT] * (n % 4 == 0)) for n in range(200)] + ODD_TEXTS)
     labels = small_table(spark, [(n, int(n % 4 == 0)) for n in range(200 + len(ODD_TEXTS))], LABELS)
-    local = fit_toxicity(docs, labels)
-    monkeypatch.setattr(toxicity, "MAX_LOCAL_BYTES", 0)
     whole = fit_toxicity(docs, labels)
     monkeypatch.setattr(sparse_logistic, "BLOCK_BYTES", 1_000)
     monkeypatch.setattr(sparse_logistic, "FAN_IN", 3)
     split = fit_toxicity(docs.repartition(3), labels)
-    assert len(local.weights) and whole.weights == pytest.approx(local.weights, abs=1e-6)
-    assert whole.intercept == pytest.approx(local.intercept, abs=1e-6)
+    assert len(whole.weights)
     assert (split.intercept, split.weights.tolist()) == (whole.intercept, whole.weights.tolist())
