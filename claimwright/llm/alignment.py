@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.llm.arrays import distinct, ranges, spans_within
+from claimwright.llm.notes import with_note
 from claimwright.llm.perfect_hash import ABSENT, PerfectHash, build_perfect_hash
-from claimwright.llm.tasks import limit_batches, per_batch, row_key, text_bytes, unused_name, with_fields, with_note
+from claimwright.llm.tasks import limit_batches, per_batch, row_key, text_bytes, unused_name, with_fields
 from claimwright.llm.token_aligner import Alignment, Links, TokenAligner, load_aligner
 from claimwright.sources.workspace import store
 

@@ -5,7 +5,7 @@ twice-seen filter when it is set again. So the filters of two tasks merge word b
 each has seen once is still found.
 
 While the twice-seen filter fits a size bound it is broadcast. Beyond that, both filters stay on the cluster in as many
-shards as the data needs, and blocks of rows exchange only hashes with them.
+shards as the data needs, and blocks of rows send them only hashes, through an ``exchange``.
 """
 
 import math
@@ -16,12 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimwright.llm.arrays import offsets_of, pack, run_starts, unpack
-from claimwright.llm.fingerprints import MULTIPLIER
+from claimwright.llm.arrays import pack, run_starts, unpack
+from claimwright.llm.exchange import MAX_FAN_OUT, Lookup, exchange_for
+from claimwright.llm.fingerprints import scrambled
 from claimwright.llm.tasks import limit_batches, per_group
-from claimwright.session import shuffle_partitions
 from claimwright.sources.workspace import store
 
 BITS_PER_HASH = 4
@@ -33,12 +32,9 @@ HASHES_PER_WORD = 3
 FULL_HASHES_PER_WORD = 16
 
 MAX_FILTER_BYTES = 64 * 1024**2
-BLOCK_BYTES = 8 * 1024**2
 
 ENTRY = np.dtype([("word", np.uint32), ("once", np.uint64), ("twice", np.uint64)])
 
-PACKETS = "block int, shard int, hashes binary"
-
 BatchHashes = Callable[[pa.RecordBatch | pa.Table], np.ndarray]
 
 
@@ -55,7 +51,8 @@ def twice_seen_filter(
     """
     n_words = max(1, min(math.ceil(n_hashes / HASHES_PER_WORD), max_bytes // 8))
     limit_batches(frame.sparkSession)
-    shard_words = math.ceil(n_words / shuffle_partitions(frame.sparkSession))
+    n_shards = min(MAX_FAN_OUT, exchange_for(frame.sparkSession, n_hashes * ENTRY.itemsize).n_blocks)
+    shard_words = math.ceil(n_words / n_shards)
     parts = frame.mapInArrow(partial(_batch_filters, hashes_of, n_words, shard_words), "shard int, entries binary")
     shards = parts.groupBy("shard").applyInArrow(per_group(_merge_shard, shard_words), "shard int, twice binary")
     twice = np.zeros((math.ceil(n_words / shard_words), shard_words), np.uint64)
@@ -64,34 +61,32 @@ def twice_seen_filter(
     return twice.ravel()[:n_words]
 
 
+def seen_filter(hashes: DataFrame, n_hashes: int, max_bytes: int = MAX_FILTER_BYTES) -> np.ndarray:
+    """An ordinary Bloom filter over a frame's only column, of longs: each is shown to the pair of filters twice."""
+    return twice_seen_filter(hashes, lambda batch: batch[0].to_numpy().view(np.uint64).repeat(2), n_hashes, max_bytes)
+
+
 def map_with_sharded_filters(
     frame: DataFrame,
     hashes_of: BatchHashes,
     n_bytes: int,
-    consume: Callable[[pa.Table, np.ndarray], pa.Table],
+    consume: Callable[[pa.Table, Lookup], pa.Table],
     schema: pa.Schema,
 ) -> DataFrame:
-    """Call ``consume`` with each block of a frame of about ``n_bytes``, and those of its hashes that may repeat.
+    """Call ``consume`` with each block of a frame of about ``n_bytes``, and a test whether its hashes may repeat.
 
-    Nothing is broadcast or collected. A block sends a hash at most twice, so one that every row has costs its shard
-    two entries per block. Rows are dealt by position, which spreads equal ones too, and stored, so that a task that is
-    run again finds them in the same block.
+    Nothing is broadcast or collected. Rows are dealt by position, which spreads equal ones too, and stored, so that a
+    task that is run again finds them in the same block.
     """
-    n_blocks = max(shuffle_partitions(frame.sparkSession), math.ceil(n_bytes / BLOCK_BYTES))
-    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks)).cast("int")
+    exchange = exchange_for(frame.sparkSession, n_bytes)
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(exchange.n_blocks)).cast("int")
     blocks = store(frame.withColumn("block", block)).groupBy("block")
-    questions = blocks.applyInArrow(per_group(_ask_shards, hashes_of, n_blocks), PACKETS)
-    answers = questions.groupBy("shard").applyInArrow(per_group(_answer_blocks, n_blocks), PACKETS)
-
-    def with_suspects(rows: pa.Table, packets: pa.Table) -> pa.Table:
-        return consume(rows, np.frombuffer(b"".join(packets["hashes"].to_pylist()), np.uint64))
+    return exchange.map_with_answers(blocks, hashes_of, _suspect_in_shard, consume, schema)
 
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(with_suspects, from_arrow_schema(schema))
 
-
-def may_repeat(twice: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    words, masks = _slots(hashes, len(twice))
-    return twice[words] & masks == masks
+def may_hold(bloom_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    words, masks = _slots(hashes, len(bloom_filter))
+    return bloom_filter[words] & masks == masks
 
 
 def _slots(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,25 +134,10 @@ def _merge_shard(shard_words: int, parts: pa.Table) -> pa.Table:
     return pa.table({"shard": parts["shard"][:1], "twice": [twice.tobytes()]})
 
 
-def _ask_shards(hashes_of: BatchHashes, n_shards: int, rows: pa.Table) -> pa.Table:
-    hashes, counts = np.unique(hashes_of(rows), return_counts=True)
-    hashes = np.concatenate([hashes, hashes[counts > 1]])
-    hashes = hashes[np.argsort(hashes % n_shards)]
-    shards = (hashes % n_shards).astype(np.int32)
-    starts = run_starts(shards)
-    packed = pack(hashes, np.append(starts, len(hashes)))
-    return pa.table({"block": pa.repeat(rows["block"][0], len(starts)), "shard": shards[starts], "hashes": packed})
-
-
-def _answer_blocks(n_shards: int, packets: pa.Table) -> pa.Table:
-    """Build one shard's filters, and tell each block which of its hashes they suspect."""
-    hashes, offsets = unpack(packets["hashes"], np.uint64)
-    # The hashes of a shard have the same remainder, so their words and bits come from the quotient.
-    mixed = hashes // n_shards * np.uint64(MULTIPLIER)
+def _suspect_in_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Build one shard's two filters, and test each key against the second."""
+    hashes = scrambled(keys.astype(np.uint64))
     twice = np.zeros(math.ceil(len(hashes) / HASHES_PER_WORD), np.uint64)
-    entries = _entries(mixed, len(twice))
+    entries = _entries(np.concatenate([hashes, hashes[counts > 1]]), len(twice))
     twice[entries["word"]] = entries["twice"]
-    suspected = may_repeat(twice, mixed)
-    offsets = offsets_of(suspected)[offsets]
-    answers = packets.drop_columns("hashes").append_column("hashes", pack(hashes[suspected], offsets))
-    return answers.filter(np.diff(offsets) > 0)
+    return may_hold(twice, hashes)

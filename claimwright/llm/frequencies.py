@@ -1,34 +1,23 @@
 """Tell each document in how many documents of the whole corpus each of its fingerprints occurs.
 
-A corpus has about one fingerprint per word, too many for a row each. Documents are dealt into blocks, and
-fingerprints into as many buckets. Each block sends each bucket one packed row of its own counts, and gets back the
-totals of those that recur. A fingerprint in every document thus costs its bucket one entry per block, and the texts
-are shuffled once.
-
-A bucket knows a fingerprint by 32 of its bits, so about one in 4,000 shares its count with another. Frequencies are
-never too low, and equal fingerprints always get equal ones.
+A corpus has about one fingerprint per word, too many for a row each. Documents are dealt into blocks, which send
+their own counts through an ``exchange`` in packed rows and get back the totals of those that recur. The texts are
+shuffled once. Frequencies are never too low, seldom too high, and equal for equal fingerprints.
 """
 
-import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimwright.llm.arrays import offsets_of, pack, run_starts, unpack
-from claimwright.llm.tasks import per_group
-from claimwright.session import shuffle_partitions
+from claimwright.llm.exchange import Lookup, exchange_for
 
-BLOCK_BYTES = 8 * 1024**2
 ROW_OVERHEAD_BYTES = 64
 
-PACKETS = "block int, bucket int, remainders binary, counts binary"
-
 Fingerprints = Callable[[bytes], np.ndarray]
-FrequencyLookup = Callable[[np.ndarray], np.ndarray]
+FrequencyLookup = Lookup
 
 
 def map_with_frequencies(
@@ -43,66 +32,19 @@ def map_with_frequencies(
     distinct 64-bit fingerprints of one text.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()[0] or 0
-    n_blocks = max(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / BLOCK_BYTES))
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
-    counts = dealt.groupBy("block").applyInArrow(per_group(_count_block, fingerprints, n_blocks), PACKETS)
-    totals = counts.groupBy("bucket").applyInArrow(_total_bucket, PACKETS)
-
-    def look_up(block: pa.Table, packets: pa.Table) -> pa.Table:
-        return consume(block, _frequency_lookup(packets, n_blocks))
-
-    return dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(look_up, from_arrow_schema(schema))
-
-
-def _keys(fingerprints: np.ndarray, n_buckets: int) -> np.ndarray:
-    """The bucket in the upper half and the remainder in the lower."""
-    return ((fingerprints >> 32) * n_buckets >> 32 << 32) | (fingerprints & 0xFFFFFFFF)
-
-
-def _count_block(fingerprints: Fingerprints, n_buckets: int, block: pa.Table) -> pa.Table:
-    keys = np.concatenate([_keys(fingerprints(text), n_buckets) for text in block["text"].to_pylist()])
-    keys, counts = np.unique(keys, return_counts=True)
-    buckets = (keys >> 32).astype(np.int32)
-    starts = run_starts(buckets)
-    offsets = np.append(starts, len(keys))
-    return pa.table(
-        {
-            "block": pa.repeat(block["block"][0], len(starts)),
-            "bucket": buckets[starts],
-            "remainders": pack(keys.astype(np.uint32), offsets),
-            "counts": pack(counts.astype(np.uint32), offsets),
-        }
-    )
-
+    exchange = exchange_for(docs.sparkSession, n_bytes)
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(exchange.n_blocks)).cast("int"))
 
-def _total_bucket(packets: pa.Table) -> pa.Table:
-    remainders, offsets = unpack(packets["remainders"], np.uint32)
-    _, which = np.unique(remainders, return_inverse=True)
-    totals = np.bincount(which, unpack(packets["counts"], np.uint32)[0])[which]
-    recurs = totals > 1
-    offsets = offsets_of(recurs)[offsets]
-    answers = pa.table(
-        {
-            "block": packets["block"],
-            "bucket": packets["bucket"],
-            "remainders": pack(remainders[recurs], offsets),
-            "counts": pack(np.minimum(totals[recurs], 2**32 - 1).astype(np.uint32), offsets),
-        }
-    )
-    return answers.filter(np.diff(offsets) > 0)
+    def of_block(block: pa.Table) -> np.ndarray:
+        return np.concatenate([fingerprints(text) for text in block["text"].to_pylist()])
 
+    def with_frequencies(block: pa.Table, total_of: Lookup) -> pa.Table:
+        return consume(block, lambda asked: np.maximum(total_of(asked), 1))
 
-def _frequency_lookup(packets: pa.Table, n_buckets: int) -> FrequencyLookup:
-    if not packets.num_rows:
-        return lambda fingerprints: np.ones(len(fingerprints), np.uint32)
-    packets = packets.sort_by("bucket")
-    remainders, offsets = unpack(packets["remainders"], np.uint32)
-    totals, _ = unpack(packets["counts"], np.uint32)
-    recurring = np.repeat(packets["bucket"].to_numpy().astype(np.uint64) << 32, np.diff(offsets)) | remainders
+    return exchange.map_with_answers(dealt.groupBy("block"), of_block, _recurring_totals, with_frequencies, schema)
 
-    def frequency_of(fingerprints: np.ndarray) -> np.ndarray:
-        keys = _keys(fingerprints, n_buckets)
-        found = np.minimum(np.searchsorted(recurring, keys), len(recurring) - 1)
-        return np.where(recurring[found] == keys, totals[found], 1)
 
-    return frequency_of
+def _recurring_totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    _, which = np.unique(keys, return_inverse=True)
+    totals = np.bincount(which, counts)
+    return np.where(totals > 1, totals, 0)[which]

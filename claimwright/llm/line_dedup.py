@@ -2,7 +2,7 @@
 
 Most lines occur once. Two Bloom filters rule those out where they lie, so only suspected repeats are shuffled, and
 these are confirmed by their text. A line's key is the line stripped of ASCII white space, with A-Z lower-cased.
-Blank lines have no key and always stay.
+Blank lines have no key and always stay. Only the documents that lose a line are shuffled to learn which.
 """
 
 from collections import defaultdict
@@ -20,11 +20,13 @@ from claimwright.llm.bloom import (
     MAX_FILTER_BYTES,
     fits_one_filter,
     map_with_sharded_filters,
-    may_repeat,
+    may_hold,
     twice_seen_filter,
 )
+from claimwright.llm.exchange import Lookup
 from claimwright.llm.fingerprints import hash_each
-from claimwright.llm.tasks import per_row, row_key, text_bytes, whole_text, with_note
+from claimwright.llm.notes import with_rare_note
+from claimwright.llm.tasks import per_row, row_key, text_bytes, whole_text
 from claimwright.sources.workspace import store
 
 MIN_DOCUMENTS = 10
@@ -61,7 +63,7 @@ def drop_repeated_lines(
     if keep_first:
         lines = lines.where(F.struct("row", "line_number") != F.col("first"))
     dropped = store(lines.groupBy("row").agg(F.collect_set("line_number").alias("note")))
-    return with_note(docs, dropped, _without_lines)
+    return with_rare_note(docs, dropped, _without_lines, max_filter_bytes)
 
 
 def suspected_lines(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
@@ -93,13 +95,13 @@ def _key_hashes(batch: pa.RecordBatch) -> np.ndarray:
 
 def _suspects(twice: Broadcast, text: bytes) -> list[tuple[bytes, list[int]]]:
     lines = _lines_by_key(text)
-    return [line for line, suspected in zip(lines.items(), may_repeat(twice.value, hash_each(lines))) if suspected]
+    return [line for line, suspected in zip(lines.items(), may_hold(twice.value, hash_each(lines))) if suspected]
 
 
-def _block_suspects(schema: pa.Schema, block: pa.Table, suspected: np.ndarray) -> pa.Table:
+def _block_suspects(schema: pa.Schema, block: pa.Table, is_suspected: Lookup) -> pa.Table:
     documents = zip(block["row"].to_pylist(), block["text"].to_pylist())
     lines = [(row, *line) for row, text in documents for line in _lines_by_key(text).items()]
-    suspects = compress(lines, np.isin(hash_each([key for _, key, _ in lines]), suspected))
+    suspects = compress(lines, is_suspected(hash_each([key for _, key, _ in lines])))
     return pa.Table.from_pylist([dict(zip(schema.names, suspect)) for suspect in suspects], schema)
 
 

@@ -27,7 +27,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from claimwright.llm.arrays import distinct, offsets_of
 from claimwright.llm.fingerprints import hash_each, window_hashes, window_minima
 from claimwright.llm.frequencies import FrequencyLookup, map_with_frequencies
-from claimwright.llm.tasks import per_group, per_row, row_key, text_bytes, with_note
+from claimwright.llm.notes import with_rare_note
+from claimwright.llm.tasks import per_group, per_row, row_key, text_bytes
 from claimwright.session import shuffle_partitions
 from claimwright.sources.workspace import store
 
@@ -66,7 +67,8 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     later = _occurrences(docs, window_words).where(F.col("first_doc_id") < F.col("row.doc_id"))
     span = F.array("start", F.col("start") + F.col("n_words"))
     spans = store(later.groupBy("row").agg(F.collect_set(span).alias("note")))
-    return with_note(docs, spans, lambda note: per_row(_cut, CUT_TEXT)(text_bytes(), F.flatten(F.array_sort(note))))
+    cut = per_row(_cut, CUT_TEXT)
+    return with_rare_note(docs, spans, lambda note: cut(text_bytes(), F.flatten(F.array_sort(note))))
 
 
 def _occurrences(docs: DataFrame, width: int) -> DataFrame:

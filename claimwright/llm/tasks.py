@@ -84,15 +84,6 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def with_note(docs: DataFrame, notes: DataFrame, apply: Callable[[Column], Column]) -> DataFrame:
-    """Join ``notes(row, note)``, unique by ``row_key``, and add the fields of ``apply(note)``; no note is null."""
-    row, note = unused_name(), unused_name()
-    # Notes grow with the corpus and compress so well that Spark would misjudge their size, so they are not broadcast.
-    notes = notes.select("row", "note").toDF(row, note).hint("merge")
-    noted = docs.withColumn(row, row_key()).join(notes, row, "left")
-    return with_fields(noted, apply(F.col(note))).drop(row, note)
-
-
 def hash_sample(frame: DataFrame, key: str, n_rows: int, max_rows: int) -> DataFrame:
     """Up to ``max_rows`` of a frame's ``n_rows`` rows, the same on any cluster. Little more than that is moved."""
     order = F.pmod(F.xxhash64(key), F.lit(max(n_rows, 1)))

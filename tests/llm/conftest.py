@@ -1,6 +1,15 @@
 import pytest
 
+from claimwright.llm import exchange
+
 
 @pytest.fixture(autouse=True)
 def few_partitions(session_settings):
     session_settings({"spark.sql.shuffle.partitions": "3"})
+
+
+@pytest.fixture
+def deep_exchange(monkeypatch):
+    """Send fingerprints through several levels of small blocks, as a large corpus does."""
+    monkeypatch.setattr(exchange, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", 4)

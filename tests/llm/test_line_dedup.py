@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from claimwright.llm import notes
 from claimwright.llm.line_dedup import drop_repeated_lines, suspected_lines
 from claimwright.llm.queries import repeated_line_report
 from claimwright.llm.queries_sql import REPEATED_LINE_REPORT_SQL
@@ -36,7 +37,7 @@ def brute_force(rows):
 
 
 @pytest.mark.parametrize("max_filter_bytes", [1_000_000, 8])
-def test_lines_match_brute_force_whatever_the_filter_size(spark, max_filter_bytes):
+def test_lines_match_brute_force_whatever_the_filter_size(spark, deep_exchange, max_filter_bytes):
     found = drop_repeated_lines(documents(spark, awkward_rows()), max_filter_bytes=max_filter_bytes).collect()
     assert_same_rows([(row.doc_id, row.text, row.n_lines, row.n_dropped) for row in found], brute_force(awkward_rows()))
     assert_own_columns_kept(found)
@@ -61,5 +62,18 @@ def test_sharded_filters_with_nothing_to_suspect(spark, texts):
     assert suspected_lines(documents(spark, texts), max_filter_bytes=0).collect() == []
 
 
+def test_documents_that_lose_no_line_pass_by_the_join(spark, monkeypatch):
+    joined, with_note = [], notes.with_note
+    monkeypatch.setattr(notes, "with_note", lambda docs, *rest: joined.append(docs.count()) or with_note(docs, *rest))
+    texts = [f"own line {n}" + "\nfooter" * (n < 50) for n in range(1_000)]
+    found = drop_repeated_lines(documents(spark, texts)).select("doc_id", "text", "n_dropped")
+    assert sorted(found.collect()) == [(n, f"own line {n}", n < 50) for n in range(1_000)]
+    assert 50 <= sum(joined) < 70
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert drop_repeated_lines(documents(spark, [])).collect() == []
+
+
 def test_the_query_matches_sql(spark, medium_dir):
     assert_matches_corpus_sql(repeated_line_report(spark, medium_dir), medium_dir, REPEATED_LINE_REPORT_SQL)

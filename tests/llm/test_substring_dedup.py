@@ -56,6 +56,11 @@ def test_removal_matches_brute_force(spark, monkeypatch, width, excerpts_per_anc
     assert_own_columns_kept(found)
 
 
+def test_removal_is_the_same_through_several_levels_of_exchange(spark, deep_exchange):
+    found = remove_repeats(documents(spark, awkward_rows())).select("doc_id", "text", "n_words", "n_removed")
+    assert_same_rows(found.collect(), brute_force(awkward_rows(), 50))
+
+
 def test_every_occurrence_is_located_including_the_first(spark):
     docs = documents(spark, ["x a b c y", "a b c z a b c", "a b", "q r s q r s"])
     assert sorted(locate_repeats(docs, 3).collect()) == [(0, 1, 3, 0), (1, 0, 3, 0), (1, 4, 3, 0)]
