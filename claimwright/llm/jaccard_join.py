@@ -3,10 +3,11 @@
 1. Each document's shingles are ordered from rare to common. Two sets can only be similar enough if their short
    prefixes share a shingle, so a document whose prefix is all its own drops out here, as most do.
 2. Documents with equal sets are replaced by one representative.
-3. Prefix shingles are joined under the length and positional filters.
-4. Each surviving pair passes the suffix filter and is verified, once.
+3. Prefix shingles are joined under the length, positional and suffix filters. For the last, each posting carries a
+   short signature of its set, so a rejected pair is never shuffled and never fetches the two sets.
+4. Each surviving pair is verified, once.
 
-Shingles are compared by 56-bit fingerprints: two documents of 1,000 words miscount one once in 70 billion pairs.
+Shingles are compared by 64-bit fingerprints: two documents of 1,000 words miscount one once in 18 trillion pairs.
 
 Rows without a ``doc_id`` take no part. Rows with the same ``doc_id`` are one document with the shingles of them all.
 A missing or wordless text has no shingles and links with nothing; a text shorter than a shingle is one shingle.
@@ -14,7 +15,7 @@ A similarity exactly at the threshold is a link. An empty table gives empty resu
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -29,14 +30,13 @@ from claimwright.llm.arrays import distinct
 from claimwright.llm.components import connected_components
 from claimwright.llm.fingerprints import shingle_set
 from claimwright.llm.frequencies import FrequencyLookup, map_with_frequencies
+from claimwright.llm.suffix_filter import may_link, signature_of
 from claimwright.llm.tasks import per_batch, text_bytes, unused_name
 from claimwright.sources.workspace import store
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
-SUFFIX_FILTER_DEPTH = 2
-
 # A shingle that would pair each of its sets with more others than this is crowded.
 CROWD_SIZE = 8
 LEADER_PASSES = 4
@@ -45,7 +45,14 @@ LEADER_PASSES = 4
 TILE_SIZE = 512
 
 SHINGLE_SETS = pa.schema(
-    {"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "shared": pa.list_(pa.int64())}
+    {
+        "doc_id": pa.int64(),
+        "has_copies": pa.bool_(),
+        "size": pa.int64(),
+        "digest": pa.binary(),
+        "signature": pa.binary(),
+        "shared": pa.list_(pa.int64()),
+    }
 )
 
 
@@ -61,7 +68,8 @@ def similar_pairs(docs: DataFrame, threshold: float = THRESHOLD, shingle_words:
     similarity = _as_fraction(threshold)
     documents, sets = _shingle_sets(docs, similarity, shingle_words)
     postings = store(_open_postings(_prefix_postings(sets, similarity).withColumn("group", F.col("id"))))
-    links = _verified(_all_candidates(postings).distinct(), sets, similarity).where(F.col("jaccard").isNotNull())
+    pairs = _past_suffix_filter(_all_candidates(postings), similarity)
+    links = _verified(pairs, sets, similarity).where(F.col("jaccard").isNotNull())
     members = _labeled(documents, sets.select("digest", F.col("id").alias("label")))
     return SimilarPairs(store(links), members.select("doc_id", F.col("label").alias("representative_id")))
 
@@ -77,7 +85,31 @@ def near_duplicate_groups(
     pass joins them all.
     """
     similarity = _as_fraction(threshold)
+    return _groups(*_shingle_sets(docs, similarity, shingle_words), similarity)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """The rows of the document with the smallest id in each group, and those without an id, with all their columns.
+
+    Of several rows with the same id and the same text, any one stays.
+    """
+    similarity, other_id = _as_fraction(threshold), unused_name()
     documents, sets = _shingle_sets(docs, similarity, shingle_words)
+    later = _groups(documents, sets, similarity).where(F.col("doc_id") != F.col("component_id"))
+
+    def matched(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        return rows.join(ids.select(F.col("doc_id").alias(other_id)), F.col("doc_id") == F.col(other_id), how)
+
+    kept, copied = matched(docs, store(later.select("doc_id")), "left_anti"), documents.where("has_copies")
+    if copied.isEmpty():
+        return kept
+    once = matched(kept, copied, "left_semi").dropDuplicates(["doc_id", "text"])
+    return matched(kept, copied, "left_anti").union(once)
+
+
+def _groups(documents: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     postings = _prefix_postings(sets, similarity)
     open_sets, checked, components, pair_allowance = sets, None, None, 0
     for passes_left in range(LEADER_PASSES, -1, -1):
@@ -90,7 +122,7 @@ def near_duplicate_groups(
         is_last = not passes_left or not n_crowded or n_pairs <= pair_allowance
         is_crowded &= F.lit(not is_last)
         pairs = _leader_candidates(postings.where(is_crowded)).union(_all_candidates(postings.where(~is_crowded)))
-        pairs = pairs.distinct()
+        pairs = _past_suffix_filter(pairs, similarity)
         if checked is not None:
             pairs = pairs.join(checked, ["left_id", "right_id"], "left_anti")
             open_sets = store(open_sets.join(postings.select("id").distinct(), "id", "left_semi"))
@@ -101,21 +133,11 @@ def near_duplicate_groups(
         if is_last:
             break
         postings = postings.where(is_crowded & (F.col("id") != F.col("leader.id")))
-        postings = postings.select("shingle", "id", "size", "reach", "previous")
+        postings = postings.select("shingle", "id", "size", "reach", "signature", "previous")
     labels = _with_group(sets, components).select("digest", F.col("group").alias("label"))
     return _labeled(documents, labels).toDF("doc_id", "n_shingles", "component_id")
 
 
-def drop_near_duplicates(
-    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
-) -> DataFrame:
-    """The rows of the document with the smallest id in each group, and those without an id, with all their columns."""
-    groups = near_duplicate_groups(docs, threshold, shingle_words)
-    copy_id = unused_name()
-    copies = store(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(copy_id)))
-    return docs.join(copies, F.col("doc_id") == F.col(copy_id), "left_anti")
-
-
 def _as_fraction(threshold: float) -> Fraction:
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -137,19 +159,19 @@ def _order_rare_first(
     similarity: Fraction, shingle_words: int, block: pa.Table, frequency_of: FrequencyLookup
 ) -> pa.Table:
     """Each set's size and the shingles it shares with any other, rarest first. Its own would come before them."""
-    texts = defaultdict(set)
+    texts = defaultdict(Counter)
     for doc_id, text in zip(block["doc_id"].to_pylist(), block["text"].to_pylist()):
-        texts[doc_id].add(text)
+        texts[doc_id][text] += 1
     rows = []
     for doc_id, versions in texts.items():
         shingles = distinct(np.concatenate([shingle_set(shingle_words, text) for text in versions]))
         frequencies = frequency_of(shingles)
         recurs = frequencies > 1
-        row = {"doc_id": doc_id, "size": len(shingles)}
+        row = {"doc_id": doc_id, "has_copies": versions.total() > len(versions), "size": len(shingles)}
         if np.count_nonzero(recurs) >= max(1, math.ceil(similarity * len(shingles))):
-            # The frequency, on a logarithmic scale, replaces the top byte, so numeric order is rare-first order.
-            levels = np.minimum(4 * np.log2(frequencies[recurs]), 127).astype(np.uint64)
-            row["shared"] = np.sort((levels << 56 | shingles[recurs] >> 8).view(np.int64))
+            shared, frequencies = shingles[recurs], frequencies[recurs]
+            row["shared"] = shared[np.argsort(frequencies, kind="stable")].view(np.int64)
+            row["signature"] = signature_of(len(shingles), shared, frequencies)
             row["digest"] = xxhash.xxh3_128_digest(shingles)
         rows.append(row)
     return pa.Table.from_pylist(rows, SHINGLE_SETS)
@@ -166,9 +188,10 @@ def _prefix_postings(sets: DataFrame, similarity: Fraction) -> DataFrame:
     least_overlap = F.expr(f"({numerator} * size + {denominator - 1}) div {denominator}")
     prefix = F.slice("shared", 1, (n_shared - least_overlap + 1).cast("int"))
     steps = F.arrays_zip(prefix.alias("shingle"), F.array_prepend(prefix, F.lit(None).cast("long")).alias("previous"))
-    postings = sets.select("id", "size", n_shared.alias("n_shared"), F.posexplode(steps).alias("position", "step"))
+    kept = ("id", "size", "signature")
+    postings = sets.select(*kept, n_shared.alias("n_shared"), F.posexplode(steps).alias("position", "step"))
     reach = F.expr(f"(n_shared - position) * {numerator + denominator} div {numerator} - size")
-    return postings.select("id", "size", reach.alias("reach"), "step.*").where(F.col("shingle").isNotNull())
+    return postings.select(*kept, reach.alias("reach"), "step.*").where(F.col("shingle").isNotNull())
 
 
 def _with_group(rows: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -190,12 +213,12 @@ def _open_postings(postings: DataFrame) -> DataFrame:
     The summary names the shingle's largest group, counts the postings in and outside it, and picks as leader the
     set with the least before this shingle, which is the likeliest to link with the others.
     """
-    centrality = F.struct((F.col("reach") / F.col("size")).alias("centrality"), "id", "size", "reach", "group")
+    centrality = (F.col("reach") / F.col("size")).alias("centrality")
     groups = postings.groupBy("shingle", "group").agg(
         F.count("*").alias("n_all"),
         F.count_if(_is_indexed()).alias("n_indexed"),
         F.min("size").alias("least_size"),
-        F.max(centrality).alias("leader"),
+        F.max(F.struct(centrality, "id", "size", "reach", "group", "signature")).alias("leader"),
     )
     shingles = groups.groupBy("shingle").agg(
         F.sum("n_all").alias("n_all"),
@@ -212,17 +235,24 @@ def _open_postings(postings: DataFrame) -> DataFrame:
 
 
 def _posting() -> Column:
-    return F.struct("id", "size", "reach", "group", "previous")
+    return F.struct("id", "size", "reach", "group", "signature", "previous")
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
-    """The ids of those pairs of postings ``a`` and ``b`` that pass the length and positional filters.
+    """The ids and signatures of those pairs of postings ``a`` and ``b`` that pass the length and positional filters.
 
     A reach is at most the set's size over the threshold, so one comparison each way applies both filters.
     """
     a, b = F.col("a"), F.col("b")
     passing = pairs.where((a["group"] != b["group"]) & (a["size"] <= b["reach"]) & (b["size"] <= a["reach"]))
-    return passing.select(F.least(a["id"], b["id"]).alias("left_id"), F.greatest(a["id"], b["id"]).alias("right_id"))
+    ids = F.least(a["id"], b["id"]).alias("left_id"), F.greatest(a["id"], b["id"]).alias("right_id")
+    return passing.select(*ids, a["signature"].alias("a_signature"), b["signature"].alias("b_signature"))
+
+
+def _past_suffix_filter(candidates: DataFrame, similarity: Fraction) -> DataFrame:
+    """The distinct pairs that their signatures do not rule out. The filter runs in the tasks that form the pairs."""
+    passes = per_batch(partial(may_link, similarity), pa.bool_())("a_signature", "b_signature")
+    return candidates.where(passes).select("left_id", "right_id").distinct()
 
 
 def _leader_candidates(postings: DataFrame) -> DataFrame:
@@ -267,32 +297,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
     for side in ("left", "right"):
         own = sets.select("id", "size", "shared").toDF(f"{side}_id", f"{side}_size", f"{side}_shared")
         pairs = pairs.join(own, f"{side}_id")
-    verify = per_batch(partial(_similarities, similarity), pa.float64())
-    jaccard = verify("left_shared", "right_shared", F.col("left_size") + F.col("right_size"))
-    return pairs.select("left_id", "right_id", jaccard.alias("jaccard"))
-
-
-def _similarities(similarity: Fraction, lefts: pa.Array, rights: pa.Array, total_sizes: pa.Array) -> pa.Array:
-    share = similarity / (1 + similarity)
-    results = []
-    for left, right, total_size in zip(lefts, rights, total_sizes.to_pylist()):
-        left, right = left.values.to_numpy(), right.values.to_numpy()
-        required = math.ceil(share * total_size)
-        passes = overlap_bound(left, right, SUFFIX_FILTER_DEPTH) >= required
-        overlap = len(np.intersect1d(left, right, assume_unique=True)) if passes else 0
-        results.append(overlap / (total_size - overlap) if overlap >= required else None)
-    return pa.array(results, pa.float64())
-
-
-def overlap_bound(left: np.ndarray, right: np.ndarray, depth: int) -> int:
-    """The suffix filter: split two ascending arrays at the same value; each side shares at most its shorter part."""
-    if not (depth and len(left) and len(right)):
-        return min(len(left), len(right))
-    middle = len(right) // 2
-    split = int(left.searchsorted(right[middle]))
-    found = int(split < len(left) and left[split] == right[middle])
-    below = overlap_bound(left[:split], right[:middle], depth - 1)
-    return below + found + overlap_bound(left[split + found :], right[middle + 1 :], depth - 1)
+    overlap = F.size(F.array_intersect("left_shared", "right_shared")).cast("long")
+    measured = pairs.withColumn("overlap", overlap).withColumn("union", F.expr("left_size + right_size - overlap"))
+    is_link = F.col("overlap") * similarity.denominator >= F.col("union") * similarity.numerator
+    return measured.select("left_id", "right_id", F.when(is_link, F.col("overlap") / F.col("union")).alias("jaccard"))
 
 
 def _labeled(documents: DataFrame, labels: DataFrame) -> DataFrame:

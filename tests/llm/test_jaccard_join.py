@@ -1,23 +1,27 @@
 import random
 from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from claimwright.llm import jaccard_join
 from claimwright.llm.components import connected_components
-from claimwright.llm.jaccard_join import near_duplicate_groups, overlap_bound, similar_pairs
+from claimwright.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from claimwright.llm.queries import near_duplicate_components
 from claimwright.llm.queries_sql import NEAR_DUPLICATE_COMPONENTS_SQL
+from claimwright.llm.suffix_filter import may_link, signature_of
 from claimwright.sources.tables import small_table
 from claimwright.sources.workspace import store
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
     assert_matches_corpus_sql,
+    assert_own_columns_kept,
     documents,
     edited,
     prose,
@@ -66,7 +70,7 @@ def verified_pairs(monkeypatch):
     return pairs
 
 
-def test_groups_match_brute_force_and_no_pair_is_verified_twice(spark, monkeypatch, verified_pairs):
+def test_groups_match_brute_force_and_no_pair_is_verified_twice(spark, monkeypatch, verified_pairs, deep_exchange):
     monkeypatch.setattr(jaccard_join, "TILE_SIZE", 4)
     monkeypatch.setattr(jaccard_join, "CROWD_SIZE", 2)
     monkeypatch.setattr(jaccard_join, "LEADER_PASSES", 1)
@@ -107,7 +111,33 @@ def test_components_of_long_chains_spread_over_many_tasks(spark):
     assert sorted(found) == sorted((node, least) for node, least in expected.items() if least != node)
 
 
-@given(st.sets(st.integers(0, 40)), st.sets(st.integers(0, 40)), st.integers(0, 4))
-def test_the_suffix_filter_never_underestimates(left, right, depth):
-    arrays = np.array(sorted(left)), np.array(sorted(right))
-    assert overlap_bound(*arrays, depth) >= len(left & right) == overlap_bound(*arrays, 10)
+@pytest.mark.parametrize("n_paragraphs, paragraph_words", [(12, 40), (20, 150)])
+def test_texts_made_of_shared_paragraphs_are_told_apart_without_their_sets(
+    spark, verified_pairs, n_paragraphs, paragraph_words
+):
+    paragraphs = [" ".join(prose(f"paragraph {number}", paragraph_words)) for number in range(40)]
+    choices = [random.Random(seed).sample(paragraphs, n_paragraphs) for seed in range(150)]
+    rows = list(enumerate(map("\n".join, choices + [own[1:] for own in choices[:10]])))
+    sets = shingle_sets(rows)
+    components = smallest_reachable(sets, all_links(sets))
+    found = near_duplicate_groups(documents(spark, rows)).collect()
+    assert {row.doc_id: row.component_id for row in found} == components and len(set(components.values())) <= 150
+    assert len(verified_pairs) < 0.01 * len(rows) * (len(rows) - 1) / 2
+
+
+def test_of_exactly_repeated_rows_one_stays(spark):
+    rows = [(2, "same text")] * 3 + [(3, "Same  text"), (4, "one id"), (4, "two texts"), (5, None), (5, None)]
+    kept = drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == [rows[0], *rows[4:7]]
+    assert_own_columns_kept(kept)
+
+
+@given(*[st.sets(st.integers(0, 2_000), max_size=60)] * 3, st.integers(0, 9))
+def test_the_suffix_filter_passes_every_pair_at_its_own_similarity(left, right, both, n_own):
+    def signature(shared):
+        shingles = np.array(sorted(shared), np.uint64)
+        return pa.array([signature_of(len(shared) + n_own, shingles, shingles.astype(np.uint32) // 7)])
+
+    left, right = left | both | {0}, right | both | {0}
+    similarity = Fraction(len(left & right), len(left | right) + 2 * n_own)
+    assert may_link(similarity, signature(left), signature(right)).to_pylist() == [True]
