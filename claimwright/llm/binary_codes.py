@@ -1,19 +1,17 @@
-"""Learned binary codes of vectors, and a multi-index that finds all codes within a Hamming radius."""
+"""Learned binary codes of vectors, whose Hamming distances follow their inner products."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from claimwright.llm.arrays import offsets_of, ranges
 from claimwright.vocabulary import SEED
 
-SUBSTRING_BITS = 16
 ROTATION_STEPS = 20
 
 
 @dataclass(frozen=True)
 class Coder:
-    """Signs of a learned rotation. Codes are rows of 16-bit substrings.
+    """Signs of a learned rotation. Codes are rows of 64-bit words.
 
     Vectors first get one more coordinate that puts them all on the unit sphere, where the largest inner product is
     the smallest distance (Neyshabur and Srebro, 2015).
@@ -30,7 +28,7 @@ class Coder:
         return self._codes(_lifted(vectors, np.linalg.norm(vectors, axis=1, keepdims=True)))
 
     def _codes(self, points: np.ndarray) -> np.ndarray:
-        return np.packbits((points - self.center) @ self.rotation > 0, axis=1).view(np.uint16)
+        return np.packbits((points - self.center) @ self.rotation > 0, axis=1).view(np.uint64)
 
 
 def learn_coder(sample: np.ndarray, max_norm: float, n_bits: int) -> Coder:
@@ -47,8 +45,7 @@ def learn_coder(sample: np.ndarray, max_norm: float, n_bits: int) -> Coder:
 
 
 def hamming(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
-    words = zip(codes.view(np.uint64).T, code.view(np.uint64))
-    return sum(np.bitwise_count(column ^ word).astype(np.int16) for column, word in words)
+    return sum(np.bitwise_count(column ^ word).astype(np.int16) for column, word in zip(codes.T, code))
 
 
 def _lifted(vectors: np.ndarray, norm: float | np.ndarray) -> np.ndarray:
@@ -59,42 +56,3 @@ def _lifted(vectors: np.ndarray, norm: float | np.ndarray) -> np.ndarray:
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:
     left, _, right = np.linalg.svd(matrix, full_matrices=False)
     return left @ right
-
-
-class MultiIndex:
-    """One hash table per substring (Norouzi, Punjani and Fleet, 2012).
-
-    With m tables, a code within ``f * m + a`` bits of a query is, by the pigeonhole principle, within ``f`` bits of
-    it in one of the first ``a + 1`` substrings, or within ``f - 1`` in one of the others.
-    """
-
-    def __init__(self, codes: np.ndarray):
-        self._codes = codes
-        self._n_tables = codes.shape[1]
-        self._table_starts = np.arange(self._n_tables) << SUBSTRING_BITS
-        buckets = (codes + self._table_starts).ravel()
-        self._rows = (np.argsort(buckets) // self._n_tables).astype(np.int32)
-        self._sizes = np.bincount(buckets, minlength=self._n_tables << SUBSTRING_BITS).astype(np.int32)
-        self._starts = offsets_of(self._sizes).astype(np.int32)
-        self._is_used = self._sizes > 0
-        n_set = np.bitwise_count(np.arange(1 << SUBSTRING_BITS))
-        self._flips = [np.flatnonzero(n_set == n) for n in range(SUBSTRING_BITS + 1)]
-
-    def near(self, code: np.ndarray, k: int, slack: int) -> np.ndarray:
-        """The rows whose code is at most ``slack`` bits further from ``code`` than the k-th nearest, ascending.
-
-        Probing widens a bit at a time. The radius shrinks as nearer codes turn up, until the probes have covered it.
-        """
-        radius = self._n_tables * SUBSTRING_BITS
-        distances = np.full(len(self._codes), radius + 1, np.int16)
-        for n_flips, flips in enumerate(self._flips):
-            n_tables = radius - n_flips * self._n_tables + 1
-            if n_tables <= 0:
-                break
-            buckets = ((code + self._table_starts)[:n_tables, None] ^ flips).ravel()
-            buckets = buckets.compress(self._is_used[buckets])
-            rows = self._rows[ranges(self._starts[buckets], self._sizes[buckets])]
-            distances[rows] = hamming(self._codes.take(rows, axis=0), code)
-            if len(found := distances[distances <= radius]) >= k:
-                radius = min(radius, int(np.partition(found, k - 1)[k - 1]) + slack)
-        return np.flatnonzero(distances <= radius)

@@ -1,29 +1,37 @@
-"""Approximate nearest neighbours by inner product, with multi-index hashing.
+"""Approximate nearest neighbours by inner product, with multi-index hashing across the cluster.
 
-Every vector gets a short learned code. Vectors are dealt by id into shards, and queries into blocks, so a crowd of
-equal vectors spreads out like any others. Each shard answers each block: it probes its hash tables for all codes
-within a Hamming radius, and reranks these by their exact inner products. The radius follows the query, being the
-distance of its k-th nearest code plus a slack that is set on a sample to reach a target recall.
+Every vector gets a short learned code, and the tables over its substrings are partitioned by code. Only codes travel
+to them, and a query visits only the partitions that the pigeonhole principle leaves open:
 
-Vectors are rows ``(vec_id, embedding)``. Those without an id, and those that are missing, zero, or hold a missing or
-non-finite component take no part. Of several with one id, the first in sort order counts. Shorter vectors are padded
-with zeros. Ties go to the smaller id. Without vectors or queries, the result is empty.
+1. Scouting probes a few buckets, and then more for the queries that need it, to bound the distance of each query's
+   k-th nearest code. Its radius is that bound plus a slack, which is set on a sample to reach a target recall.
+2. Probing retrieves every code within the radius, each once.
+3. The query's vector goes to just those shards of vectors that hold one of them, and is compared exactly.
+
+So work follows the size of the neighbourhoods, not that of the index. Vectors without any cluster structure need a
+radius that takes in a fixed share of all codes. Crowded partitions and shards are split into tiles.
+
+Vectors are rows ``(vec_id, embedding)``; other columns are ignored. Those without an id, and those that are missing,
+zero, or hold a missing or non-finite component take no part. Of several with one id, the first in sort order counts.
+Shorter vectors are padded with zeros. Ties go to the smaller id. Without vectors or queries, the result is empty.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimwright.llm.arrays import pack, unpack
-from claimwright.llm.binary_codes import Coder, MultiIndex, hamming, learn_coder
+from claimwright.llm.arrays import pack, run_starts, unpack
+from claimwright.llm.binary_codes import Coder, hamming, learn_coder
+from claimwright.llm.cells import map_tiles
+from claimwright.llm.multi_index import Layout, Partition
 from claimwright.llm.tasks import hash_sample, per_batch
 from claimwright.session import shuffle_partitions
 from claimwright.sources.workspace import store
@@ -34,34 +42,58 @@ TARGET_RECALL = 0.98
 MAX_SAMPLE_ROWS = 8_192
 CALIBRATION_QUERIES = 200
 
+# The average sizes aimed at. A tile may hold twice as many rows.
+PARTITION_ROWS = 65_536
 SHARD_ROWS = 32_768
-MIN_BLOCK_QUERIES = 64
-MAX_BLOCK_QUERIES = 16_384
 
-SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# What one tile holds of the other side.
+TILE_QUERIES = 1_024
+TILE_REQUEST_BYTES = 32 * 1024**2
 
-Shortlists = Callable[[pa.Table, np.ndarray], Iterator[np.ndarray]]
+# Each round of scouting flips so many more bits of every substring.
+SCOUTING_STEP = 2
+
+QUERIES_PER_ROUTING = 256
+
+POSTINGS = "partition long, id long, load double, entries binary"
+VISITS = "partition long, id long, code binary, radius int, limit int"
+DISTANCES = pa.schema({"vec_id": pa.int64(), "distance": pa.int32(), "n_codes": pa.int64()})
+SHORTLISTS = pa.schema({"vec_id": pa.int64(), "shard": pa.int32(), "ids": pa.binary()})
+SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable vectors as ``rows(vec_id, vector, code)``, with the coder and the sample it was learned from."""
+    """All usable vectors as ``rows(vec_id, vector, shard)``, and their codes as packed ``postings`` by partition."""
 
     rows: DataFrame
+    postings: DataFrame
     n_rows: int
+    n_shards: int
+    layout: Layout
     coder: Coder
     sample: np.ndarray
 
     def search(self, queries: DataFrame, k: int, target_recall: float = TARGET_RECALL) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: each query's k nearest found, other than the row with its own id."""
-        return self._nearest(queries, k, partial(_probed, self.coder, k + 1, self._slack(k + 1, target_recall)))
+        code = per_batch(partial(_packed_codes, self.coder), pa.binary())("vector")
+        queries = store(self._prepared(queries).withColumn("code", code))
+        radii = self._with_radius(queries.select("vec_id", "code"), k + 1, self._slack(k + 1, target_recall))
+        found = self._probe(radii, F.col("radius"), partial(_shortlists, self.layout), SHORTLISTS)
+        shortlists = found.repartition("vec_id").groupBy("vec_id", "shard").agg(F.listagg("ids").alias("ids"))
+        return self._nearest(store(shortlists.join(queries.select("vec_id", "vector"), "vec_id")), k)
 
     def recall(self, found: DataFrame, queries: DataFrame, k: int) -> float | None:
         """The share of these queries' true k nearest that ``found`` holds, by comparing them with every row."""
+        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1)))
+        requests = self._prepared(queries).withColumns({"shard": every_shard, "ids": F.lit(None).cast("binary")})
         hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
-        compared = self._nearest(queries, k, _every_row).join(hits, ["query_id", "vec_id"], "left")
+        compared = self._nearest(requests, k).join(hits, ["query_id", "vec_id"], "left")
         return compared.agg(F.try_divide(F.count("hit"), F.count("*"))).first()[0]
 
+    def _prepared(self, queries: DataFrame) -> DataFrame:
+        return _usable(queries).withColumn("vector", _resized(self.sample.shape[1]))
+
     def _slack(self, k: int, target_recall: float) -> int:
         """The slack that finds this share of the true neighbours when sample vectors search the sample."""
         queries, codes = self.sample[:CALIBRATION_QUERIES], self.coder.of_rows(self.sample)
@@ -71,39 +103,54 @@ class VectorIndex:
             needed.append(distances[np.argpartition(scores, -k)[-k:]] - np.partition(distances, k - 1)[k - 1])
         return max(0, int(np.quantile(needed, target_recall, method="higher")))
 
-    def _nearest(self, queries: DataFrame, k: int, shortlists: Shortlists) -> DataFrame:
-        queries = store(_usable(queries).withColumn("vector", _resized(self.sample.shape[1])))
-        n_queries, n_shards = queries.count(), max(1, math.ceil(self.n_rows / SHARD_ROWS))
-        to_fill_cluster = min(shuffle_partitions(queries.sparkSession) // n_shards, n_queries // MIN_BLOCK_QUERIES)
-        n_blocks = max(1, to_fill_cluster, math.ceil(n_queries / MAX_BLOCK_QUERIES))
-
-        def tiles(frame: DataFrame, own: str, n_own: int, other: str, n_other: int):
-            dealt = frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
-            copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-            return copied.groupBy("shard", "block")
-
-        def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _rerank(shard, block, k, shortlists) if shard.num_rows and block.num_rows else SCORES.empty_table()
-
-        shards = tiles(self.rows, "shard", n_shards, "block", n_blocks)
-        blocks = tiles(queries, "block", n_blocks, "shard", n_shards)
-        found = shards.cogroup(blocks).applyInArrow(search_tile, from_arrow_schema(SCORES))
+    def _with_radius(self, queries: DataFrame, k: int, slack: int) -> DataFrame:
+        """Add a ``radius`` that reaches at least ``slack`` bits beyond the k-th nearest code.
+
+        Any k codes bound that distance. A query scouts on while that is much cheaper than probing its radius so far.
+        """
+        queries, n_flips = queries.withColumn("radius", F.lit(self.layout.code_bits)), 1
+        while True:
+            reach = self.layout.radius_covered(n_flips)
+            unsure = queries.where(F.col("radius") > self.layout.radius_covered(n_flips + SCOUTING_STEP))
+            if unsure.isEmpty():
+                return queries
+            met = self._probe(unsure, F.lit(reach), partial(_nearest_distances, self.layout, k), DISTANCES)
+            so_far = F.sum("n_codes").over(Window.partitionBy("vec_id").orderBy("distance"))
+            enough = met.withColumn("so_far", so_far).where(F.col("so_far") >= min(k, self.n_rows))
+            bounds = enough.groupBy("vec_id").agg((F.min("distance") + slack).alias("bound"))
+            bounded = queries.join(bounds, "vec_id", "left").withColumn("radius", F.least("radius", "bound"))
+            queries, n_flips = store(bounded.drop("bound")), n_flips + SCOUTING_STEP
+
+    def _probe(self, queries: DataFrame, reach: Column, function: Callable, schema: pa.Schema) -> DataFrame:
+        """Send each query's code to the partitions that probing up to ``reach`` touches."""
+        asked = queries.select("vec_id", "code", reach, "radius").toDF("id", "code", "radius", "limit")
+        visits = asked.mapInArrow(partial(_visits, self.layout), VISITS).withColumn("load", F.lit(1 / TILE_QUERIES))
+        return map_tiles(self.postings, visits, "partition", function, schema)
+
+    def _nearest(self, requests: DataFrame, k: int) -> DataFrame:
+        """Rank what ``requests(vec_id, vector, shard, ids)`` name. Without ``ids``, that is the whole shard."""
+        n_bytes = F.zeroifnull(F.octet_length("ids")) + 8 * F.size("vector") + 24 * k
+        requests = requests.withColumnRenamed("vec_id", "id").withColumn("load", n_bytes / TILE_REQUEST_BYTES)
+        rows = self.rows.withColumnRenamed("vec_id", "id").withColumn("load", F.lit(0.5 / SHARD_ROWS))
+        found = map_tiles(rows, requests, "shard", partial(_rerank, k), SCORES)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def build_index(vectors: DataFrame, code_bits: int = CODE_BITS, max_sample_rows: int = MAX_SAMPLE_ROWS) -> VectorIndex:
-    """Learn the codes from at most ``max_sample_rows`` vectors, chosen by a hash of the id, and encode them all."""
+    """Learn the codes from at most ``max_sample_rows`` vectors, chosen by a hash of the id, and index them all."""
     if code_bits <= 0 or code_bits % 64:
         raise ValueError(f"the code length must be a multiple of 64 bits, not {code_bits}")
     rows = store(_usable(vectors))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     n_rows, dimension, max_norm = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
-    rows = rows.withColumn("vector", _resized(dimension or 1))
+    n_shards = max(math.isqrt(shuffle_partitions(vectors.sparkSession)), math.ceil(n_rows / SHARD_ROWS))
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int")
+    rows = rows.withColumns({"vector": _resized(dimension or 1), "shard": shard})
     sample = _matrix(hash_sample(rows, "vec_id", n_rows, max_sample_rows).toArrow()["vector"]) if n_rows else np.eye(1)
-    coder = learn_coder(sample, max_norm or 1.0, code_bits)
-    coded = rows.withColumn("code", per_batch(partial(_packed_codes, coder), pa.binary())("vector"))
-    return VectorIndex(store(coded), n_rows, coder, sample)
+    coder, layout = learn_coder(sample, max_norm or 1.0, code_bits), Layout.for_rows(n_rows, code_bits, PARTITION_ROWS)
+    postings = store(rows.mapInArrow(partial(_postings, coder, layout), POSTINGS))
+    return VectorIndex(rows, postings, n_rows, n_shards, layout, coder, sample)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -123,27 +170,81 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _packed_codes(coder: Coder, vectors: pa.Array) -> pa.Array:
-    codes = coder.of_rows(_matrix(vectors))
+    codes = coder.of_queries(_matrix(vectors))
     return pack(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
 
 
-def _probed(coder: Coder, k: int, slack: int, shard: pa.Table, queries: np.ndarray) -> Iterator[np.ndarray]:
-    tables = MultiIndex(unpack(shard["code"], np.uint16)[0].reshape(shard.num_rows, -1))
-    return (tables.near(code, k, slack) for code in coder.of_queries(queries))
-
-
-def _every_row(shard: pa.Table, queries: np.ndarray) -> Iterator[np.ndarray]:
-    return (np.arange(shard.num_rows) for _ in queries)
-
-
-def _rerank(shard: pa.Table, block: pa.Table, k: int, shortlists: Shortlists) -> pa.Table:
-    ids, vectors, queries = shard["vec_id"].to_numpy(), _matrix(shard["vector"]), _matrix(block["vector"])
-    found = []
-    for query_id, query, rows in zip(block["vec_id"].to_numpy(), queries, shortlists(shard, queries)):
-        rows = rows[ids[rows] != query_id]
+def _codes(queries: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return unpack(queries["code"], np.uint64)[0].reshape(queries.num_rows, -1)
+
+
+def _entry_type(layout: Layout) -> np.dtype:
+    return np.dtype([("vec_id", np.int64), ("code", np.uint64, (layout.code_bits // 64,)), ("shard", np.int32)])
+
+
+def _postings(coder: Coder, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One packed row for each batch of vectors and each partition that it has codes for."""
+    for batch in batches:
+        entries = np.empty(batch.num_rows, _entry_type(layout))
+        entries["vec_id"], entries["shard"] = batch["vec_id"].to_numpy(), batch["shard"].to_numpy()
+        entries["code"] = coder.of_rows(_matrix(batch["vector"]))
+        for partitions in layout.addresses(entries["code"])[0].T:
+            order = np.argsort(partitions)
+            offsets = np.append(run_starts(partitions[order]), len(order))
+            firsts, loads = order[offsets[:-1]], np.diff(offsets) * 0.5 / PARTITION_ROWS
+            columns = [partitions[firsts], entries["vec_id"][firsts], loads, pack(entries[order], offsets)]
+            yield pa.record_batch(columns, ["partition", "id", "load", "entries"])
+
+
+def _visits(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for step in batched(enumerate(layout.visits(_codes(batch), batch["radius"].to_numpy())), QUERIES_PER_ROUTING):
+            rows, partitions = zip(*step)
+            copies = batch.take(np.repeat(rows, list(map(len, partitions))))
+            yield copies.add_column(0, "partition", pa.array(np.concatenate(partitions)))
+
+
+def _probed(layout: Layout, postings: pa.Table, visits: pa.Table) -> tuple[np.ndarray, Iterator]:
+    """A tile's entries, and for each of its queries the id with the rows and distances found."""
+    entries = unpack(postings["entries"], _entry_type(layout))[0]
+    entries = entries[np.argsort(entries["shard"])]
+    partition = Partition(layout, postings["partition"][0].as_py(), entries["code"])
+    found = partition.probe(_codes(visits), visits["radius"].to_numpy(), visits["limit"].to_numpy())
+    return entries, zip(visits["id"].to_pylist(), found)
+
+
+def _nearest_distances(layout: Layout, k: int, postings: pa.Table, visits: pa.Table) -> pa.Table:
+    """For each query, how many codes it met at each distance up to that of the k-th."""
+    columns = []
+    for query_id, (_, distances) in _probed(layout, postings, visits)[1]:
+        counts = np.bincount(distances)
+        used = np.flatnonzero(counts[: counts.cumsum().searchsorted(k) + 1])
+        columns.append((np.full(len(used), query_id), used.astype(np.int32), counts[used]))
+    return pa.table([np.concatenate(column) for column in zip(*columns)], DISTANCES)
+
+
+def _shortlists(layout: Layout, postings: pa.Table, visits: pa.Table) -> pa.Table:
+    """For each query and shard, the packed ids of the codes found."""
+    entries, found = _probed(layout, postings, visits)
+    ids, shards, parts = entries["vec_id"].copy(), entries["shard"].copy(), []
+    for query_id, (rows, _) in found:
+        rows = np.sort(rows)
+        starts = run_starts(shards[rows])
+        packed = pack(ids[rows], np.append(starts, len(rows)))
+        parts.append(pa.record_batch([np.full(len(starts), query_id), shards[rows[starts]], packed], SHORTLISTS))
+    return pa.Table.from_batches(parts, SHORTLISTS)
+
+
+def _rerank(k: int, shard: pa.Table, requests: pa.Table) -> pa.Table:
+    shard = shard.sort_by("id")
+    ids, vectors, found = shard["id"].to_numpy(), _matrix(shard["vector"]), []
+    for query_id, query, listed in zip(requests["id"].to_numpy(), _matrix(requests["vector"]), requests["ids"]):
+        wanted = np.sort(np.frombuffer(listed.as_py(), np.int64)) if listed.is_valid else ids
+        rows = np.minimum(ids.searchsorted(wanted), len(ids) - 1)
+        rows = rows[(ids[rows] == wanted) & (wanted != query_id)]
         # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
         best = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(rows) > k else np.arange(len(rows))
-        best = best[np.lexsort((ids[rows[best]], -scores[best]))[:k]]
+        best = best[np.argsort(-scores[best], kind="stable")[:k]]
         found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*found)], SCORES)

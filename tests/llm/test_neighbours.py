@@ -1,10 +1,11 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from claimwright.llm import neighbours
-from claimwright.llm.binary_codes import MultiIndex
+from claimwright.llm import multi_index, neighbours
+from claimwright.llm.multi_index import Layout, Partition
 from claimwright.llm.neighbours import build_index
 from claimwright.llm.queries import nearest_embeddings, read_corpus_table
 from claimwright.sources.tables import small_table
@@ -15,27 +16,45 @@ COLUMNS = "vec_id long, embedding array<double>"
 def checked_recall(rows, vectors, query_ids, k):
     """Recall against brute force, after checking each query's ranks, order and scores."""
     ids, matrix, n_found = np.array(list(vectors)), np.array(list(vectors.values())), 0
-    for query_id in query_ids:
-        scores = dict(zip(ids.tolist(), matrix @ vectors[query_id]))
+    assert len(rows) == k * len(query_ids)
+    rows = sorted(rows)
+    for place, query_id in enumerate(sorted(query_ids)):
+        scores = dict(zip(ids.tolist(), (matrix @ vectors[query_id]).tolist()))
         del scores[query_id]
-        own = sorted(row for row in rows if row.query_id == query_id)
-        assert [row.rank for row in own] == list(range(1, k + 1))
+        own = rows[place * k : (place + 1) * k]
+        assert [(row.query_id, row.rank) for row in own] == [(query_id, rank) for rank in range(1, k + 1)]
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
         assert [row.score for row in own] == pytest.approx([scores[row.vec_id] for row in own], rel=1e-12)
+        assert len({row.vec_id for row in own}) == k
         n_found += len({row.vec_id for row in own} & set(sorted(scores, key=scores.get)[-k:]))
-    assert len(rows) == k * len(query_ids)
     return n_found / len(rows)
 
 
-@pytest.mark.parametrize("k, slack", [(1, 0), (5, 3), (20, 11), (3_000, 0)])
-def test_probing_retrieves_exactly_the_codes_within_the_radius(k, slack):
-    bits = np.random.default_rng(0).random((2_000, 64)) < np.linspace(0.02, 0.5, 2_000)[:, None]
-    codes = np.packbits(bits, axis=1).view(np.uint16)
-    index = MultiIndex(codes)
-    for query in range(0, 2_000, 97):
-        distances = (bits != bits[query]).sum(axis=1)
-        radius = np.sort(distances)[:k][-1] + slack
-        assert index.near(codes[query], k, slack).tolist() == np.flatnonzero(distances <= radius).tolist()
+def clustered(n_rows, cluster_rows=50):
+    chance = np.random.default_rng(n_rows)
+    centers = chance.standard_normal((n_rows // cluster_rows, 64))
+    matrix = chance.permutation(centers.repeat(cluster_rows, axis=0)) + 0.2 * chance.standard_normal((n_rows, 64))
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("layout", [Layout(64, 4, 0, 16), Layout(64, 4, 3, 13), Layout(128, 11, 2, 9)])
+def test_probing_retrieves_each_code_within_the_radius_once(layout):
+    bits = np.random.default_rng(0).random((2_000, layout.code_bits)) < np.linspace(0.02, 0.5, 2_000)[:, None]
+    codes = np.packbits(bits, axis=1).view(np.uint64)
+    homes = layout.addresses(codes)[0]
+    rows = {number: np.flatnonzero((homes == number).any(axis=1)) for number in np.unique(homes).tolist()}
+    partitions = {number: Partition(layout, number, codes[own]) for number, own in rows.items()}
+    for query, radius in zip(range(0, 2_000, 50), [*range(38), 60, layout.code_bits]):
+        code, radii, found = codes[[query]], np.array([radius]), []
+        for number in partitions.keys() & next(layout.visits(code, radii)).tolist():
+            found += rows[number][next(partitions[number].probe(code, radii, radii))[0]].tolist()
+        assert sorted(found) == np.flatnonzero((bits != bits[query]).sum(axis=1) <= radius).tolist()
+
+
+def test_a_query_visits_a_tiny_share_of_a_large_index():
+    layout = Layout.for_rows(10**10, 128, neighbours.PARTITION_ROWS)
+    [visited] = layout.visits(np.zeros((1, 2), np.uint64), np.array([11]))
+    assert len(visited) < 0.001 * (layout.n_tables << layout.prefix_bits)
 
 
 def test_the_query_reaches_its_recall(spark, medium_dir):
@@ -44,9 +63,42 @@ def test_the_query_reaches_its_recall(spark, medium_dir):
     assert checked_recall(nearest_embeddings(spark, medium_dir).collect(), vectors, query_ids, 20) >= 0.95
 
 
-def test_recall_holds_over_shards_with_a_crowd_and_uneven_norms(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_ROWS", 1_000)
-    monkeypatch.setattr(neighbours, "MAX_BLOCK_QUERIES", 40)
+def test_work_on_clustered_vectors_grows_far_less_than_queries_times_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PARTITION_ROWS", 1_000)
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 50)
+    meters = {name: spark.sparkContext.accumulator(0) for name in ("codes compared", "bytes moved")}
+    hamming, map_tiles = multi_index.hamming, neighbours.map_tiles
+
+    def counted_hamming(codes, code):
+        meters["codes compared"].add(len(codes))
+        return hamming(codes, code)
+
+    def weighed_tiles(left, right, key, function, schema):
+        def weighed(lefts, rights):
+            result = function(lefts, rights)
+            meters["bytes moved"].add(lefts.nbytes + rights.nbytes + result.nbytes)
+            return result
+
+        return map_tiles(left, right, key, weighed, schema)
+
+    def work(n_rows):
+        matrix, before = clustered(n_rows), Counter({name: meter.value for name, meter in meters.items()})
+        table = small_table(spark, enumerate(matrix.tolist()), COLUMNS)
+        found = build_index(table).search(table.where("vec_id % 20 = 0"), 20).collect()
+        assert checked_recall(found, dict(enumerate(matrix)), range(0, n_rows, 20), 20) >= 0.95
+        return Counter({name: meter.value for name, meter in meters.items()}) - before
+
+    monkeypatch.setattr(multi_index, "hamming", counted_hamming)
+    monkeypatch.setattr(neighbours, "map_tiles", weighed_tiles)
+    small, large = work(2_000), work(8_000)
+    assert all(0 < large[name] < 7 * small[name] for name in meters), (small, large)
+    assert large["codes compared"] < 0.1 * 400 * 8_000
+
+
+def test_recall_holds_over_tiles_with_a_crowd_and_uneven_norms(spark, monkeypatch):
+    sizes = {"PARTITION_ROWS": 400, "SHARD_ROWS": 1_000, "TILE_QUERIES": 40, "TILE_REQUEST_BYTES": 50_000}
+    for name, size in sizes.items():
+        monkeypatch.setattr(neighbours, name, size)
     chance = np.random.default_rng(0)
     matrix = (chance.standard_normal((3_000, 24)) + 0.5) * chance.lognormal(0, 0.4, (3_000, 1))
     matrix[:1_000] = 2 * matrix[0] + 0.05 * matrix[:1_000]
