@@ -1,8 +1,8 @@
 """Find and redact personal data by anchor expansion.
 
-One Aho-Corasick pass finds the few places where personal data can be: at-signs, plus signs, digits, URL schemes and
-cues such as "password" or "IBAN". From each anchor a small parser expands to the value's boundaries and validates
-it. Text without anchors costs only the pass, and the work is linear in the length of any text.
+One Aho-Corasick pass finds the few places where personal data can be: at-signs, plus signs, digits, URL schemes, the
+country codes of IBANs, and cues such as "password", "tel" or "Bearer". From each anchor a small parser expands to the
+value's boundaries and validates it. Text without anchors costs only the pass, and the work is linear in its length.
 
 Spans count code points and exclude their end. Those of one kind never overlap: the leftmost candidate takes its
 characters, even if it then fails validation. Spans of different kinds may overlap.

@@ -18,11 +18,37 @@ PHONE = DIGITS | set(" ().-")
 IPV6 = DIGITS | set("abcdef:")
 USER_INFO = ALPHANUMERIC | set("._~%!$&*+=:-")
 SECRET = ALPHANUMERIC | set("._~%!#$*+/=@^-")
+TOKEN = ALPHANUMERIC | set("._~+/=-")
 
 ACCOUNT_CUES = ("account", "acct", "member id", "mrn", "passport", "policy", "routing", "social security", "ssn")
 CUE_FILLERS = ("number", "no", "id", "is")
 SECRET_CUES = ("access_key", "api key", "api-key", "api_key", "apikey", "passwd", "password", "secret", "token")
-
+PHONE_CUES = ("call", "cell", "fax", "mobile", "phone", "tel", "telephone")
+AUTHORIZATION_SCHEMES = ("basic", "bearer")
+
+# The countries of the IBAN registry (ISO 13616), by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "no",
+    16: "be",
+    18: "dk fi fo gl nl sd",
+    19: "mk si",
+    20: "at ba ee kz lt lu mn xk",
+    21: "ch hr li lv",
+    22: "bg bh cr de gb ge ie me rs va",
+    23: "ae gi il iq om tl",
+    24: "ad cz es md pk ro sa se sk tn vg",
+    25: "ly pt st",
+    26: "is tr",
+    27: "fr gr it mc mr sm",
+    28: "al az by cy do gt hu lb pl sv",
+    29: "br eg ps qa ua",
+    30: "jo kw mu",
+    31: "mt sc",
+    32: "lc",
+}
+IBAN_LENGTHS = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+
+MIN_TOKEN_CHARS = 12
 MAX_IPV6_CHARS = 39
 MAX_CUE_GAP = 4
 
@@ -117,16 +143,23 @@ def _value_start(text: str, cue_start: int, cue_end: int) -> int | None:
     return position
 
 
-def _iban(text: str, cue_start: int, cue_end: int, _) -> Parsed:
-    """Groups may be followed by ordinary words, so the longest reading that passes the check digits wins."""
-    start = _value_start(text, cue_start, cue_end)
-    groups = _groups(text, start, ALPHANUMERIC, " ", most=9)[0] if start else []
+def _iban(text: str, anchor_start: int, anchor_end: int, _) -> Parsed:
+    """An IBAN after its cue, or one that stands bare and has the length that its country uses.
+
+    Groups may be followed by ordinary words, so the longest reading that passes the check digits wins.
+    """
+    if text[anchor_end - 1] in DIGITS:
+        start = None if text[anchor_start - 1 : anchor_start].isalnum() else anchor_start
+        lengths = [IBAN_LENGTHS[text[anchor_start : anchor_start + 2]]]
+    else:
+        start, lengths = _value_start(text, anchor_start, anchor_end), range(15, 35)
+    groups = [] if start is None else _groups(text, start, ALPHANUMERIC, " ", most=9)[0]
     for n_groups in range(len(groups), 0, -1):
         code = "".join(groups[:n_groups])
-        if 15 <= len(code) <= 34 and code[:2].isalpha() and code[2:4].isdigit():
+        if len(code) in lengths and code[:2].isalpha() and code[2:4].isdigit():
             if int("".join(str(int(character, 36)) for character in code[4:] + code[:4])) % 97 == 1:
                 return start, start + len(code) + n_groups - 1, True
-    return cue_start, cue_end, False
+    return anchor_start, anchor_end, False
 
 
 def _account(text: str, cue_start: int, cue_end: int, _) -> Parsed:
@@ -140,13 +173,37 @@ def _account(text: str, cue_start: int, cue_end: int, _) -> Parsed:
 
 
 def _secret(text: str, cue_start: int, cue_end: int, _) -> Parsed:
-    """The value in ``password=...`` or ``"token": "..."``, unless it reads like a plain word."""
+    """The value in ``password=...`` or ``"token": "..."``. After a colon, an unquoted plain word is just prose."""
     sign = _forward(text, cue_end, " \"'", MAX_CUE_GAP)
     if text[sign : sign + 1] not in (":", "="):
         return cue_start, cue_end, False
     start = _forward(text, sign + 1, " \"'", MAX_CUE_GAP)
     value = text[start : _forward(text, start, SECRET)].rstrip(".")
-    return start, start + len(value), len(value) >= 6 and not value.isalpha()
+    is_assigned = text[sign] == "=" or text[start - 1] in "\"'"
+    return start, start + len(value), len(value) >= 6 and (is_assigned or not value.isalpha())
+
+
+def _access_token(text: str, cue_start: int, cue_end: int, _) -> Parsed:
+    """The credential after a scheme: any in an Authorization header, elsewhere a long bearer token with a digit."""
+    start = _forward(text, cue_end, " ", MAX_CUE_GAP)
+    if start == cue_end or text[cue_start - 1 : cue_start].isalnum():
+        return cue_start, cue_end, False
+    token = text[start : _forward(text, start, TOKEN)].rstrip(".")
+    in_header = text.endswith("authorization", 0, _backward(text, cue_start, " :=\"'", max(0, cue_start - MAX_CUE_GAP)))
+    looks_random = len(token) >= MIN_TOKEN_CHARS and not DIGITS.isdisjoint(token)
+    if token and (in_header or (looks_random and text[cue_start:cue_end] == "bearer")):
+        return start, start + len(token), True
+    return cue_start, cue_end, False
+
+
+def _local_phone(text: str, cue_start: int, cue_end: int, _) -> Parsed:
+    """A number of 7 to 15 digits that is no date. It has no country code, so only its cue tells it from others."""
+    start = _value_start(text, cue_start, cue_end)
+    number = text[start : _forward(text, start, PHONE)].split(". ")[0].rstrip(" ().-") if start else ""
+    is_date = list(map(len, _groups(number, 0, DIGITS, ".-")[0])) in ([4, 2, 2], [2, 2, 4])
+    if is_date or not 7 <= sum(map(DIGITS.__contains__, number)) <= 15:
+        return cue_start, cue_end, False
+    return start, start + len(number), True
 
 
 DETECTORS = (
@@ -156,7 +213,9 @@ DETECTORS = (
     Detector("phone", tuple(f"+{digit}" for digit in string.digits), _phone),
     Detector("ipv6", (":",), _ipv6),
     Detector("url_login", ("://",), _url_login),
-    Detector("iban", ("iban",), _iban),
+    Detector("iban", ("iban", *(country + digit for country in IBAN_LENGTHS for digit in string.digits)), _iban),
     Detector("account", ACCOUNT_CUES, _account),
     Detector("secret", SECRET_CUES, _secret),
+    Detector("access_token", AUTHORIZATION_SCHEMES, _access_token),
+    Detector("local_phone", PHONE_CUES, _local_phone),
 )

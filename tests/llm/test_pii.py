@@ -58,6 +58,17 @@ def test_anchor_expansion_agrees_with_regular_expressions(text):
         ("Account no.: 12-345678; Member ID M000000042", [("account", "12-345678"), ("account", "M000000042")]),
         ('"api_key": "k3y-0001" password=hunter22.', [("secret", "k3y-0001"), ("secret", "hunter22")]),
         ("the secret: patience. An account of 1999, accounting 1234567", []),
+        ("tel: 555-010-0000. 2024 was good", [("local_phone", "555-010-0000")]),
+        ("Phone no. (555) 010 0000; fax 555.0100", [("local_phone", "(555) 010 0000"), ("local_phone", "555.0100")]),
+        ("hotel 5550100000, call 911, call 2024-05-17, tel +1 555 010 0000", [("phone", "+1 555 010 0000")]),
+        ("Authorization: Bearer abc123def456ghi789", [("access_token", "abc123def456ghi789")]),
+        ('"authorization": "Basic YTpi"', [("access_token", "YTpi")]),
+        ("use bearer aaa.bbb-ccc_000.", [("access_token", "aaa.bbb-ccc_000")]),
+        ("the bearer of news, bearer certificates, basic 101-introduction", []),
+        ('password=correcthorse, "secret": "batterystaple"', [("secret", "correcthorse"), ("secret", "batterystaple")]),
+        ("GB82WEST12345698765432", [("iban", "GB82WEST12345698765432")]),
+        ("pay NL91 ABNA 0417 1643 00 today", [("iban", "NL91 ABNA 0417 1643 00")]),
+        ("GB83WEST12345698765432 XGB82WEST12345698765432 GB82WEST12345698765432X", []),
     ],
 )
 def test_boundaries_and_validation(text, expected):
@@ -65,7 +76,8 @@ def test_boundaries_and_validation(text, expected):
 
 
 @pytest.mark.parametrize(
-    "unit", ["1", "1.", "a@", "@a", "+1", ":", "://", "token=", "ssn-", "iban ", "1" * 5_000 + "."]
+    "unit",
+    ["1", "1.", "a@", "@a", "+1", ":", "://", "token=", "ssn-", "iban ", "gb1 ", "gb1", "bearer ", "1" * 5_000 + "."],
 )
 def test_long_runs_of_anchors_are_no_trouble(unit):
     assert {span[0] for span in find_spans(AUTOMATON, unit * (100_000 // len(unit)))} <= {"ip", "secret"}
@@ -79,6 +91,16 @@ def test_redaction_of_odd_rows(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
 
+def test_values_known_by_their_cue_or_check_digits_are_redacted(spark):
+    redacted = {
+        "tel: 555-010-0000": "tel: [LOCAL_PHONE]",
+        "Authorization: Bearer abc123def456ghi789": "Authorization: Bearer [ACCESS_TOKEN]",
+        "password=correcthorse": "password=[SECRET]",
+        "to GB82 WEST 1234 5698 7654 32.": "to [IBAN].",
+    }
+    assert [row.text for row in redact_personal_data(documents(spark, redacted)).collect()] == list(redacted.values())
+
+
 def test_the_query_matches_regular_expressions(spark, small_dir):
     report = {row.doc_id: row for row in personal_data_spans(spark, small_dir).collect()}
     for doc in read_corpus_table(spark, small_dir).collect():
