@@ -3,9 +3,12 @@
 ``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``. Each stage works on all that the one before has kept,
 which is stored in the shared folder in between. All but the last return the columns they were given, with ``n_chars``
 following any change to the text. A stage that rewrites texts makes a missing one empty, and an empty table stays empty.
+
+What is stored before the redaction stage still holds personal data, so guard the shared folder like the input.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,27 +24,33 @@ from claimwright.sources.workspace import store
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labels and drop the documents it rejects. Each row is judged by its text alone."""
+    """Learn toxicity from the labels and drop the documents it rejects. Rows with equal texts stay or go together."""
     return toxicity_model(spark, docs, sf_dir).drop_toxic(docs)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more rows share. Every row stays, even if none of its lines does."""
-    return rewrite_text(docs, drop_repeated_lines)
+    """Keep only the first occurrence of each line that ten or more rows share, and drop the rows left without words.
+
+    So of a much-copied text the copy with the smallest id stays whole. Exactly repeated rows are treated alike.
+    """
+    return rewrite_text(docs, partial(drop_repeated_lines, keep_first=True)).where(F.col("text").rlike(r"\S"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Rows without an id or without words all stay."""
+    """Keep the smallest id of each group of near duplicates, and one of its exactly repeated rows.
+
+    Rows without an id or without words have no near duplicates.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by the name of their kind. Every row stays."""
+    """Replace personal data and secrets by the name of their kind. Every row stays, repeated ones too."""
     return rewrite_text(docs, redact_personal_data)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece, with its token ids and its place in a sequence. Every row gives at least one piece."""
+    """A row per piece, with its token ids and its place in a sequence. Every row is packed, repeated ones too."""
     return pack_pieces(document_pieces(docs))
 
 
@@ -55,11 +64,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents. The last one's result is left for the caller to write."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from claimwright.sources.tables import small_table
 from claimwright.sources.workspace import store
-from tests.llm.corpora import ODD_TEXTS, assert_own_columns_kept, documents, edited, library_tokenizer, prose
+from tests.llm.corpora import ODD_TEXTS, assert_own_columns_kept, documents, edited, library_tokenizer, prose, words_of
 
 
 def write_labels(spark, folder, marks):
@@ -24,7 +24,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = store(stage(spark, docs, str(tmp_path)))
         assert docs.dtypes == given.dtypes
-    expected = {n: text or "" for n, text in clean.items()} | {62: "write to [EMAIL]", None: "no id", 63: rows[-1][1]}
+    expected = {n: text for n, text in clean.items() if words_of(text)}
+    expected |= {0: f"{clean[0]}\nAll rights reserved", 62: "write to [EMAIL]", None: "no id", 63: rows[-1][1]}
     kept = docs.collect()
     assert len(kept) == len(expected) and {row.doc_id: row.text for row in kept} == expected
     assert all(row.n_chars == len(row.text) and row.n_lines == "mine" for row in kept)
@@ -36,6 +37,16 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert ids == {doc_id: [*library.encode(text).ids, 0] for doc_id, text in expected.items()}
 
 
+def test_one_of_many_copies_reaches_packing_whole(spark, tmp_path):
+    texts = {n: "\n".join(" ".join(prose(f"{n} {line}", 20)) for line in range(4)) for n in (1, 20, 30)}
+    rows = [(n, texts[1]) for n in range(1, 13)] + [(20, texts[20])] * 12 + [(30, texts[30])] * 2
+    documents(spark, [*rows, (40, None), (41, " \n")]).write.parquet(f"{tmp_path}/documents.parquet")
+    write_labels(spark, tmp_path, [])
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    found = sorted((piece.doc_id, np.frombuffer(piece.token_bytes, "<u4").tolist()) for piece in pieces)
+    assert found == [(doc_id, [*library_tokenizer().encode(text).ids, 0]) for doc_id, text in texts.items()]
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     write_labels(spark, tmp_path, [])
