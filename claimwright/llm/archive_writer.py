@@ -53,7 +53,8 @@ def write_archives(
     Among pages with equal payloads of at least ``min_revisit_bytes``, those with the smallest id become responses and
     the others revisits of one of them. A page without an id is always a response. Missing HTML is an empty payload, and
     a missing URL is ``about:blank``. Repeated rows are written as often as they occur, under one record id. An empty
-    table writes no package.
+    table writes no package. Other columns are ignored, whatever their names. A payload of any length is stored whole:
+    one beyond ``max_archive_bytes`` makes its package that much larger.
 
     The manifest, ``(archive, n_records)``, is also stored as ``manifest.parquet`` in the folder. Go by it rather than
     by a listing: a task that was lost and run again may have left a package that it does not name.

@@ -1,3 +1,4 @@
+import base64
 import gzip
 import hashlib
 import json
@@ -163,6 +164,20 @@ def test_the_query_matches_sql(spark, small_dir, tmp_path):
     assert_matches_corpus_sql(archived_pages(spark, str(tmp_path)), tmp_path, ARCHIVED_PAGES_SQL)
 
 
+def test_the_query_matches_plain_python(spark, tmp_path):
+    bodies = ["<p>é😀</p>", None, "<p>a</p>", "", "<p>a</p>", "<P>a</P>", "WARC/1.1\r\n\r\n", "<p>a</p>"]
+    rows = [(50 - n, f"https://example.com/{n % 3}", html) for n, html in enumerate(bodies + ["long " * 10**6] * 2)]
+    pages = small_table(spark, rows, PAGES).selectExpr("*", "1 AS payload", "1 AS content", "1 AS original")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    expected, first_ids = [], {}
+    for page_id, _, html in sorted(rows):
+        payload = (html or "").encode()
+        first_id = first_ids.setdefault(payload, page_id)
+        storage = ("response", None) if first_id == page_id else ("revisit", first_id)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *storage))
+    assert sorted(archived_pages(spark, str(tmp_path)).collect()) == expected
+
+
 def test_revisits_that_name_no_record_are_resolved_by_digest(spark):
     rows = [
         ("response", "<2>", "A", "second"),

@@ -90,3 +90,7 @@ def test_the_query_packs_the_library_ids_tightly(spark, small_dir):
     assert sorted(row[:5] for row in rows) == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
     lengths = sequence_lengths(rows, 2_048)
     assert len(lengths) <= math.ceil(lengths.total() / 2_048) + 1
+
+
+def test_an_empty_table_gives_no_sequence(spark):
+    assert assemble_sequences(pack_pieces(document_pieces(documents(spark, [])))).collect() == []

@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter
 
@@ -5,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimwright.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
-from claimwright.llm.quality import assess_quality, with_signals
+from claimwright.llm.label_model import ABSTAIN, BAD, GOOD, PRIOR_DOCUMENTS, PRIOR_VOTES, LabelModel, fit_label_model
+from claimwright.llm.quality import assess_quality, with_signals, with_verdict
 from claimwright.llm.queries import quality_verdicts, read_corpus_table
 from claimwright.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, assert_own_columns_kept, documents, prose, words_of
@@ -51,6 +52,37 @@ def test_the_label_model_recovers_accuracies_and_beats_plain_voting(spark):
     assert (kept == is_good).mean() > (majority == is_good).mean() + 0.05 > (unanimous == is_good).mean()
 
 
+def plain_posteriors(rows):
+    """Expectation-maximisation, one row and one rule at a time."""
+    good = [float(BAD not in row) for row in rows]
+    for _ in range(400):
+        sizes, tallies = PRIOR_DOCUMENTS.tolist(), [PRIOR_VOTES.tolist() for _ in rows[0]]
+        for row, belief in zip(rows, good):
+            for kind, weight in enumerate([1 - belief, belief]):
+                sizes[kind] += weight
+                for tally, vote in zip(tallies, row):
+                    tally[kind][vote] += weight
+
+        def likelihood(row, kind):
+            return sizes[kind] * math.prod(tally[kind][vote] / sum(tally[kind]) for tally, vote in zip(tallies, row))
+
+        good = [likelihood(row, 1) / (likelihood(row, 0) + likelihood(row, 1)) for row in rows]
+    return good
+
+
+def test_the_fit_on_vote_patterns_matches_one_row_by_row(spark):
+    chance = np.random.default_rng(1)
+    rows = [chance.choice(3, 3, p=[0.1, 0.2, 0.7] if n % 3 else [0.6, 0.2, 0.2]).tolist() for n in range(150)]
+    table = small_table(spark, rows, "a int, b int, c int")
+    model = fit_label_model(table, {name: F.col(name) for name in table.columns})
+    assert [row[0] for row in table.select(model.probability()).collect()] == pytest.approx(plain_posteriors(rows))
+
+
+def test_a_probability_of_exactly_one_half_is_kept(spark):
+    undecided = LabelModel({"silent": F.lit(ABSTAIN)}, 0.5, np.full((1, 2, 3), 1 / 3))
+    assert with_verdict(spark.range(1), undecided).collect() == [(0, 0.5, True)]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     assessed, _ = assess_quality(documents(spark, [(None, None), (1, ""), (1, ""), (2, "$$$ " * 99)]))
     assert [row.kept for row in assessed.collect()] == [False] * 4
