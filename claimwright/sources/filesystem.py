@@ -28,3 +28,9 @@ def subfolders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Paths of the subfolders whose name matches a glob pattern, ascending."""
     file_system, matches = _resolve(spark, f"{folder}/{pattern}")
     return sorted(f"{folder}/{status.getPath().getName()}" for status in file_system.globStatus(matches) or ())
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()

@@ -2,10 +2,11 @@
 
 This is the idempotent sink behind the streams and the roster merge. Each delivery goes to a new subfolder and
 counts only once Spark has marked that write as finished, so a stop leaves nothing half applied and a replay is
-recognized by its number. Nothing is overwritten or removed; subfolders older than the newest ``whole`` one are
-never read again and can be expired by the storage's retention rules.
+recognized by its number. Nothing is overwritten or removed; subfolders whose versions a ``whole`` or ``since`` one
+covers are never read again and can be expired.
 """
 
+import math
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from claimwright.sources.filesystem import finished_outputs, subfolders
+from claimwright.sources.filesystem import finished_outputs, stored_bytes, subfolders
 from claimwright.sources.tables import small_table
 
 VERSION = "_version"
-WHOLE, CHANGES = "whole", "changes"
+
+# A subfolder holds all versions up to its own, only its own, or those from the number after "since" to its own.
+WHOLE, CHANGES, SINCE = "whole", "changes", "since"
 
 # Deliveries are filed in ranges of versions, so finding the current ones lists only the latest ranges.
 VERSIONS_PER_RANGE = 64
@@ -54,6 +57,10 @@ class _Delivery(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def first_version(self) -> int:
+        return {WHOLE: 0, CHANGES: self.version}[self.kind] if self.kind.isalpha() else int(self.kind[len(SINCE) :])
+
 
 class VersionedTable:
     """A folder of deliveries from one writer, read as one table.
@@ -61,6 +68,9 @@ class VersionedTable:
     Without ``merge`` deliveries are appended. With it they are combined on reading. They are stored as one whenever
     ``compact_every`` have piled up, so a reader never opens more than that many. With ``sorted_by``, a filter on that
     column skips all but a few pages.
+
+    A table that only ever grows should be ``tiered``. A delivery that is larger than all later ones together is then
+    left as it is, so a row is rewritten only about as often as the table doubles, and as many large deliveries remain.
     """
 
     def __init__(
@@ -71,6 +81,7 @@ class VersionedTable:
         merge: Merge | None = None,
         compact_every: int = 16,
         sorted_by: str | None = None,
+        tiered: bool = False,
     ):
         self.spark = spark
         self.folder = folder
@@ -78,17 +89,14 @@ class VersionedTable:
         self.merge = merge
         self.compact_every = compact_every
         self.sorted_by = sorted_by
+        self.tiered = tiered
 
     def next_version(self) -> int:
         return max((delivery.version + 1 for delivery in self._in_effect()), default=0)
 
     def read(self) -> DataFrame:
         """The current table."""
-        deliveries = self._in_effect()
-        rows = self._stored_rows(deliveries)
-        if self.merge and len(deliveries) > 1:
-            rows = self.merge(rows)
-        return rows.select(*self.schema.names)
+        return self._merged_rows(self._in_effect())
 
     def unmerged(self, versions: range) -> DataFrame:
         """The rows of those deliveries in effect whose version lies in a range, each with its ``VERSION``."""
@@ -98,13 +106,20 @@ class VersionedTable:
         """Deliver changes, which under a merge rule hold one row per key. Replaying the latest changes nothing."""
         earlier = self._in_effect()
         if len(earlier) >= self.compact_every and earlier[-1].version < version:
-            self._store(earlier[-1].version, WHOLE, self.read())
+            self._compact(earlier)
         self._deliver(version, CHANGES, changes)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Deliver the whole table. Replaying the latest changes nothing."""
         self._deliver(version, WHOLE, rows)
 
+    def _compact(self, deliveries: list[_Delivery]) -> None:
+        sizes = [stored_bytes(self.spark, delivery.path) for delivery in deliveries] if self.tiered else [0]
+        n_kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes))
+        if len(piled_up := deliveries[n_kept:]) >= self.compact_every:
+            kind = f"{SINCE}{piled_up[0].first_version:010d}" if n_kept else WHOLE
+            self._store(piled_up[-1].version, kind, self._merged_rows(piled_up))
+
     def _deliver(self, version: int, kind: str, rows: DataFrame) -> None:
         latest = self.next_version() - 1
         if version > latest:
@@ -119,23 +134,39 @@ class VersionedTable:
         stamped = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias(VERSION))
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         if self.sorted_by:
-            ranged = stamped.repartitionByRange(self.sorted_by) if kind == WHOLE else stamped
+            ranged = stamped if kind == CHANGES else stamped.repartitionByRange(self.sorted_by)
             stamped = ranged.sortWithinPartitions(self.sorted_by)
             options["parquet.page.row.count.limit"] = SORTED_PAGE_ROWS
+        elif self.tiered and kind != CHANGES:
+            stamped = stamped.hint("rebalance")
         version_range = f"{self.folder}/from-{version - version % VERSIONS_PER_RANGE:010d}"
         stamped.write.options(**options).parquet(f"{version_range}/{version:010d}-{kind}-{uuid.uuid4().hex}")
 
     def _in_effect(self) -> list[_Delivery]:
-        """The newest whole delivery and all later ones, in order."""
-        deliveries = []
+        """The fewest deliveries that hold every version, in order. Ranges that these have absorbed are not listed."""
+        deliveries, covered_from = [], math.inf
+        ranges = [(int(folder.rpartition("-")[2]), folder) for folder in subfolders(self.spark, self.folder, "from-*")]
         # Older tables have their deliveries directly in the folder.
-        for folder in reversed([self.folder, *subfolders(self.spark, self.folder, "from-*")]):
-            for name in finished_outputs(self.spark, folder):
-                version, kind, _ = name.split("-")
-                deliveries.append(_Delivery(int(version), kind, f"{folder}/{name}"))
-            if whole := max((delivery for delivery in deliveries if delivery.kind == WHOLE), default=None):
-                return [whole, *sorted(delivery for delivery in deliveries if delivery.version > whole.version)]
-        return sorted(deliveries)
+        for first_version, folder in reversed([(0, self.folder), *ranges]):
+            for delivery in self._latest_first(folder) if first_version < covered_from else ():
+                if delivery.version < covered_from:
+                    deliveries.insert(0, delivery)
+                    covered_from = delivery.first_version
+        return deliveries
+
+    def _latest_first(self, folder: str) -> list[_Delivery]:
+        """Of two with the same version, the one that covers more comes first."""
+        deliveries = []
+        for name in finished_outputs(self.spark, folder):
+            version, kind, _ = name.split("-")
+            deliveries.append(_Delivery(int(version), kind, f"{folder}/{name}"))
+        return sorted(deliveries, key=lambda delivery: (-delivery.version, delivery.first_version, delivery.path))
+
+    def _merged_rows(self, deliveries: list[_Delivery]) -> DataFrame:
+        rows = self._stored_rows(deliveries)
+        if self.merge and len(deliveries) > 1:
+            rows = self.merge(rows)
+        return rows.select(*self.schema.names)
 
     def _stored_rows(self, deliveries: list[_Delivery]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(VERSION, LongType())])

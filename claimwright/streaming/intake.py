@@ -8,12 +8,26 @@ from claimwright.operators.ingest import is_accepted, with_intake_status
 from claimwright.sources.schemas import LATE_CLAIMS
 from claimwright.sources.workspace import materialize
 from claimwright.streaming.base import LiveResult
-from claimwright.streaming.lookups import RosterLookup, touched_members
+from claimwright.streaming.lookups import RosterLookup, id_ranges, is_within, touched_members
 
 _STORED = StructType([*LATE_CLAIMS.fields, StructField("status", StringType()), StructField("plan_type", StringType())])
 
-# Compacting rewrites every line, so it is done more rarely than for tables of totals.
-COMPACT_EVERY = 128
+
+def distinct_lines(feed: DataFrame) -> DataFrame:
+    """One stored row per ``line_id``: the version that was received first."""
+    # Copies are merged before the shuffle, so a flood of them overloads no task.
+    first_version = F.min(F.struct(*LATE_CLAIMS.names)).alias("line")
+    return materialize(feed.groupBy("line_id").agg(first_version).select("line.*"))
+
+
+def unseen_lines(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """The stored ``lines`` whose id is not in a history that is sorted by it.
+
+    Ids mostly rise with time, so new lines form a range beyond the history, and an old resend adds a range of its own
+    that costs one page.
+    """
+    nearby = history.where(is_within("line_id", id_ranges(lines, "line_id")))
+    return lines.join(nearby.select("line_id"), "line_id", "left_anti")
 
 
 class ClaimIntake(LiveResult):
@@ -26,17 +40,13 @@ class ClaimIntake(LiveResult):
     def __init__(self, members: DataFrame, folder: str):
         super().__init__(members.sparkSession, folder)
         self.roster = RosterLookup(members.select("member_id", "plan_type"), folder)
-        self.accepted = self.table("accepted", _STORED, compact_every=COMPACT_EVERY, sorted_by="line_id")
-        self.quarantine = self.table("quarantine", _STORED, compact_every=COMPACT_EVERY, sorted_by="line_id")
+        self.accepted = self.table("accepted", _STORED, sorted_by="line_id", tiered=True)
+        self.quarantine = self.table("quarantine", _STORED, sorted_by="line_id", tiered=True)
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Copies are merged before the shuffle, so a flood of them overloads no task.
-        first_version = F.min(F.struct(*LATE_CLAIMS.names)).alias("line")
-        lines = materialize(batch.groupBy("line_id").agg(first_version).select("line.*"))
-        # Ids mostly rise with time, so the range of a batch's ids passes over most of what is stored.
-        in_range = F.col("line_id").between(*lines.agg(F.min("line_id"), F.max("line_id")).first())
+        lines = distinct_lines(batch)
         earlier = self.accepted.unmerged(range(batch_id)).union(self.quarantine.unmerged(range(batch_id)))
-        new_lines = lines.join(earlier.where(in_range).select("line_id"), "line_id", "left_anti")
+        new_lines = unseen_lines(lines, earlier) if batch_id else lines
         checked = materialize(with_intake_status(new_lines, self.roster.covering(touched_members(lines))))
         self.accepted.apply(batch_id, checked.where(is_accepted()))
         self.quarantine.apply(batch_id, checked.where(~is_accepted()))

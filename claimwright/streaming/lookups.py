@@ -1,4 +1,6 @@
-"""Reading only the members that a small micro-batch touches, from tables that are sorted by member."""
+"""Reading only the members or lines that a micro-batch touches, from tables that are sorted by them."""
+
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,10 @@ MAX_LISTED_MEMBERS = 1_000
 # Spark hands Parquet a longer list only as a whole, which then skips no page between its extremes.
 IDS_PER_LIST = 10
 
+# A batch's ids are covered by so many ranges, which are chosen from a summary of about so many stretches at most.
+MAX_ID_RANGES = 128
+MAX_ID_STRETCHES = 20_000
+
 Touched = list[str] | None
 
 
@@ -29,6 +35,24 @@ def is_among(touched: Touched) -> Column:
     return is_among(touched[::2]) | is_among(touched[1::2])
 
 
+def id_ranges(batch: DataFrame, column: str) -> list[tuple[int, int]]:
+    """A few ranges that hold all ids of a stored batch of any size, and leave out the widest gaps between them."""
+    ids, shifts = batch.select(column).dropna(), range(0, 64, 6)
+    n_stretches = ids.agg(*(F.approx_count_distinct(F.shiftright(column, shift), 0.2) for shift in shifts)).first()
+    finest = next(shift for shift, count in zip(shifts, n_stretches) if count <= MAX_ID_STRETCHES)
+    stretches = sorted(ids.groupBy(F.shiftright(column, finest)).agg(F.min(column), F.max(column)).collect())
+    if not stretches:
+        return []
+    _, lows, highs = zip(*stretches)
+    widest_gaps = sorted(range(1, len(lows)), key=lambda place: highs[place - 1] - lows[place])[: MAX_ID_RANGES - 1]
+    return [(lows[start], highs[end - 1]) for start, end in pairwise([0, *sorted(widest_gaps), len(lows)])]
+
+
+def is_within(column: str, ranges: list[tuple[int, int]]) -> Column:
+    """A filter that reaches the scan, where it skips the pages between the ranges."""
+    return F.expr(" OR ".join(f"{column} >= {low}L AND {column} <= {high}L" for low, high in ranges) or "false")
+
+
 class RosterLookup:
     """A static table with a row per member. The first small batch stores a sorted copy, for it and later ones."""
 

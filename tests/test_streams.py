@@ -1,12 +1,16 @@
 """Streams must reach the batch result however the lines are cut into batches and wherever a run stops."""
 
+import uuid
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimwright.plans import streams, streams_sql
+from claimwright.sources.schemas import LATE_CLAIMS
 from claimwright.sources.tables import read_table, read_tables, stream_table
 from claimwright.sources.versioned import VersionedTable
 from claimwright.streaming.intake import ClaimIntake
+from claimwright.streaming.lookups import MAX_ID_RANGES, id_ranges, is_within
 from claimwright.streaming.members import LiveRiskScores, LiveUtilization
 from claimwright.streaming.reports import LiveMeasures, WeeklySpend
 from claimwright.streaming.worklists import HighCostAlerts, OpenFollowups
@@ -121,12 +125,12 @@ def test_a_resend_that_differs_is_not_stored_again(spark, tmp_path):
 
 def rows_read(spark, action):
     """How many rows all scans of an action take from their files."""
-    context = spark.sparkContext
-    context.setJobGroup("measured", "")
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "")
     action()
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup("measured"))
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
     return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
@@ -145,3 +149,23 @@ def test_a_small_batch_reads_little_of_a_large_history(spark, tmp_path):
     visits = frame(spark, "claims", [line(str(n * 19_999), category="specialist", day=60) for n in range(10)])
     assert 0 < rows_read(spark, lambda: worklist.take_batch(visits, 2)) < 40_000
     assert worklist.current().count() == 600_000 - 10
+
+
+def test_an_old_resend_reads_little_of_a_large_history(spark, tmp_path):
+    def feed(ids):
+        return ids.join(frame(spark, "late_claims", [(0, START, *line("A"))]).drop("line_id")).toDF(*LATE_CLAIMS.names)
+
+    intake = ClaimIntake(frame(spark, "members", [member("A")]), str(tmp_path))
+    intake.take_batch(feed(spark.range(500_000)), 0)
+    batch = feed(spark.range(500_000, 500_010).union(spark.range(7, 300_000, 250_000)))
+    assert 0 < rows_read(spark, lambda: intake.take_batch(batch, 1)) < 20_000
+    assert intake.current().count() == 500_010
+
+
+def test_a_few_ranges_cover_any_ids_and_skip_the_widest_gaps(spark):
+    ends = spark.sql(f"SELECT explode(array({-(2**63)}L, {2**63 - 1}L, NULL)) AS id")
+    ids = spark.range(10**9, 10**9 + 100_000).union(spark.range(-500_000, 0, 1_000)).union(ends)
+    ranges = id_ranges(ids, "id")
+    assert len(ranges) == MAX_ID_RANGES and sum(high - low for low, high in ranges) < 500_000
+    assert ids.where(is_within("id", ranges)).count() == 100_502
+    assert id_ranges(ids.limit(0), "id") == []

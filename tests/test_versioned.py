@@ -56,3 +56,22 @@ def test_appends_are_compacted_and_old_deliveries_are_not_listed(spark, tmp_path
     monkeypatch.setattr(versioned, "finished_outputs", record)
     assert sorted(row.value for row in table.read().collect()) == list(range(7))
     assert listed == [6, 4]
+
+
+def test_tiers_leave_a_large_delivery_alone_until_later_ones_outweigh_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "VERSIONS_PER_RANGE", 4)
+    table, sizes = VersionedTable(spark, str(tmp_path), SCHEMA, compact_every=3, tiered=True), {}
+
+    def deliver(n_rows):
+        version = len(sizes)
+        sizes[str(version)] = n_rows
+        table.apply(version, spark.range(0, n_rows, 1, 1).selectExpr(f"'{version}' AS key", "xxhash64(id) AS value"))
+        return set(table.read().inputFiles())
+
+    large = deliver(20_000)
+    for _ in range(8):
+        assert large < (files := deliver(10)) and len(files) <= 5
+    assert dict(table.read().groupBy("key").count().collect()) == sizes
+    assert large < deliver(30_000)
+    assert len(files := deliver(10)) == 2 and not large & files
+    assert dict(table.read().groupBy("key").count().collect()) == sizes
