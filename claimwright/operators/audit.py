@@ -38,9 +38,14 @@ def _tally(table: str, frame: DataFrame, rows: Column, failures: dict[str, Colum
     return frame.agg(F.array(*checks).alias("checks")).select(F.lit(table).alias("table_name"), F.inline("checks"))
 
 
-def audit_members(members: DataFrame, sdoh: DataFrame) -> DataFrame:
-    """Check each roster row's values, and that its area is known."""
-    rules = {
+def with_area_known(members: DataFrame, sdoh: DataFrame) -> DataFrame:
+    """Add ``is_known``, true where the member's area has a row of indices."""
+    return with_area_indices(members, sdoh.select("zip3", F.lit(True).alias("is_known")))
+
+
+def member_rules() -> dict[str, Column]:
+    """What a row of ``with_area_known`` must meet, by the name of the check."""
+    return {
         "age": F.col("age").between(0, MAX_AGE),
         "sex": F.col("sex").isin(*SEXES),
         "plan_type": F.col("plan_type").isin(*PLAN_TYPES),
@@ -48,21 +53,29 @@ def audit_members(members: DataFrame, sdoh: DataFrame) -> DataFrame:
         "months_enrolled_y1": F.col("months_enrolled_y1").between(1, MONTHS_PER_YEAR),
         "flags": reduce(and_, (F.col(flag).isin(0, 1) for flag in CONDITION_FLAGS)),
     }
-    located = with_area_indices(members, sdoh.select("zip3", F.lit(True).alias("is_known")))
-    one = F.lit(1)
-    return _tally("members", located, one, {name: _breaking(rule, one) for name, rule in rules.items()})
 
 
-def audit_claims(claims: DataFrame, members: DataFrame) -> DataFrame:
-    """Lines are counted by value and then by claimant, so the roster is joined to one row per claimant."""
-    rules = {
+def claim_rules() -> dict[str, Column]:
+    """What the values of a claim line must meet, by the name of the check."""
+    return {
         "plan_year": F.col("plan_year").isin(*PLAN_YEARS),
         "service_category": F.col("service_category").isin(*SERVICE_CATEGORIES),
         "paid_amount": F.col("paid_amount") >= 0,
         "service_day": F.col("service_day").between(1, DAYS_PER_YEAR),
     }
+
+
+def audit_members(members: DataFrame, sdoh: DataFrame) -> DataFrame:
+    """Check each roster row's values, and that its area is known."""
+    one = F.lit(1)
+    failures = {name: _breaking(rule, one) for name, rule in member_rules().items()}
+    return _tally("members", with_area_known(members, sdoh), one, failures)
+
+
+def audit_claims(claims: DataFrame, members: DataFrame) -> DataFrame:
+    """Lines are counted by value and then by claimant, so the roster is joined to one row per claimant."""
     lines = F.col("lines")
-    failures = {**{name: _breaking(rule, lines) for name, rule in rules.items()}, "repeats": lines - 1}
+    failures = {**{name: _breaking(rule, lines) for name, rule in claim_rules().items()}, "repeats": lines - 1}
     per_claimant = (
         claims.groupBy(*claims.columns)
         .agg(F.count("*").alias("lines"))

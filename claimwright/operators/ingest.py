@@ -10,6 +10,8 @@ from claimwright.sources.schemas import CLAIMS, MEMBERS
 from claimwright.sources.workspace import materialize
 
 OK = "ok"
+LINE_FAULTS = BAD_LAYOUT, NO_MEMBER, BAD_NUMBER = "bad_layout", "no_member", "bad_number"
+SUPERSEDED = "superseded"
 
 
 def is_accepted() -> Column:
@@ -29,10 +31,10 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
     texts = records.withColumns({name: field_text(F.get("fields", place)) for place, name in enumerate(schema.names)})
 
-    status = F.when(F.col("fields").isNull(), "bad_layout").when(F.col("member_id").isNull(), "no_member")
+    status = F.when(F.col("fields").isNull(), BAD_LAYOUT).when(F.col("member_id").isNull(), NO_MEMBER)
     for field in schema:
         if isinstance(field.dataType, NumericType):
-            status = status.when(~is_plain_number(F.col(field.name), field.dataType), "bad_number")
+            status = status.when(~is_plain_number(F.col(field.name), field.dataType), BAD_NUMBER)
     typed = (F.when(is_accepted(), F.col(field.name)).cast(field.dataType).alias(field.name) for field in schema)
     return texts.withColumn("status", status.otherwise(OK)).select("record_id", "file_name", "status", *typed, "line")
 
@@ -51,7 +53,7 @@ def checked_member_lines(lines: DataFrame) -> DataFrame:
     is_superseded = is_accepted() & F.col("is_last").isNull()
     return (
         parsed.join(last_lines.select("record_id", F.lit(True).alias("is_last")), "record_id", "left")
-        .withColumn("status", F.when(is_superseded, "superseded").otherwise(F.col("status")))
+        .withColumn("status", F.when(is_superseded, SUPERSEDED).otherwise(F.col("status")))
         .withColumns({name: F.when(is_accepted(), F.col(name)) for name in MEMBERS.names})
         .drop("is_last")
     )
@@ -60,7 +62,7 @@ def checked_member_lines(lines: DataFrame) -> DataFrame:
 def with_intake_status(lines: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``status``, one of 'no_member', 'unknown_member' and 'ok', and the member's ``plan_type``."""
     roster = members.select("member_id", F.lit(OK).alias("status"), "plan_type")
-    refusal = F.when(F.col("member_id").isNull(), "no_member").otherwise("unknown_member")
+    refusal = F.when(F.col("member_id").isNull(), NO_MEMBER).otherwise("unknown_member")
     return lookup_join(lines, roster, ["member_id"], "left").select(
         *lines.columns, F.coalesce("status", refusal).alias("status"), "plan_type"
     )

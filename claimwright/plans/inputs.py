@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 from claimwright.functions.members import is_chronic
 from claimwright.operators import audit, extracts, ingest, roster, utilization
 from claimwright.operators.areas import with_area_indices
+from claimwright.operators.delivery_audit import audit_delivery
 from claimwright.plans.catalog import job
 from claimwright.session import run_together
 from claimwright.sources.schemas import CLAIMS, CORE_TABLES, MEMBER_UPDATES, MEMBERS
-from claimwright.sources.tables import read_checked_table, read_table, read_tables, table_path, write_table
+from claimwright.sources.tables import has_table, read_checked_table, read_table, read_tables, table_path, write_table
 from claimwright.sources.text_files import csv_table_path, read_csv_table, write_csv
 from claimwright.sources.versioned import VersionedTable, keep_latest
 from claimwright.sources.workspace import materialize, output_folder
@@ -85,11 +86,26 @@ def member_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count out-of-range values, unknown codes, broken links and repeated lines in the three inputs.
 
-    A table whose columns or types are not the declared ones raises ``SchemaMismatch``.
+    The tables may be Parquet or CSV, where empty text counts as missing. One whose columns or types are not the
+    declared ones, in any of its CSV files, raises ``SchemaMismatch``.
     """
     return audit.audit_inputs(*(read_checked_table(spark, data_dir, table) for table in CORE_TABLES))
 
 
+@job
+def csv_delivery_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit raw CSV extracts file by file: headers, unreadable lines, bad values, broken references and repeats.
+
+    Writes ``delivery_audit``, with each check's counts and first failing line. A folder without raw extracts is taken
+    to hold the three headed inputs instead, and gets the report of ``input_audit``.
+    """
+    if has_table(spark, data_dir, "member_csv_lines") or has_table(spark, data_dir, "claim_csv_lines"):
+        report = audit_delivery(*read_tables(spark, data_dir, "member_csv_lines", "claim_csv_lines", "sdoh"))
+    else:
+        report = input_audit(spark, data_dir)
+    return write_table(report, table_path(output_folder(spark, out_dir), "delivery_audit"))
+
+
 @job
 def distinct_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the plans, sexes and service categories in use, marking those that features and measures know.

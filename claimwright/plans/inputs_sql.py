@@ -98,6 +98,52 @@ SELECT table_name, check_name, checked, checked - passed AS failed
 FROM (UNPIVOT all_checks ON COLUMNS(* EXCLUDE (table_name, checked)) INTO NAME check_name VALUE passed)
 """
 
+CSV_DELIVERY_AUDIT_SQL = f"""
+WITH roster AS ({MEMBER_CSV_LOAD_SQL}),
+lines AS ({CLAIM_CSV_LOAD_SQL}),
+verdicts AS (
+    SELECT 'members' AS table_name, file_name, record_id, status,
+           record_id = min(record_id) OVER (PARTITION BY file_name) AS is_first, MAP {{
+        'header': line = 'member_id,age,sex,plan_type,zip3,months_enrolled_y1,cond_diabetes,cond_chf,'
+                         || 'cond_copd,cond_ckd,cond_depression,cond_hypertension',
+        'bad_layout': status <> 'bad_layout', 'no_member': status <> 'no_member',
+        'bad_number': status <> 'bad_number', 'superseded': status <> 'superseded',
+        'age': age BETWEEN 0 AND 120,
+        'sex': sex IN ('F', 'M'),
+        'plan_type': plan_type IN ('HMO', 'PPO', 'Medicaid MCO', 'Medicare Advantage'),
+        'zip3': zip3 IN (SELECT zip3 FROM sdoh),
+        'months_enrolled_y1': months_enrolled_y1 BETWEEN 1 AND 12,
+        'flags': cond_diabetes IN (0, 1) AND cond_chf IN (0, 1) AND cond_copd IN (0, 1)
+            AND cond_ckd IN (0, 1) AND cond_depression IN (0, 1) AND cond_hypertension IN (0, 1)
+    }} AS passes
+    FROM member_csv_lines LEFT JOIN roster USING (record_id, file_name)
+    UNION ALL
+    SELECT 'claims', file_name, record_id, status, record_id = min(record_id) OVER (PARTITION BY file_name), MAP {{
+        'header': line = 'member_id,plan_year,service_category,paid_amount,service_day',
+        'bad_layout': status <> 'bad_layout', 'no_member': status <> 'no_member', 'bad_number': status <> 'bad_number',
+        'member_id': member_id IN (SELECT member_id FROM roster),
+        'plan_year': plan_year IN (1, 2),
+        'service_category': service_category IN
+            ('emergency', 'inpatient', 'outpatient', 'pharmacy', 'primary_care', 'specialist'),
+        'paid_amount': paid_amount >= 0,
+        'service_day': service_day BETWEEN 1 AND 365,
+        'repeats': record_id =
+            min(record_id) OVER (PARTITION BY member_id, plan_year, service_category, paid_amount, service_day)
+    }}
+    FROM claim_csv_lines LEFT JOIN lines USING (record_id, file_name)
+),
+checks AS (
+    SELECT *, CASE WHEN key = 'header' THEN is_first
+                   WHEN key IN ('bad_layout', 'no_member', 'bad_number', 'superseded') THEN status IS NOT NULL
+                   ELSE status = 'ok' END AS applies,
+           applies AND value IS NOT TRUE AS fails
+    FROM (SELECT *, unnest(map_entries(passes), recursive := true) FROM verdicts)
+)
+SELECT table_name, file_name, key AS check_name, count(*) FILTER (applies) AS checked,
+       count(*) FILTER (fails) AS failed, min(record_id) FILTER (fails) AS first_failed_id
+FROM checks GROUP BY ALL
+"""
+
 DISTINCT_SEGMENTS_SQL = """
 SELECT column_name, value, count(*) AS n_rows, list_contains(declared, value) IS TRUE AS is_declared
 FROM (

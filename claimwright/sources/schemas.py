@@ -90,3 +90,14 @@ def check_schema(table: str, found: StructType) -> None:
     ]
     if problems:
         raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
+
+
+def header_problems(table: str, names: list[str]) -> list[str]:
+    """What is wrong with a CSV header that is not the declared one. Values are read by position, so order matters."""
+    declared = TABLES[table].names
+    problems = [f"{name} is missing" for name in declared if name not in names]
+    if len(problems) == len(declared):
+        # The line is then most likely a member's record, which must not end up in a log.
+        return ["the first line names none of the declared columns"]
+    problems += [f"{name!r} is not declared" for name in names if name not in declared]
+    return problems or [f"the columns must stand once each, in the order {', '.join(declared)}"]

@@ -9,20 +9,35 @@ from pyspark.sql.types import StructType
 
 from claimwright.sources.filesystem import exists, is_file
 from claimwright.sources.schemas import TABLES, check_schema
-from claimwright.sources.text_files import csv_table_path, read_csv_table
+from claimwright.sources.text_files import check_csv_table, csv_table_path, read_csv_table
 
 # A long backlog is worked off in steps of this size, so a stop loses little work.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
 
+class MultilineFolder(str):
+    """The path of a data folder whose CSV values may hold quoted line breaks. Any job takes it as its ``data_dir``.
+
+    Each CSV file is then read by one task, where a plain path lets even one huge file be split.
+    """
+
+
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def is_kept_as_csv(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return not exists(spark, table_path(data_dir, table)) and exists(spark, csv_table_path(data_dir, table))
+
+
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return exists(spark, table_path(data_dir, table)) or exists(spark, csv_table_path(data_dir, table))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table under its declared schema; without Parquet files, from ``<table>.csv`` in the same folder."""
-    if not exists(spark, table_path(data_dir, table)) and exists(spark, csv_table_path(data_dir, table)):
-        return read_csv_table(spark, data_dir, table)
+    if is_kept_as_csv(spark, data_dir, table):
+        return read_csv_table(spark, data_dir, table, isinstance(data_dir, MultilineFolder))
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
@@ -40,7 +55,10 @@ def read_scores(spark: SparkSession, data_dir: str, path: str | None = None) ->
 
 
 def read_checked_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table, after comparing the schema in its files with the declared one."""
+    """An input table, after comparing the schema in its Parquet or CSV files with the declared one."""
+    if is_kept_as_csv(spark, data_dir, table):
+        check_csv_table(spark, data_dir, table, isinstance(data_dir, MultilineFolder))
+        return read_table(spark, data_dir, table)
     frame = spark.read.parquet(table_path(data_dir, table))
     check_schema(table, frame.schema)
     return frame.select(*TABLES[table].names)

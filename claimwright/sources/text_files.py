@@ -1,9 +1,12 @@
 """CSV and JSON files, the formats in which inputs and reports are exchanged."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimwright.sources.schemas import TABLES
+from claimwright.sources.schemas import TABLES, SchemaMismatch, header_problems
 
 # RFC 4180: a header, quotes doubled inside quotes, and blanks that belong to the value.
 _CSV_DIALECT = {
@@ -19,6 +22,8 @@ _CSV_DIALECT = {
 # Where values hold line breaks, each file is read by one task, so written files are kept small.
 MAX_CSV_ROWS_PER_FILE = 1_000_000
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path``. A sorted frame keeps its order across the numbered files."""
@@ -45,6 +50,31 @@ def read_csv_table(spark: SparkSession, folder: str, table: str, quoted_line_bre
     return read_csv(spark, csv_table_path(folder, table), TABLES[table], quoted_line_breaks)
 
 
+def csv_headers(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, header)``: the first line that is not blank in each file. Only a file's first split is opened."""
+    lines = spark.read.text(path).where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
+    header = F.ltrim(F.min_by("value", "position"), F.lit(BYTE_ORDER_MARK))
+    return numbered.groupBy("file_path").agg(header).toDF("file", "header")
+
+
+def check_csv_table(spark: SparkSession, folder: str, table: str, quoted_line_breaks: bool = False) -> None:
+    """Raise ``SchemaMismatch`` unless each file's header is the declared one and all values have their types."""
+    path, schema = csv_table_path(folder, table), TABLES[table]
+    declared = ",".join(f'(?:{name}|"{name}")' for name in schema.names)
+    wrong = csv_headers(spark, path).where(~F.col("header").rlike(rf"\A{declared}\z"))
+    n_wrong, first = wrong.agg(F.count("*"), F.min(F.struct("file", "header"))).first()
+    if n_wrong:
+        problems = "; ".join(header_problems(table, next(csv.reader([first.header]))))
+        raise SchemaMismatch(f"{table}: wrong header in {n_wrong} of the files, first in {first.file}: {problems}")
+
+    texts = read_csv(spark, path, ", ".join(f"{name} string" for name in schema.names), quoted_line_breaks)
+    n_misfits = (F.count(field.name) - F.count(F.col(field.name).try_cast(field.dataType)) for field in schema)
+    counted = zip(schema, texts.agg(*n_misfits).first())
+    if problems := [f"{field.name} is not {field.dataType.simpleString()} in {n} rows" for field, n in counted if n]:
+        raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
+
+
 def write_json(frame: DataFrame, path: str) -> None:
     """Replace the JSON folder at ``path`` with one object per row, nulls written out."""
     frame.write.mode("overwrite").json(path, ignoreNullFields=False)
