@@ -26,10 +26,20 @@ from claimwright.vocabulary import OUTCOME_YEAR
 MODEL_REPORT = "model_results"
 
 
+def saved_model_path(report_dir: str, name: str) -> str:
+    return f"{report_dir}/models/{name}"
+
+
 def publish_model_results(features: DataFrame, report_dir: str, levels: Levels) -> DataFrame:
-    """Compare the three models on a feature table, write them with their report, and return it as written."""
-    spark = features.sparkSession
-    comparison = compare_models(with_split(complete_members(features, levels.features)), levels.features)
+    """``publish_comparison`` on the members of a feature table whose features are complete."""
+    return publish_comparison(with_split(complete_members(features, levels.features)), report_dir, levels)
+
+
+def publish_comparison(split: DataFrame, report_dir: str, levels: Levels) -> DataFrame:
+    """Compare the three models on a split modeling table, write them with their report, and return it as written."""
+    spark = split.sparkSession
+    comparison = compare_models(split, levels.features)
+    models = {saved_model_path(report_dir, name): model for name, model in comparison.models.items()}
     report_path = f"{report_dir}/{MODEL_REPORT}.json"
     run_together(
         spark,
@@ -37,7 +47,7 @@ def publish_model_results(features: DataFrame, report_dir: str, levels: Levels)
         partial(write_table, comparison.roc_curve, table_path(report_dir, "roc_curve")),
         partial(write_table, comparison.gain_curve, table_path(report_dir, "gain_curve")),
         partial(write_table, comparison.feature_importance, table_path(report_dir, "feature_importance")),
-        *(partial(save_model, spark, fit, f"{report_dir}/models/{name}") for name, fit in comparison.models.items()),
+        *(partial(save_model, spark, model, path) for path, model in models.items()),
     )
     return read_json(spark, report_path, comparison.report.schema)
 
@@ -82,10 +92,10 @@ def annual_report(
     # Claims are parsed and shuffled once, for the features and the quality measures alike.
     per_claimant = materialize(claimant_figures(claims, *line_counts(f"plan_year = {OUTCOME_YEAR}"), levels=levels))
 
-    build_features = partial(features_from_figures, members, per_claimant, sdoh, levels=levels)
+    features = features_from_figures(members, per_claimant, sdoh, levels=levels)
     model_results, quality_reports = run_together(
         spark,
-        lambda: publish_model_results(build_features(), report_dir, levels),
+        lambda: publish_model_results(features, report_dir, levels),
         lambda: publish_quality_reports(onto_roster(members, per_claimant), report_dir),
     )
     figures = report_figures(model_results).withColumn("report", F.lit(MODEL_REPORT))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_SHARES_SESSION = ContextVar("shares_session", default=False)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -35,8 +38,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the session has set itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    """Apply settings for the length of a block, except those that the session has set itself.
+
+    A step of ``run_together`` changes none, since the plans of the other steps would then depend on timing. All steps
+    run under the settings that were in force around the call.
+    """
+    unset = [] if _SHARES_SESSION.get() else [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
     try:
@@ -48,7 +55,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 def run_together(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps at once and return their results, so that one's many short jobs fill another's gaps."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps), initializer=_SHARES_SESSION.set, initargs=[True]) as pool:
         # Each thread takes over the caller's job group and tags, so cancelling the caller cancels all.
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,8 +1,10 @@
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
 
-from claimwright.sources.workspace import output_folder, shared_folder
+from claimwright.session import run_together, temporary_settings
+from claimwright.sources.workspace import STORE_SETTINGS, output_folder, shared_folder
 
 
 def fake_session(master, settings):
@@ -28,3 +30,26 @@ def test_a_single_machine_falls_back_to_a_temporary_folder():
     session = fake_session("local[2]", {})
     folder = shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_steps_that_run_together_never_change_each_others_settings(spark):
+    meeting = Barrier(2, timeout=60)
+
+    def current():
+        return {key: spark.conf.get(key, None) for key in STORE_SETTINGS}
+
+    def storing():
+        with temporary_settings(spark, STORE_SETTINGS):
+            meeting.wait()
+            meeting.wait()
+
+    def planning():
+        meeting.wait()
+        seen = current()
+        meeting.wait()
+        return seen
+
+    assert run_together(spark, storing, planning)[1] == dict.fromkeys(STORE_SETTINGS)
+    with temporary_settings(spark, STORE_SETTINGS):
+        assert run_together(spark, storing, planning)[1] == current() == STORE_SETTINGS
+    assert current() == dict.fromkeys(STORE_SETTINGS)
