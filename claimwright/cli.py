@@ -5,9 +5,11 @@ import inspect
 from collections.abc import Sequence
 
 from claimwright.levels import Levels
+from claimwright.operators.discovery import discover_levels
 from claimwright.plans import JOBS
 from claimwright.plans.catalog import Job
 from claimwright.session import build_session
+from claimwright.sources.tables import MultilineFolder, read_tables
 
 PREVIEW_ROWS = 100
 
@@ -21,6 +23,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif isinstance(option.default, Levels):
             for name, default in vars(option.default).items():
                 command.add_argument(f"--{name}", nargs="+", default=default, help=f"the {name} that get a feature")
+            command.add_argument("--discover-levels", action="store_true", help="take both lists from the data")
         elif isinstance(option.default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
         elif isinstance(option.default, tuple):
@@ -42,6 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         _add_job_options(command, job)
+        if "data_dir" in inspect.signature(job).parameters:
+            command.add_argument("--quoted-line-breaks", action="store_true", help="CSV values may span lines")
         command.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table, not on screen")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets one")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
@@ -53,9 +58,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save, master = JOBS[options.pop("job")], options.pop("save"), options.pop("master")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    spark, folder = build_session(master, settings), options.get("data_dir", options.get("csv_dir"))
+    if options["quoted_line_breaks"]:
+        folder = MultilineFolder(folder)
+    if "data_dir" in options:
+        options["data_dir"] = folder
+        del options["quoted_line_breaks"]
     if "plans" in options:
         options["levels"] = Levels(options.pop("plans"), options.pop("categories"))
-    result = job(build_session(master, settings), **options)
+    if options.pop("discover_levels", False):
+        options["levels"] = discover_levels(*read_tables(spark, folder, "members", "claims"))
+    result = job(spark, **options)
     if save:
         result.write.parquet(save)
     else:

@@ -1,6 +1,7 @@
 """The plans and service categories that the risk models know, and the features that follow from them."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -17,13 +18,16 @@ EVENT_FIGURES = ("er_visits", "ip_admits")
 # Characters that Spark would interpret in a column name, and the one that escapes them.
 _SPECIAL = re.compile(r"[.`$%]")
 
+# Spark ignores case in column names, so this and a number follow a name that would otherwise be taken already.
+_NAMESAKE = "%#"
+
 
 @dataclass(frozen=True)
 class Levels:
     """Each plan gets an indicator and each category a spend feature, in the order given.
 
     Names match the data exactly. A member of another plan has all indicators 0, and a line of another category counts
-    only in the totals. Column names ignore case, so two names that differ in nothing else are an error.
+    only in the totals. Any text is a valid name, and names that differ only in case get a column each.
     """
 
     plans: Sequence[str] = PLAN_TYPES
@@ -31,15 +35,15 @@ class Levels:
 
     def __post_init__(self):
         for names in (self.plans, self.categories):
-            if len({name.lower() for name in names}) < len(names):
-                raise ValueError(f"plans and categories must differ in more than case, unlike {list(names)}")
+            if len(set(names)) < len(names):
+                raise ValueError(f"a plan or category is listed twice in {list(names)}")
 
     @classmethod
     def of_features(cls, features: Sequence[str]) -> Self:
         """The levels behind a list of features, such as the one that a saved model carries."""
 
         def named(prefix: str) -> tuple[str, ...]:
-            return tuple(unquote(name.removeprefix(prefix)) for name in features if name.startswith(prefix))
+            return tuple(display_name(name).removeprefix(prefix) for name in features if name.startswith(prefix))
 
         return cls(named(PLAN_PREFIX), named(CATEGORY_PREFIX))
 
@@ -75,9 +79,23 @@ class Levels:
         return tuple(name for name in self.features if name not in left_out)
 
 
+def display_name(feature: str) -> str:
+    """A feature as reports name it: for a plan or category, the prefix and the level just as the data spells it."""
+    return unquote(feature.partition(_NAMESAKE)[0])
+
+
 def _feature_names(prefix: str, levels: Sequence[str]) -> tuple[str, ...]:
-    """Special characters are percent-encoded, so the plan 'Gold 2.0' gives ``plan_Gold 2%2E0``."""
-    return tuple(prefix + _SPECIAL.sub(lambda found: f"%{ord(found[0]):02X}", level) for level in levels)
+    """The plan 'Gold 2.0' gives ``plan_Gold 2%2E0``, and 'hmo' beside 'HMO' gives ``plan_hmo%#2``.
+
+    The standard levels always keep their plain names, by which stored models refer to them.
+    """
+    names, uses = {}, Counter()
+    for level in sorted(levels, key=lambda level: level not in (*PLAN_TYPES, *SERVICE_CATEGORIES)):
+        name = prefix + _SPECIAL.sub(lambda found: f"%{ord(found[0]):02X}", level)
+        caseless = name.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")
+        uses[caseless] += 1
+        names[level] = name if uses[caseless] == 1 else f"{name}{_NAMESAKE}{uses[caseless]}"
+    return tuple(names[level] for level in levels)
 
 
 DEFAULT_LEVELS = Levels()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.functions.numeric import constant_array, double_array, predicted_class
+from claimwright.levels import display_name
 from claimwright.models.base import RiskEstimator
 from claimwright.operators.features import is_complete
 from claimwright.sources.tables import small_table
@@ -70,7 +71,8 @@ class BoostedTreesModel(Model, HasInputCols, MLReadable, MLWritable):
             .collect()
         )
         total = sum(gains.values()) or 1.0
-        shares = ((name, gains.get(index, 0.0) / total) for index, name in enumerate(self.getInputCols()))
+        names = map(display_name, self.getInputCols())
+        shares = ((name, gains.get(index, 0.0) / total) for index, name in enumerate(names))
         return sorted(shares, key=lambda entry: -entry[1])[:count]
 
     def write(self) -> DefaultParamsWriter:

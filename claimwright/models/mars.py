@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame, SparkSession
 
+from claimwright.levels import display_name
 from claimwright.models.additive import AdditiveModel, Regression, Term, fit_regressions
 from claimwright.models.base import RiskEstimator
 from claimwright.models.hinge_search import (
@@ -36,7 +37,7 @@ def hinge_terms(hinges: Sequence[Hinge]) -> tuple[Term, ...]:
 def wording(hinge: Hinge, features: Sequence[str]) -> str:
     """A hinge as reports print it, such as ``age: h(x0 - 52)``, with the knot to three significant digits."""
     operands = [f"x{features.index(hinge.feature)}", format(hinge.knot, "z.3g")]
-    return f"{hinge.feature}: h({' - '.join(operands[:: hinge.direction])})"
+    return f"{display_name(hinge.feature)}: h({' - '.join(operands[:: hinge.direction])})"
 
 
 class MarsModel(AdditiveModel):

@@ -1,6 +1,7 @@
 """Features for whatever plans and service categories a payer's data holds.
 
-There may be too many for a column each, so the levels stay a table and the features come one row per value.
+``discover_levels`` lists them for the models, which need a column for each. There may be too many for that, so
+``discover_features`` keeps the levels a table, and gives the features one row per value.
 """
 
 from typing import NamedTuple
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.claims import PAID_CENTS, cents_total, dollars
 from claimwright.functions.numeric import constant_array, double_array
-from claimwright.levels import CATEGORY_PREFIX, PLAN_PREFIX
+from claimwright.levels import CATEGORY_PREFIX, PLAN_PREFIX, Levels
 from claimwright.operators.features import FEATURES, unlabeled_features
 from claimwright.operators.joins import lookup_join
 from claimwright.operators.ordering import Ordered
@@ -25,6 +26,9 @@ FIRST_CATEGORY = next(index for index, name in enumerate(FEATURES) if name.start
 # Levels can be thousands of characters long, so fewer of them are broadcast than of ordinary rows.
 MAX_BROADCAST_LEVELS = 10_000
 
+# The models are dense, and the cost of a fit grows with the square of their features.
+MAX_LEVELS = 300
+
 
 class DiscoveredFeatures(NamedTuple):
     """``names(feature_index, feature)``, and ``values(member_id, feature_index, feature, value)`` without zeros."""
@@ -33,9 +37,23 @@ class DiscoveredFeatures(NamedTuple):
     values: DataFrame
 
 
+def discover_levels(members: DataFrame, claims: DataFrame, max_levels: int = MAX_LEVELS) -> Levels:
+    """The levels of ``discover_features``, however rare, for any estimator. More than ``max_levels`` are an error."""
+    plans = members.select(F.lit("plans").alias("kind"), F.col("plan_type").alias("level"))
+    found = plans.union(_history_lines(claims).select(F.lit("categories"), "service_category")).dropna().distinct()
+    rows = found.limit(max_levels + 1).collect()
+    if len(rows) > max_levels:
+        counts = " and ".join(f"{count} {kind}" for kind, count in sorted(found.groupBy("kind").count().collect()))
+        raise ValueError(
+            f"the data has {counts}, but at most {max_levels} levels can have a feature each; "
+            "raise that limit, or see distinct_segments and list the ones that matter"
+        )
+    return Levels(*(tuple(sorted(row.level for row in rows if row.kind == kind)) for kind in ("plans", "categories")))
+
+
 def discover_features(members: DataFrame, claims: DataFrame, sdoh: DataFrame) -> DiscoveredFeatures:
     """The member features with a spend feature per history-year category and an indicator per plan, in byte order."""
-    lines = claim_slice(claims, HISTORY_YEAR).dropna(subset=["member_id", "service_category"])
+    lines = _history_lines(claims)
     paid = dollars(F.expr(cents_total(cents=PAID_CENTS))).alias("value")
     spend = materialize(lines.groupBy("member_id", F.col("service_category").alias("level")).agg(paid))
     enrolment = members.select("member_id", F.col("plan_type").alias("level"), F.lit(1.0).alias("value")).dropna()
@@ -59,6 +77,10 @@ def discover_features(members: DataFrame, claims: DataFrame, sdoh: DataFrame) ->
     return DiscoveredFeatures(common_names.unionByName(levels), values.where(~F.col("value").eqNullSafe(0)))
 
 
+def _history_lines(claims: DataFrame) -> DataFrame:
+    return claim_slice(claims, HISTORY_YEAR).dropna(subset=["member_id", "service_category"])
+
+
 def _numbered_levels(rows: DataFrame, prefix: str, first_index: int) -> DataFrame:
     ranked = Ordered.sort(rows.select("level").distinct(), [], ["level"]).with_rank().rows()
     index = (F.col("rank") - 1 + first_index).cast("int")

@@ -17,6 +17,7 @@ from claimwright.plans import (
     expectations,
     features,
     inputs,
+    onboarding,
     quality,
     scoring,
     splines,
@@ -36,6 +37,7 @@ __all__ = [
     "expectations",
     "features",
     "inputs",
+    "onboarding",
     "quality",
     "scoring",
     "splines",

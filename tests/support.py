@@ -14,6 +14,15 @@ import pandas as pd
 from claimwright.plans.features_sql import MEMBER_FEATURES_SQL
 from claimwright.sources.schemas import TABLES
 
+# The jobs that take more, or something else, than a folder of Parquet tables.
+NEED_OTHER_INPUTS = [
+    "annual_report",
+    "discovered_training",
+    "new_book_scoring",
+    "outreach_campaign",
+    "saved_model_scores",
+]
+
 
 def run_sql(data_dir, statement):
     """Column names and rows of a DuckDB statement over the tables in a folder."""

@@ -5,14 +5,15 @@ import pytest
 from claimwright.plans import JOBS
 from claimwright.sources.schemas import TABLES
 from tests.sample_data import write_tables
+from tests.support import NEED_OTHER_INPUTS
 
-NEED_OTHER_INPUTS = ["annual_report", "outreach_campaign", "saved_model_scores"]
 NEED_TRAINING_MEMBERS = [
     "gradient_boosting",
     "feature_importance",
     "model_comparison",
     "annual_report_run",
     "outreach_campaign_run",
+    "discovered_training_run",
 ]
 
 # Reports whose rows stand even when there is nothing to count.

@@ -1,13 +1,16 @@
+import numpy as np
 import pandas as pd
 import pytest
 
 from claimwright.cli import main
-from claimwright.levels import DEFAULT_LEVELS, Levels
+from claimwright.levels import DEFAULT_LEVELS, Levels, display_name
 from claimwright.models import boosting, scorecards
 from claimwright.models.storage import load_model
+from claimwright.operators.discovery import discover_levels
 from claimwright.plans import campaign, estimates, features, scoring, splines, training
 from claimwright.sources.schemas import CORE_TABLES
-from claimwright.sources.tables import read_table, table_path
+from claimwright.sources.tables import read_table, read_tables, table_path
+from tests.sample_data import line, member, write_tables
 from tests.support import assert_same_rows
 
 # Made-up names, in place of the default ones, that are awkward in a column name or in SQL.
@@ -35,9 +38,57 @@ def test_levels_can_be_read_back_from_their_features():
     assert Levels.of_features(DEFAULT_LEVELS.features) == DEFAULT_LEVELS
 
 
-def test_names_that_would_share_a_column_are_refused():
-    with pytest.raises(ValueError, match="more than case"):
-        Levels(plans=("HMO", "hmo"))
+def test_names_that_differ_only_in_case_get_a_column_each(spark, tmp_path):
+    levels = Levels(("hmo", "HMO", "Hmo", "hmo%#2", "ſ", "S", "İ", "i"), ("PHARMACY", "pharmacy"))
+    assert Levels.of_features(levels.features) == levels
+    assert {"plan_HMO", "y1_paid_pharmacy"} < set(levels.features)
+    members = [member(str(number), plan_type=plan) for number, plan in enumerate(levels.plans)]
+    claims = [line("0", 1, "PHARMACY", "1.00"), line("0", 1, "pharmacy", "20.00")]
+    data_dir = write_tables(tmp_path, members=members, claims=claims, sdoh=[])
+    found = features.member_features(spark, data_dir, levels=levels).toPandas().sort_values("member_id")
+    assert (found[list(levels.plan_features)].to_numpy() == np.eye(len(members))).all()
+    assert found[list(levels.category_features)].sum().tolist() == [1, 20]
+
+
+def test_a_name_that_is_listed_twice_is_refused():
+    with pytest.raises(ValueError, match="listed twice"):
+        Levels(plans=("HMO", "HMO"))
+
+
+def test_discovered_features_worked_out_by_hand(spark, tmp_path):
+    """Year-2 lines and lines without a member bring no category; those of a stranger do."""
+    claims = [line("A", 1, "lab", "10.00"), line("A", 1, "lab", "2.50"), line("A", 1, "Lab", "-0.50")]
+    claims += [line("A", 1, None, "4.00"), line("A", 2, "later"), line(None, 1, "lost"), line("Z", 1, "x-ray")]
+    members = [member("A", 40, "M", "Gold", chf=1), member("B", None, "F", None, "999", months=0)]
+    data_dir = write_tables(tmp_path, members=members, claims=claims, sdoh=[("001", 0.5, 0.0, 0.0, 0.25)])
+    rows = features.discovered_features(spark, data_dir).collect()
+    assert {row.feature: (row.feature_index, row.value) for row in rows if row.member_id == "A"} == {
+        "age": (0, 40),
+        "months_enrolled_y1": (1, 12),
+        "cond_chf": (3, 1),
+        "y1_total_paid": (8, 16),
+        "y1_claim_count": (9, 4),
+        "y1_avg_claim": (10, 4),
+        "y1_max_claim": (11, 10),
+        "y1_paid_Lab": (12, -0.5),
+        "y1_paid_lab": (13, 12.5),
+        "adi_proxy": (17, 0.5),
+        "broadband_access_rate": (20, 0.25),
+        "condition_count": (21, 1),
+        "plan_Gold": (23, 1),
+    }
+    unknown = dict.fromkeys([0, 17, 18, 19, 20])
+    assert {row.feature_index: row.value for row in rows if row.member_id == "B"} == unknown | {22: 1}
+    tables = read_tables(spark, data_dir, "members", "claims")
+    assert discover_levels(*tables, max_levels=4) == Levels(("Gold",), ("Lab", "lab", "x-ray"))
+    with pytest.raises(ValueError, match="3 categories and 1 plans, but at most 3 levels"):
+        discover_levels(*tables, max_levels=3)
+
+
+def test_any_model_can_train_on_the_levels_found(spark, renamed_dir, tmp_path):
+    main(["logistic_risk_drivers", renamed_dir, "--discover-levels", "--save", f"{tmp_path}/weights"])
+    weighted = {display_name(row.feature) for row in spark.read.parquet(f"{tmp_path}/weights").collect()}
+    assert weighted == {"intercept", *dict(features.discovered_feature_names(spark, renamed_dir).collect()).values()}
 
 
 def test_unlisted_categories_still_count_in_the_totals(spark, small_dir):
