@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.claims import cents_total, dollars, has_service_date, paid_cents, quarter_number
-from claimwright.functions.numeric import as_fraction, budget_size
-from claimwright.operators.evaluation import with_model_pairs
+from claimwright.functions.numeric import as_fraction, budget_size, is_finite
+from claimwright.operators.evaluation import BY_MODEL, with_model_pairs
 from claimwright.operators.measures import CHRONIC_PHARMACY, measure_rules
 from claimwright.operators.ordering import rank_members
 from claimwright.operators.outcomes import HISTORY_CENTS, OUTCOME_CENTS, TARGET
@@ -16,6 +16,7 @@ from claimwright.sources.workspace import materialize
 from claimwright.vocabulary import OUTCOME_YEAR, PLAN_YEARS
 
 BUDGET_SHARE = 0.05
+SCORE_DECIMALS = 9
 BACKTEST_PERMILLES = (5, 10, 50, 100, 200)
 QUARTERS = tuple((year, quarter) for year in PLAN_YEARS for quarter in (1, 2, 3, 4))
 
@@ -26,6 +27,38 @@ def is_targeted(share: float = BUDGET_SHARE) -> Column:
     return F.col("rank") <= budget_size(F.col("population"), budget.numerator, budget.denominator)
 
 
+def ranked_by_score(scores: DataFrame) -> DataFrame:
+    """Rank each model's finite scores. They are compared at nine decimals, so that rounding noise breaks no tie."""
+    finite = materialize(scores.select("model", "member_id", "score")).where(is_finite("score"))
+    return rank_members(finite.withColumn("rounded", F.round("score", SCORE_DECIMALS)), BY_MODEL, "rounded")
+
+
+def list_movements(
+    first: DataFrame, refreshed: DataFrame, enrolled: DataFrame, share: float = BUDGET_SHARE
+) -> DataFrame:
+    """Per model and member on the list of either ranking: both places, both scores and the ``movement``.
+
+    That is 'stayed' or 'entered' for those on the refreshed list. The others have 'dropped' off it if they are still
+    ``enrolled``, and else are 'disenrolled'. A place is null off its list; a score is shown wherever there is one.
+    """
+
+    def placed(ranked: DataFrame, name: str) -> DataFrame:
+        place = F.when(is_targeted(share), F.col("rank")).alias(f"{name}_rank")
+        return ranked.select("model", "member_id", place, F.col("score").alias(f"{name}_score"))
+
+    both = placed(first, "first").join(placed(refreshed, "refreshed"), ["model", "member_id"], "full")
+    listed = both.dropna("all", subset=["first_rank", "refreshed_rank"])
+    movement = (
+        F.when(F.col("first_rank").isNull(), "entered")
+        .when(F.col("refreshed_rank").isNotNull(), "stayed")
+        .when(F.col("is_enrolled"), "dropped")
+        .otherwise("disenrolled")
+    )
+    known = listed.join(enrolled.select("member_id", F.lit(True).alias("is_enrolled")), "member_id", "left")
+    figures = ("first_rank", "refreshed_rank", "first_score", "refreshed_score")
+    return known.select("model", "member_id", movement.alias("movement"), *figures)
+
+
 def list_yield(ranked: DataFrame, share: float = BUDGET_SHARE) -> DataFrame:
     """Each model's ``lift`` and ``capture`` of the members with ``label`` 1 at one budget."""
     hit = F.when(is_targeted(share), F.col("label"))
@@ -43,7 +76,8 @@ def backtest(scored: DataFrame, permilles: Sequence[int] = BACKTEST_PERMILLES) -
     ``scored`` has both years' cents and the label. Scores are compared at nine decimals, so that rounding noise
     breaks no tie. Both orders of every model come from one sort.
     """
-    orders = F.stack(F.lit(2), F.lit(False), F.round("score", 9), F.lit(True), HISTORY_CENTS).alias("is_prior", "score")
+    rounded = F.round("score", SCORE_DECIMALS)
+    orders = F.stack(F.lit(2), F.lit(False), rounded, F.lit(True), HISTORY_CENTS).alias("is_prior", "score")
     ranked = rank_members(scored.select("model", "member_id", TARGET, OUTCOME_CENTS, orders), ["model", "is_prior"])
     budgeted = ranked.withColumn("budget_permille", F.explode(F.lit(sorted(set(permilles)))))
     budgeted = budgeted.withColumn("targeted", budget_size(F.col("population"), F.col("budget_permille"), 1000))

@@ -11,11 +11,13 @@ from claimwright.models.storage import load_model
 from claimwright.operators.evaluation import calibration_bands, scored_members
 from claimwright.operators.features import next_year_features, unlabeled_features
 from claimwright.operators.outcomes import TARGET, with_high_cost_label, with_yearly_cents
-from claimwright.operators.targeting import BACKTEST_PERMILLES, backtest
+from claimwright.operators.targeting import BACKTEST_PERMILLES, BUDGET_SHARE, backtest
 from claimwright.plans.catalog import job
 from claimwright.plans.features import member_features
 from claimwright.sources.schemas import CORE_TABLES
-from claimwright.sources.tables import read_scores, read_table, read_tables
+from claimwright.sources.tables import read_scores, read_table, read_tables, table_path, write_table
+from claimwright.sources.workspace import output_folder
+from claimwright.streaming.outreach import OutreachLists
 from claimwright.vocabulary import PLAN_YEARS
 
 
@@ -72,6 +74,31 @@ def stored_model_backtest(
     return backtest(scored_members(table, costs), permilles)
 
 
+@job
+def outreach_list_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    budget_share: float = BUDGET_SHARE,
+    levels: Levels = DEFAULT_LEVELS,
+) -> DataFrame:
+    """Bring stored scores up to date with late claims and roster changes, and report who moves on or off each list.
+
+    The first run on a folder stores the first scores and ranks. Each run then applies ``late_claims`` and
+    ``member_updates`` as one delivery, rescoring only the members it touches; what came before changes nothing. Writes
+    ``first_lists``, ``refreshed_lists`` and ``list_movements``, and returns the last.
+    """
+    folder = output_folder(spark, out_dir)
+    lists = OutreachLists(*read_tables(spark, data_dir, "claims", "sdoh", "hinge_terms"), f"{folder}/state", levels)
+    lists.start(read_table(spark, data_dir, "members"))
+    lists.deliver(*read_tables(spark, data_dir, "late_claims", "member_updates"))
+    movements = write_table(lists.movements(budget_share), table_path(folder, "list_movements"))
+    for name in ("first", "refreshed"):
+        listed = movements.selectExpr("model", "member_id", f"{name}_rank AS rank", f"{name}_score AS score")
+        write_table(listed.dropna(subset=["rank"]).orderBy("model", "rank"), table_path(folder, f"{name}_lists"))
+    return movements
+
+
 @job
 def saved_model_scores(spark: SparkSession, data_dir: str, model_dir: str, next_year: bool = False) -> DataFrame:
     """Score the whole roster with a model that a training job has saved; null where a feature is missing.

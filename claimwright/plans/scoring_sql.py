@@ -1,6 +1,7 @@
 """What the scoring jobs return, stated in DuckDB SQL over views named after the input tables."""
 
 from claimwright.plans.features_sql import ALL_VECTORS_SQL, FEATURE_NAMES_SQL, MEMBER_FEATURES_SQL
+from claimwright.plans.inputs_sql import CLAIMS_UNION_SQL, ROSTER_UPSERT_SQL
 
 # One row per member and stored term, with the term's value.
 TERM_VALUES_SQL = f"""
@@ -61,3 +62,27 @@ SELECT model, budget_permille, targeted, (sum(label) FILTER (place <= targeted))
        (sum(paid) FILTER (prior_place <= targeted))::DOUBLE AS prior_y2_paid
 FROM budgets GROUP BY model, budget_permille, targeted
 """
+
+# Every finite score of a stored model, with its place if it is on the model's list.
+LIST_PLACES_SQL = f"""
+SELECT model, member_id, score, if(place <= greatest(1, n // 20), place, NULL) AS place
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY model) AS n,
+           row_number() OVER (PARTITION BY model ORDER BY round(score, 9) DESC, member_id) AS place
+    FROM ({STORED_MODEL_SCORES_SQL}) WHERE isfinite(score)
+)
+"""
+
+OUTREACH_LIST_REFRESH_SQL = f"""
+WITH enrolled AS ({ROSTER_UPSERT_SQL}), history AS ({CLAIMS_UNION_SQL}), earlier AS ({LIST_PLACES_SQL}),
+later AS (WITH members AS (FROM enrolled), claims AS (FROM history) {LIST_PLACES_SQL})
+SELECT model, member_id,
+       CASE WHEN earlier.place IS NOT NULL AND later.place IS NOT NULL THEN 'stayed'
+            WHEN later.place IS NOT NULL THEN 'entered'
+            WHEN member_id NOT IN (SELECT member_id FROM enrolled) THEN 'disenrolled'
+            ELSE 'dropped' END AS movement,
+       earlier.place AS first_rank, later.place AS refreshed_rank,
+       earlier.score AS first_score, later.score AS refreshed_score
+FROM earlier FULL JOIN later USING (model, member_id)
+WHERE coalesce(earlier.place, later.place) IS NOT NULL
+"""
