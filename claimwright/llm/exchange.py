@@ -47,8 +47,8 @@ class _Level:
     stride: int
 
     @property
-    def key_type(self) -> type:
-        return np.uint32 if self.stride == 1 else np.uint64
+    def key_bytes(self) -> int:
+        return math.ceil(((self.stride << 32) - 1).bit_length() / 8)
 
     def send(self, node: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """Split ascending keys by their first digit, which they lose."""
@@ -59,7 +59,10 @@ class _Level:
 
     def open(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The keys and values of packets end to end, and their offsets."""
-        return unpack(packets["keys"], self.key_type)[0], *unpack(packets["values"], np.uint32)
+        values, offsets = unpack(packets["values"], np.uint32)
+        keys = np.zeros(len(values), "<u8")
+        self._used_bytes(keys)[:] = unpack(packets["keys"], f"V{self.key_bytes}")[0]
+        return keys, values, offsets
 
     def reply(self, decide: Decision, packets: pa.Table) -> pa.Table:
         keys, counts, offsets = self.open(packets)
@@ -82,6 +85,10 @@ class _Level:
 
         return answer_to
 
+    def _used_bytes(self, keys: np.ndarray) -> np.ndarray:
+        """A view of the low bytes of each key. Only these travel."""
+        return keys.view({"names": ["low"], "formats": [f"V{self.key_bytes}"], "itemsize": 8})["low"]
+
     def _digit(self, node):
         return node // self.stride % self.radix
 
@@ -89,7 +96,7 @@ class _Level:
         packets = {
             "sender": senders.astype(np.int32),
             "receiver": receivers.astype(np.int32),
-            "keys": pack(keys.astype(self.key_type), offsets),
+            "keys": pack(self._used_bytes(keys).copy(), offsets),
             "values": pack(np.minimum(values, LARGEST_VALUE).astype(np.uint32), offsets),
         }
         return pa.table(packets).filter(np.diff(offsets) > 0)
