@@ -28,8 +28,9 @@ def split_crowded_cells(rows: DataFrame, split: Callable[[DataFrame], DataFrame]
         crowded = store(rows.where(~F.col("is_final")).groupBy("cell").count().where(F.col("count") > max_rows))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, rows)
-        settled.append(lookup_join(rows, crowded.select("cell"), ["cell"], "left_anti"))
-        rows = split(store(lookup_join(rows, crowded.select("cell"), ["cell"], "left_semi")))
+        marked = store(lookup_join(rows, crowded, ["cell"], "left"))
+        settled.append(marked.where(F.col("count").isNull()).drop("count"))
+        rows = split(marked.where(F.col("count").isNotNull()).drop("count"))
 
 
 def map_cells(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
