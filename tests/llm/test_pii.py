@@ -108,5 +108,5 @@ def test_the_query_matches_regular_expressions(spark, small_dir):
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in PATTERNS] == [sum(span[0] == kind for span in spans) for kind in PATTERNS]
-        assert set(listed) <= set(row.spans.split(","))
+        assert set(listed) <= set(row.spans.split(",")) and row.n_spans == row.spans.count(":") // 2
     assert not report
