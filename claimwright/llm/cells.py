@@ -5,7 +5,7 @@ from collections.abc import Callable
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -50,24 +50,21 @@ def map_tiles(
     """Call ``function`` so that every left row meets every right row with the same key exactly once.
 
     Each row has an ``id`` and a ``load``: its share of what one call can hold of its side. Where the loads of a key
-    add up to more than 1, that side is dealt by id into slices, and the other side is copied to each slice.
+    add up to more than 1, that side is dealt by id into slices, and the other side is copied to each slice. Rows whose
+    key the other side lacks are dropped first.
     """
     loads = left.select(key, F.col("load").alias("left")).unionByName(
         right.select(key, F.col("load").alias("right")), allowMissingColumns=True
     )
-    slices = loads.groupBy(key).agg(*(F.ceil(F.sum(side)).alias(f"n_{side}") for side in ("left", "right")))
-    crowded = store(slices.where(F.col("n_left") * F.col("n_right") > 1))
-    keys = [key] if crowded.isEmpty() else [key, "left_slice", "right_slice"]
-
-    def n_slices(side: str) -> Column:
-        return F.coalesce(f"n_{side}", F.lit(1))
-
-    def tiled(rows: DataFrame, own: str, other: str):
-        if len(keys) > 1:
-            rows = lookup_join(rows, crowded, [key], "left")
-            rows = rows.withColumn(f"{own}_slice", F.pmod(F.hash("id"), n_slices(own)))
-            rows = rows.withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), n_slices(other) - 1)))
-        return rows.drop("load", "n_left", "n_right").groupBy(*keys)
+    slices = store(loads.groupBy(key).agg(*(F.ceil(F.sum(side)).alias(f"n_{side}") for side in ("left", "right"))))
+    is_even = slices.where("n_left * n_right IS DISTINCT FROM 1").isEmpty()
+
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        if is_even:
+            return rows.drop("load").groupBy(key)
+        rows = lookup_join(rows, slices.dropna(), [key]).withColumn(f"{own}_slice", F.pmod(F.hash("id"), f"n_{own}"))
+        rows = rows.withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
+        return rows.drop("load", "n_left", "n_right").groupBy(key, "left_slice", "right_slice")
 
     def apply(lefts: pa.Table, rights: pa.Table) -> pa.Table:
         return function(lefts, rights) if lefts.num_rows and rights.num_rows else schema.empty_table()

@@ -20,7 +20,6 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +52,7 @@ TILE_REQUEST_BYTES = 32 * 1024**2
 # Each round of scouting flips so many more bits of every substring.
 SCOUTING_STEP = 2
 
-QUERIES_PER_ROUTING = 256
+VISITS_PER_BATCH = 65_536
 
 POSTINGS = "partition long, id long, load double, entries binary"
 VISITS = "partition long, id long, code binary, radius int, limit int"
@@ -197,11 +196,16 @@ def _postings(coder: Coder, layout: Layout, batches: Iterator[pa.RecordBatch]) -
 
 
 def _visits(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A copy of each query's row for each partition that it must probe."""
     for batch in batches:
-        for step in batched(enumerate(layout.visits(_codes(batch), batch["radius"].to_numpy())), QUERIES_PER_ROUTING):
-            rows, partitions = zip(*step)
-            copies = batch.take(np.repeat(rows, list(map(len, partitions))))
-            yield copies.add_column(0, "partition", pa.array(np.concatenate(partitions)))
+        held, n_held = [], 0
+        for done, partitions in enumerate(layout.visits(_codes(batch), batch["radius"].to_numpy()), 1):
+            held.append(partitions)
+            n_held += len(partitions)
+            if n_held >= VISITS_PER_BATCH or done == batch.num_rows:
+                copies = batch.take(np.arange(done - len(held), done).repeat(list(map(len, held))))
+                yield copies.add_column(0, "partition", pa.array(np.concatenate(held)))
+                held, n_held = [], 0
 
 
 def _probed(layout: Layout, postings: pa.Table, visits: pa.Table) -> tuple[np.ndarray, Iterator]:

@@ -97,7 +97,7 @@ def test_work_on_clustered_vectors_grows_far_less_than_queries_times_rows(spark,
 
 def test_recall_holds_over_tiles_with_a_crowd_and_uneven_norms(spark, monkeypatch):
     sizes = {"PARTITION_ROWS": 400, "SHARD_ROWS": 1_000, "TILE_QUERIES": 40, "TILE_REQUEST_BYTES": 50_000}
-    for name, size in sizes.items():
+    for name, size in (sizes | {"VISITS_PER_BATCH": 500}).items():
         monkeypatch.setattr(neighbours, name, size)
     chance = np.random.default_rng(0)
     matrix = (chance.standard_normal((3_000, 24)) + 0.5) * chance.lognormal(0, 0.4, (3_000, 1))
