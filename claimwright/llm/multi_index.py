@@ -8,7 +8,7 @@ are within its flips, and spends what is left of them on the buckets inside.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -19,6 +19,9 @@ from claimwright.llm.binary_codes import hamming
 
 MIN_SUBSTRING_BITS = 16
 
+# Looking up one bucket costs as much as testing the bucket numbers of so many rows, which finds the same ones.
+PROBE_COST = 16
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -37,15 +40,15 @@ class Layout:
         prefix_bits = min(n_bits, math.ceil(math.log2(max(1, n_rows / partition_rows))))
         return cls(code_bits, n_tables, prefix_bits, n_bits - prefix_bits)
 
-    def addresses(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each code's partition and bucket in each table. Partitions are numbered through all tables."""
-        n_bits = self.prefix_bits + self.bucket_bits
+    def addresses(self, codes: np.ndarray, tables: Sequence[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Each code's partition and bucket in these tables, by default all. Partitions are numbered through."""
+        n_bits, tables = self.prefix_bits + self.bucket_bits, np.array(tables or range(self.n_tables))
         bits = np.unpackbits(np.ascontiguousarray(codes).view(np.uint8), axis=1)[:, : self.n_tables * n_bits]
-        substrings = bits.reshape(len(codes), self.n_tables, n_bits) @ (1 << np.arange(n_bits)[::-1])
+        substrings = bits.reshape(len(codes), self.n_tables, n_bits)[:, tables] @ (1 << np.arange(n_bits)[::-1])
         prefixes, buckets = np.divmod(substrings, 1 << self.bucket_bits)
-        return np.arange(self.n_tables) << self.prefix_bits | prefixes, buckets
+        return tables << self.prefix_bits | prefixes, buckets
 
-    def flips(self, radius: int) -> np.ndarray:
+    def flips(self, radius: int | np.ndarray) -> np.ndarray:
         """How many bits to flip in each table's substring so that no code within the radius is missed."""
         return (radius - np.arange(self.n_tables)) // self.n_tables
 
@@ -69,13 +72,14 @@ class Partition:
 
     def __init__(self, layout: Layout, number: int, codes: np.ndarray):
         self._layout, self._number, self._table = layout, number, number >> layout.prefix_bits
-        buckets = layout.addresses(codes)[1][:, self._table]
+        buckets = layout.addresses(codes, [self._table])[1].ravel()
         self._rows = np.argsort(buckets)
-        self._codes = np.ascontiguousarray(codes[self._rows])
-        self._sizes = np.bincount(buckets, minlength=1 << layout.bucket_bits)
-        self._starts, self._is_used = offsets_of(self._sizes), self._sizes > 0
+        self._buckets = buckets[self._rows].astype(np.min_scalar_type((1 << layout.bucket_bits) - 1))
+        self._words = np.ascontiguousarray(codes[self._rows].T)
+        self._sizes = np.bincount(buckets, minlength=1 << layout.bucket_bits).astype(np.int32)
+        self._starts = offsets_of(self._sizes).astype(np.int32)
         self._masks = _FlipMasks(layout.bucket_bits)
-        self._earlier_substrings = layout.substring_masks()[: self._table]
+        self._earlier_substrings = layout.substring_masks()[: self._table, :, None]
 
     def probe(
         self, codes: np.ndarray, radii: np.ndarray, limits: np.ndarray
@@ -84,19 +88,25 @@ class Partition:
 
         A row that an earlier table turns up too is left to that one, so over all partitions it comes once.
         """
-        homes, buckets = (addresses[:, self._table].tolist() for addresses in self._layout.addresses(codes))
-        for code, radius, limit, home, bucket in zip(codes, radii, limits, homes, buckets):
-            flips = self._layout.flips(radius).tolist()
-            probed = bucket ^ self._masks.within(flips[self._table] - (home ^ self._number).bit_count())
-            probed = probed.compress(self._is_used[probed])
-            places = ranges(self._starts[probed], self._sizes[probed])
-            distances = hamming(self._codes.take(places, axis=0), code)
+        homes, buckets = (addresses.ravel() for addresses in self._layout.addresses(codes, [self._table]))
+        flips = self._layout.flips(radii[:, None])
+        flips_left = flips[:, self._table] - np.bitwise_count(homes ^ self._number)
+        queries = zip(codes, buckets.tolist(), flips_left.tolist(), limits.tolist(), flips[:, : self._table, None])
+        for code, bucket, n_flips, limit, earlier_flips in queries:
+            places = self._in_buckets_around(bucket, n_flips)
+            words = self._words.take(places, axis=1)
+            distances = hamming(words.T, code)
             near = np.flatnonzero(distances <= limit)
-            differences = np.ascontiguousarray((self._codes.take(places[near], axis=0) ^ code).T)
-            by_table = np.bitwise_count(self._earlier_substrings[:, :, None] & differences).sum(axis=1, dtype=np.int16)
-            near = near[(by_table > np.array(flips[: self._table])[:, None]).all(axis=0)]
+            differences = self._earlier_substrings & (words.take(near, axis=1) ^ code[:, None])
+            near = near[(np.bitwise_count(differences).sum(axis=1, dtype=np.uint8) > earlier_flips).all(axis=0)]
             yield self._rows[places[near]], distances[near]
 
+    def _in_buckets_around(self, bucket: int, n_flips: int) -> np.ndarray:
+        masks = self._masks.within(n_flips)
+        if len(masks) * PROBE_COST > len(self._buckets):
+            return np.flatnonzero(np.bitwise_count(self._buckets ^ bucket) <= n_flips)
+        return ranges(self._starts[bucket ^ masks], self._sizes[bucket ^ masks])
+
 
 class _FlipMasks:
     """All numbers of some width, by how many bits they have set."""

@@ -4,7 +4,8 @@ Every vector gets a short learned code, and the tables over its substrings are p
 to them, and a query visits only the partitions that the pigeonhole principle leaves open:
 
 1. Scouting probes a few buckets, and then more for the queries that need it, to bound the distance of each query's
-   k-th nearest code. Its radius is that bound plus a slack, which is set on a sample to reach a target recall.
+   k-th nearest code. Its radius is that bound plus a slack, which makes a few of the queries reach a target recall
+   against all rows. So it suits the size and the shape of the whole index.
 2. Probing retrieves every code within the radius, each once.
 3. The query's vector goes to just those shards of vectors that hold one of them, and is compared exactly.
 
@@ -56,6 +57,7 @@ VISITS_PER_BATCH = 65_536
 
 POSTINGS = "partition long, id long, load double, entries binary"
 VISITS = "partition long, id long, code binary, radius int, limit int"
+LEADERS = "trial int, by_code boolean, remoteness double, distance short"
 DISTANCES = pa.schema({"vec_id": pa.int64(), "distance": pa.int32(), "n_codes": pa.int64()})
 SHORTLISTS = pa.schema({"vec_id": pa.int64(), "shard": pa.int32(), "ids": pa.binary()})
 SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -71,13 +73,13 @@ class VectorIndex:
     n_shards: int
     layout: Layout
     coder: Coder
-    sample: np.ndarray
+    dimension: int
 
     def search(self, queries: DataFrame, k: int, target_recall: float = TARGET_RECALL) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: each query's k nearest found, other than the row with its own id."""
         code = per_batch(partial(_packed_codes, self.coder), pa.binary())("vector")
         queries = store(self._prepared(queries).withColumn("code", code))
-        radii = self._with_radius(queries.select("vec_id", "code"), k + 1, self._slack(k + 1, target_recall))
+        radii = self._with_radius(queries.select("vec_id", "code"), k + 1, self._slack(queries, k + 1, target_recall))
         found = self._probe(radii, F.col("radius"), partial(_shortlists, self.layout), SHORTLISTS)
         shortlists = found.repartition("vec_id").groupBy("vec_id", "shard").agg(F.listagg("ids").alias("ids"))
         return self._nearest(store(shortlists.join(queries.select("vec_id", "vector"), "vec_id")), k)
@@ -91,16 +93,22 @@ class VectorIndex:
         return compared.agg(F.try_divide(F.count("hit"), F.count("*"))).first()[0]
 
     def _prepared(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries).withColumn("vector", _resized(self.sample.shape[1]))
+        return _usable(queries).withColumn("vector", _resized(self.dimension))
 
-    def _slack(self, k: int, target_recall: float) -> int:
-        """The slack that finds this share of the true neighbours when sample vectors search the sample."""
-        queries, codes = self.sample[:CALIBRATION_QUERIES], self.coder.of_rows(self.sample)
-        k, needed = min(k, len(self.sample)), []
-        for scores, code in zip(queries @ self.sample.T, self.coder.of_queries(queries)):
-            distances = hamming(codes, code)
-            needed.append(distances[np.argpartition(scores, -k)[-k:]] - np.partition(distances, k - 1)[k - 1])
-        return max(0, int(np.quantile(needed, target_recall, method="higher")))
+    def _slack(self, queries: DataFrame, k: int, target_recall: float) -> int:
+        """How far beyond the k-th nearest code this share of the true neighbours lies, for a few trial queries.
+
+        One pass compares them with all rows, and only the nearest of each are moved.
+        """
+        trials = queries.orderBy(F.xxhash64("vec_id")).limit(CALIBRATION_QUERIES).toArrow()["vector"]
+        if not (len(trials) and self.n_rows):
+            return 0
+        leaders = self.rows.select("vector").mapInArrow(partial(_leaders, self.coder, _matrix(trials), k), LEADERS)
+        rank = F.row_number().over(Window.partitionBy("trial", "by_code").orderBy("remoteness", "distance"))
+        nearest = leaders.withColumn("rank", rank).where(F.col("rank") <= k).toArrow()
+        distances = nearest.sort_by([("by_code", "ascending"), ("trial", "ascending")])["distance"].to_numpy()
+        of_neighbours, of_codes = distances.reshape(2, len(trials), -1)
+        return max(0, int(np.quantile(of_neighbours - of_codes.max(axis=1)[:, None], target_recall, method="higher")))
 
     def _with_radius(self, queries: DataFrame, k: int, slack: int) -> DataFrame:
         """Add a ``radius`` that reaches at least ``slack`` bits beyond the k-th nearest code.
@@ -149,7 +157,7 @@ def build_index(vectors: DataFrame, code_bits: int = CODE_BITS, max_sample_rows:
     sample = _matrix(hash_sample(rows, "vec_id", n_rows, max_sample_rows).toArrow()["vector"]) if n_rows else np.eye(1)
     coder, layout = learn_coder(sample, max_norm or 1.0, code_bits), Layout.for_rows(n_rows, code_bits, PARTITION_ROWS)
     postings = store(rows.mapInArrow(partial(_postings, coder, layout), POSTINGS))
-    return VectorIndex(rows, postings, n_rows, n_shards, layout, coder, sample)
+    return VectorIndex(rows, postings, n_rows, n_shards, layout, coder, sample.shape[1])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -195,6 +203,19 @@ def _postings(coder: Coder, layout: Layout, batches: Iterator[pa.RecordBatch]) -
             yield pa.record_batch(columns, ["partition", "id", "load", "entries"])
 
 
+def _leaders(coder: Coder, trials: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each trial query, a batch's k nearest rows by inner product and by code, with their Hamming distances."""
+    trial_codes = coder.of_queries(trials)
+    for batch in batches:
+        vectors, n_kept = _matrix(batch["vector"]), min(k, batch.num_rows)
+        codes, numbers = coder.of_rows(vectors), np.arange(len(trials), dtype=np.int32).repeat(n_kept)
+        distances = np.array([hamming(codes, code) for code in trial_codes])
+        for by_code, remoteness in ((False, -trials @ vectors.T), (True, distances.astype(float))):
+            nearest = numbers, np.argpartition(remoteness, n_kept - 1)[:, :n_kept].ravel()
+            columns = [numbers, np.full(len(numbers), by_code), remoteness[nearest], distances[nearest]]
+            yield pa.record_batch(columns, ["trial", "by_code", "remoteness", "distance"])
+
+
 def _visits(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A copy of each query's row for each partition that it must probe."""
     for batch in batches:

@@ -38,7 +38,9 @@ def clustered(n_rows, cluster_rows=50):
 
 
 @pytest.mark.parametrize("layout", [Layout(64, 4, 0, 16), Layout(64, 4, 3, 13), Layout(128, 11, 2, 9)])
-def test_probing_retrieves_each_code_within_the_radius_once(layout):
+@pytest.mark.parametrize("probe_cost", [0, 16])
+def test_probing_retrieves_each_code_within_the_radius_once(monkeypatch, layout, probe_cost):
+    monkeypatch.setattr(multi_index, "PROBE_COST", probe_cost)
     bits = np.random.default_rng(0).random((2_000, layout.code_bits)) < np.linspace(0.02, 0.5, 2_000)[:, None]
     codes = np.packbits(bits, axis=1).view(np.uint64)
     homes = layout.addresses(codes)[0]
@@ -95,6 +97,13 @@ def test_work_on_clustered_vectors_grows_far_less_than_queries_times_rows(spark,
     assert large["codes compared"] < 0.1 * 400 * 8_000
 
 
+def test_recall_holds_on_an_index_far_larger_than_its_sample(spark):
+    matrix = clustered(20_000, cluster_rows=1)
+    table = small_table(spark, enumerate(matrix.tolist()), COLUMNS)
+    found = build_index(table, max_sample_rows=200).search(table.where("vec_id % 40 = 0"), 10).collect()
+    assert checked_recall(found, dict(enumerate(matrix)), range(0, 20_000, 40), 10) >= 0.96
+
+
 def test_recall_holds_over_tiles_with_a_crowd_and_uneven_norms(spark, monkeypatch):
     sizes = {"PARTITION_ROWS": 400, "SHARD_ROWS": 1_000, "TILE_QUERIES": 40, "TILE_REQUEST_BYTES": 50_000}
     for name, size in (sizes | {"VISITS_PER_BATCH": 500}).items():
