@@ -59,7 +59,9 @@ class _Delivery(NamedTuple):
 
     @property
     def first_version(self) -> int:
-        return {WHOLE: 0, CHANGES: self.version}[self.kind] if self.kind.isalpha() else int(self.kind[len(SINCE) :])
+        if self.kind.startswith(SINCE):
+            return int(self.kind.removeprefix(SINCE))
+        return 0 if self.kind == WHOLE else self.version
 
 
 class VersionedTable:
@@ -155,12 +157,12 @@ class VersionedTable:
         return deliveries
 
     def _latest_first(self, folder: str) -> list[_Delivery]:
-        """Of two with the same version, the one that covers more comes first."""
+        """Of two with the same version, the one that covers more comes first, or else the compacted one."""
         deliveries = []
         for name in finished_outputs(self.spark, folder):
             version, kind, _ = name.split("-")
             deliveries.append(_Delivery(int(version), kind, f"{folder}/{name}"))
-        return sorted(deliveries, key=lambda delivery: (-delivery.version, delivery.first_version, delivery.path))
+        return sorted(deliveries, key=lambda one: (-one.version, one.first_version, one.kind == CHANGES, one.path))
 
     def _merged_rows(self, deliveries: list[_Delivery]) -> DataFrame:
         rows = self._stored_rows(deliveries)
