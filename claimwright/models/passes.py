@@ -29,10 +29,14 @@ def sum_statistic(
     """Sum a statistic of ``size`` numbers over a frame whose only column is an array of doubles."""
     sums = rows.mapInArrow(partial(kernels.sum_blocks, statistic, add), "values array<double>")
     add_up = partial(kernels.sum_blocks, partial(reduce, add), add)
-    while n_partitions > FAN_IN:
+    # Any other addition is left to a task. Here its linear algebra would start a thread per core beside the busy JVM,
+    # and take many times as long.
+    most_collected = FAN_IN if add is np.add else 1
+    while n_partitions > most_collected:
         n_partitions = math.ceil(n_partitions / FAN_IN)
         sums = sums.repartition(n_partitions).mapInArrow(add_up, sums.schema)
-    return reduce(add, (np.array(row.values) for row in sums.collect()), np.zeros(size))
+    parts = [np.array(row.values) for row in sums.collect()]
+    return reduce(add, parts) if parts else np.zeros(size)
 
 
 class Request(NamedTuple):
