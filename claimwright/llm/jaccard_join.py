@@ -67,7 +67,7 @@ def similar_pairs(docs: DataFrame, threshold: float = THRESHOLD, shingle_words:
     """Every link between different shingle sets. The smallest id among documents with equal sets represents them."""
     similarity = _as_fraction(threshold)
     documents, sets = _shingle_sets(docs, similarity, shingle_words)
-    postings = store(_open_postings(_prefix_postings(sets, similarity).withColumn("group", F.col("id"))))
+    postings = store(_open_postings(_prefix_postings(sets, similarity).withColumn("group", F.col("id")), sets))
     pairs = _past_suffix_filter(_all_candidates(postings), similarity)
     links = _verified(pairs, sets, similarity).where(F.col("jaccard").isNotNull())
     members = _labeled(documents, sets.select("digest", F.col("id").alias("label")))
@@ -113,7 +113,7 @@ def _groups(documents: DataFrame, sets: DataFrame, similarity: Fraction) -> Data
     postings = _prefix_postings(sets, similarity)
     open_sets, checked, components, pair_allowance = sets, None, None, 0
     for passes_left in range(LEADER_PASSES, -1, -1):
-        postings = store(_open_postings(_with_group(postings, components)))
+        postings = store(_open_postings(_with_group(postings, components), open_sets))
         is_crowded = F.col("partners") > CROWD_SIZE
         n_open, n_crowded, n_pairs = postings.agg(F.count("*"), F.count_if(is_crowded), F.sum("partners")).first()
         if not n_open:
@@ -133,7 +133,7 @@ def _groups(documents: DataFrame, sets: DataFrame, similarity: Fraction) -> Data
         if is_last:
             break
         postings = postings.where(is_crowded & (F.col("id") != F.col("leader.id")))
-        postings = postings.select("shingle", "id", "size", "reach", "signature", "previous")
+        postings = postings.select("shingle", "id", "size", "reach", "previous")
     labels = _with_group(sets, components).select("digest", F.col("group").alias("label"))
     return _labeled(documents, labels).toDF("doc_id", "n_shingles", "component_id")
 
@@ -188,10 +188,9 @@ def _prefix_postings(sets: DataFrame, similarity: Fraction) -> DataFrame:
     least_overlap = F.expr(f"({numerator} * size + {denominator - 1}) div {denominator}")
     prefix = F.slice("shared", 1, (n_shared - least_overlap + 1).cast("int"))
     steps = F.arrays_zip(prefix.alias("shingle"), F.array_prepend(prefix, F.lit(None).cast("long")).alias("previous"))
-    kept = ("id", "size", "signature")
-    postings = sets.select(*kept, n_shared.alias("n_shared"), F.posexplode(steps).alias("position", "step"))
+    postings = sets.select("id", "size", n_shared.alias("n_shared"), F.posexplode(steps).alias("position", "step"))
     reach = F.expr(f"(n_shared - position) * {numerator + denominator} div {numerator} - size")
-    return postings.select(*kept, reach.alias("reach"), "step.*").where(F.col("shingle").isNotNull())
+    return postings.select("id", "size", reach.alias("reach"), "step.*").where(F.col("shingle").isNotNull())
 
 
 def _with_group(rows: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -207,18 +206,20 @@ def _is_indexed() -> Column:
     return F.col("reach") >= F.col("size")
 
 
-def _open_postings(postings: DataFrame) -> DataFrame:
-    """The postings that may still link two groups, each with a summary of its shingle.
+def _open_postings(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """The postings that may still link two groups, each with its set's signature and a summary of its shingle.
 
     The summary names the shingle's largest group, counts the postings in and outside it, and picks as leader the
-    set with the least before this shingle, which is the likeliest to link with the others.
+    set with the least before this shingle, which is the likeliest to link with the others. A shingle that follows the
+    same one in all its sets is the first common shingle of no pair, so it is left out, as most are.
     """
     centrality = (F.col("reach") / F.col("size")).alias("centrality")
     groups = postings.groupBy("shingle", "group").agg(
         F.count("*").alias("n_all"),
         F.count_if(_is_indexed()).alias("n_indexed"),
         F.min("size").alias("least_size"),
-        F.max(F.struct(centrality, "id", "size", "reach", "group", "signature")).alias("leader"),
+        F.max(F.struct(centrality, "id", "size", "reach", "group")).alias("leader"),
+        _if_all_equal("previous"),
     )
     shingles = groups.groupBy("shingle").agg(
         F.sum("n_all").alias("n_all"),
@@ -226,12 +227,23 @@ def _open_postings(postings: DataFrame) -> DataFrame:
         F.min("least_size").alias("least_size"),
         F.max("leader").alias("leader"),
         F.max(F.struct("n_all", "n_indexed", "group")).alias("largest"),
+        _if_all_equal("previous"),
     )
+    shingles = shingles.where(F.col("previous").isNull()).drop("previous")
     n_pairs = F.expr("double(n_all) * n_indexed - double(largest.n_all) * largest.n_indexed")
     shingles = shingles.where((F.col("n_all") > F.col("largest.n_all")) & (F.col("n_indexed") > 0))
     shingles = shingles.withColumn("partners", n_pairs / F.col("n_all"))
+    signatures = sets.select("id", "signature")
+    shingles = shingles.withColumn("id", F.col("leader.id")).join(signatures, "id")
+    shingles = shingles.withColumn("leader", F.col("leader").withField("signature", F.col("signature")))
     # Spark splits the hot keys of a merge join only if no aggregate feeds it directly, so the summaries are stored.
-    return postings.join(store(shingles).hint("merge"), "shingle").where(F.col("reach") >= F.col("least_size"))
+    summarized = postings.join(store(shingles.drop("id", "signature")).hint("merge"), "shingle")
+    return summarized.where(F.col("reach") >= F.col("least_size")).join(signatures, "id")
+
+
+def _if_all_equal(name: str) -> Column:
+    """Aggregate: a column's one value, or null if it has several or any is null."""
+    return F.when((F.count(name) == F.count("*")) & (F.min(name) == F.max(name)), F.min(name)).alias(name)
 
 
 def _posting() -> Column:
