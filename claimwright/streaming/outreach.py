@@ -1,7 +1,6 @@
 """Outreach lists that deliveries of late claims and roster changes keep current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimwright.levels import DEFAULT_LEVELS, Levels
 from claimwright.models.scorecards import scorecard_scores
