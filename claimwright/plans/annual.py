@@ -85,7 +85,7 @@ def annual_report(
     """Run the yearly job on ``members.csv``, ``claims.csv`` and ``sdoh.csv``: models and quality reports.
 
     Writes all that ``model_comparison`` and the two quality jobs write, and returns those reports as read back,
-    one row per figure. With ``quoted_line_breaks`` values may span lines, and each file is read by one task.
+    one row per figure. With ``quoted_line_breaks`` values may span lines.
     """
     report_dir = output_folder(spark, out_dir)
     members, claims, sdoh = (read_csv_table(spark, csv_dir, table, quoted_line_breaks) for table in CORE_TABLES)

@@ -39,8 +39,8 @@ def discovered_training(
 ) -> DataFrame:
     """Fit, compare and save the three risk models on every plan and service category found in a payer's CSV files.
 
-    Reads ``members.csv``, ``claims.csv`` and ``sdoh.csv``, each once; without ``quoted_line_breaks`` large files are
-    split among tasks. Writes all that ``model_comparison`` writes, and ``member_scores``, which it returns: what the
+    Reads ``members.csv``, ``claims.csv`` and ``sdoh.csv``, each once; with ``quoted_line_breaks`` values may span
+    lines. Writes all that ``model_comparison`` writes, and ``member_scores``, which it returns: what the
     saved models give each member with complete features. More than ``max_levels`` levels are an error.
     """
     folder = output_folder(spark, out_dir)

@@ -34,3 +34,8 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the largest file that a reader would find at a path or pattern. No file is opened."""
+    return spark.read.format("binaryFile").load(path).groupBy().max("length").first()[0] or 0

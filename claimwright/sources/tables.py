@@ -18,7 +18,7 @@ MAX_BYTES_PER_BATCH = 64 * 1024**3
 class MultilineFolder(str):
     """The path of a data folder whose CSV values may hold quoted line breaks. Any job takes it as its ``data_dir``.
 
-    Each CSV file is then read by one task, where a plain path lets even one huge file be split.
+    Splitting a huge file then takes a stored copy of its lines, which a plain path saves.
     """
 
 

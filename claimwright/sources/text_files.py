@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimwright.sources.csv_records import read_records
+from claimwright.sources.filesystem import largest_file_bytes
 from claimwright.sources.schemas import TABLES, SchemaMismatch, header_problems
 
 # RFC 4180: a header, quotes doubled inside quotes, and blanks that belong to the value.
@@ -19,7 +21,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Where values hold line breaks, each file is read by one task, so written files are kept small.
+# Where values hold line breaks, a file up to this size is cheapest to read in one task. Written files are kept small.
+MAX_UNSPLIT_BYTES = 256 * 1024**2
 MAX_CSV_ROWS_PER_FILE = 1_000_000
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -33,14 +36,32 @@ def write_csv(frame: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, quoted_line_breaks: bool = False) -> DataFrame:
     """A CSV file or folder under a declared schema. Empty text is null; a wrong header or value is an error.
 
-    Even one huge file is split among tasks, so a line break inside a value is an error too, unless
-    ``quoted_line_breaks`` declares it. Each file is then read by one task.
+    A line break inside a value is an error too, unless ``quoted_line_breaks`` declares it. Either way even one huge
+    file is split among tasks, but with such breaks that takes a stored copy of its lines, which must end in LF or CRLF.
     """
+    if quoted_line_breaks and largest_file_bytes(spark, path) > MAX_UNSPLIT_BYTES:
+        return _parsed(read_records(spark, path), StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     reader = spark.read.schema(schema).options(**_CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
     # A parser that skips unused columns does not notice when a record is cut in two.
     return reader.option("columnPruning", False).csv(path, multiLine=quoted_line_breaks)
 
 
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    """The values of the records. Each header is held against the schema, whatever its case."""
+    record = F.col("record")
+    complaint = F.concat(F.lit("CSV header does not conform to the schema: "), F.left(record, F.lit(1_000)))
+    is_declared = record.rlike(f"(?i){_header_pattern(schema)}")
+    is_data = F.when(~F.col("is_header"), True).when(is_declared, False).otherwise(F.raise_error(complaint))
+    values = F.from_csv(record, schema.toDDL(), _CSV_DIALECT | {"mode": "FAILFAST"})
+    # Behind a generator each record is parsed once, whatever filters follow.
+    return records.where(is_data).select(F.inline(F.array(values)))
+
+
+def _header_pattern(schema: StructType) -> str:
+    names = ",".join(rf'(?:\Q{name}\E|"\Q{name}\E")' for name in schema.names)
+    return rf"\A{names}\z"
+
+
 def csv_table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.csv"
 
@@ -61,8 +82,7 @@ def csv_headers(spark: SparkSession, path: str) -> DataFrame:
 def check_csv_table(spark: SparkSession, folder: str, table: str, quoted_line_breaks: bool = False) -> None:
     """Raise ``SchemaMismatch`` unless each file's header is the declared one and all values have their types."""
     path, schema = csv_table_path(folder, table), TABLES[table]
-    declared = ",".join(f'(?:{name}|"{name}")' for name in schema.names)
-    wrong = csv_headers(spark, path).where(~F.col("header").rlike(rf"\A{declared}\z"))
+    wrong = csv_headers(spark, path).where(~F.col("header").rlike(_header_pattern(schema)))
     n_wrong, first = wrong.agg(F.count("*"), F.min(F.struct("file", "header"))).first()
     if n_wrong:
         problems = "; ".join(header_problems(table, next(csv.reader([first.header]))))
