@@ -1,18 +1,22 @@
 """Outreach lists that deliveries of late claims and roster changes keep current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from claimwright.levels import DEFAULT_LEVELS, Levels
 from claimwright.models.scorecards import scorecard_scores
-from claimwright.operators.features import unlabeled_features
+from claimwright.operators.features import roster_features
 from claimwright.operators.joins import lookup_join
 from claimwright.operators.roster import effective_updates, enrolled_members, initial_state
+from claimwright.operators.tallies import merge_tallies, tallied_features, usage_tallies
 from claimwright.operators.targeting import BUDGET_SHARE, list_movements, ranked_by_score
-from claimwright.operators.utilization import claim_slice
+from claimwright.operators.utilization import claim_slice, onto_roster
 from claimwright.sources.schemas import CLAIMS, LATE_CLAIMS, MEMBER_UPDATES
 from claimwright.sources.versioned import VersionedTable, keep_latest
 from claimwright.sources.workspace import materialize
 from claimwright.streaming.intake import distinct_lines, unseen_lines
+from claimwright.streaming.lookups import is_among, touched_members
 from claimwright.vocabulary import HISTORY_YEAR
 
 _SCORES = "model string, member_id string, score double"
@@ -23,7 +27,10 @@ class OutreachLists:
 
     A delivery stores only the lines and roster changes that are new, and rescores only the members they touch. Its
     scores are written last and mark it as done, so one that was cut short is completed by the next call. Deliveries
-    may overlap, repeat and come in any order. ``claims``, ``sdoh`` and ``terms`` must not change for one ``folder``.
+    may overlap, repeat and come in any order. The other arguments must not change for one ``folder``.
+
+    ``claims`` is read once, into tallies. These and the roster are sorted by member, so a small delivery reads a page
+    or so for each member it touches, however many lines that member has had.
     """
 
     def __init__(
@@ -32,15 +39,22 @@ class OutreachLists:
         spark = claims.sparkSession
         self.claims, self.sdoh, self.terms, self.levels = claims, sdoh, terms, levels
         self.first = VersionedTable(spark, f"{folder}/first_ranking", f"{_SCORES}, rank long, population long")
-        self.roster = VersionedTable(spark, f"{folder}/roster", MEMBER_UPDATES, keep_latest("member_id"))
+        by_member = partial(VersionedTable, spark, sorted_by="member_id")
+        self.roster = by_member(f"{folder}/roster", MEMBER_UPDATES, keep_latest("member_id"))
+        self.tallies = by_member(f"{folder}/tallies", usage_tallies(claims, levels).schema, merge_tallies, tiered=True)
         self.lines = VersionedTable(spark, f"{folder}/late_lines", LATE_CLAIMS, sorted_by="line_id", tiered=True)
         self.scores = VersionedTable(spark, f"{folder}/scores", _SCORES, keep_latest("model", "member_id"))
 
     def start(self, members: DataFrame) -> None:
-        """Store the starting roster with its first scores and ranks, unless the folder already has them."""
-        if not self.scores.next_version():
+        """Store the tallies, and the starting roster with its first scores and ranks, unless the folder has them."""
+        n_scored = self.scores.next_version()
+        if not self.tallies.next_version():
+            delivered = self.lines.unmerged(range(n_scored)).select(*CLAIMS.names)
+            history = claim_slice(self.claims, HISTORY_YEAR).unionByName(delivered)
+            self.tallies.replace(0, usage_tallies(history, self.levels))
+        if not n_scored:
             self.roster.replace(0, initial_state(members))
-            self.first.replace(0, ranked_by_score(self._scores(members, self.claims)))
+            self.first.replace(0, ranked_by_score(self._scores(members, self.tallies.read())))
             self.scores.replace(0, self.first.read())
 
     def deliver(self, late_claims: DataFrame, member_updates: DataFrame) -> None:
@@ -48,7 +62,8 @@ class OutreachLists:
         self._rescore()
         version = self.scores.next_version()
         lines = materialize(unseen_lines(distinct_lines(claim_slice(late_claims, HISTORY_YEAR)), self.lines.read()))
-        changes = materialize(effective_updates(self.roster.read(), member_updates))
+        stored = self.roster.read().where(is_among(touched_members(member_updates)))
+        changes = materialize(effective_updates(stored, member_updates))
         for table, rows in ((self.lines, lines), (self.roster, changes)):
             if not rows.isEmpty():
                 table.apply(version, rows)
@@ -61,19 +76,21 @@ class OutreachLists:
         return list_movements(self.first.read(), current, enrolled, share)
 
     def _rescore(self) -> None:
-        """If a delivery is stored but not yet scored, score the enrolled members that it touches."""
+        """If a delivery is stored but not yet scored, tally its lines and score the enrolled members it touches."""
         version = self.scores.next_version()
         if max(self.lines.next_version(), self.roster.next_version()) <= version:
             return
         lines, changes = (table.unmerged(range(version, version + 1)) for table in (self.lines, self.roster))
         touched = materialize(lines.select("member_id").union(changes.select("member_id")).distinct())
-        history = claim_slice(self.claims, HISTORY_YEAR).unionByName(self.lines.read().select(*CLAIMS.names))
-        members, own_lines = (
-            lookup_join(rows, touched, ["member_id"], "left_semi")
-            for rows in (enrolled_members(self.roster.read()), history)
+        self.tallies.apply(version, usage_tallies(lines, self.levels))
+        is_near = is_among(touched_members(touched))
+        members, tallies = (
+            lookup_join(rows.where(is_near), touched, ["member_id"], "left_semi")
+            for rows in (enrolled_members(self.roster.read()), self.tallies.read())
         )
-        self.scores.apply(version, self._scores(members, own_lines))
+        self.scores.apply(version, self._scores(members, tallies))
 
-    def _scores(self, members: DataFrame, claims: DataFrame) -> DataFrame:
-        features = unlabeled_features(members, claims, self.sdoh, levels=self.levels)
-        return scorecard_scores(features, self.terms, names=self.levels.features)
+    def _scores(self, members: DataFrame, tallies: DataFrame) -> DataFrame:
+        features = roster_features(onto_roster(members, tallied_features(tallies, self.levels)), self.sdoh, self.levels)
+        names = self.levels.features
+        return scorecard_scores(features.select("member_id", *names), self.terms, names=names)

@@ -1,6 +1,5 @@
 """Streams must reach the batch result however the lines are cut into batches and wherever a run stops."""
 
-import uuid
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +14,7 @@ from claimwright.streaming.members import LiveRiskScores, LiveUtilization
 from claimwright.streaming.reports import LiveMeasures, WeeklySpend
 from claimwright.streaming.worklists import HighCostAlerts, OpenFollowups
 from tests.sample_data import START, awkward_tables, frame, line, member, write_rows, write_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_read
 
 # Each stream with its feed, its static tables and the statement of its final result.
 STREAMS = [
@@ -123,18 +122,6 @@ def test_a_resend_that_differs_is_not_stored_again(spark, tmp_path):
     assert sorted(intake.current().select("line_id", "status").collect()) == [(1, "ok"), (2, "unknown_member")]
 
 
-def rows_read(spark, action):
-    """How many rows all scans of an action take from their files."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "")
-    action()
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
-
-
 def test_a_small_batch_reads_little_of_a_large_history(spark, tmp_path):
     members = spark.range(200_000).selectExpr("string(id) AS member_id", "'HMO' AS plan_type")
     history = members.selectExpr(
