@@ -11,7 +11,7 @@ each with a hash and a second pass of its own.
 
 Special tokens in a text are plain text. Every row is a document, whatever its id, so repeated rows count repeatedly
 and get equal results. A text that is missing, empty, or not spelled out exactly by its tokens has no tokens. Texts of
-any length are aligned whole. An empty table stays empty.
+any length are aligned to their end, long ones part by part. An empty table stays empty.
 """
 
 import math
@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from claimwright.llm.arrays import distinct, ranges, spans_within
 from claimwright.llm.notes import with_note
 from claimwright.llm.perfect_hash import ABSENT, PerfectHash, build_perfect_hash
 from claimwright.llm.tasks import limit_batches, per_batch, row_key, text_bytes, unused_name, with_fields
-from claimwright.llm.token_aligner import Alignment, Links, TokenAligner, load_aligner
+from claimwright.llm.token_aligner import Alignment, Links, TokenAligner, in_parts, load_aligner
 from claimwright.sources.workspace import store
 
 # A shard takes 17 bytes a pair, so about 70 MB at most.
@@ -147,8 +148,9 @@ def _pair_keys(links: Links) -> np.ndarray:
 
 def _count_task(aligner: TokenAligner, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
-    for batch in batches:
-        joint = pa.concat_tables([*held, _document_counts(aligner.align(batch["text"]))])
+    for parts in (parts for batch in batches for parts in in_parts(batch["text"])):
+        found = reduce(_pairs_of_both, (_document_counts(aligner.align(part)) for part in parts))
+        joint = pa.concat_tables([*held, found])
         sums = joint.group_by("pair", use_threads=False).aggregate([("n_documents", "sum")])
         held = [sums.rename_columns({"n_documents_sum": "n_documents"})]
         if sums.num_rows >= MAX_HELD_PAIRS:
@@ -170,7 +172,14 @@ def _document_counts(alignment: Alignment) -> pa.Table:
         own_numbers = numbers[ranges(alignment.link_offsets[segments], n_links[segments])].astype(np.int64)
         held = distinct(own_numbers << 32 | texts.repeat(n_links[segments]))
         counts += np.bincount(held >> 32, minlength=len(counts))
-    return pa.table({"pair": numbered.dictionary, "n_documents": counts})
+    return pa.table({"pair": numbered.dictionary, "n_documents": counts}).filter(counts > 0)
+
+
+def _pairs_of_both(first: pa.Table, second: pa.Table) -> pa.Table:
+    """The pairs of two parts of one text. If either has no tokens, the text has none."""
+    if not (first.num_rows and second.num_rows):
+        return first[:0]
+    return pa.concat_tables([first, second]).group_by(first.column_names, use_threads=False).aggregate([])
 
 
 def _dense_counts(perfect: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,10 +196,24 @@ def _add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _describe(aligner: TokenAligner, shard: Broadcast, texts: pa.Array) -> pa.Array:
-    alignment = aligner.align(texts)
+    runs = ([_description(shard.value, aligner.align(part)) for part in parts] for parts in in_parts(texts))
+    return pa.concat_arrays([pa.array([], DESCRIPTION), *map(_put_together, runs)])
+
+
+def _put_together(parts: list[pa.StructArray]) -> pa.StructArray:
+    """The description of a text from those of its parts. If one has no tokens, the text has none."""
+    poorest = min(parts, key=lambda part: part.field("n_groups")[0].as_py())
+    if len(parts) == 1 or not poorest.field("n_groups")[0].as_py():
+        return poorest
+    sums = (sum(part.field(name).to_numpy() for part in parts) for name in (*SIZES, *LOOKED_UP))
+    listing = pc.binary_join_element_wise(*(part.field("groups") for part in parts), ";")
+    return pa.StructArray.from_arrays([*sums, listing], type=DESCRIPTION)
+
+
+def _description(shard: PairCounts, alignment: Alignment) -> pa.StructArray:
     links = alignment.links
-    counts = shard.value.of(links)
-    is_best = (counts > 0) & (counts == shard.value.highest[links.a_ids])
+    counts = shard.of(links)
+    is_best = (counts > 0) & (counts == shard.highest[links.a_ids])
     starts_a, starts_b = links.starts_a, links.starts_b
     sums = map(alignment.per_text, (starts_a, starts_b, starts_a & starts_b, starts_a | starts_b, is_best, counts))
     return pa.StructArray.from_arrays([*sums, alignment.listings()], type=DESCRIPTION)

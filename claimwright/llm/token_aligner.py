@@ -6,6 +6,7 @@ segments at such spaces, and each distinct segment of a batch is tokenized and a
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache
 from itertools import pairwise
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from claimwright.llm.arrays import offsets_of, pack, unpack
+from claimwright.llm.arrays import distinct, offsets_of, pack, unpack
 from claimwright.llm.bpe_stream import StreamEncoder
 from claimwright.llm.bpe_tables import BpeTables, load_tables
 
@@ -30,6 +31,9 @@ SPACE_MARK = "▁"
 SEGMENTS_PER_CALL = 16_384
 BUFFER_CHARS = 1024**2
 
+# Aligning takes about twenty times the size of what is aligned at once, so longer texts go in parts.
+PART_BYTES = 2 * 1024**2
+
 
 class Links(NamedTuple):
     """Every overlap of an A token and a B token, in text order, and whether each of the two begins with it."""
@@ -139,6 +143,23 @@ def _load(byte_tokenizer_path: str, piece_model_path: str) -> TokenAligner:
     return TokenAligner(plain, proto, np.array(list(map(len, tables.spellings)), np.int16), pa.array(spellings))
 
 
+def in_parts(texts: pa.Array) -> Iterator[list[pa.Array]]:
+    """Batches to align, in order: a list of one for each run of short texts, and the parts of each long text."""
+    data, offsets = unpack(texts, np.uint8)
+    long = np.flatnonzero(np.diff(offsets) > PART_BYTES)
+    for start, end in pairwise(distinct(np.concatenate([[0, len(texts)], long, long + 1]))):
+        yield _parts(data[offsets[start] : offsets[end]]) if start in long else [texts[start:end]]
+
+
+def _parts(text: np.ndarray) -> list[pa.Array]:
+    """Cut where a segment begins. The space there is left out, since aligning puts one before every part."""
+    cuts = [-1]
+    for start in range(PART_BYTES, len(text), PART_BYTES):
+        spaces = start + np.flatnonzero(text[:-1][start : start + PART_BYTES] == ord(" "))
+        cuts.extend(spaces[_follows_visible(text, spaces)][:1])
+    return [pack(text[cut + 1 : end], np.array([0, end - cut - 1])) for cut, end in pairwise([*cuts, len(text)])]
+
+
 def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The segments of all texts, each text with a space put before it, and where each text's segments begin."""
     data, offsets = unpack(texts, np.uint8)

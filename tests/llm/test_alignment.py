@@ -1,4 +1,5 @@
 import hashlib
+import random
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -9,11 +10,11 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimwright.llm import alignment
+from claimwright.llm import alignment, token_aligner
 from claimwright.llm.alignment import LOOKED_UP, SIZES, align_documents, count_links, group_ids
 from claimwright.llm.perfect_hash import ABSENT, build_perfect_hash
 from claimwright.llm.queries import read_corpus_table, token_alignment_report
-from claimwright.llm.token_aligner import load_aligner
+from claimwright.llm.token_aligner import in_parts, load_aligner
 from tests.llm.corpora import ODD_TEXTS, assert_own_columns_kept, documents, library_tokenizer, prose, tokenizer_path
 from tests.support import assert_same_rows
 
@@ -98,6 +99,18 @@ def test_odd_rows_match_brute_force(spark, monkeypatch, max_shard_pairs):
     assert_own_columns_kept(found)
 
 
+def test_texts_aligned_in_parts_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(token_aligner, "PART_BYTES", 12)
+    spelled_out = [fragment for fragment in FRAGMENTS if fragment != "▁"] + [" "] * 8
+    texts = ["".join(random.Random(seed).choices(spelled_out, k=4 * seed)) for seed in range(12)]
+    texts += ["one pair in each part " * 3, None, "short", "the last part has a▁mark", "a▁mark in the first part"]
+    texts += ["twelve bytes ", "twelve bytes  ", "no_place_to_cut_this_text_at", " " * 30]
+    assert max(map(len, in_parts(pa.array([text or "" for text in texts]).cast(pa.binary())))) > 4
+    rows = list(enumerate(texts))
+    found = align_documents(documents(spark, rows)).select("doc_id", *SIZES, *LOOKED_UP, "groups")
+    assert_same_rows(found.collect(), brute_force(rows))
+
+
 def test_other_documents_can_be_held_against_the_counts(spark):
     counts = count_links(documents(spark, ["world", "world world"]))
     described = counts.describe(documents(spark, ["world unheard-of zebras", None]))
