@@ -1,11 +1,13 @@
 """Align the tokens that a byte-level BPE (A) and a SentencePiece model (B) make of the same texts, by their bytes.
 
-Neither tokenizer lets a token run from a visible character into a following space. Texts are therefore cut into
-segments at such spaces, and each distinct segment of a batch is tokenized and aligned once.
+Neither tokenizer lets a token run from a visible character into a following space. A also never runs from there into
+a line break, or from a letter into a sentence mark, and B's vocabulary shows whether B does. Texts are cut into
+segments at all such places, and each distinct segment of a batch is tokenized and aligned once.
 """
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache
@@ -28,6 +30,11 @@ DEFAULT_PIECE_TOKENIZER = "piece_bpe_32k.model"
 # What SentencePiece writes for a space.
 SPACE_MARK = "▁"
 
+SENTENCE_MARKS = b".,;:!?"
+
+# B puts a space before every text. Behind this byte, which none of its pieces holds, a segment is encoded without one.
+SHIELD = b"\0"
+
 SEGMENTS_PER_CALL = 16_384
 BUFFER_CHARS = 1024**2
 
@@ -73,16 +80,17 @@ class Alignment(NamedTuple):
 
 @dataclass(frozen=True)
 class TokenAligner:
-    """Both tokenizers, with the bytes of each of their ids."""
+    """Both tokenizers, with the bytes of each of their ids, and for two bytes whether a segment ends between them."""
 
     byte_tables: BpeTables
     piece_model: bytes
     a_lengths: np.ndarray
     b_spellings: pa.Array
+    is_border: np.ndarray
 
     def align(self, texts: pa.Array) -> Alignment:
         """Align binary texts. One that is empty, or that B's tokens do not spell out exactly, gets no segments."""
-        found, text_offsets = _segments(texts)
+        found, text_offsets = _segments(texts, self.is_border)
         numbered = found.dictionary_encode()
         segments, unique = numbered.indices.to_numpy(), numbered.dictionary
         pieces = self._encode_b(unique)
@@ -103,19 +111,22 @@ class TokenAligner:
         return Alignment(segments[is_kept], offsets_of(is_kept)[text_offsets], links, link_offsets)
 
     def _encode_a(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Segments are encoded as running text, which is only broken after one that ends in white space."""
-        breaks = [0, *bounds[1:-1][~_follows_visible(data, bounds[1:-1])].tolist(), len(data)]
+        """Segments are encoded as running text, which is only broken after white space and before a mark."""
+        inner = bounds[1:-1]
+        breaks = [0, *inner[~_follows_visible(data, inner) | (data[inner] > ord(" "))].tolist(), len(data)]
         stretches = [data[start:end].tobytes().decode() for start, end in pairwise(breaks)]
         return StreamEncoder(self.byte_tables).encode(stretches, BUFFER_CHARS)[0]
 
     def _encode_b(self, segments: pa.Array) -> pa.ListArray:
         model, ids = sentencepiece.SentencePieceProcessor(model_proto=self.piece_model), pa.list_(pa.int32())
-        encoded = [pa.array([], ids)]
-        for start in range(0, len(segments), SEGMENTS_PER_CALL):
-            # The model adds the leading space itself.
-            texts = [segment[1:].decode() for segment in segments.slice(start, SEGMENTS_PER_CALL).to_pylist()]
-            encoded.append(pa.array(model.encode(texts, num_threads=1), ids))
-        return pa.concat_arrays(encoded)
+        is_spaced, encoded = pc.starts_with(segments, " "), [pa.array([], ids)]
+        unspaced, shielded = (pc.binary_replace_slice(segments, 0, *edit) for edit in [(1, b""), (0, SHIELD)])
+        texts = pc.if_else(is_spaced, unspaced, shielded).cast(pa.string())
+        for start in range(0, len(texts), SEGMENTS_PER_CALL):
+            step = texts.slice(start, SEGMENTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+            encoded.append(pa.array(model.encode(step, num_threads=1), ids))
+        pieces = pa.concat_arrays(encoded)
+        return pc.if_else(is_spaced, pieces, pc.list_slice(pieces, len(model.encode(SHIELD.decode()))))
 
 
 def load_aligner(byte_tokenizer_path: str | None = None, piece_model_path: str | None = None) -> TokenAligner:
@@ -140,7 +151,19 @@ def _load(byte_tokenizer_path: str, piece_model_path: str) -> TokenAligner:
     if any(map(re.compile(b"[^ ] ").search, spellings)):
         raise ValueError(f"{piece_model_path} has pieces that span several words")
     plain = replace(tables, text_rules=replace(tables.text_rules, special_ids={}), spellings=[])
-    return TokenAligner(plain, proto, np.array(list(map(len, tables.spellings)), np.int16), pa.array(spellings))
+    a_lengths = np.array(list(map(len, tables.spellings)), np.int16)
+    keeps_shield = b"".join(spellings[number] for number in model.encode(SHIELD.decode())) == b" " + SHIELD
+    return TokenAligner(plain, proto, a_lengths, pa.array(spellings), _borders(spellings) & keeps_shield)
+
+
+def _borders(b_spellings: list[bytes]) -> np.ndarray:
+    """By two bytes: whether the second is a line break or mark that no token of either side joins to the first."""
+    in_a, is_joined = np.zeros((2, 256, 256), bool)
+    in_a[ord("!") : ord("~") + 1, ord("\n")] = True
+    in_a[np.ix_(list(string.ascii_letters.encode()), list(SENTENCE_MARKS))] = True
+    for pair in {pair for spelling in b_spellings for pair in pairwise(spelling)}:
+        is_joined[pair] = True
+    return in_a & ~is_joined & ~is_joined[SHIELD[0]].any()
 
 
 def in_parts(texts: pa.Array) -> Iterator[list[pa.Array]]:
@@ -160,13 +183,14 @@ def _parts(text: np.ndarray) -> list[pa.Array]:
     return [pack(text[cut + 1 : end], np.array([0, end - cut - 1])) for cut, end in pairwise([*cuts, len(text)])]
 
 
-def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _segments(texts: pa.Array, is_border: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The segments of all texts, each text with a space put before it, and where each text's segments begin."""
     data, offsets = unpack(texts, np.uint8)
     lengths = np.diff(offsets)
     data, offsets = np.insert(data, offsets[:-1][lengths > 0], ord(" ")), offsets_of(lengths + (lengths > 0))
     spaces = np.flatnonzero(data == ord(" "))
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_border.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[spaces] = _follows_visible(data, spaces)
     # B makes no token of a lone space, so one at the very end stays with the last word.
     is_cut[offsets - 1] = False

@@ -20,6 +20,7 @@ from tests.support import assert_same_rows
 
 FRAGMENTS = [*" \n\t\r\x1c\x7f\x85\xa0 　▁\0'é©漢あ😀�1."]
 FRAGMENTS += [" ", " ", "   ", "'ll", "the", "ing", "2024", "<s>", "<unk>", "<0x41>", "<|endoftext|>"]
+FRAGMENTS += ["end.", "so,", "a;", "b:", "no!", "why?", "\nNext", ".com"]
 
 
 @cache
