@@ -10,11 +10,13 @@ lost, and no cell outgrows a task.
 
 Every row is a document, whatever its id, so repeated rows get equal results. A missing or wordless text has the
 fingerprint 0, which links like any other. A text shorter than a shingle is one shingle, and a bit that exactly half of
-the shingles have is 0. Long texts are hashed in steps. An empty table stays empty.
+the shingles have is 0. Long texts are split and hashed in steps of fixed size. An empty table stays empty.
 """
 
+import re
+from collections.abc import Iterator
 from functools import cache, partial
-from itertools import batched, islice, repeat
+from itertools import batched, chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,9 @@ MAX_DISTANCE = 3
 # With more, the sections are too short to tell fingerprints apart.
 LARGEST_DISTANCE = 7
 
+# About 64 KB of a text, up to the end of a word.
+STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
+
 SHINGLES_PER_STEP = 32_768
 MAX_CELL_FINGERPRINTS = 2_048
 
@@ -71,11 +76,16 @@ def fingerprint_groups(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     return labeled.select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _shingles(shingle_words: int, text: bytes) -> Iterator[bytes]:
+    words = chain.from_iterable(stretch[0].lower().split() for stretch in STRETCH.finditer(text))
+    first = list(islice(words, shingle_words))
+    copies = tee(chain(first, words), len(first))
+    return map(b" ".join, zip(*(islice(copy, start, None) for start, copy in enumerate(copies))))
+
+
 def _fingerprint(shingle_words: int, text: bytes) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words))))))
     votes = np.zeros(BITS, np.int64)
-    for step in batched(shingles, SHINGLES_PER_STEP):
+    for step in batched(_shingles(shingle_words, text), SHINGLES_PER_STEP):
         hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, step, repeat(HASH_SEED))), np.uint8)
         n_set = np.unpackbits(hashes).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
         votes += 2 * n_set.astype(np.int64) - len(step)

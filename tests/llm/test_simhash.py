@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -91,6 +92,19 @@ def test_crowds_are_split_without_losing_a_link(spark, monkeypatch, as_if_large,
     assert max(sizes) <= 12 and sum(sizes) > (radius + 1) * len(set(values))
 
 
+def test_working_memory_does_not_grow_with_the_text():
+    text = " ".join(prose("long", 100_000)).upper()
+    peaks = []
+    for encoded in (text.encode(), text.encode() * 5):
+        tracemalloc.start()
+        simhash._fingerprint(3, encoded)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0]
+    assert list(simhash._shingles(1, text.encode())) == text.lower().encode().split()
+    assert simhash._fingerprint(3, text.encode()) % 2**64 == plain_fingerprint(text)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
 
