@@ -38,6 +38,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def read_documents_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for work that is far dearer than moving them. Only fewer splits than cores are dealt anew."""
+    docs, n_cores = read_corpus_table(spark, data_dir), spark.sparkContext.defaultParallelism
+    return docs.repartition(n_cores) if docs.rdd.getNumPartitions() < n_cores else docs
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many emails, IP addresses, cards and phones it holds, their digest, and all spans found."""
 
@@ -154,16 +160,16 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def token_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its tokens under two tokenizers, their groups and links, and how usual those links are."""
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    aligned = align_documents(read_corpus_table(spark, data_dir))
+    aligned = align_documents(read_documents_on_all_cores(spark, data_dir))
     return aligned.select(F.col("doc_id").cast("long"), *SIZES, *LOOKED_UP, digest.alias("groups_sha256"))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its SimHash in hex, and the smallest id in its group of near duplicates."""
-    groups = simhash_groups(read_corpus_table(spark, data_dir))
+    groups = simhash_groups(read_documents_on_all_cores(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word of the corpus: the words one edit away, and the more frequent spelling that it is a variant of."""
-    return group_variants(letter_runs(read_corpus_table(spark, data_dir)))
+    return group_variants(letter_runs(read_documents_on_all_cores(spark, data_dir)))
