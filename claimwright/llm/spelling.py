@@ -47,7 +47,7 @@ def letter_runs(docs: DataFrame, min_length: int = MIN_LENGTH, letters: str = LE
     """
     runs = F.regexp_extract_all(whole_text(), F.lit(f"[{letters}]{{{max(min_length, 1)},}}+"), 0)
     found = docs.select("doc_id", F.explode(runs).alias("word"))
-    # On ASCII words the two agree, and ``lower`` is several times cheaper.
+    # On ASCII words the two agree, and ``lower`` needs no lookup per character.
     lowered = F.when(F.octet_length("word") == F.length("word"), F.lower("word"))
     translated = F.translate("word", string.ascii_uppercase, string.ascii_lowercase)
     return found.withColumn("word", lowered.otherwise(translated))
