@@ -6,7 +6,8 @@ in a mixed radix, and each level replaces one digit of the sender's number by th
 most ``MAX_FAN_OUT`` packets and handles about a block's worth of fingerprints. It adds up equal ones before it passes
 them on, so a fingerprint that every block has costs no node more than one entry per packet. Answers retrace the way.
 
-With blocks of 8 MB, one level serves 8 GB, two serve 8 TB and three serve 8 PB. Only packets take the extra levels.
+With blocks of 8 MB, one level serves 8 GB, two serve 8 TB and three serve 8 PB. Only packets take the extra levels,
+and as their keys are sorted, an Elias-Fano code holds a key with its count in about three bytes.
 
 An owner knows a fingerprint by 32 of its bits, so about one in 4,000 shares its answer with another.
 """
@@ -20,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimwright.llm.arrays import offsets_of, pack, unpack
+from claimwright.llm.arrays import offsets_of
+from claimwright.llm.elias_fano import decode_ascending, decode_counts, encode_ascending, encode_counts
 from claimwright.llm.tasks import per_group
 from claimwright.session import shuffle_partitions
 
@@ -46,10 +48,6 @@ class _Level:
     radix: int
     stride: int
 
-    @property
-    def key_bytes(self) -> int:
-        return math.ceil(((self.stride << 32) - 1).bit_length() / 8)
-
     def send(self, node: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """Split ascending keys by their first digit, which they lose."""
         span, digits = np.uint64(self.stride << 32), np.arange(self.radix + 1)
@@ -58,11 +56,10 @@ class _Level:
         return self._packets(np.full(self.radix, node), receivers, keys % span, counts, offsets)
 
     def open(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The keys and values of packets end to end, and their offsets."""
-        values, offsets = unpack(packets["values"], np.uint32)
-        keys = np.zeros(len(values), "<u8")
-        self._used_bytes(keys)[:] = unpack(packets["keys"], f"V{self.key_bytes}")[0]
-        return keys, values, offsets
+        """The keys and values of one or more packets end to end, and their offsets."""
+        keys = [decode_ascending(code) for code in packets["keys"].to_pylist()]
+        values = [decode_counts(code).astype(np.uint32) for code in packets["values"].to_pylist()]
+        return np.concatenate(keys), np.concatenate(values), offsets_of(list(map(len, keys)))
 
     def reply(self, decide: Decision, packets: pa.Table) -> pa.Table:
         keys, counts, offsets = self.open(packets)
@@ -85,21 +82,19 @@ class _Level:
 
         return answer_to
 
-    def _used_bytes(self, keys: np.ndarray) -> np.ndarray:
-        """A view of the low bytes of each key. Only these travel."""
-        return keys.view({"names": ["low"], "formats": [f"V{self.key_bytes}"], "itemsize": 8})["low"]
-
     def _digit(self, node):
         return node // self.stride % self.radix
 
     def _packets(self, senders, receivers, keys: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> pa.Table:
+        filled, values = np.flatnonzero(np.diff(offsets)), np.minimum(values, LARGEST_VALUE)
+        runs = list(map(slice, offsets[filled], offsets[filled + 1]))
         packets = {
-            "sender": senders.astype(np.int32),
-            "receiver": receivers.astype(np.int32),
-            "keys": pack(self._used_bytes(keys).copy(), offsets),
-            "values": pack(np.minimum(values, LARGEST_VALUE).astype(np.uint32), offsets),
+            "sender": senders[filled].astype(np.int32),
+            "receiver": receivers[filled].astype(np.int32),
+            "keys": pa.array([encode_ascending(keys[run]) for run in runs], pa.binary()),
+            "values": pa.array([encode_counts(values[run]) for run in runs], pa.binary()),
         }
-        return pa.table(packets).filter(np.diff(offsets) > 0)
+        return pa.table(packets)
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimwright.llm import exchange
+from claimwright.llm.elias_fano import decode_counts
 from claimwright.llm.exchange import exchange_for
 from claimwright.llm.fingerprints import hash_each, scrambled
 from claimwright.llm.frequencies import map_with_frequencies
@@ -35,7 +36,20 @@ def test_four_times_the_blocks_send_four_times_the_packets_and_a_common_key_stay
     assert [packets.count() for packets in levels(64, own)] == [64 * 4] * 3
     assert [packets.count() for packets in levels(256, own)] == [256 * 4] * 4
     at_owner = levels(64, lambda _: np.array([2**63 + 5], np.uint64))[-1].collect()
-    assert [np.frombuffer(packet["values"], np.uint32).tolist() for packet in at_owner] == [[16]] * 4
+    assert [decode_counts(packet["values"]).tolist() for packet in at_owner] == [[16]] * 4
+
+
+@pytest.mark.parametrize("terabytes, most_bytes", [(0.001, 3), (0.03, 6.3), (100, 12)])
+def test_a_fingerprint_takes_few_bytes_on_its_whole_way(spark, terabytes, most_bytes):
+    random, n_bytes = np.random.default_rng(1), 0
+    for level in exchange_for(spark, int(terabytes * 1e12)).levels:
+        keys = np.sort(random.integers(0, level.radix * level.stride << 32, 1_000_000, np.uint64))
+        counts = random.geometric(0.9, len(keys))
+        packets = level.send(0, keys, counts)
+        rests, values, _ = level.open(packets)
+        assert np.array_equal(rests, keys % (level.stride << 32)) and np.array_equal(values, counts)
+        n_bytes += packets.nbytes / len(keys)
+    assert n_bytes < most_bytes
 
 
 @pytest.mark.parametrize("max_fan_out", [1_024, 7, 3])
