@@ -31,7 +31,7 @@ from claimwright.llm.arrays import distinct, ranges, spans_within
 from claimwright.llm.notes import with_note
 from claimwright.llm.perfect_hash import ABSENT, PerfectHash, build_perfect_hash
 from claimwright.llm.tasks import limit_batches, per_batch, row_key, text_bytes, unused_name, with_fields
-from claimwright.llm.token_aligner import Alignment, Links, TokenAligner, in_parts, load_aligner
+from claimwright.llm.token_aligner import Alignment, Links, TokenAligner, load_aligner
 from claimwright.sources.workspace import store
 
 # A shard takes 17 bytes a pair, so about 70 MB at most.
@@ -148,8 +148,8 @@ def _pair_keys(links: Links) -> np.ndarray:
 
 def _count_task(aligner: TokenAligner, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
-    for parts in (parts for batch in batches for parts in in_parts(batch["text"])):
-        found = reduce(_pairs_of_both, (_document_counts(aligner.align(part)) for part in parts))
+    for parts in (parts for batch in batches for parts in aligner.align_in_parts(batch["text"])):
+        found = reduce(_pairs_of_both, map(_document_counts, parts))
         joint = pa.concat_tables([*held, found])
         sums = joint.group_by("pair", use_threads=False).aggregate([("n_documents", "sum")])
         held = [sums.rename_columns({"n_documents_sum": "n_documents"})]
@@ -196,7 +196,7 @@ def _add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _describe(aligner: TokenAligner, shard: Broadcast, texts: pa.Array) -> pa.Array:
-    runs = ([_description(shard.value, aligner.align(part)) for part in parts] for parts in in_parts(texts))
+    runs = ([_description(shard.value, part) for part in parts] for parts in aligner.align_in_parts(texts))
     return pa.concat_arrays([pa.array([], DESCRIPTION), *map(_put_together, runs)])
 
 

@@ -3,15 +3,18 @@
 Neither tokenizer lets a token run from a visible character into a following space. A also never runs from there into
 a line break, or from a letter into a sentence mark, and B's vocabulary shows whether B does. Texts are cut into
 segments at all such places, and each distinct segment of a batch is tokenized and aligned once.
+
+A long text is aligned in parts. These may also end between two visible characters whose bytes stand side by side in no
+token of either vocabulary, so a text without spaces, such as Chinese or an encoded file, is cut up like any other.
 """
 
 import os
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cache
-from itertools import pairwise
+from functools import cache, partial
+from itertools import islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -80,17 +83,28 @@ class Alignment(NamedTuple):
 
 @dataclass(frozen=True)
 class TokenAligner:
-    """Both tokenizers, with the bytes of each of their ids, and for two bytes whether a segment ends between them."""
+    """Both tokenizers, the bytes of their ids, and by two bytes whether a segment ends between them or a part may."""
 
     byte_tables: BpeTables
     piece_model: bytes
     a_lengths: np.ndarray
     b_spellings: pa.Array
     is_border: np.ndarray
-
-    def align(self, texts: pa.Array) -> Alignment:
+    may_part: np.ndarray
+
+    def align_in_parts(self, texts: pa.Array) -> Iterator[Iterable[Alignment]]:
+        """In order: one alignment for each run of short texts, and for each long text one part's after another."""
+        data, offsets = unpack(texts, np.uint8)
+        long = np.flatnonzero(np.diff(offsets) > PART_BYTES)
+        for start, end in pairwise(distinct(np.concatenate([[0, len(texts)], long, long + 1]))):
+            if start in long:
+                yield self._align_long(data[offsets[start] : offsets[end]])
+            else:
+                yield [self.align(texts[start:end])]
+
+    def align(self, texts: pa.Array, add_space: bool = True) -> Alignment:
         """Align binary texts. One that is empty, or that B's tokens do not spell out exactly, gets no segments."""
-        found, text_offsets = _segments(texts, self.is_border)
+        found, text_offsets = _segments(texts, self.is_border, add_space)
         numbered = found.dictionary_encode()
         segments, unique = numbered.indices.to_numpy(), numbered.dictionary
         pieces = self._encode_b(unique)
@@ -110,6 +124,16 @@ class TokenAligner:
         link_offsets = places.searchsorted(bounds)[offsets_of(is_exact)]
         return Alignment(segments[is_kept], offsets_of(is_kept)[text_offsets], links, link_offsets)
 
+    def _align_long(self, text: np.ndarray) -> Iterator[Alignment]:
+        cuts = [0]
+        # B makes no token of a lone space, so the last byte never becomes a part.
+        for start in range(PART_BYTES, len(text) - 1, PART_BYTES):
+            stretch = text[:-1][start - 1 : start + PART_BYTES]
+            places = start + np.flatnonzero(self.may_part[stretch[:-1], stretch[1:]])
+            cuts.extend(islice(filter(partial(_splits_no_white_space, text), places), 1))
+        for start, end in pairwise([*cuts, len(text)]):
+            yield self.align(pack(text[start:end], np.array([0, end - start])), add_space=not start)
+
     def _encode_a(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Segments are encoded as running text, which is only broken after white space and before a mark."""
         inner = bounds[1:-1]
@@ -153,41 +177,43 @@ def _load(byte_tokenizer_path: str, piece_model_path: str) -> TokenAligner:
     plain = replace(tables, text_rules=replace(tables.text_rules, special_ids={}), spellings=[])
     a_lengths = np.array(list(map(len, tables.spellings)), np.int16)
     keeps_shield = b"".join(spellings[number] for number in model.encode(SHIELD.decode())) == b" " + SHIELD
-    return TokenAligner(plain, proto, a_lengths, pa.array(spellings), _borders(spellings) & keeps_shield)
-
-
-def _borders(b_spellings: list[bytes]) -> np.ndarray:
-    """By two bytes: whether the second is a line break or mark that no token of either side joins to the first."""
-    in_a, is_joined = np.zeros((2, 256, 256), bool)
-    in_a[ord("!") : ord("~") + 1, ord("\n")] = True
-    in_a[np.ix_(list(string.ascii_letters.encode()), list(SENTENCE_MARKS))] = True
-    for pair in {pair for spelling in b_spellings for pair in pairwise(spelling)}:
+    is_border, may_part = _borders(tables.spellings, spellings) & keeps_shield
+    may_part[ord("!") :, ord(" ")] = True
+    return TokenAligner(plain, proto, a_lengths, pa.array(spellings), is_border, may_part)
+
+
+def _borders(a_spellings: list[bytes], b_spellings: list[bytes]) -> np.ndarray:
+    """Two tables of byte pairs that no token joins: those that end a segment, and those where a part may end."""
+    joined_in_a, joined_in_b = map(_joined_bytes, (a_spellings, b_spellings))
+    ends_word, is_apart = np.zeros((2, 256, 256), bool)
+    ends_word[ord("!") : ord("~") + 1, ord("\n")] = True
+    ends_word[np.ix_(list(string.ascii_letters.encode()), list(SENTENCE_MARKS))] = True
+    is_apart[ord("!") :, ord("!") :] = ~joined_in_a[ord("!") :, ord("!") :]
+    # No part begins inside a character, or with an apostrophe, which A reads by what stands before it.
+    is_apart[:, 0x80:0xC0] = is_apart[:, ord("'")] = False
+    return np.stack([ends_word, ends_word | is_apart]) & ~joined_in_b & ~joined_in_b[SHIELD[0]].any()
+
+
+def _joined_bytes(spellings: list[bytes]) -> np.ndarray:
+    """By two bytes: whether they stand side by side in any token."""
+    is_joined = np.zeros((256, 256), bool)
+    for pair in {pair for spelling in spellings for pair in pairwise(spelling)}:
         is_joined[pair] = True
-    return in_a & ~is_joined & ~is_joined[SHIELD[0]].any()
-
-
-def in_parts(texts: pa.Array) -> Iterator[list[pa.Array]]:
-    """Batches to align, in order: a list of one for each run of short texts, and the parts of each long text."""
-    data, offsets = unpack(texts, np.uint8)
-    long = np.flatnonzero(np.diff(offsets) > PART_BYTES)
-    for start, end in pairwise(distinct(np.concatenate([[0, len(texts)], long, long + 1]))):
-        yield _parts(data[offsets[start] : offsets[end]]) if start in long else [texts[start:end]]
+    return is_joined
 
 
-def _parts(text: np.ndarray) -> list[pa.Array]:
-    """Cut where a segment begins. The space there is left out, since aligning puts one before every part."""
-    cuts = [-1]
-    for start in range(PART_BYTES, len(text), PART_BYTES):
-        spaces = start + np.flatnonzero(text[:-1][start : start + PART_BYTES] == ord(" "))
-        cuts.extend(spaces[_follows_visible(text, spaces)][:1])
-    return [pack(text[cut + 1 : end], np.array([0, end - cut - 1])) for cut, end in pairwise([*cuts, len(text)])]
+def _splits_no_white_space(text: np.ndarray, place: int) -> bool:
+    """Whether a visible character stands before a place, and after it another, a plain space or a line break."""
+    sides = text[max(0, place - 4) : place], text[place : place + 4]
+    before, after = (side.tobytes().decode(errors="ignore") for side in sides)
+    return before[-1].isprintable() and (after[0].isprintable() or after[0] == "\n")
 
 
-def _segments(texts: pa.Array, is_border: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The segments of all texts, each text with a space put before it, and where each text's segments begin."""
+def _segments(texts: pa.Array, is_border: np.ndarray, add_space: bool) -> tuple[pa.Array, np.ndarray]:
+    """The segments of all texts, if asked with a space put before each text, and where each text's segments begin."""
     data, offsets = unpack(texts, np.uint8)
-    lengths = np.diff(offsets)
-    data, offsets = np.insert(data, offsets[:-1][lengths > 0], ord(" ")), offsets_of(lengths + (lengths > 0))
+    gets_space = (np.diff(offsets) > 0) & add_space
+    data, offsets = np.insert(data, offsets[:-1][gets_space], ord(" ")), offsets + offsets_of(gets_space)
     spaces = np.flatnonzero(data == ord(" "))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_border.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]

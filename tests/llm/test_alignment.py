@@ -1,3 +1,4 @@
+import base64
 import hashlib
 import random
 from collections import Counter, defaultdict
@@ -14,7 +15,7 @@ from claimwright.llm import alignment, token_aligner
 from claimwright.llm.alignment import LOOKED_UP, SIZES, align_documents, count_links, group_ids
 from claimwright.llm.perfect_hash import ABSENT, build_perfect_hash
 from claimwright.llm.queries import read_corpus_table, token_alignment_report
-from claimwright.llm.token_aligner import in_parts, load_aligner
+from claimwright.llm.token_aligner import load_aligner
 from tests.llm.corpora import ODD_TEXTS, assert_own_columns_kept, documents, library_tokenizer, prose, tokenizer_path
 from tests.support import assert_same_rows
 
@@ -55,6 +56,11 @@ def listing(groups):
     return ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
 
 
+def part_listings(text):
+    (parts,) = load_aligner().align_in_parts(pa.array([text.encode()]))
+    return [part.listings()[0].as_py() for part in parts]
+
+
 def brute_force(rows):
     aligned = [(doc_id, *plain_alignment(text)) for doc_id, text in rows]
     counts, highest = Counter(pair for _, _, links in aligned for pair in set(links)), defaultdict(int)
@@ -105,13 +111,38 @@ def test_texts_aligned_in_parts_match_brute_force(spark, monkeypatch):
     spelled_out = [fragment for fragment in FRAGMENTS if fragment != "▁"] + [" "] * 8
     texts = ["".join(random.Random(seed).choices(spelled_out, k=4 * seed)) for seed in range(12)]
     texts += ["one pair in each part " * 3, None, "short", "the last part has a▁mark", "a▁mark in the first part"]
-    texts += ["twelve bytes ", "twelve bytes  ", "no_place_to_cut_this_text_at", " " * 30]
-    assert max(map(len, in_parts(pa.array([text or "" for text in texts]).cast(pa.binary())))) > 4
+    texts += ["twelve bytes ", "twelve bytes  ", "no_space_to_cut_this_text_at", "a" * 30, " " * 30]
+    assert max(len(part_listings(text or "")) for text in texts) > 4
     rows = list(enumerate(texts))
     found = align_documents(documents(spark, rows)).select("doc_id", *SIZES, *LOOKED_UP, "groups")
     assert_same_rows(found.collect(), brute_force(rows))
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=8).map("".join))
+def test_cutting_a_text_wherever_a_part_may_end_changes_no_token(text):
+    text = text.replace("▁", "_")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_aligner, "PART_BYTES", 1)
+        assert ";".join(part_listings(text)) == listing(plain_alignment(text)[0])
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x5000), k=3_000))),
+        "".join(random.Random(2).choices("これはながいぶんしょうです。", k=3_000)),
+        base64.b64encode(random.Random(3).randbytes(6_750)).decode(),
+        "line\n" * 1_800,
+    ],
+    ids=["chinese", "kana", "base64", "lines"],
+)
+def test_a_text_without_spaces_is_aligned_in_parts_too(monkeypatch, text):
+    monkeypatch.setattr(token_aligner, "PART_BYTES", 1_000)
+    listings = part_listings(text)
+    assert len(listings) == 9 and ";".join(listings) == listing(plain_alignment(text)[0])
+
+
 def test_other_documents_can_be_held_against_the_counts(spark):
     counts = count_links(documents(spark, ["world", "world world"]))
     described = counts.describe(documents(spark, ["world unheard-of zebras", None]))
