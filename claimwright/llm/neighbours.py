@@ -12,6 +12,9 @@ to them, and a query visits only the partitions that the pigeonhole principle le
 So work follows the size of the neighbourhoods, not that of the index. Vectors without any cluster structure need a
 radius that takes in a fixed share of all codes. Crowded partitions and shards are split into tiles.
 
+Equal vectors share one entry of the index, and equal queries one search. Their ids are put back at the end, so a group
+of copies costs in proportion to its size, even if it holds most of the rows and of the queries.
+
 Vectors are rows ``(vec_id, embedding)``; other columns are ignored. Those without an id, and those that are missing,
 zero, or hold a missing or non-finite component take no part. Of several with one id, the first in sort order counts.
 Shorter vectors are padded with zeros. Ties go to the smaller id. Without vectors or queries, the result is empty.
@@ -33,6 +36,7 @@ from claimwright.llm.binary_codes import Coder, hamming, learn_coder
 from claimwright.llm.cells import map_tiles
 from claimwright.llm.multi_index import Layout, Partition
 from claimwright.llm.tasks import hash_sample, per_batch
+from claimwright.operators.joins import lookup_join
 from claimwright.session import shuffle_partitions
 from claimwright.sources.workspace import store
 
@@ -65,9 +69,13 @@ SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable vectors as ``rows(vec_id, vector, shard)``, and their codes as packed ``postings`` by partition."""
+    """The distinct vectors as ``rows(vec_id, vector, shard)``, and their codes as packed ``postings`` by partition.
+
+    A vector goes by its smallest id, and ``copies(first_id, copy_id)`` lists its others.
+    """
 
     rows: DataFrame
+    copies: DataFrame
     postings: DataFrame
     n_rows: int
     n_shards: int
@@ -78,18 +86,19 @@ class VectorIndex:
     def search(self, queries: DataFrame, k: int, target_recall: float = TARGET_RECALL) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: each query's k nearest found, other than the row with its own id."""
         code = per_batch(partial(_packed_codes, self.coder), pa.binary())("vector")
-        queries = store(self._prepared(queries).withColumn("code", code))
+        queries, copies = _merge_copies(store(self._prepared(queries).withColumn("code", code)))
         radii = self._with_radius(queries.select("vec_id", "code"), k + 1, self._slack(queries, k + 1, target_recall))
         found = self._probe(radii, F.col("radius"), partial(_shortlists, self.layout), SHORTLISTS)
         shortlists = found.repartition("vec_id").groupBy("vec_id", "shard").agg(F.listagg("ids").alias("ids"))
-        return self._nearest(store(shortlists.join(queries.select("vec_id", "vector"), "vec_id")), k)
+        return self._nearest(store(shortlists.join(queries.select("vec_id", "vector"), "vec_id")), copies, k)
 
     def recall(self, found: DataFrame, queries: DataFrame, k: int) -> float | None:
         """The share of these queries' true k nearest that ``found`` holds, by comparing them with every row."""
         every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1)))
-        requests = self._prepared(queries).withColumns({"shard": every_shard, "ids": F.lit(None).cast("binary")})
+        queries, copies = _merge_copies(store(self._prepared(queries)))
+        requests = queries.withColumns({"shard": every_shard, "ids": F.lit(None).cast("binary")})
         hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
-        compared = self._nearest(requests, k).join(hits, ["query_id", "vec_id"], "left")
+        compared = self._nearest(requests, copies, k).join(hits, ["query_id", "vec_id"], "left")
         return compared.agg(F.try_divide(F.count("hit"), F.count("*"))).first()[0]
 
     def _prepared(self, queries: DataFrame) -> DataFrame:
@@ -134,21 +143,30 @@ class VectorIndex:
         visits = asked.mapInArrow(partial(_visits, self.layout), VISITS).withColumn("load", F.lit(1 / TILE_QUERIES))
         return map_tiles(self.postings, visits, "partition", function, schema)
 
-    def _nearest(self, requests: DataFrame, k: int) -> DataFrame:
-        """Rank what ``requests(vec_id, vector, shard, ids)`` name. Without ``ids``, that is the whole shard."""
+    def _nearest(self, requests: DataFrame, query_copies: DataFrame, k: int) -> DataFrame:
+        """Rank what ``requests(vec_id, vector, shard, ids)`` name. Without ``ids``, that is the whole shard.
+
+        Equal queries share their k + 1 nearest rows, since each has at most its own row to leave out.
+        """
         n_bytes = F.zeroifnull(F.octet_length("ids")) + 8 * F.size("vector") + 24 * k
         requests = requests.withColumnRenamed("vec_id", "id").withColumn("load", n_bytes / TILE_REQUEST_BYTES)
         rows = self.rows.withColumnRenamed("vec_id", "id").withColumn("load", F.lit(0.5 / SHARD_ROWS))
-        found = map_tiles(rows, requests, "shard", partial(_rerank, k), SCORES)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        found = _best(map_tiles(rows, requests, "shard", partial(_rerank, k + 1), SCORES), k + 1)
+        # Ties go to the smaller id, so no later copy can be among them. Spark applies this limit before the shuffle.
+        place = F.row_number().over(Window.partitionBy("first_id").orderBy("copy_id"))
+        if not self.copies.isEmpty():
+            first_copies = store(self.copies.withColumn("place", place).where(F.col("place") <= k))
+            found = _best(_for_copies_too(found, "vec_id", first_copies), k + 1)
+        if not query_copies.isEmpty():
+            found = _for_copies_too(found, "query_id", query_copies)
+        return _best(found.where(F.col("query_id") != F.col("vec_id")), k)
 
 
 def build_index(vectors: DataFrame, code_bits: int = CODE_BITS, max_sample_rows: int = MAX_SAMPLE_ROWS) -> VectorIndex:
     """Learn the codes from at most ``max_sample_rows`` vectors, chosen by a hash of the id, and index them all."""
     if code_bits <= 0 or code_bits % 64:
         raise ValueError(f"the code length must be a multiple of 64 bits, not {code_bits}")
-    rows = store(_usable(vectors))
+    rows, copies = _merge_copies(store(_usable(vectors)))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     n_rows, dimension, max_norm = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
     n_shards = max(math.isqrt(shuffle_partitions(vectors.sparkSession)), math.ceil(n_rows / SHARD_ROWS))
@@ -157,7 +175,7 @@ def build_index(vectors: DataFrame, code_bits: int = CODE_BITS, max_sample_rows:
     sample = _matrix(hash_sample(rows, "vec_id", n_rows, max_sample_rows).toArrow()["vector"]) if n_rows else np.eye(1)
     coder, layout = learn_coder(sample, max_norm or 1.0, code_bits), Layout.for_rows(n_rows, code_bits, PARTITION_ROWS)
     postings = store(rows.mapInArrow(partial(_postings, coder, layout), POSTINGS))
-    return VectorIndex(rows, postings, n_rows, n_shards, layout, coder, sample.shape[1])
+    return VectorIndex(rows, copies, postings, n_rows, n_shards, layout, coder, sample.shape[1])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -168,6 +186,31 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
+def _merge_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of stored rows, those with the smallest id of each vector, and ``(first_id, copy_id)`` for the others."""
+    digests = rows.select("vec_id", F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).alias("digest"))
+    groups = digests.groupBy("digest").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("size"))
+    repeated = store(groups.where(F.col("size") > 1))
+    if repeated.isEmpty():
+        return rows, repeated.select("first_id", F.col("first_id").alias("copy_id")).limit(0)
+    copies = lookup_join(digests, repeated, ["digest"]).where(F.col("vec_id") != F.col("first_id"))
+    copies = store(copies.select("first_id", F.col("vec_id").alias("copy_id")))
+    # Ids compress so well that Spark would misjudge their size, so they are not broadcast.
+    return store(rows.join(copies.hint("merge"), F.col("vec_id") == F.col("copy_id"), "left_anti")), copies
+
+
+def _for_copies_too(found: DataFrame, side: str, copies: DataFrame) -> DataFrame:
+    """Repeat each result for the copies of its ``side``. A vector can have very many results, and a query copies."""
+    found, copies = store(found), copies.select(F.col("first_id").alias(side), "copy_id")
+    many, few = (found, copies) if side == "vec_id" else (copies, found)
+    return found.unionByName(lookup_join(many, few, [side]).drop(side).withColumnRenamed("copy_id", side))
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _resized(dimension: int) -> Column:
     return F.slice(F.concat("vector", F.array_repeat(F.lit(0.0), dimension - F.size("vector"))), 1, dimension)
 
@@ -266,7 +309,7 @@ def _rerank(k: int, shard: pa.Table, requests: pa.Table) -> pa.Table:
     for query_id, query, listed in zip(requests["id"].to_numpy(), _matrix(requests["vector"]), requests["ids"]):
         wanted = np.sort(np.frombuffer(listed.as_py(), np.int64)) if listed.is_valid else ids
         rows = np.minimum(ids.searchsorted(wanted), len(ids) - 1)
-        rows = rows[(ids[rows] == wanted) & (wanted != query_id)]
+        rows = rows[ids[rows] == wanted]
         # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
         best = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(rows) > k else np.arange(len(rows))

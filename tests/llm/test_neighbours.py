@@ -8,6 +8,7 @@ from claimwright.llm import multi_index, neighbours
 from claimwright.llm.multi_index import Layout, Partition
 from claimwright.llm.neighbours import build_index
 from claimwright.llm.queries import nearest_embeddings, read_corpus_table
+from claimwright.operators import joins
 from claimwright.sources.tables import small_table
 
 COLUMNS = "vec_id long, embedding array<double>"
@@ -118,6 +119,30 @@ def test_recall_holds_over_tiles_with_a_crowd_and_uneven_norms(spark, monkeypatc
     assert recall >= 0.95 and index.recall(found, queries, 10) == pytest.approx(recall)
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [250_000, 0])
+def test_copies_are_indexed_and_searched_once_yet_all_take_part(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    n_compared, rerank = spark.sparkContext.accumulator(0), neighbours._rerank
+
+    def counted_rerank(k, shard, requests):
+        n_compared.add(sum(map(len, requests["ids"].to_pylist())) // 8)
+        return rerank(k, shard, requests)
+
+    monkeypatch.setattr(neighbours, "_rerank", counted_rerank)
+    # Small whole numbers, so that different vectors tie too. The groups have from one copy to most of the rows.
+    chance, sizes, k = np.random.default_rng(0), [2_000, 7, 6, 5, 4, 2, 2, *[1] * 23], 5
+    matrix = chance.permutation(chance.choice([-1.0, 1.0], (30, 12)).repeat(sizes, axis=0))
+    table = small_table(spark, enumerate(matrix.tolist()), COLUMNS)
+    found = build_index(table).search(table.where("vec_id % 5 > 0"), k, target_recall=1).collect()
+    scores, expected = matrix @ matrix.T, []
+    np.fill_diagonal(scores, -np.inf)
+    for query_id in np.flatnonzero(np.arange(len(matrix)) % 5):
+        nearest = np.argsort(-scores[query_id], kind="stable")[:k]
+        expected += [(query_id, rank, row, scores[query_id, row]) for rank, row in enumerate(nearest, 1)]
+    assert sorted(found) == expected
+    assert 0 < n_compared.value <= 30 * 30
+
+
 def test_odd_vectors_ties_and_repeated_rows(spark):
     usable = [(0, [1.0, 2.0]), (7, [3.0, 1.0]), (5, [3.0, 1.0]), (5, [3.0, 1.0]), (2, [-1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
