@@ -1,23 +1,29 @@
-"""The boosted-tree risk model, fitted by Spark MLlib."""
+"""The boosted-tree risk model.
 
-import math
+The method is that of MLlib's ``GBTClassifier``: the first tree fits the labels as -1 and 1 and takes a full step,
+and each later one fits the negative gradient of the log loss. MLlib visits every row and feature one by one at each
+level of each tree; the passes of ``tree_search`` count blocks of packed rows instead.
+"""
+
+import random
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasMaxIter, HasSeed, HasStepSize
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWritable, MLReadable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright.functions.numeric import constant_array, double_array, predicted_class
+from claimwright.functions.numeric import double_array, predicted_class, probability
 from claimwright.levels import display_name
 from claimwright.models.base import RiskEstimator
+from claimwright.models.tree_kernels import Node, Tree, is_drawn, log_odds_function
+from claimwright.models.tree_search import BinnedRows, grow_tree
 from claimwright.operators.features import is_complete
 from claimwright.sources.tables import small_table
-from claimwright.sources.workspace import materialize, scratch_folder
 from claimwright.vocabulary import SEED
 
 # The default model: number of trees, their depth, the learning rate and the share of rows each tree sees.
@@ -28,30 +34,25 @@ ROW_SHARE = 0.8
 
 N_REPORTED_FEATURES = 15
 
-# Every tree level is a Spark job. A small training set gets few tasks, because starting them is most of its cost.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 1_000_000
-
-# MLlib draws its samples per task, so the number of tasks follows the rows alone and never the cluster.
-MAX_SMALL_TASKS = 8
-
-# MLlib stores its running predictions in the shared folder after this many trees.
-TREES_PER_CHECKPOINT = 10
 
+class BoostedTreesModel(Model, HasInputCols, MLReadable, DefaultParamsWritable):
+    """Fitted trees together with the features they read. Both are saved as parameters."""
 
-class BoostedTreesModel(Model, HasInputCols, MLReadable, MLWritable):
-    """Fitted trees together with the features they read."""
+    treeList = Param(Params._dummy(), "treeList", "the nodes of each tree, the root first")
 
-    def __init__(self, features: Sequence[str] = (), trees: GBTClassificationModel | None = None):
+    def __init__(self, features: Sequence[str] = (), trees: Sequence[Tree] = ()):
         super().__init__()
-        self._set(inputCols=list(features))
-        self.trees = trees
+        self._set(inputCols=list(features), treeList=list(trees))
+
+    @property
+    def trees(self) -> list[Tree]:
+        return [[Node(*node) for node in tree] for tree in self.getOrDefault(self.treeList)]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         features = self.getInputCols()
-        scored = self.trees.transform(dataset.withColumn("_features", array_to_vector(double_array(features))))
-        score = F.when(is_complete(features), vector_to_array("_probability")[1])
-        with_score = scored.select(*dataset.columns, score.alias("score"))
-        return with_score.withColumn("predicted", predicted_class(F.col("score")))
+        log_odds = F.arrow_udf(log_odds_function(self.trees), "double")(double_array(features))
+        scored = dataset.withColumn("score", F.when(is_complete(features), probability(log_odds)))
+        return scored.withColumn("predicted", predicted_class(F.col("score")))
 
     def top_features(self, spark: SparkSession, count: int = N_REPORTED_FEATURES) -> list[tuple[str, float]]:
         """The features with the largest shares of the error reduction of all splits; ties keep feature order.
@@ -59,25 +60,13 @@ class BoostedTreesModel(Model, HasInputCols, MLReadable, MLWritable):
         A split counts by the weight of its tree. MLlib's ``featureImportances`` leaves the weights out, and so
         understates the first tree, which takes a full step and holds the strongest splits.
         """
-        folder = scratch_folder(spark)
-        self.trees.save(folder)
-        nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        tree_weight = constant_array(self.trees.treeWeights, "double")[F.col("treeID")]
-        rows_drawn = F.col("impurityStats")[0]
-        gains = dict(
-            nodes.where(F.col("leftChild") >= 0)
-            .groupBy("split.featureIndex")
-            .agg(F.sum(tree_weight * rows_drawn * F.col("gain")))
-            .collect()
-        )
-        total = sum(gains.values()) or 1.0
-        names = map(display_name, self.getInputCols())
-        shares = ((name, gains.get(index, 0.0) / total) for index, name in enumerate(names))
+        gains = [0.0] * len(self.getInputCols())
+        for split in (node for tree in self.trees for node in tree if node.feature is not None):
+            gains[split.feature] += split.gain
+        total = sum(gains) or 1.0
+        shares = ((display_name(name), gain / total) for name, gain in zip(self.getInputCols(), gains))
         return sorted(shares, key=lambda entry: -entry[1])[:count]
 
-    def write(self) -> DefaultParamsWriter:
-        return _TreesWriter(self)
-
     @classmethod
     def read(cls) -> DefaultParamsReader:
         return _TreesReader(cls)
@@ -89,17 +78,24 @@ def importance_table(spark: SparkSession, top_features: Sequence[tuple[str, floa
     return small_table(spark, rows, "rank int, feature string, importance double").coalesce(1)
 
 
-class _TreesWriter(DefaultParamsWriter):
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        self.instance.trees.save(f"{path}/trees")
-
-
 class _TreesReader(DefaultParamsReader):
+    """Also reads older models, which keep their trees in MLlib's format in a subfolder."""
+
     def load(self, path: str) -> BoostedTreesModel:
         model = super().load(path)
-        model.trees = GBTClassificationModel.load(f"{path}/trees")
-        return model
+        return model if model.trees else model._set(treeList=self._mllib_trees(f"{path}/trees"))
+
+    def _mllib_trees(self, folder: str) -> list[Tree]:
+        weights = GBTClassificationModel.load(folder).treeWeights
+        nodes = self.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        trees = [[] for _ in weights]
+        for row in nodes.orderBy("treeID", "id").collect():
+            weight, split = weights[row.treeID], ()
+            if row.leftChild >= 0:
+                [threshold], gain = row.split.leftCategoriesOrThreshold, weight * row.impurityStats[0] * row.gain
+                split = row.split.featureIndex, threshold, row.leftChild, row.rightChild, gain
+            trees[row.treeID].append(Node(weight * row.prediction, *split))
+        return trees
 
 
 class BoostedTrees(RiskEstimator, HasMaxIter, HasStepSize, HasSeed):
@@ -115,28 +111,13 @@ class BoostedTrees(RiskEstimator, HasMaxIter, HasStepSize, HasSeed):
         self._setDefault(idCol="member_id", seed=SEED)
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
-        learner = GBTClassifier(
-            featuresCol="_features",
-            labelCol=self.getLabelCol(),
-            maxIter=self.getMaxIter(),
-            maxDepth=self.getOrDefault(self.maxDepth),
-            stepSize=self.getStepSize(),
-            subsamplingRate=self.getOrDefault(self.rowShare),
-            seed=self.getSeed(),
-            checkpointInterval=TREES_PER_CHECKPOINT,
-        )
-        trees = learner.fit(self._arranged(self._usable_rows(dataset)))
-        trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
-        return BoostedTreesModel(self.getInputCols(), trees)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The training vectors in an order fixed by their ids, since MLlib draws a tree's rows by position."""
-        n_rows = rows.count()
-        if not n_rows:
-            raise ValueError("boosted trees need at least one training row with a label and finite features")
-        n_small_tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), MAX_SMALL_TASKS)
-        n_tasks = max(n_small_tasks, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-        row_id = self.getOrDefault(self.idCol)
-        vector = array_to_vector(double_array(self.getInputCols())).alias("_features")
-        ordered = rows.repartition(n_tasks, row_id).sortWithinPartitions(row_id)
-        return materialize(ordered.select(self.getLabelCol(), vector))
+        features, row_id = self.getInputCols(), self.getOrDefault(self.idCol)
+        depth, share, step = self.getOrDefault(self.maxDepth), self.getOrDefault(self.rowShare), self.getStepSize()
+        if self.getMaxIter() < 1 or depth < 0 or not (0 < share <= 1 and 0 < step <= 1):
+            raise ValueError("boosted trees need maxIter >= 1, maxDepth >= 0, and rowShare and stepSize in (0, 1]")
+        chance = random.Random(self.getSeed())
+        with BinnedRows(self._usable_rows(dataset), features, self.getLabelCol(), row_id, self.getSeed()) as rows:
+            for number in range(self.getMaxIter()):
+                draw = partial(is_drawn, chance.getrandbits(32) | 1, chance.getrandbits(32), share)
+                rows.add(grow_tree(rows, draw, depth, step if number else 1.0))
+        return BoostedTreesModel(features, rows.trees)
