@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.levels import DEFAULT_LEVELS, Levels
-from claimwright.models.comparison import BASELINE, BOOSTING, MARS
+from claimwright.models.comparison import BASELINE, BOOSTING, MARS, SCORING_SETTINGS, with_scores
 from claimwright.models.mars import MarsClassifier
 from claimwright.models.storage import load_model, save_model
 from claimwright.operators.discovery import MAX_LEVELS, discover_levels
@@ -18,6 +18,7 @@ from claimwright.plans.annual import publish_comparison, saved_model_path
 from claimwright.plans.catalog import job
 from claimwright.plans.features import modeling_table
 from claimwright.plans.inputs import export_tables, load_claim_lines, load_member_lines
+from claimwright.session import temporary_settings
 from claimwright.sources.schemas import CORE_TABLES
 from claimwright.sources.tables import read_table, table_path, write_table
 from claimwright.sources.text_files import read_csv_table, write_json
@@ -46,14 +47,13 @@ def discovered_training(
     folder = output_folder(spark, out_dir)
     members, claims, sdoh = (store(read_csv_table(spark, csv_dir, table, quoted_line_breaks)) for table in CORE_TABLES)
     levels = discover_levels(members, claims, max_levels)
-    scored = with_split(complete_members(labeled_features(members, claims, sdoh, levels=levels), levels.features))
-    publish_comparison(scored, folder, levels)
-    for name, column in SCORE_COLUMNS.items():
-        model = load_model(spark, saved_model_path(folder, name))
-        scored = model.transform(scored).withColumnRenamed("score", column).drop("predicted")
+    split = with_split(complete_members(labeled_features(members, claims, sdoh, levels=levels), levels.features))
+    publish_comparison(split, folder, levels)
+    models = {column: load_model(spark, saved_model_path(folder, name)) for name, column in SCORE_COLUMNS.items()}
     n_features = F.lit(len(levels.features)).alias("n_features")
-    scores = scored.select("member_id", "label", "split", n_features, *SCORE_COLUMNS.values())
-    return write_table(scores, table_path(folder, "member_scores"))
+    scores = with_scores(split, models).select("member_id", "label", "split", n_features, *models)
+    with temporary_settings(spark, SCORING_SETTINGS):
+        return write_table(scores, table_path(folder, "member_scores"))
 
 
 @job
