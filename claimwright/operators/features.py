@@ -10,6 +10,7 @@ from claimwright.functions.members import condition_count, indicator
 from claimwright.functions.numeric import is_finite
 from claimwright.levels import DEFAULT_LEVELS, EVENT_FIGURES, TOTAL_FIGURES, Levels
 from claimwright.operators.areas import with_area_indices
+from claimwright.operators.grouping import aggregate_by
 from claimwright.operators.outcomes import HIGH_COST_QUANTILE, OUTCOME_CENTS, TARGET, with_high_cost_label, year_cents
 from claimwright.operators.utilization import claim_slice, onto_roster, usage_aggregates
 from claimwright.vocabulary import HISTORY_YEAR, MONTHS_PER_YEAR, OUTCOME_YEAR, PLAN_YEARS
@@ -31,18 +32,16 @@ def roster_features(members: DataFrame, sdoh: DataFrame, levels: Levels = DEFAUL
 def usage_features(lines: DataFrame, history_year: int, *also: Column, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
     """Per claimant, the features drawn from one year's lines, and ``also`` any aggregates over all lines."""
     in_history = F.col("plan_year") == history_year
+    history = {"cents": F.when(in_history, paid_cents()), "category": F.when(in_history, reporting_category())}
     flags = {f"in_category_{place}": F.col("service_category") == name for place, name in enumerate(levels.categories)}
-    return (
-        lines.withColumns(
-            {"cents": F.when(in_history, paid_cents()), "category": F.when(in_history, reporting_category()), **flags}
-        )
-        .groupBy("member_id")
-        .agg(
-            *usage_aggregates(*TOTAL_FIGURES, prefix="y1_"),
-            *(dollars(F.expr(cents_total(flag))).alias(name) for name, flag in zip(levels.category_features, flags)),
-            *usage_aggregates(*EVENT_FIGURES, prefix="y1_"),
-            *also,
-        )
+    return aggregate_by(
+        lines,
+        ["member_id"],
+        *usage_aggregates(*TOTAL_FIGURES, prefix="y1_"),
+        *(dollars(F.expr(cents_total(flag))).alias(name) for name, flag in zip(levels.category_features, flags)),
+        *usage_aggregates(*EVENT_FIGURES, prefix="y1_"),
+        *also,
+        derived=history | flags,
     )
 
 
@@ -59,7 +58,7 @@ def unlabeled_features(
 
 
 def claimant_figures(claims: DataFrame, *also: Column, levels: Levels = DEFAULT_LEVELS) -> DataFrame:
-    """From one scan: each claimant's history-year features, outcome-year cents, and ``also`` other aggregates."""
+    """From one aggregation: each claimant's history-year features, outcome-year cents, and ``also`` other figures."""
     lines = claims.where(F.col("plan_year").isin(*PLAN_YEARS))
     return usage_features(lines, HISTORY_YEAR, year_cents(OUTCOME_YEAR), *also, levels=levels)
 

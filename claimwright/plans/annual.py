@@ -20,7 +20,7 @@ from claimwright.session import run_together
 from claimwright.sources.schemas import CORE_TABLES
 from claimwright.sources.tables import table_path, write_table
 from claimwright.sources.text_files import csv_table_path, read_csv, read_csv_table, read_json, write_json
-from claimwright.sources.workspace import materialize, output_folder
+from claimwright.sources.workspace import output_folder, store
 from claimwright.vocabulary import OUTCOME_YEAR
 
 MODEL_REPORT = "model_results"
@@ -90,7 +90,8 @@ def annual_report(
     report_dir = output_folder(spark, out_dir)
     members, claims, sdoh = (read_csv_table(spark, csv_dir, table, quoted_line_breaks) for table in CORE_TABLES)
     # Claims are parsed and shuffled once, for the features and the quality measures alike.
-    per_claimant = materialize(claimant_figures(claims, *line_counts(f"plan_year = {OUTCOME_YEAR}"), levels=levels))
+    lines = store(claims.drop("service_day"))
+    per_claimant = store(claimant_figures(lines, *line_counts(f"plan_year = {OUTCOME_YEAR}"), levels=levels))
 
     features = features_from_figures(members, per_claimant, sdoh, levels=levels)
     model_results, quality_reports = run_together(

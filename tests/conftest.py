@@ -3,7 +3,7 @@ import os
 import pytest
 
 from claimwright.models import scorecards
-from claimwright.operators import joins, ordering
+from claimwright.operators import grouping, joins, ordering
 from claimwright.session import build_session
 from tests.sample_data import write_awkward_tables
 
@@ -70,3 +70,17 @@ def as_if_large(session_settings, monkeypatch):
     session_settings(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     )
+
+
+@pytest.fixture
+def scattered_claims(spark, monkeypatch):
+    """Made-up lines of a dollar in day order, for fifty small tasks: four each of 10,000 members, the rest pooled."""
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(grouping, "HOT_KEY_SAMPLE", 0.2)
+    return spark.range(50_000).selectExpr(
+        "if(id < 40000, string(id % 10000), 'pooled') AS member_id",
+        "if(id < 20000 OR id >= 45000, 1, 2) AS plan_year",
+        "'pharmacy' AS service_category",
+        "cast(1 AS decimal(18, 2)) AS paid_amount",
+        "int(id DIV 10000 + 1) AS service_day",
+    )

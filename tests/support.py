@@ -76,6 +76,11 @@ def physical_plan(frame):
     return shown.getvalue()
 
 
+def largest_partition(frame):
+    """The most rows that one task of a frame gives."""
+    return np.bincount(frame.selectExpr("spark_partition_id() AS task").toArrow()["task"]).max()
+
+
 def rows_read(spark, action):
     """How many rows all scans of an action take from their files."""
     context, group = spark.sparkContext, uuid.uuid4().hex
