@@ -4,6 +4,7 @@ This module imports nothing else from the package and travels to the workers by
 of the package.
 """
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,15 +14,21 @@ Statistic = Callable[[np.ndarray], np.ndarray]
 Addition = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def sum_blocks(statistic: Statistic, add: Addition, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a task's rows, each an array of doubles, to one row: the sum of a statistic over its blocks."""
-    total = None
+def pickled_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of rows, which are arrays of doubles, as one pickled matrix."""
     for batch in batches:
         if batch.num_rows:
-            part = statistic(batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1))
-            total = part if total is None else add(total, part)
+            matrix = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1)
+            yield pa.record_batch({"block": [pickle.dumps(matrix)]})
+
+
+def sum_parts(add: Addition, parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Reduce a task's statistics, if it has any, to their sum."""
+    total = None
+    for part in parts:
+        total = part if total is None else add(total, part)
     if total is not None:
-        yield pa.record_batch([pa.array([total.ravel()], pa.list_(pa.float64()))], names=["values"])
+        yield total.ravel()
 
 
 def centered_products(means: np.ndarray, block: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.numeric import double_array
 from claimwright.models import kernels
-from claimwright.models.passes import sum_statistic
+from claimwright.models.passes import packed_blocks, sum_statistic
 from claimwright.sources.tables import small_table
 
 
@@ -58,9 +58,9 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
     Values are centered before they are multiplied, so a large mean costs no precision.
     """
     moments = column_moments(frame, columns)
-    rows = frame.select(double_array(columns))
+    blocks = packed_blocks(frame.select(double_array(columns)))
     statistic = partial(kernels.centered_products, np.array(list(moments.mean.values())))
-    products = sum_statistic(rows, rows.rdd.getNumPartitions(), statistic, len(columns) ** 2).reshape(len(columns), -1)
+    products = sum_statistic(blocks, statistic, len(columns) ** 2).reshape(len(columns), -1)
 
     def correlation(a: int, b: int) -> float | None:
         if not (moments.deviation[columns[a]] and moments.deviation[columns[b]]):

@@ -5,12 +5,13 @@ never on the number of rows.
 """
 
 import math
+import pickle
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark import cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +24,19 @@ cloudpickle.register_pickle_by_value(kernels)
 FAN_IN = 64
 
 
-def sum_statistic(
-    rows: DataFrame, n_partitions: int, statistic: kernels.Statistic, size: int, add: kernels.Addition = np.add
-) -> np.ndarray:
-    """Sum a statistic of ``size`` numbers over a frame whose only column is an array of doubles."""
-    sums = rows.mapInArrow(partial(kernels.sum_blocks, statistic, add), "values array<double>")
-    add_up = partial(kernels.sum_blocks, partial(reduce, add), add)
+def packed_blocks(rows: DataFrame, pack: Callable = kernels.pickled_matrices) -> RDD:
+    """The NumPy blocks that ``pack`` makes of a frame's batches. Once cached, a pass reads them without conversion."""
+    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
+
+def sum_statistic(blocks: RDD, statistic: kernels.Statistic, size: int, add: kernels.Addition = np.add) -> np.ndarray:
+    """Sum a statistic of ``size`` numbers over ``packed_blocks``."""
+    add_up = partial(kernels.sum_parts, add)
+    sums, n_partitions = blocks.map(statistic).mapPartitions(add_up), blocks.getNumPartitions()
     while n_partitions > FAN_IN:
         n_partitions = math.ceil(n_partitions / FAN_IN)
-        sums = sums.repartition(n_partitions).mapInArrow(add_up, sums.schema)
-    return reduce(add, (np.array(row.values) for row in sums.collect()), np.zeros(size))
+        sums = sums.repartition(n_partitions).mapPartitions(add_up)
+    return reduce(add, sums.collect(), np.zeros(size))
 
 
 class Request(NamedTuple):
@@ -52,18 +56,17 @@ class TrainingData:
         self.label = label
         self.fold = fold
         with_fold = frame if fold else frame.withColumn("_fold", F.lit(0))
-        self._rows = with_fold.select(double_array([*features, label, fold or "_fold"]).alias("values"))
-        self._n_partitions = self._rows.rdd.getNumPartitions()
+        self._blocks = packed_blocks(with_fold.select(double_array([*features, label, fold or "_fold"]).alias("row")))
 
     def __enter__(self) -> Self:
-        self._rows.persist()
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def __exit__(self, *_) -> None:
-        self._rows.unpersist()
+        self._blocks.unpersist()
 
     def sum(self, requests: Sequence[Request], add: kernels.Addition = np.add) -> list[np.ndarray]:
         """Answer all requests in one pass."""
         statistic = partial(kernels.per_training_set, [(ask.held_out_fold, ask.statistic) for ask in requests])
         ends = np.cumsum([ask.size for ask in requests])
-        return np.split(sum_statistic(self._rows, self._n_partitions, statistic, ends[-1], add), ends[:-1])
+        return np.split(sum_statistic(self._blocks, statistic, ends[-1], add), ends[:-1])

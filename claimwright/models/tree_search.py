@@ -5,7 +5,6 @@ depends on the numbers of features and bins, never on the number of rows.
 """
 
 import math
-import pickle
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Self
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimwright.functions.numeric import double_array
 from claimwright.models import tree_kernels
-from claimwright.models.passes import FAN_IN
+from claimwright.models.passes import FAN_IN, packed_blocks
 from claimwright.models.tree_kernels import RESIDUAL_UNIT, Bins, Node, Path, Tree
 from claimwright.sources.workspace import shared_folder
 
@@ -65,9 +64,7 @@ class BinnedRows:
         n_cores = spark.sparkContext.defaultParallelism
         n_tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), n_cores * math.ceil(n_rows / MAX_ROWS_PER_TASK / n_cores))
         shared_folder(spark)
-        pack = partial(tree_kernels.binned_blocks, self.bins)
-        packed = rows.repartition(n_tasks, "key").mapInArrow(pack, "block binary")
-        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
+        self._blocks = packed_blocks(rows.repartition(n_tasks, "key"), partial(tree_kernels.binned_blocks, self.bins))
         self._sum_depth = max(1, math.ceil(math.log(n_tasks, FAN_IN)))
         self._n_cached_trees = 0
         self._cached: list[RDD] = []
