@@ -7,7 +7,8 @@ lines they own, which bounds every window here.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwright.functions.claims import PAID_CENTS, calendar_day, cents_total, has_service_date
+from claimwright.functions.claims import calendar_day, cents_total, has_service_date, paid_cents
+from claimwright.operators.grouping import aggregate_by
 from claimwright.operators.outcomes import reaches
 from claimwright.operators.utilization import claim_slice
 from claimwright.vocabulary import VISIT_CATEGORIES
@@ -47,12 +48,12 @@ def stays_with_followup(days: DataFrame) -> DataFrame:
 
 def spend_days(claims: DataFrame, plan_year: int) -> DataFrame:
     """Paid cents per claimant and day of one plan year, for days that have an amount."""
-    return (
+    lines = (
         claim_slice(claims, plan_year)
         .where(F.col("member_id").isNotNull() & has_service_date() & F.col("paid_amount").isNotNull())
-        .groupBy("member_id", F.col("service_day").alias("day"))
-        .agg(F.expr(cents_total(cents=PAID_CENTS)).alias("cents"))
+        .select("member_id", F.col("service_day").alias("day"), paid_cents().alias("cents"))
     )
+    return aggregate_by(lines, ["member_id", "day"], F.expr(cents_total()).alias("cents"))
 
 
 def first_crossings(days: DataFrame, threshold_cents: float | None) -> DataFrame:

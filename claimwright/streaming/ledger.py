@@ -10,9 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwright.operators.grouping import spread_by
 from claimwright.sources.versioned import VERSION, VersionedTable, add_up
 from claimwright.streaming.lookups import Touched, is_among, touched_members
 
+# The aggregates, joins and windows over a batch's totals each hold their own copy of a task's entries.
+COPIES_PER_ENTRY = 4
+
 
 class MemberLedger:
     """Whole-number ``totals`` per member, or per member and ``day``, stored as one increment per batch."""
@@ -33,8 +37,10 @@ class MemberLedger:
         earlier = self.table.unmerged(range(batch_id)).where(is_among(touched))
         earlier = earlier.join(posted.select("member_id"), "member_id", "left_semi")
         is_earlier = F.col(VERSION) < batch_id
+        # A batch whose members are too many to list may touch every entry. The files' footers give their number.
+        n_entries = self.table.unmerged(range(batch_id + 1)).count() if touched is None else 0
         # A member has a bounded number of entries, and the windows and joins that follow reuse this partitioning.
-        by_member = posted.unionByName(earlier).repartition("member_id")
+        by_member = spread_by(posted.unionByName(earlier), ["member_id"], COPIES_PER_ENTRY * n_entries)
         totals = by_member.groupBy(*self.key).agg(
             *(F.sum(name).alias(name) for name in self.totals),
             *(F.sum(F.when(is_earlier, F.col(name)).otherwise(0)).alias(f"{name}_before") for name in self.totals),
