@@ -2,15 +2,18 @@
 
 The method is that of MLlib's ``GBTClassifier``: the first tree fits the labels as -1 and 1 and takes a full step,
 and each later one fits the negative gradient of the log loss. MLlib visits every row and feature one by one at each
-level of each tree; the passes of ``tree_search`` count blocks of packed rows instead.
+level of each tree, so it fits only small training sets. For the others, the passes of ``tree_search`` count blocks of
+packed rows. The two differ in which rows they draw for a tree and where they place the edges of their bins.
 """
 
+import math
 import random
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasMaxIter, HasSeed, HasStepSize
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWritable, MLReadable
@@ -24,6 +27,7 @@ from claimwright.models.tree_kernels import Node, Tree, is_drawn, log_odds_funct
 from claimwright.models.tree_search import BinnedRows, grow_tree
 from claimwright.operators.features import is_complete
 from claimwright.sources.tables import small_table
+from claimwright.sources.workspace import materialize, scratch_folder
 from claimwright.vocabulary import SEED
 
 # The default model: number of trees, their depth, the learning rate and the share of rows each tree sees.
@@ -34,6 +38,15 @@ ROW_SHARE = 0.8
 
 N_REPORTED_FEATURES = 15
 
+# Up to this many rows, starting the tasks is most of what a tree level costs, however the rows are counted.
+MAX_MLLIB_ROWS = 100_000
+
+# MLlib draws its samples per task, so the number of tasks follows the rows alone and never the cluster.
+MIN_ROWS_PER_TASK, MAX_SMALL_TASKS = 10_000, 8
+
+# MLlib stores its running predictions in the shared folder after this many trees.
+TREES_PER_CHECKPOINT = 10
+
 
 class BoostedTreesModel(Model, HasInputCols, MLReadable, DefaultParamsWritable):
     """Fitted trees together with the features they read. Both are saved as parameters."""
@@ -83,19 +96,23 @@ class _TreesReader(DefaultParamsReader):
 
     def load(self, path: str) -> BoostedTreesModel:
         model = super().load(path)
-        return model if model.trees else model._set(treeList=self._mllib_trees(f"{path}/trees"))
+        if model.trees:
+            return model
+        weights = GBTClassificationModel.load(f"{path}/trees").treeWeights
+        return model._set(treeList=_mllib_trees(self.sparkSession, f"{path}/trees", weights))
+
 
-    def _mllib_trees(self, folder: str) -> list[Tree]:
-        weights = GBTClassificationModel.load(folder).treeWeights
-        nodes = self.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        trees = [[] for _ in weights]
-        for row in nodes.orderBy("treeID", "id").collect():
-            weight, split = weights[row.treeID], ()
-            if row.leftChild >= 0:
-                [threshold], gain = row.split.leftCategoriesOrThreshold, weight * row.impurityStats[0] * row.gain
-                split = row.split.featureIndex, threshold, row.leftChild, row.rightChild, gain
-            trees[row.treeID].append(Node(weight * row.prediction, *split))
-        return trees
+def _mllib_trees(spark: SparkSession, folder: str, weights: Sequence[float]) -> list[Tree]:
+    """The trees of a saved MLlib model, with values and gains times their tree's weight."""
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    trees = [[] for _ in weights]
+    for row in nodes.orderBy("treeID", "id").collect():
+        weight, split = weights[row.treeID], ()
+        if row.leftChild >= 0:
+            [threshold], gain = row.split.leftCategoriesOrThreshold, weight * row.impurityStats[0] * row.gain
+            split = row.split.featureIndex, threshold, row.leftChild, row.rightChild, gain
+        trees[row.treeID].append(Node(weight * row.prediction, *split))
+    return trees
 
 
 class BoostedTrees(RiskEstimator, HasMaxIter, HasStepSize, HasSeed):
@@ -111,13 +128,41 @@ class BoostedTrees(RiskEstimator, HasMaxIter, HasStepSize, HasSeed):
         self._setDefault(idCol="member_id", seed=SEED)
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
+        training = self._usable_rows(dataset)
+        n_rows = training.count()
+        if not n_rows:
+            raise ValueError("boosted trees need at least one training row with a label and finite features")
+        grow = self._grow_by_mllib if n_rows <= MAX_MLLIB_ROWS else self._grow_from_histograms
+        return BoostedTreesModel(self.getInputCols(), grow(training, n_rows))
+
+    def _grow_by_mllib(self, training: DataFrame, n_rows: int) -> list[Tree]:
+        learner = GBTClassifier(
+            featuresCol="_features",
+            labelCol=self.getLabelCol(),
+            maxIter=self.getMaxIter(),
+            maxDepth=self.getOrDefault(self.maxDepth),
+            stepSize=self.getStepSize(),
+            subsamplingRate=self.getOrDefault(self.rowShare),
+            seed=self.getSeed(),
+            checkpointInterval=TREES_PER_CHECKPOINT,
+        )
+        n_tasks, row_id = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), MAX_SMALL_TASKS), self.getOrDefault(self.idCol)
+        vector = array_to_vector(double_array(self.getInputCols())).alias("_features")
+        # MLlib draws a tree's rows by position, so their order is fixed by their ids.
+        ordered = training.repartition(n_tasks, row_id).sortWithinPartitions(row_id)
+        fitted = learner.fit(materialize(ordered.select(self.getLabelCol(), vector)))
+        folder = scratch_folder(training.sparkSession)
+        fitted.save(folder)
+        return _mllib_trees(training.sparkSession, folder, fitted.treeWeights)
+
+    def _grow_from_histograms(self, training: DataFrame, n_rows: int) -> list[Tree]:
         features, row_id = self.getInputCols(), self.getOrDefault(self.idCol)
         depth, share, step = self.getOrDefault(self.maxDepth), self.getOrDefault(self.rowShare), self.getStepSize()
         if self.getMaxIter() < 1 or depth < 0 or not (0 < share <= 1 and 0 < step <= 1):
             raise ValueError("boosted trees need maxIter >= 1, maxDepth >= 0, and rowShare and stepSize in (0, 1]")
         chance = random.Random(self.getSeed())
-        with BinnedRows(self._usable_rows(dataset), features, self.getLabelCol(), row_id, self.getSeed()) as rows:
+        with BinnedRows(training, n_rows, features, self.getLabelCol(), row_id, self.getSeed()) as rows:
             for number in range(self.getMaxIter()):
                 draw = partial(is_drawn, chance.getrandbits(32) | 1, chance.getrandbits(32), share)
                 rows.add(grow_tree(rows, draw, depth, step if number else 1.0))
-        return BoostedTreesModel(features, rows.trees)
+        return rows.trees

@@ -50,10 +50,8 @@ def bin_edges(values: np.ndarray) -> np.ndarray:
 class BinnedRows:
     """Complete feature rows with a 0/1 label, and the ``trees`` fitted to them so far. Use it in a ``with`` block."""
 
-    def __init__(self, frame: DataFrame, features: Sequence[str], label: str, row_id: str, seed: int):
-        spark, n_rows = frame.sparkSession, frame.count()
-        if not n_rows:
-            raise ValueError("boosted trees need at least one training row with a label and finite features")
+    def __init__(self, frame: DataFrame, n_rows: int, features: Sequence[str], label: str, row_id: str, seed: int):
+        spark = frame.sparkSession
         values, labels = double_array(features), F.col(label).cast("int")
         # Rows are drawn by a hash of what they hold, so neither their order nor the cluster changes a tree.
         key = F.xxhash64(F.lit(seed).cast("bigint"), row_id, values, labels)

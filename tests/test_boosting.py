@@ -1,7 +1,9 @@
+import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from claimwright.models import boosting, tree_search
 from claimwright.models.boosting import BoostedTrees, BoostedTreesModel
 from claimwright.operators.features import FEATURES
 from claimwright.plans import training
@@ -88,3 +90,32 @@ def test_the_size_of_the_cluster_changes_no_tree(spark, few_trees, monkeypatch,
 
     (scores, shares), (other_scores, other_shares) = fitted_on(2), fitted_on(16)
     assert scores == other_scores and shares == pytest.approx(other_shares, rel=1e-12)
+
+
+def test_a_fit_spreads_over_all_cores_and_grows_the_same_trees(spark, toy, few_trees, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_MLLIB_ROWS", 0)
+    in_one_task = few_trees.fit(toy).trees
+    monkeypatch.setattr(tree_search, "MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(tree_search, "TREES_PER_UPDATE", 1)
+    monkeypatch.setattr(tree_search, "UPDATES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(tree_search, "FAN_IN", 4)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    assert tree_search.BinnedRows(toy, 1000, ["signal"], "label", "member_id", 1)._blocks.getNumPartitions() == 12
+    assert few_trees.fit(toy).trees == in_one_task
+
+
+def test_each_tree_draws_its_own_four_fifths_of_the_rows(toy, few_trees, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_MLLIB_ROWS", 0)
+    keys = np.random.default_rng(1).integers(2**32, size=10**5, dtype=np.uint32)
+    drawn, histograms = [], tree_search.BinnedRows.histograms
+
+    def record(rows, paths, draw):
+        totals = histograms(rows, paths, draw)
+        if paths == [()]:
+            assert totals[0, 0, :, 0].sum() == pytest.approx(800, abs=50)
+            drawn.append(draw(keys).astype(float))
+        return totals
+
+    monkeypatch.setattr(tree_search.BinnedRows, "histograms", record)
+    few_trees.fit(toy)
+    assert np.inner(drawn, drawn) / len(keys) == pytest.approx(0.64 + 0.16 * np.eye(5), abs=0.01)

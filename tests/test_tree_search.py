@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
+from claimwright.models import boosting
 from claimwright.models.boosting import BoostedTrees, BoostedTreesModel
 from claimwright.models.tree_kernels import Bins
 from claimwright.models.tree_search import N_BINS, bin_edges
@@ -30,8 +31,13 @@ def assert_same_scores(model, by_mllib, members):
     assert [row.score for row in rows] == pytest.approx([row.probability[1] for row in rows], abs=1e-7)
 
 
-def test_scores_on_all_rows_are_those_of_mllib(members, by_mllib):
-    model = BoostedTrees(inputCols=NAMES, maxIter=8, rowShare=1).fit(members)
+def test_scores_on_all_rows_are_those_of_mllib(spark, members, by_mllib, monkeypatch, tmp_path):
+    learner = BoostedTrees(inputCols=NAMES, maxIter=8, rowShare=1)
+    shares = dict(learner.fit(members).top_features(spark))
+    monkeypatch.setattr(boosting, "MAX_MLLIB_ROWS", 0)
+    learner.fit(members).save(f"{tmp_path}/model")
+    model = BoostedTreesModel.load(f"{tmp_path}/model")
+    assert dict(model.top_features(spark)) == pytest.approx(shares, abs=1e-6)
     assert [len(tree) for tree in model.trees] == [tree.numNodes for tree in by_mllib.trees]
     assert_same_scores(model, by_mllib, members)
 
