@@ -19,6 +19,9 @@ CODE_BITS = 12
 # Residuals are summed as whole multiples of this, so no sum depends on how the rows are ordered or partitioned.
 RESIDUAL_UNIT = 2.0**-24
 
+# One 64-bit addition counts a row in so many low bits and sums its residual, which is at most 4 in size, above them.
+COUNT_BITS = 18
+
 
 class Node(NamedTuple):
     """A leaf adds ``value`` to the margin. A split sends rows above ``threshold`` to the node numbered ``right``."""
@@ -78,14 +81,14 @@ def feature_columns(rows: pa.Array) -> np.ndarray:
 
 
 def binned_blocks(bins: Bins, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``values``, ``key`` and ``label`` as pickled blocks, with margins of 0."""
+    """Rows of ``values``, ``key`` and ``label`` as pickled blocks of under twice ``BLOCK_ROWS``, with margins of 0."""
 
     def packed(parts: list[tuple]) -> pa.RecordBatch:
         codes, keys, signs = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
         return pa.record_batch({"block": [pickle.dumps((codes, keys, signs, np.zeros(len(keys))))]})
 
     parts, n_rows = [], 0
-    for batch in filter(len, batches):
+    for batch in (whole.slice(start, BLOCK_ROWS) for whole in batches for start in range(0, len(whole), BLOCK_ROWS)):
         keys, signs = batch["key"].to_numpy() >> 32, 2 * batch["label"].to_numpy() - 1
         parts.append((bins.encode(feature_columns(batch["values"])), keys.astype(np.uint32), signs.astype(np.int8)))
         n_rows += len(batch)
@@ -122,27 +125,69 @@ def is_drawn(factor: int, offset: int, share: float, keys: np.ndarray) -> np.nda
     return keys * np.uint32(factor) + np.uint32(offset) < round(share * 2**32)
 
 
+def label_residuals(codes: np.ndarray, signs: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """What the first tree fits, in residual units: the labels themselves."""
+    return signs / RESIDUAL_UNIT
+
+
+def loss_residuals(
+    bins: Bins, trees: Sequence[Tree], codes: np.ndarray, signs: np.ndarray, margins: np.ndarray
+) -> np.ndarray:
+    """The negative gradient of the log loss in residual units, once the margins include these further trees."""
+    residuals = np.tanh(add_trees(margins, trees, partial(bins.exceeds, codes)))
+    residuals -= signs
+    residuals *= -2 / RESIDUAL_UNIT
+    return np.rint(residuals, out=residuals)
+
+
 def node_histograms(
-    bins: Bins, paths: Sequence[Path], draw: Callable, is_first_tree: bool, blocks: Iterable[Block]
+    bins: Bins, paths: Sequence[Path], draw: Callable, residuals: Callable, blocks: Iterable[Block]
 ) -> Iterator[np.ndarray]:
     """By node, feature and bin: how many of a task's drawn rows fall there, and the sum of their residuals."""
-    # The real part counts rows and the imaginary part sums residuals, so one scatter does both.
-    tables = [[np.zeros(2**bits, complex) for bits in bins.code_bits] for _ in paths]
+    tallies = [_Tally(bins) for _ in paths]
     for codes, keys, signs, margins in blocks:
         drawn = draw(keys)
-        for path, own_tables in zip(paths, tables):
+        for path, tally in zip(paths, tallies):
+            if not path:
+                # Most rows are drawn, so giving the others no weight costs less than picking the drawn ones out.
+                tally.add(codes, residuals(codes, signs, margins), drawn)
+                continue
             inside = drawn
             for feature, threshold, is_above in path:
                 inside = inside & (bins.exceeds(codes, feature, threshold) == is_above)
             rows = np.flatnonzero(inside)
-            labels = signs.take(rows)
-            residuals = labels if is_first_tree else 2 * (labels - np.tanh(margins.take(rows)))
-            weights = np.ones(len(rows), complex)
-            weights.imag = np.rint(residuals / RESIDUAL_UNIT)
-            for table, code in zip(own_tables, codes):
-                np.add.at(table, code.take(rows).astype(np.intp), weights)
-    totals = np.array([bins.per_feature(own_tables) for own_tables in tables])
-    yield np.stack([totals.real, totals.imag], axis=-1).astype(np.int64)
+            own_codes = codes.take(rows, axis=1)
+            tally.add(own_codes, residuals(own_codes, signs.take(rows), margins.take(rows)))
+    yield np.array([tally.per_feature() for tally in tallies])
+
+
+class _Tally:
+    """One node's counts and residual sums by code. They are added packed, and taken apart before they can overflow."""
+
+    def __init__(self, bins: Bins):
+        self.bins, self.n_packed = bins, 0
+        self.packed, self.counts, self.sums = np.zeros((3, len(bins.code_bits), 2**CODE_BITS), np.int64)
+
+    def add(self, codes: np.ndarray, residuals: np.ndarray, is_counted: np.ndarray | None = None) -> None:
+        if self.n_packed + len(residuals) >= 2**COUNT_BITS:
+            self._unpack()
+        self.n_packed += len(residuals)
+        weights = residuals.astype(np.int64)
+        weights <<= COUNT_BITS
+        weights += 1
+        if is_counted is not None:
+            weights *= is_counted
+        for table, code in zip(self.packed, codes):
+            np.add.at(table, code.astype(np.intp), weights)
+
+    def per_feature(self) -> np.ndarray:
+        self._unpack()
+        return np.stack([self.bins.per_feature(self.counts), self.bins.per_feature(self.sums)], axis=-1)
+
+    def _unpack(self) -> None:
+        self.counts += self.packed & (2**COUNT_BITS - 1)
+        self.sums += self.packed >> COUNT_BITS
+        self.packed[:], self.n_packed = 0, 0
 
 
 def log_odds_function(trees: Sequence[Tree]) -> Callable[[pa.Array], pa.Array]:

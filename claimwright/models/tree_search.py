@@ -29,10 +29,13 @@ N_EDGE_ROWS = 10_000
 # A small training set gets few tasks, because starting them is most of the cost of a pass.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 20_000, 4_000_000
 
-# The cached margins are renewed after so many trees; passes in between add the latest trees themselves.
+# The cached margins are renewed after so many trees; passes in between add the latest trees to the rows they count.
 TREES_PER_UPDATE = 6
 UPDATES_PER_CHECKPOINT = 17
 
+# PySpark compresses a serialized cache, and unpacking it for every pass costs about as much as the counting.
+CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
+
 
 def bin_edges(values: np.ndarray) -> np.ndarray:
     """Thresholds midway between values, for bins of about equal size. A frequent value uses up only one bin."""
@@ -77,21 +80,23 @@ class BinnedRows:
     def add(self, tree: Tree) -> None:
         self.trees.append(tree)
         if len(self.trees) % TREES_PER_UPDATE == 0:
-            self._cache(self._current_blocks())
+            self._cache(self._blocks.map(partial(tree_kernels.advanced, self.bins, self._latest_trees())))
 
     def histograms(self, paths: Sequence[Path], draw: Callable) -> np.ndarray:
         """From one pass, by node, feature and bin: the number of drawn rows and the sum of their residuals."""
-        statistic = partial(tree_kernels.node_histograms, self.bins, paths, draw, not self.trees)
-        totals = self._current_blocks().mapPartitions(statistic).treeReduce(np.add, self._sum_depth)
+        of_loss = partial(tree_kernels.loss_residuals, self.bins, self._latest_trees())
+        residuals = of_loss if self.trees else tree_kernels.label_residuals
+        statistic = partial(tree_kernels.node_histograms, self.bins, paths, draw, residuals)
+        totals = self._blocks.mapPartitions(statistic).treeReduce(np.add, self._sum_depth)
         self._release(keep=1)
         return totals
 
-    def _current_blocks(self) -> RDD:
-        return self._blocks.map(partial(tree_kernels.advanced, self.bins, self.trees[self._n_cached_trees :]))
+    def _latest_trees(self) -> list[Tree]:
+        return self.trees[self._n_cached_trees :]
 
     def _cache(self, blocks: RDD) -> None:
         """The next pass fills this cache from the one before, which is released only then."""
-        self._blocks, self._n_cached_trees = blocks.persist(StorageLevel.MEMORY_AND_DISK), len(self.trees)
+        self._blocks, self._n_cached_trees = blocks.persist(CACHE_LEVEL), len(self.trees)
         self._cached.append(blocks)
         if len(self.trees) % (TREES_PER_UPDATE * UPDATES_PER_CHECKPOINT) == 0:
             blocks.checkpoint()

@@ -1,16 +1,21 @@
 """The histogram search must grow the trees that MLlib grows from the same rows and bins."""
 
+import pickle
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from claimwright.models import boosting
+from claimwright.models import boosting, tree_kernels
 from claimwright.models.boosting import BoostedTrees, BoostedTreesModel
-from claimwright.models.tree_kernels import Bins
-from claimwright.models.tree_search import N_BINS, bin_edges
+from claimwright.models.tree_kernels import RESIDUAL_UNIT, Bins, Node
+from claimwright.models.tree_search import N_BINS, TREES_PER_UPDATE, BinnedRows, bin_edges
 
 NAMES = ["a", "b", "c", "d"]
+STUMP = [Node(0.0, 0, 0.5, 1, 2), Node(-0.3), Node(0.2)]
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +69,41 @@ def test_packed_bins_answer_like_the_values():
 def test_a_frequent_value_leaves_the_other_bins_to_the_rest():
     values = np.concatenate([np.zeros(9000), np.arange(1, 311)])
     assert np.bincount(bin_edges(values).searchsorted(values)).tolist() == [9000] + [10] * (N_BINS - 1)
+
+
+def test_passes_read_a_cache_that_needs_no_unpacking(members):
+    with BinnedRows(members, 6000, NAMES, "label", "member_id", 1) as rows:
+        for _ in range(TREES_PER_UPDATE):
+            rows.add(STUMP)
+            level = rows._blocks.getStorageLevel()
+            assert level.deserialized and level.useDisk
+
+
+def test_the_latest_trees_are_added_only_to_the_rows_of_a_node(monkeypatch):
+    n_advanced, add_trees = [], tree_kernels.add_trees
+
+    def record(margins, *rest):
+        n_advanced.append(len(margins))
+        return add_trees(margins, *rest)
+
+    monkeypatch.setattr(tree_kernels, "add_trees", record)
+    bins, keys = Bins([np.array([0.5])]), np.arange(1000, dtype=np.uint32)
+    block = bins.encode(np.array([keys < 10])), keys, np.ones(1000, np.int8), np.zeros(1000)
+    draw, residuals = partial(tree_kernels.is_drawn, 1, 0, 1), partial(tree_kernels.loss_residuals, bins, [STUMP])
+    [totals] = tree_kernels.node_histograms(bins, [((0, 0.5, True),)], draw, residuals, [block])
+    assert n_advanced == [10]
+    assert totals[0, 0].tolist() == [[0, 0], [10, 10 * round(2 * (1 - np.tanh(0.2)) / RESIDUAL_UNIT)]]
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_totals_stay_exact_for_a_huge_batch_of_the_largest_residuals(label):
+    n_rows, sign, bins = 10**6, 2 * label - 1, Bins([np.array([0.5])])
+    values = (np.arange(n_rows) % 7 > 0).astype(float)
+    arrays = pa.ListArray.from_arrays(np.arange(n_rows + 1), values)
+    batch = pa.record_batch({"values": arrays, "key": np.arange(n_rows) << 32, "label": np.full(n_rows, label)})
+    blocks = [pickle.loads(packed["block"][0].as_py()) for packed in tree_kernels.binned_blocks(bins, [batch])]
+    residuals = partial(tree_kernels.loss_residuals, bins, [[Node(-50.0 * sign)]])
+    [totals] = tree_kernels.node_histograms(bins, [(), ((0, 0.5, True),)], lambda keys: keys % 5 > 0, residuals, blocks)
+    sizes = np.bincount(values[np.arange(n_rows) % 5 > 0].astype(int))
+    below, above = ([size, size * 4 * sign / RESIDUAL_UNIT] for size in sizes)
+    assert totals[:, 0].tolist() == [[below, above], [[0, 0], above]]
