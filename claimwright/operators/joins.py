Join lines to their plan before adding up weekly spend

Symptom: stream_weekly_spend held a group for nearly every claim line of a task, then stored and sorted those groups, so large batches spilled to disk.
Evidence: Adding up per member, week and category only cut 7,000,000 lines to 5,970,927 rows; that stage held 117 MB in a task and the sorting join 103 MB.
Fix: Lines stream through a hash join with a share of the roster and are added up per plan; partitions grow with the roster, Spark splits pooled accounts, and only a batch's first lines are stored.
Effect: at 1 GB of input CPU 1052 -> 376 s, shuffle 3.66 -> 1.74 GB, spill 1.34 -> 0.00 GB, read 0.75 -> 0.79 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 805 -> 68 MB; at 6 GB of input CPU 4716 -> 1480 s, shuffle 22.99 -> 10.34 GB, spill 9.11 -> 0.00 GB, read 4.53 -> 4.74 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 805 -> 68 MB; with hot keys, at 1 GB of input CPU 799 -> 417 s, shuffle 3.08 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.75 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 570 -> 68 MB.

@@ -4,12 +4,14 @@ A pooled account can own a third of all claim lines, and one area a third of all
 aggregate first it does, and needs nothing from here; these joins are for jobs that keep every row.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.session import shuffle_partitions
+from claimwright.session import shuffle_partitions, temporary_settings
 from claimwright.vocabulary import SEED
 
 MAX_BROADCAST_ROWS = 250_000
@@ -18,6 +20,10 @@ MAX_HOT_KEYS = 1_000
 # The sample only chooses which keys to spread. Every row is joined, whatever it finds.
 HOT_KEY_SAMPLE = 0.01
 
+# A partition of a hash join has about so many lookup rows at most. Small partitions are merged up to this size.
+LOOKUP_ROWS_PER_PARTITION = 250_000
+JOIN_TASK_BYTES = "16m"
+
 _ROW_KEEPING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -56,3 +62,25 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     spread = rows.withColumn("_salt", F.when(is_hot, own_salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def hash_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> Iterator[DataFrame]:
+    """An inner join, to be run within the block, that reads the rows once and does not sort them.
+
+    A task holds only its share of the smaller side, and the partitions grow in number with the lookup table. Adaptive
+    execution picks that side from the measured sizes and splits frequent keys. It sorts if neither share would fit.
+    """
+    spark = rows.sparkSession
+    n_partitions = max(shuffle_partitions(spark), math.ceil(lookup.count() / LOOKUP_ROWS_PER_PARTITION))
+    task_bytes = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) or JOIN_TASK_BYTES
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_bytes,
+        # Split a hot key early. A join that turns into a broadcast after its shuffle can leave it in one task.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    with temporary_settings(spark, settings):
+        yield rows.join(lookup, list(on))

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.sources.versioned import VersionedTable
+from claimwright.sources.workspace import materialize
 
 # A batch with more members than this scans and joins instead, with the same result.
 MAX_LISTED_MEMBERS = 1_000
 
+# So many lines of a batch are stored to see whether its members can be listed.
+FIRST_LINES = 4 * MAX_LISTED_MEMBERS
+
 # Spark hands Parquet a longer list only as a whole, which then skips no page between its extremes.
 IDS_PER_LIST = 10
 
@@ -26,6 +30,18 @@ def touched_members(batch: DataFrame) -> Touched:
     return [row.member_id for row in ids] if len(ids) <= MAX_LISTED_MEMBERS else None
 
 
+def lines_and_members(batch: DataFrame) -> tuple[DataFrame, Touched]:
+    """All lines of a batch and its ``touched_members``. Only a small batch is stored.
+
+    The first lines of a large one mostly show that its members are too many to list, which saves a pass over it.
+    """
+    first_lines = materialize(batch.limit(FIRST_LINES))
+    touched = touched_members(first_lines)
+    if first_lines.count() < FIRST_LINES:
+        return first_lines, touched
+    return batch, None if touched is None else touched_members(batch)
+
+
 def is_among(touched: Touched) -> Column:
     """A filter that reaches the scan and keeps at least these members."""
     if touched is None:

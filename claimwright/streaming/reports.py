@@ -11,13 +11,13 @@ from claimwright.functions.claims import (
     reporting_category,
     week_number,
 )
+from claimwright.operators.joins import hash_join
 from claimwright.operators.measures import combined_rates, count_changes, measure_counts, with_rate
 from claimwright.operators.utilization import category_counts, claim_slice
 from claimwright.sources.versioned import add_up
-from claimwright.sources.workspace import materialize
 from claimwright.streaming.base import LiveResult
 from claimwright.streaming.ledger import MemberLedger
-from claimwright.streaming.lookups import RosterLookup, touched_members
+from claimwright.streaming.lookups import RosterLookup, lines_and_members
 from claimwright.vocabulary import OUTCOME_YEAR, SERVICE_CATEGORIES
 
 
@@ -75,11 +75,11 @@ class WeeklySpend(LiveResult):
         )
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Adding up per member first leaves a pooled account a few hundred rows to join.
+        # A member seldom has two lines in one cell, so lines get their plan first and are added up into few groups.
         totals = F.count("*").alias("n_lines"), F.expr(cents_total()).alias("cents")
-        per_member = materialize(batch.groupBy("member_id", *self._CELL).agg(*totals))
-        with_plan = self.roster.covering(touched_members(per_member)).join(per_member, "member_id").drop("member_id")
-        self.weeks.apply(batch_id, add_up("plan_type", *self._CELL)(with_plan))
+        lines, touched = lines_and_members(batch)
+        with hash_join(lines, self.roster.covering(touched), ["member_id"]) as with_plan:
+            self.weeks.apply(batch_id, with_plan.groupBy("plan_type", *self._CELL).agg(*totals))
 
     def current(self) -> DataFrame:
         return self.weeks.read().withColumn("paid", dollars("cents")).drop("cents")
