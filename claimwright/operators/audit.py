Shuffle claim lines once in the input audit

Symptom: input_audit shuffled three times the size of its input, because lines moved once to find repeats and again to meet the roster.
Evidence: On 7 million lines the shuffle by all columns wrote 173 MB after combining only 2% of the rows, and the second one, by member, wrote 44 MB in 3,019,609 rows.
Fix: One shuffle by member, with partitions sized from the data, serves both checks; a sampling pass finds pooled accounts and much-copied lines so that they overload no task, and the roster is never broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 697 -> 486 s, shuffle 2.36 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.40 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 839 -> 671 MB; at 6 GB of input CPU 2909 -> 1993 s, shuffle 14.99 -> 9.58 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 8.43 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 554 -> 503 s, shuffle 2.17 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.32 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 839 -> 671 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.operators.areas import with_area_indices
+from claimwright.operators.grouping import counted_with_lookup
 from claimwright.vocabulary import (
     AREA_INDICES,
     CONDITION_FLAGS,
@@ -73,18 +74,12 @@ def audit_members(members: DataFrame, sdoh: DataFrame) -> DataFrame:
 
 
 def audit_claims(claims: DataFrame, members: DataFrame) -> DataFrame:
-    """Lines are counted by value and then by claimant, so the roster is joined to one row per claimant."""
-    lines = F.col("lines")
-    failures = {**{name: _breaking(rule, lines) for name, rule in claim_rules().items()}, "repeats": lines - 1}
-    per_claimant = (
-        claims.groupBy(*claims.columns)
-        .agg(F.count("*").alias("lines"))
-        .groupBy("member_id")
-        .agg(F.sum(lines).alias("lines"), *(F.sum(failed).alias(f"bad_{name}") for name, failed in failures.items()))
-        .join(members.select("member_id", F.lit(True).alias("is_known")), "member_id", "left")
-    )
-    totals = {"member_id": _breaking(F.col("is_known"), lines), **{name: F.col(f"bad_{name}") for name in failures}}
-    return _tally("claims", per_claimant, lines, totals)
+    """Check each line's values and that its member is known, and count the repeats. Lines are shuffled once."""
+    roster = members.select("member_id", F.lit(True).alias("is_known"))
+    lines = F.col("count")
+    rules = {"member_id": F.col("is_known"), **claim_rules()}
+    failures = {**{name: _breaking(rule, lines) for name, rule in rules.items()}, "repeats": lines - 1}
+    return _tally("claims", counted_with_lookup(claims, roster, "member_id"), lines, failures)
 
 
 def audit_areas(sdoh: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.operators.joins import HOT_KEY_SAMPLE
+from claimwright.operators.joins import HOT_KEY_SAMPLE, MAX_HOT_KEYS
+from claimwright.session import shuffle_partitions
 from claimwright.vocabulary import SEED
 
 ROWS_PER_TASK = 1_000_000
@@ -19,6 +20,9 @@ ROWS_PER_TASK = 1_000_000
 # A key is frequent if its rows would fill this share of a task.
 HOT_KEY_SHARE = 0.1
 
+# Counting copies holds each distinct row of a task twice, beside the task's share of the lookup table.
+COUNTED_ROWS_PER_TASK = 200_000
+
 
 def spread_by(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:
     """Partition ``n_rows`` by keys that are not frequent, about ``ROWS_PER_TASK`` to a task at most."""
@@ -54,3 +58,39 @@ def aggregate_by(
         return grouped(rows)
     is_hot = key_hash.isin(hot_keys)
     return grouped(spread_by(rows.where(~is_hot), keys, n_other_rows)).union(grouped(rows.where(is_hot)))
+
+
+def counted_with_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The result of ``rows.groupBy(*rows.columns).count().join(lookup, key, "left")``, with one shuffle of the rows.
+
+    Equal rows have equal keys, so the partitions of the join serve the count too. A frequent key is spread by its rows'
+    values, and a much-copied row is counted where it is read. A sample only finds these and sizes the shuffle; every
+    row is counted, whatever it finds. The rows are read twice, or three times if one is much copied.
+    """
+    key_hash, row_hash = F.xxhash64(key), F.xxhash64(*rows.columns)
+    n_rows, hot_keys, hot_rows = _sampled_sizes(rows.select(key_hash.alias("key"), row_hash.alias("row")))
+    n_tasks = math.ceil(max(n_rows, lookup.count()) / COUNTED_ROWS_PER_TASK)
+    n_tasks = max(n_tasks, shuffle_partitions(rows.sparkSession))
+    is_hot, is_copied, n_salts = key_hash.isin(hot_keys), row_hash.isin(hot_rows), 4 * n_tasks
+
+    copies = rows.where(is_copied).groupBy(*rows.columns).count()
+    counts = rows.where(~is_copied).withColumn("count", F.lit(1)).union(copies)
+    salt = F.when(is_hot, F.pmod(row_hash, F.lit(n_salts))).otherwise(0)
+    spread = counts.withColumn("_salt", salt).repartition(n_tasks, key, "_salt")
+    counted = spread.groupBy(*rows.columns, "_salt").agg(F.sum("count").alias("count"))
+
+    last_salt = F.when(is_hot, n_salts - 1).otherwise(0).cast("bigint")
+    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return counted.join(salted_lookup.hint("shuffle_hash"), [key, "_salt"], "left").drop("_salt")
+
+
+def _sampled_sizes(hashes: DataFrame) -> tuple[float, list[int], list[int]]:
+    """From the hashes ``(key, row)`` of all rows: about how many they are, their frequent keys and frequent rows."""
+    sizes = hashes.sample(HOT_KEY_SAMPLE, SEED).rollup("key", "row").agg((F.count("*") / HOT_KEY_SAMPLE).alias("size"))
+    frequent = sizes.where(F.col("size") >= HOT_KEY_SHARE * COUNTED_ROWS_PER_TASK)
+    largest = frequent.orderBy(F.desc("size"), "key", "row").limit(MAX_HOT_KEYS).collect()
+    return (
+        max((group.size for group in largest), default=0),
+        [group.key for group in largest if group.key is not None and group.row is None],
+        [group.row for group in largest if group.row is not None],
+    )
