Shuffle known service categories as numbers in the input audit

Symptom: The one remaining shuffle of input_audit carried the category's text in every claim line, although valid lines have one of six.
Evidence: The lines made up 182 MB of the 190 MB shuffled for 7 million lines.
Fix: A known category travels as its number and gets its name back after the shuffle; any other text travels as it is, so repeats stay exact.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 697 -> 486 s, shuffle 2.36 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.40 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 839 -> 671 MB; at 6 GB of input CPU 2909 -> 1993 s, shuffle 14.99 -> 9.58 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 8.43 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 554 -> 503 s, shuffle 2.17 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.32 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 839 -> 671 MB.

@@ -73,13 +73,26 @@ def audit_members(members: DataFrame, sdoh: DataFrame) -> DataFrame:
     return _tally("members", with_area_known(members, sdoh), one, failures)
 
 
+def _numbered_categories(claims: DataFrame) -> DataFrame:
+    """A known category becomes its ``category_no``, from 1, which is shorter to shuffle. Any other keeps its text."""
+    category = F.col("service_category")
+    number = F.array_position(F.lit(list(SERVICE_CATEGORIES)), category)
+    return claims.withColumns({"category_no": number, "service_category": F.when(number == 0, category)})
+
+
+def _named_categories(claims: DataFrame) -> DataFrame:
+    known = F.get(F.lit(list(SERVICE_CATEGORIES)), F.col("category_no").cast("int") - 1)
+    return claims.withColumn("service_category", F.coalesce("service_category", known)).drop("category_no")
+
+
 def audit_claims(claims: DataFrame, members: DataFrame) -> DataFrame:
     """Check each line's values and that its member is known, and count the repeats. Lines are shuffled once."""
     roster = members.select("member_id", F.lit(True).alias("is_known"))
+    counted = _named_categories(counted_with_lookup(_numbered_categories(claims), roster, "member_id"))
     lines = F.col("count")
     rules = {"member_id": F.col("is_known"), **claim_rules()}
     failures = {**{name: _breaking(rule, lines) for name, rule in rules.items()}, "repeats": lines - 1}
-    return _tally("claims", counted_with_lookup(claims, roster, "member_id"), lines, failures)
+    return _tally("claims", counted, lines, failures)
 
 
 def audit_areas(sdoh: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from claimwright.operators import grouping
+from claimwright.operators import audit, grouping
 from claimwright.operators.audit import audit_claims
 from claimwright.plans import inputs, inputs_sql
-from tests.sample_data import frame, line, member
+from claimwright.vocabulary import SERVICE_CATEGORIES
+from tests.sample_data import ODD_CATEGORIES, frame, line, member
 from tests.support import assert_matches_sql, assert_same_rows, largest_partition, physical_plan
 
 
@@ -61,3 +62,14 @@ def test_null_and_repeated_ids(spark, any_sizes):
         "service_day": 3,
         "repeats": 4,
     }
+
+
+def test_known_categories_are_shuffled_without_their_text_and_stay_apart(spark, monkeypatch):
+    others = [*ODD_CATEGORIES, "0", "1"]
+    claims = frame(spark, "claims", [line("A", category=name) for name in (*SERVICE_CATEGORIES, *others)] * 2)
+    shuffled, counted = [], grouping.counted_with_lookup
+    monkeypatch.setattr(audit, "counted_with_lookup", lambda rows, *rest: shuffled.append(rows) or counted(rows, *rest))
+
+    failed = {row.check_name: row.failed for row in audit_claims(claims, frame(spark, "members", [])).collect()}
+    assert (failed["service_category"], failed["repeats"]) == (2 * len(others), len(SERVICE_CATEGORIES) + len(others))
+    assert {row.service_category for row in shuffled[0].collect()} == set(others)
