@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimwright.operators.areas import with_area_indices
@@ -122,13 +122,25 @@ def code_counts(members: DataFrame, claims: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, counts).orderBy("column_name", "value")
 
 
-def check_copy(table: str, original: DataFrame, copy: DataFrame) -> None:
-    """Raise unless a copy has the original's row count and checksum. Empty text counts as null."""
+def _checksum(frame: DataFrame) -> tuple[Column, Column]:
+    values = (F.when(F.col(name) != "", F.col(name)) if kind == "string" else name for name, kind in frame.dtypes)
+    return F.count("*").alias("n_rows"), F.sum(F.hash(*values).cast("bigint")).alias("checksum")
 
-    def signed_hashes(frame: DataFrame, sign: int) -> DataFrame:
-        row_hash = F.hash(*original.columns).cast("bigint")
-        return frame.replace("", None).select(F.lit(sign).alias("sign"), (sign * row_hash).alias("hash"))
 
-    balance = signed_hashes(original, 1).union(signed_hashes(copy, -1)).agg(F.sum("sign"), F.sum("hash")).first()
-    if any(balance):
+def with_checksum(frame: DataFrame, observation: Observation) -> DataFrame:
+    """The same rows. Writing them leaves their count and checksum in the observation, for ``check_copy``."""
+    return frame.observe(observation, *_checksum(frame))
+
+
+def check_copy(table: str, original: DataFrame | Observation, copy: DataFrame) -> None:
+    """Raise unless a copy has the original's row count and checksum. Empty text counts as null.
+
+    An original that was written ``with_checksum`` is given as its observation, and is not read again.
+    """
+    if isinstance(original, Observation):
+        expected, totals = original.get, _checksum(copy)
+    else:
+        totals = _checksum(original)
+        expected = original.agg(*totals).first().asDict()
+    if copy.agg(*totals).first().asDict() != expected:
         raise ValueError(f"the copy of {table} differs from the original")

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,10 +20,17 @@ from claimwright.sources.workspace import materialize, output_folder
 from claimwright.vocabulary import AREA_INDICES, OUTCOME_YEAR
 
 
-def export_tables(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
-    """Write members, claims and sdoh as CSV, each to its own folder. Their values may hold quoted line breaks."""
+def export_tables(spark: SparkSession, data_dir: str, csv_dir: str, **checksums: Observation) -> None:
+    """Write members, claims and sdoh as CSV, each to its own folder. Their values may hold quoted line breaks.
+
+    A table that is named in ``checksums`` leaves its row count and checksum there as it is written.
+    """
     paths = (csv_table_path(csv_dir, table) for table in CORE_TABLES)
     tables = read_tables(spark, data_dir, *CORE_TABLES)
+    tables = [
+        audit.with_checksum(table, checksums[name]) if name in checksums else table
+        for name, table in zip(CORE_TABLES, tables)
+    ]
     run_together(spark, *(partial(write_csv, table, path) for table, path in zip(tables, paths)))
 
 
@@ -35,10 +42,11 @@ def input_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     read back here and compared with their originals.
     """
     csv_dir = output_folder(spark, out_dir)
-    export_tables(spark, data_dir, csv_dir)
+    checksums = {table: Observation() for table in ("members", "sdoh")}
+    export_tables(spark, data_dir, csv_dir, **checksums)
     copies = {table: read_csv_table(spark, csv_dir, table, quoted_line_breaks=True) for table in CORE_TABLES}
-    for table in ("members", "sdoh"):
-        audit.check_copy(table, read_table(spark, data_dir, table), copies[table])
+    for table, original in checksums.items():
+        audit.check_copy(table, original, copies[table])
     return copies["claims"]
 
 
